@@ -1,0 +1,16 @@
+-- The rows of "texts", whose flat columns are all text, with a struct "flat" of those columns leniently typed.
+WITH numbered AS (SELECT *, row_number() OVER () AS line FROM texts), numbers AS (
+    SELECT line, if(
+        regexp_full_match(COLUMNS(* EXCLUDE (line))::VARCHAR, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            AND isfinite(TRY_CAST(COLUMNS(* EXCLUDE (line))::VARCHAR AS DOUBLE)),
+        TRY_CAST(COLUMNS(* EXCLUDE (line))::VARCHAR AS DOUBLE), NULL)
+    FROM numbered
+), integers AS (
+    SELECT TRY_CAST(round_even(COLUMNS(*), 0) AS BIGINT) FROM numbers
+)
+SELECT t.*, struct_pack(i.dt, i.visibility, n.pop, t.dt_txt, n.main_temp, n.main_feels_like, n.main_temp_min,
+    n.main_temp_max, i.main_pressure, i.main_sea_level, i.main_grnd_level, i.main_humidity, n.main_temp_kf,
+    n.main_dew_point, i.clouds_all, n.wind_speed, i.wind_deg, n.wind_gust, t.sys_pod, n.rain_3h, n.snow_3h, i.city_id,
+    t.city_name, t.city_country, i.city_population, i.city_timezone, i.city_sunrise, i.city_sunset, n.city_coord_lat,
+    n.city_coord_lon, i.weather_id, t.weather_main, t.weather_description, t.weather_icon) AS flat
+FROM numbered AS t JOIN numbers AS n USING (line) JOIN integers AS i USING (line)
