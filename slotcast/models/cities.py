@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import Moment, at, calendar_seconds, end_of_day
+from slotcast.functions.times import at, calendar_seconds, end_of_day
 from slotcast.models.staging import type_rows
 from slotcast.models.versions import newest_first
-from slotcast.operators.history import take_snapshot, versions_from
+from slotcast.operators.history import take_snapshots, versions_from
 from slotcast.operators.ranking import first_per_key
 from slotcast.session import materialize
 from slotcast.sources.tables import Table
@@ -20,9 +20,9 @@ TRACKED_COLUMNS = ("city_name", "city_population")
 ATTRIBUTE_COLUMNS = ("city_id", *TRACKED_COLUMNS)
 
 
-def describe_cities(staging: DataFrame) -> DataFrame:
+def describe_cities(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The dimension: each city as its furthest slot describes it. A slot without a time counts as furthest."""
-    return first_per_key(staging, ["city_id"], [F.desc_nulls_first("dt_utc")]).select(*DIMENSION_COLUMNS)
+    return first_per_key(staging, [*by, "city_id"], [F.desc_nulls_first("dt_utc")]).select(*by, *DIMENSION_COLUMNS)
 
 
 def _furthest_first(columns: Sequence[str]) -> list[Column]:
@@ -39,9 +39,9 @@ def distinct_attributes(staging: DataFrame) -> DataFrame:
     return staging.select(*ATTRIBUTE_COLUMNS).distinct()
 
 
-def snapshot_cities(history: Table, dimension: DataFrame, snapshot_at: Moment) -> None:
-    """Record the dimension's names and populations in the stored history."""
-    take_snapshot(history, dimension.where(F.col("city_id").isNotNull()), "city_id", TRACKED_COLUMNS, snapshot_at)
+def snapshot_cities(history: Table, dimension: DataFrame) -> None:
+    """Record in the stored history the names and populations of a dimension that has a ``snapshot_at`` column."""
+    take_snapshots(history, dimension.where(F.col("city_id").isNotNull()), "city_id", TRACKED_COLUMNS)
 
 
 def midnight_states(raw: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def snapshot_every_midnight(history: Table, raw: DataFrame) -> None:
     """Take the snapshot of each load day in turn, storing the history after each. Raw is read once."""
     states = materialize(midnight_states(raw), "city-states")
     for (midnight,) in sorted(states.select("snapshot_at").distinct().collect()):
-        snapshot_cities(history, states.where(F.col("snapshot_at") == at(midnight)), midnight)
+        snapshot_cities(history, states.where(F.col("snapshot_at") == at(midnight)))

@@ -1,15 +1,18 @@
-"""Models with a row per forecast or per day: the enriched view, the fact, the summary and current conditions."""
+"""Models with a row per forecast or per day: the enriched view, the fact, the summary and current conditions.
+
+The columns ``by`` keep several states of staging apart, so that one query can derive a model for each of them.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.labels import TEMPERATURE_BANDS, WIND_BANDS, precip_type
 from slotcast.functions.measures import integer_mean, mean, total
-from slotcast.functions.times import Moment, as_utc, at, micros_between
+from slotcast.functions.times import at, micros_between
 from slotcast.models.staging import stage
 from slotcast.operators.merge import merge_by_day, upsert
 from slotcast.operators.ranking import first_per_key
@@ -49,22 +52,22 @@ def _with_labels(rows: DataFrame) -> DataFrame:
     )
 
 
-def enrich(staging: DataFrame) -> DataFrame:
+def enrich(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each forecast with its temperature band, wind band and kind of precipitation."""
-    return _with_labels(staging.select(*ENRICHED_COLUMNS))
+    return _with_labels(staging.select(*by, *ENRICHED_COLUMNS))
 
 
-def nearest_forecasts(staging: DataFrame, now: Moment) -> DataFrame:
+def nearest_forecasts(staging: DataFrame, now: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per city, the labelled forecast nearest to now, within four hours. The earlier of two equally near wins."""
-    near = staging.where(F.col("local_dt").between(at(as_utc(now) - CURRENT_REACH), at(as_utc(now) + CURRENT_REACH)))
-    order = [F.abs(micros_between(at(now), F.col("local_dt"))), F.asc("local_dt"), F.asc_nulls_last("dt_utc")]
-    return _with_labels(first_per_key(near, ["city_id"], order).select(*CURRENT_COLUMNS))
+    near = staging.where(F.col("local_dt").between(now - F.lit(CURRENT_REACH), now + F.lit(CURRENT_REACH)))
+    order = [F.abs(micros_between(now, F.col("local_dt"))), F.asc("local_dt"), F.asc_nulls_last("dt_utc")]
+    return _with_labels(first_per_key(near, [*by, "city_id"], order).select(*by, *CURRENT_COLUMNS))
 
 
-def summarize_days(fact: DataFrame) -> DataFrame:
+def summarize_days(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Extremes, means and precipitation totals per UTC day and city. A city renamed that day has a row per name."""
     forecast_date = F.col("local_dt").cast("date").alias("forecast_date")
-    return fact.groupBy(forecast_date, "city_id", "city_name", "city_country").agg(
+    return fact.groupBy(*by, forecast_date, "city_id", "city_name", "city_country").agg(
         F.min("main_temp_min").alias("temp_min"),
         F.max("main_temp_max").alias("temp_max"),
         mean(F.col("main_temp")).alias("temp_avg"),

@@ -1,11 +1,10 @@
 """The models as a set: what each is built from, and where and how it is published."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from slotcast.functions.times import Moment
 from slotcast.models import cities, forecasts
 from slotcast.sources.tables import Table
 
@@ -35,16 +34,16 @@ MODELS = (
 _BY_NAME = {model.name: model for model in MODELS}
 
 
-def derive_models(staging: DataFrame, now: Moment) -> dict[str, DataFrame]:
-    """The six models as queries over staging. Nothing is computed or stored yet."""
-    fact = staging.select(*forecasts.FACT_COLUMNS)
+def derive_models(staging: DataFrame, now: Column, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The six models as queries over staging, for each group of ``by``. Nothing is computed or stored yet."""
+    fact = staging.select(*by, *forecasts.FACT_COLUMNS)
     return {
         "staging": staging,
-        "enriched": forecasts.enrich(staging),
-        "city_dimension": cities.describe_cities(staging),
+        "enriched": forecasts.enrich(staging, by),
+        "city_dimension": cities.describe_cities(staging, by),
         "fact": fact,
-        "daily_summary": forecasts.summarize_days(fact),
-        "current_conditions": forecasts.nearest_forecasts(staging, now),
+        "daily_summary": forecasts.summarize_days(fact, by),
+        "current_conditions": forecasts.nearest_forecasts(staging, now, by),
     }
 
 
@@ -66,17 +65,20 @@ class Marts:
         """The failing rows that a check stored when it last ran."""
         return Table(self.spark, f"{self.root}/failures/{check_name}")
 
-    def publish(self, name: str, models: Mapping[str, DataFrame], now: Moment, full_refresh: bool = False) -> None:
-        """Publish one model. ``full_refresh`` replaces the fact instead of merging into it."""
+    def publish(self, name: str, rows: DataFrame, full_refresh: bool = False) -> None:
+        """Publish a model's rows; for the history, these are snapshots of the dimension.
+
+        ``full_refresh`` replaces the fact instead of merging into it.
+        """
         model = _BY_NAME[name]
         if model.materialization == "view":
-            models[name].createOrReplaceTempView(model.view_name)
+            rows.createOrReplaceTempView(model.view_name)
             return
         table = self.table(name)
         if model.materialization == "snapshot":
-            cities.snapshot_cities(table, models["city_dimension"], now)
+            cities.snapshot_cities(table, rows)
         elif model.materialization == "incremental" and not full_refresh:
-            forecasts.merge_fact(table, forecasts.loaded_since_last_build(models[name], table))
+            forecasts.merge_fact(table, forecasts.loaded_since_last_build(rows, table))
         else:
-            table.replace(models[name])
+            table.replace(rows)
         table.read().createOrReplaceTempView(model.view_name)

@@ -68,7 +68,7 @@ def enrich_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_conditions(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> DataFrame:
     """Per city, the labelled forecast nearest to a moment."""
     candidates = staging.versions_around(read_raw(spark, data_dir), now, forecasts.CURRENT_REACH)
-    return forecasts.nearest_forecasts(staging.stage(candidates, ("dt_utc", *forecasts.CURRENT_COLUMNS)), now)
+    return forecasts.nearest_forecasts(staging.stage(candidates, ("dt_utc", *forecasts.CURRENT_COLUMNS)), at(now))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,16 +18,16 @@ Models = Mapping[str, DataFrame]
 class Check:
     """A rule about one model.
 
-    Give either ``broken``, a predicate that is true on a failing row, or ``find``, a function from the model and
-    all models to the failures. All ``broken`` checks of a model share one scan. With ``counted``, failing rows
-    that agree on that value count as one failure.
+    Give either ``broken``, a predicate that is true on a failing row, or ``find(rows, models, by)``, which returns
+    the failures. It must keep the columns ``by``, and compare only rows that agree on them. All ``broken`` checks
+    of a model share one scan. With ``counted``, failing rows that agree on that value count as one failure.
     """
 
     model: str
     check_type: str
     columns: tuple[str, ...]
     broken: Column | None = None
-    find: Callable[[DataFrame, Models], DataFrame] | None = None
+    find: Callable[[DataFrame, Models, Sequence[str]], DataFrame] | None = None
     counted: Column | None = None
     severity: str = ERROR
     store_failures: bool = False
@@ -42,9 +42,9 @@ class Check:
     def name(self) -> str:
         return "_".join((self.model, self.check_type, *self.columns))
 
-    def failures(self, models: Models) -> DataFrame:
+    def failures(self, models: Models, by: Sequence[str] = ()) -> DataFrame:
         rows = models[self.model]
-        return rows.where(self.broken) if self.find is None else self.find(rows, models)
+        return rows.where(self.broken) if self.find is None else self.find(rows, models, by)
 
 
 def not_null(model: str, column: str, **options) -> Check:
@@ -73,22 +73,27 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def unique(model: str, column: str, **options) -> Check:
     """No value other than null occurs twice."""
 
-    def find(rows: DataFrame, _: Models) -> DataFrame:
-        return repeated_keys(rows.where(F.col(column).isNotNull()), [column])
+    def find(rows: DataFrame, _: Models, by: Sequence[str]) -> DataFrame:
+        return repeated_keys(rows.where(F.col(column).isNotNull()), [*by, column])
 
     return Check(model, "unique", (column,), find=find, **options)
 
 
 def unique_combination(model: str, columns: Sequence[str], **options) -> Check:
-    return Check(model, "unique_combination", tuple(columns), find=lambda rows, _: repeated_keys(rows, columns), **options)
+    """No combination of values occurs twice, those with nulls included."""
+
+    def find(rows: DataFrame, _: Models, by: Sequence[str]) -> DataFrame:
+        return repeated_keys(rows, [*by, *columns])
+
+    return Check(model, "unique_combination", tuple(columns), find=find, **options)
 
 
 def relationships(model: str, column: str, parent: str, parent_column: str, **options) -> Check:
     """Every value other than null occurs in the parent model."""
 
-    def find(rows: DataFrame, models: Models) -> DataFrame:
-        parents = models[parent].select(F.col(parent_column).alias(column))
-        return rows.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    def find(rows: DataFrame, models: Models, by: Sequence[str]) -> DataFrame:
+        parents = models[parent].select(*by, F.col(parent_column).alias(column))
+        return rows.where(F.col(column).isNotNull()).join(parents, [*by, column], "left_anti")
 
     return Check(model, "relationships", (column,), find=find, **options)
 
@@ -108,37 +113,35 @@ def violations(rows: DataFrame, checks: Sequence[Check], describe: Callable[[Che
     return rows.where(breaks_any(checks)).select("*", F.inline(broken_checks(checks, describe)))
 
 
-def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures`` and ``status``, all from one query."""
-    numbers = {check: number for number, check in enumerate(checks)}
+def count_failures(models: Models, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """The number of ``failures`` of each ``check`` that has any, given by its position, per group of ``by``."""
+    if unknown := sorted({check.model for check in checks} - models.keys()):
+        raise ValueError(f"Checks name models that weren't given: {unknown}")
 
     def describe(check: Check) -> Column:
-        value = F.lit(None) if check.counted is None else check.counted
-        return F.struct(F.lit(numbers[check]).alias("_check"), value.cast("string").alias("_value"))
+        value = F.lit("") if check.counted is None else check.counted.cast("string")
+        return F.struct(F.lit(checks.index(check)).alias("check"), value.alias("_value"))
 
-    found = [check.failures(models).select(F.inline(F.array(describe(check)))) for check in checks if check.find]
+    found = [check.failures(models, by).select(*by, F.inline(F.array(describe(check)))) for check in checks if check.find]
     for model, rows in models.items():
         if row_checks := [check for check in checks if check.model == model and check.find is None]:
-            found.append(violations(rows, row_checks, describe).select("_check", "_value"))
-    counts = (
-        union_batches(found)
-        .groupBy("_check")
-        .agg((F.count_if(F.col("_value").isNull()) + F.count_distinct("_value")).alias("failures"))
-    )
+            found.append(violations(rows, row_checks, describe).select(*by, "check", "_value"))
+    by_value = F.col("check").isin([number for number, check in enumerate(checks) if check.counted is not None])
+    failures = F.when(by_value, F.count_distinct("_value")).otherwise(F.count("*"))
+    return union_batches(found).groupBy(*by, "check").agg(failures.alias("failures"))
+
+
+def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """One row per check with its ``failures`` and ``status``, all from one query."""
+    counts = count_failures(models, checks)
     listed = small_frame(
         counts.sparkSession,
-        [(numbers[c], c.model, c.check_type, ",".join(c.columns), c.severity) for c in _resolvable(checks, models)],
-        "_check int, model string, check_type string, column_names string, severity string",
+        [(number, c.model, c.check_type, ",".join(c.columns), c.severity) for number, c in enumerate(checks)],
+        "check int, model string, check_type string, column_names string, severity string",
     )
     failures = F.coalesce("failures", F.lit(0))
-    return listed.join(counts, "_check", "left").select(
+    return listed.join(counts, "check", "left").select(
         *listed.columns[1:],
         failures.alias("failures"),
         F.when(failures == 0, PASS).otherwise(F.col("severity")).alias("status"),
     )
-
-
-def _resolvable(checks: Sequence[Check], models: Models) -> Sequence[Check]:
-    if unknown := sorted({check.model for check in checks} - models.keys()):
-        raise ValueError(f"Checks name models that weren't given: {unknown}")
-    return checks

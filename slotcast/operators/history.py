@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.errors import DuplicateKeyError
-from slotcast.functions.times import Moment, at
 from slotcast.sources.tables import Table
 
 
@@ -29,26 +28,23 @@ def versions_from(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> Dat
     )
 
 
-def next_history(
-    history: DataFrame | None, source: DataFrame, key: str, tracked: Sequence[str], snapshot_at: Moment
-) -> DataFrame:
-    """The history after one more snapshot. A snapshot no later than a key's open version doesn't touch that key."""
-    observed = source.select(key, *tracked, at(snapshot_at).alias("snapshot_at"))
+def next_history(history: DataFrame | None, snapshots: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """A history after more snapshots. One that is no later than a key's open version doesn't touch that key."""
+    observed = snapshots.select(key, *tracked, "snapshot_at")
     if history is None:
         return versions_from(observed, key, tracked)
     known = history.select(key, *tracked, F.col("valid_from").alias("snapshot_at"), "valid_from")
-    opened_at = F.max("valid_from").over(Window.partitionBy(key))
-    counts = F.col("valid_from").isNotNull() | opened_at.isNull() | (F.col("snapshot_at") > opened_at)
-    snapshots = known.unionByName(observed, allowMissingColumns=True).withColumn("_counts", counts).where("_counts")
-    return versions_from(snapshots, key, tracked)
+    is_new = F.coalesce(F.col("snapshot_at") > F.max("valid_from").over(Window.partitionBy(key)), F.lit(True))
+    combined = known.unionByName(observed, allowMissingColumns=True).withColumn("_new", is_new)
+    return versions_from(combined.where(F.col("_new") | F.col("valid_from").isNotNull()), key, tracked)
 
 
-def take_snapshot(table: Table, source: DataFrame, key: str, tracked: Sequence[str], snapshot_at: Moment) -> None:
-    """Add a snapshot to a stored history. A source that repeats a key is refused, and the history stays."""
-    repeated = source.groupBy(key).count().where(F.col("count") > 1).first()
+def take_snapshots(table: Table, snapshots: DataFrame, key: str, tracked: Sequence[str]) -> None:
+    """Add snapshots to a stored history. If one repeats a key, all are refused and the history stays as it is."""
+    repeated = snapshots.groupBy(key, "snapshot_at").count().where(F.col("count") > 1).first()
     if repeated is not None:
-        raise DuplicateKeyError(f"The snapshot's source has {repeated['count']} rows with {key} = {repeated[key]}")
-    table.replace(next_history(table.read() if table.exists() else None, source, key, tracked, snapshot_at))
+        raise DuplicateKeyError(f"A snapshot has {repeated['count']} rows with {key} = {repeated[key]}")
+    table.replace(next_history(table.read() if table.exists() else None, snapshots, key, tracked))
 
 
 def join_valid_version(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:

@@ -1,113 +1,150 @@
-"""The scheduled job: fetch, land, load, gate, check and publish, for one run.
+"""The scheduled job: fetch, land, load, gate, check and publish.
 
-Every step can be repeated without harm, and is recorded in the run's journal when it finishes. Starting a run
-again, after a crash or a deliberate stop, therefore resumes at its first unfinished step.
+Every step can be repeated without harm, and is recorded for each run when it finishes. Starting a run again, after
+a crash or a deliberate stop, therefore resumes at its first unfinished step.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import cached_property
 
-from slotcast.models.layers import derive_models
-from slotcast.models.staging import STAGING_COLUMNS
-from slotcast.operators.checks import ERROR, Check, Models
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slotcast.models.builds import Build, StagedBuilds
+from slotcast.operators.checks import ERROR, Check
 from slotcast.plans import ingestion
-from slotcast.plans.refresh import check_models, publish_models, publishable
+from slotcast.plans.refresh import MODEL_NAMES, Statuses, check_builds, publish_builds
 from slotcast.plans.warehouse import Run, Warehouse
-from slotcast.quality.gates import gate_statuses, measure_run
-from slotcast.quality.suite import forecast_checks
+from slotcast.quality.gates import gate_statuses, measure_runs
 from slotcast.sources.api import Fetcher
 
 logger = logging.getLogger(__name__)
 
 SUCCESS, STOPPED = "success", "stopped"
+STEPS = ("extract", "land", "load", "gates", "merge_fact", "summarize")
 
+# The runs that a step ends, each with its outcome.
+_Failures = dict[Run, str]
 
-class DailyRun:
-    """One run of the scheduled job. A run id keeps the time and landing date with which it was first started."""
-
-    def __init__(self, warehouse: Warehouse, run: Run, fetch: Fetcher, checks: Sequence[Check] | None = None):
-        self._warehouse = warehouse
-        self._fetch = fetch
-        self._checks = checks or forecast_checks()
-        self._journal = warehouse.journal(run)
-        run_ts, day = self._journal.once("start", lambda: (run.run_ts.isoformat(), run.landing_date.isoformat()))
-        self.run = Run(run.run_id, datetime.fromisoformat(run_ts), date.fromisoformat(day))
-
-    def steps(self) -> dict[str, Callable[[], str | None]]:
-        """The steps in order. Each returns None to go on, or the outcome with which the run ends."""
-        return {
-            "extract": self._extract,
-            "land": self._land,
-            "load": self._load,
-            "gates": self._gates,
-            "stage": self._stage,
-            "merge_fact": self._merge_fact,
-            "summarize": self._summarize,
-        }
-
-    def execute(self, stop_after: str | None = None) -> str:
-        """Do the unfinished steps, up to ``stop_after`` if given.
-
-        Returns ``success``, ``stopped``, or what failed: ``extract``, ``transform``, ``row_count``, ``volume``,
-        ``freshness`` or ``checks``. Rows that were loaded stay in raw whatever the outcome.
-        """
-        steps = self.steps()
-        if stop_after is not None and stop_after not in steps:
-            raise ValueError(f"The steps are {list(steps)}, not {stop_after!r}")
-        for name, step in steps.items():
-            if failure := self._journal.once(name, step):
-                logger.warning("The run %s failed: %s", self.run.run_id, failure)
-                return failure
-            if name == stop_after:
-                return STOPPED
-        return SUCCESS
-
-    @cached_property
-    def _fetched(self) -> ingestion.Extract:
-        def fetch() -> ingestion.Extract:
-            return ingestion.extract(self._warehouse, [self.run], self._fetch)[self.run]
-
-        return ingestion.Extract(*self._journal.once("fetched", fetch))
-
-    @cached_property
-    def _models(self) -> Models:
-        return derive_models(self._warehouse.staging.read(STAGING_COLUMNS), self.run.run_ts)
-
-    @cached_property
-    def _statuses(self) -> dict[str, str]:
-        return self._journal.once("checked", lambda: check_models(self._models, self._warehouse.marts, self._checks))
-
-    def _extract(self) -> str | None:
-        return {"extract_failed": "extract", "empty": "transform"}.get(self._fetched.status)
 
-    def _land(self) -> str | None:
-        ingestion.land_json(self._warehouse, [self.run])
-        if self._fetched.status == "transform_failed":
-            return "transform"
-        ingestion.transform_and_land(self._warehouse, [self.run])
-        return None
+class DailyJob:
+    """The job for one warehouse. ``checks`` replaces the standard suite."""
 
-    def _load(self) -> None:
-        ingestion.load(self._warehouse, [self.run])
+    def __init__(self, warehouse: Warehouse, fetch: Fetcher, checks: Sequence[Check] | None = None):
+        self.warehouse = warehouse
+        self.fetch = fetch
+        self.checks = checks
 
-    def _gates(self) -> str | None:
-        statuses = gate_statuses(measure_run(self._warehouse.raw.rows(), self.run.run_id, self.run.run_ts))
-        return next((gate for gate, status in statuses.items() if status == ERROR), None)
+    def run(self, run: Run, stop_after: str | None = None) -> str:
+        """Do one run's unfinished steps, up to ``stop_after`` if given.
 
-    def _stage(self) -> None:
-        """Take in every load that staging hasn't seen: this run's, those of runs that a gate stopped, backfills."""
-        raw, staging = self._warehouse.raw.table, self._warehouse.staging
-        if pending := raw.batches() - staging.table.batches():
-            staging.apply(raw.read(pending), pending)
+        Returns ``success``, ``stopped``, or what failed: ``extract``, ``transform``, ``row_count``, ``volume``,
+        ``freshness`` or ``checks``. Rows that were loaded stay in raw whatever the outcome. A run id keeps the time
+        and landing date with which it was first started.
+        """
+        return self.catch_up([run], stop_after)[0]
 
-    def _merge_fact(self) -> None:
-        self._publish(set(publishable(self._statuses)) - {"daily_summary"})
+    def catch_up(self, runs: Sequence[Run], stop_after: str | None = None) -> list[str]:
+        """Do several runs, given in order, with the outcomes that doing them one by one would have.
 
-    def _summarize(self) -> str | None:
-        self._publish(set(publishable(self._statuses)) & {"daily_summary"})
-        return "checks" if ERROR in self._statuses.values() else None
+        The runs go through each step together, so a backlog takes no more Spark jobs than one run. Each is still
+        gated, checked and snapshot on just the rows of the runs up to itself. ``stop_after`` stops the last run.
+        """
+        if stop_after not in (None, *STEPS):
+            raise ValueError(f"The steps are {STEPS}, not {stop_after!r}")
+        backlog = _Backlog(self, self._as_first_started(runs))
+        outcomes: dict[Run, str] = {}
+        for step in STEPS:
+            remaining = [run for run in backlog.runs if run not in outcomes]
+            results = self.warehouse.journal.once(step, remaining, getattr(backlog, step))
+            outcomes |= {run: failure for run, failure in results.items() if failure}
+            if step == stop_after and backlog.runs:
+                outcomes.setdefault(backlog.runs[-1], STOPPED)
+        if stop_after is None:
+            backlog.store_staging()
+        return [outcomes.get(run, SUCCESS) for run in backlog.runs]
+
+    def _as_first_started(self, runs: Sequence[Run]) -> list[Run]:
+        def record(new: list[Run]) -> dict[Run, tuple[str, str]]:
+            return {run: (run.run_ts.isoformat(), run.landing_date.isoformat()) for run in new}
+
+        started = self.warehouse.journal.once("start", runs, record)
+        return [Run(run.run_id, datetime.fromisoformat(ts), date.fromisoformat(day)) for run, (ts, day) in started.items()]
+
+
+class _Backlog:
+    """The runs of one start of the job. Each step is a method that takes the runs for which it is due."""
+
+    def __init__(self, job: DailyJob, runs: list[Run]):
+        self.runs = runs
+        self._job = job
+        self._warehouse = job.warehouse
+        self._builds = [Build(run.run_id, run.run_ts) for run in runs]
+        self._extracts: dict[Run, ingestion.Extract] = {}
+        self._checked: dict[int, Statuses] = {}
+
+    def extract(self, runs: list[Run]) -> _Failures:
+        outcomes = {"extract_failed": "extract", "empty": "transform"}
+        return {run: outcomes[status] for run, status in self._fetched(runs).items() if status in outcomes}
+
+    def land(self, runs: list[Run]) -> _Failures:
+        ingestion.land_json(self._warehouse, runs)
+        failures = {run: "transform" for run, status in self._fetched(runs).items() if status != "ok"}
+        if valid := [run for run in runs if run not in failures]:
+            ingestion.transform_and_land(self._warehouse, valid)
+        return failures
+
+    def load(self, runs: list[Run]) -> _Failures:
+        ingestion.load(self._warehouse, runs)
+        return {}
+
+    def gates(self, runs: list[Run]) -> _Failures:
+        measured = dict(zip(self.runs, measure_runs(self._by_build(self._warehouse.raw.rows()), self._builds), strict=True))
+        failures = {}
+        for run in runs:
+            if failed := [gate for gate, status in gate_statuses(measured[run]).items() if status == ERROR]:
+                logger.warning("The run %s fails the %s gate: %s", run.run_id, failed[0], measured[run].asDict())
+                failures[run] = failed[0]
+        return failures
+
+    def merge_fact(self, runs: list[Run]) -> _Failures:
+        """Check the models, then merge the fact, replace the dimension and snapshot the cities."""
+        publish_builds(self._staged, self._check(runs), self._warehouse.marts, set(MODEL_NAMES) - {"daily_summary"})
+        return {}
+
+    def summarize(self, runs: list[Run]) -> _Failures:
+        checked = self._check(runs)
+        publish_builds(self._staged, checked, self._warehouse.marts, {"daily_summary"})
+        return {self.runs[number]: "checks" for number, statuses in checked.items() if ERROR in statuses.values()}
+
+    def store_staging(self) -> None:
+        """Fold the new loads into the stored staging, so that no later build reads them again."""
+        if batches := self._unstaged_batches():
+            self._warehouse.staging.apply(self._warehouse.raw.table.read(batches), batches)
+
+    def _unstaged_batches(self) -> set[str]:
+        return self._warehouse.raw.table.batches() - self._warehouse.staging.table.batches()
+
+    def _by_build(self, raw: DataFrame) -> DataFrame:
+        """Rows of these runs are seen from their own run on, and all other rows from the start."""
+        position = F.array_position(F.lit([run.run_id for run in self.runs]), F.col("dag_run_id"))
+        return raw.withColumn("first_build", F.greatest(position.cast("int") - 1, F.lit(0)))
 
-    def _publish(self, names: set[str]) -> None:
-        publish_models(self._models, self._warehouse.marts, names, self.run.run_ts)
+    @cached_property
+    def _staged(self) -> StagedBuilds:
+        new_rows = self._warehouse.raw.table.read(self._unstaged_batches())
+        return StagedBuilds(self._by_build(new_rows), self._builds, self._warehouse.staging)
+
+    def _fetched(self, runs: list[Run]) -> dict[Run, str]:
+        if unknown := [run for run in runs if run not in self._extracts]:
+            self._extracts |= ingestion.extract(self._warehouse, unknown, self._job.fetch)
+        return {run: self._extracts[run].status for run in runs}
+
+    def _check(self, runs: list[Run]) -> dict[int, Statuses]:
+        """Results aren't kept across starts: what a restart publishes, it has checked itself."""
+        numbers = [self.runs.index(run) for run in runs]
+        if unchecked := [number for number in numbers if number not in self._checked]:
+            self._checked |= check_builds(self._staged, unchecked, self._warehouse.marts, self._job.checks)
+        return {number: self._checked[number] for number in numbers}

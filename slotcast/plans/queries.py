@@ -3,21 +3,22 @@
 Each query starts with an empty warehouse in scratch space.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import Moment, as_utc, at
+from slotcast.functions.times import Moment, as_utc
 from slotcast.models import forecasts
+from slotcast.models.builds import Build
 from slotcast.models.layers import MODELS, Marts
 from slotcast.models.queries import REPORT_TIME
 from slotcast.operators.conform import union_batches
 from slotcast.plans import ingestion
-from slotcast.plans.daily import SUCCESS, DailyRun
+from slotcast.plans.daily import SUCCESS, DailyJob
 from slotcast.plans.manual import run_manually
-from slotcast.plans.refresh import build, publishable, refresh
+from slotcast.plans.refresh import build_unchecked, publishable, refresh
 from slotcast.plans.warehouse import Run, Warehouse
 from slotcast.quality.gates import run_volumes
 from slotcast.reporting import warn_about
@@ -28,7 +29,7 @@ from slotcast.sources.dataset import publish_to_scratch, read_raw, read_spread,
 REFRESH_TIMES = tuple(datetime(2026, 3, day, 12) for day in (4, 5, 7, 9, 11, 12, 21))
 
 # The drill stops the third run after landing, the fifth after its load and the tenth after the fact's merge.
-RESTART_DRILL = {3: "land", 5: "load", 10: "merge_fact"}
+RESTART_DRILL = ((3, "land"), (5, "load"), (10, "merge_fact"))
 
 
 def read_runs(spark: SparkSession, data_dir: str, run_type: str | None = None) -> list[Run]:
@@ -42,35 +43,41 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def _recorded_api(spark: SparkSession, data_dir: str) -> api.Fetcher:
+    return api.recorded(read_spread(spark, data_dir, "api_responses"))
+
+
 def land_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run's good final answers whole, and list them with their stored size and digest."""
     warehouse, runs = _warehouse(spark), read_runs(spark, data_dir)
     if runs:
-        ingestion.extract(warehouse, runs, api.recorded(read_spread(spark, data_dir, "api_responses")))
+        ingestion.extract(warehouse, runs, _recorded_api(spark, data_dir))
         ingestion.land_json(warehouse, runs)
     return warehouse.landed_payloads.read()
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after every run has gone from the API through landed JSON and CSV into it."""
-    warehouse, fetch = _warehouse(spark), api.recorded(read_spread(spark, data_dir, "api_responses"))
+    warehouse, fetch = _warehouse(spark), _recorded_api(spark, data_dir)
     loads = publish_to_scratch(ingestion.ingest(warehouse, read_runs(spark, data_dir), fetch), "loads-per-run")
     warn_about(loads.where(~F.col("gate_passed")).select("dag_run_id"), "Runs that loaded nothing")
     return warehouse.raw.rows()
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do the scheduled job for each run in turn, and report its outcome and the rows in raw after it."""
-    warehouse, fetch = _warehouse(spark), api.recorded(read_table(spark, data_dir, "api_responses"))
-    outcomes = [
-        (number, run.run_id, DailyRun(warehouse, run, fetch).execute())
-        for number, run in enumerate(read_runs(spark, data_dir))
-    ]
+def daily_run(spark: SparkSession, data_dir: str, one_by_one: bool = False) -> DataFrame:
+    """Do the scheduled job for every run, and report each run's outcome and the rows in raw after it.
+
+    The runs are caught up as one backlog. ``one_by_one`` starts the job once per run instead, with the same result.
+    """
+    warehouse, runs = _warehouse(spark), read_runs(spark, data_dir)
+    job = DailyJob(warehouse, _recorded_api(spark, data_dir))
+    outcomes = [job.run(run) for run in runs] if one_by_one else job.catch_up(runs)
+    listed = [(number, run.run_id, outcome) for number, (run, outcome) in enumerate(zip(runs, outcomes, strict=True))]
     so_far = Window.orderBy("number")
     rows_loaded = F.coalesce("row_count", F.lit(0))
     succeeded = F.when(F.col("outcome") == SUCCESS, F.col("dag_run_id"))
     return (
-        small_frame(spark, outcomes, "number int, dag_run_id string, outcome string")
+        small_frame(spark, listed, "number int, dag_run_id string, outcome string")
         .join(run_volumes(warehouse.raw.rows()), "dag_run_id", "left")
         .select(
             "dag_run_id",
@@ -82,25 +89,26 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str, stops: Mapping[int, str] | None = None) -> DataFrame:
-    """The published daily summary after a recovery drill, in which some runs stop midway and start again.
+def daily_run_restart(
+    spark: SparkSession, data_dir: str, stops: Sequence[tuple[int, str]] = RESTART_DRILL
+) -> DataFrame:
+    """The published daily summary after a recovery drill, in which the job stops midway through some runs.
 
-    ``stops`` maps a run's number, from 1, to the step after which it stops. Each start knows only what is stored.
+    ``stops`` pairs a run's number, from 1, with the step after which it stops. Each start knows only what is stored.
     """
-    stops = RESTART_DRILL if stops is None else stops
-    root, fetch = scratch_folder(spark, "warehouse"), api.recorded(read_table(spark, data_dir, "api_responses"))
-    for number, run in enumerate(read_runs(spark, data_dir), 1):
-        if number in stops:
-            DailyRun(Warehouse(spark, root), run, fetch).execute(stop_after=stops[number])
-        DailyRun(Warehouse(spark, root), run, fetch).execute()
+    root, runs = scratch_folder(spark, "warehouse"), read_runs(spark, data_dir)
+    fetch = _recorded_api(spark, data_dir)
+    for number, step in sorted(stop for stop in stops if stop[0] <= len(runs)):
+        DailyJob(Warehouse(spark, root), fetch).catch_up(runs[:number], stop_after=step)
     warehouse = Warehouse(spark, root)
+    DailyJob(warehouse, fetch).catch_up(runs)
     summary = warehouse.marts.table("daily_summary")
     return summary.read() if summary.exists() else forecasts.summarize_days(warehouse.staging.read().where(F.lit(False)))
 
 
 def manual_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the hand-started job for each manual run, and report what it landed and loaded."""
-    warehouse, fetch = _warehouse(spark), api.recorded(read_table(spark, data_dir, "api_responses"))
+    warehouse, fetch = _warehouse(spark), _recorded_api(spark, data_dir)
     folder = f"{warehouse.root}/outputs"
     return small_frame(
         spark,
@@ -112,7 +120,7 @@ def manual_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_models(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> DataFrame:
     """Publish every model in its layer, and count the rows and cities of what was published."""
-    build(read_raw(spark, data_dir), Marts(spark, scratch_folder(spark, "marts")), now)
+    build_unchecked(read_raw(spark, data_dir), Marts(spark, scratch_folder(spark, "marts")), now)
     return union_batches(
         spark.table(model.view_name).agg(
             F.lit(model.name).alias("model"),
@@ -130,13 +138,14 @@ def gated_refresh(spark: SparkSession, data_dir: str, times: Sequence[Moment] =
 
     A refresh gates the latest scheduled run and sees the rows ingested by its time. The last one sees all rows.
     """
-    raw, marts = read_raw(spark, data_dir), Marts(spark, scratch_folder(spark, "marts"))
-    scheduled, times = read_runs(spark, data_dir, "scheduled"), sorted(map(as_utc, times))
+    scheduled = read_runs(spark, data_dir, "scheduled")
+    builds = [
+        Build(next((run.run_id for run in reversed(scheduled) if run.run_ts <= now), None), now)
+        for now in sorted(map(as_utc, times))
+    ]
+    results = refresh(read_raw(spark, data_dir), Marts(spark, scratch_folder(spark, "marts")), builds)
     report, published = [], {}
-    for now in times:
-        seen = raw if now == times[-1] else raw.where(F.col("ingested_at") <= at(now))
-        run_id = next((run.run_id for run in reversed(scheduled) if run.run_ts <= now), None)
-        statuses = refresh(seen, marts, run_id, now)
+    for (_, now), statuses in zip(builds, results, strict=True):
         published |= dict.fromkeys(publishable(statuses), now)
         report += [(now, step, status, published.get(step)) for step, status in statuses.items()]
     return small_frame(spark, report, "as_of timestamp_ntz, step string, status string, published_as_of timestamp_ntz")

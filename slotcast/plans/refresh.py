@@ -1,81 +1,108 @@
-"""Build the models, publishing each only if its checks, and those of everything it needs, have no error."""
+"""Gate, check and publish the models. A model is published only if neither it nor anything it needs has an error.
+
+Every function takes a series of builds, usually of one. Each build is gated and checked on exactly the rows that
+it sees, but all share the same Spark jobs.
+"""
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment
-from slotcast.models.layers import MODELS, Marts, derive_models
-from slotcast.models.staging import stage
-from slotcast.operators.checks import ERROR, PASS, WARN, Check, Models, run_checks
-from slotcast.quality.gates import GATES, gate_statuses, measure_run
+from slotcast.models.builds import Build, StagedBuilds, first_build_by_time
+from slotcast.models.layers import MODELS, Marts
+from slotcast.operators.checks import ERROR, PASS, WARN, Check, count_failures
+from slotcast.quality.gates import GATES, gate_statuses, measure_runs
 from slotcast.quality.suite import forecast_checks
-from slotcast.session import concurrently, materialize
+from slotcast.session import concurrently
 
 logger = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
+MODEL_NAMES = tuple(model.name for model in MODELS)
+
+# The status of each step of one build.
+Statuses = dict[str, str]
 
 # Each step and the one it needs: the gates form a chain, and the first model follows the last gate.
 _NEEDS = dict(zip(GATES, (None, *GATES))) | {model.name: model.needs or GATES[-1] for model in MODELS}
 
 
-def _with_skips(statuses: Mapping[str, str]) -> dict[str, str]:
+def _with_skips(statuses: Mapping[str, str]) -> Statuses:
     """The status of every step. One whose needed step failed or was skipped is skipped; the rest default to pass."""
-    result: dict[str, str] = {}
+    result: Statuses = {}
     for step, needed in _NEEDS.items():
         result[step] = SKIPPED if result.get(needed) in (ERROR, SKIPPED) else statuses.get(step, PASS)
     return result
 
 
-def publishable(statuses: Mapping[str, str]) -> list[str]:
-    return [model.name for model in MODELS if statuses[model.name] in (PASS, WARN)]
+def publishable(statuses: Statuses) -> list[str]:
+    return [name for name in MODEL_NAMES if statuses[name] in (PASS, WARN)]
 
 
-def check_models(models: Models, marts: Marts, checks: Sequence[Check]) -> dict[str, str]:
-    """Run the checks and give each model its worst status. Checks that store their failing rows do so in the marts."""
-    report, *_ = concurrently(
+def check_builds(
+    staged: StagedBuilds, numbers: Collection[int], marts: Marts, checks: Sequence[Check] | None = None
+) -> dict[int, Statuses]:
+    """Give each model of some builds its worst status. Failing rows are stored, where asked for, from the last."""
+    checks = checks or forecast_checks()
+    last = staged.models(max(numbers))
+    failed, *_ = concurrently(
         marts.spark,
-        run_checks(models, checks).collect,
-        *(partial(marts.failures(c.name).replace, c.failures(models)) for c in checks if c.store_failures),
+        count_failures(staged.models_by_build(numbers), checks, ["build"]).collect,
+        *(partial(marts.failures(check.name).replace, check.failures(last)) for check in checks if check.store_failures),
     )
-    failed = [row for row in report if row.status != PASS]
-    for row in failed:
-        logger.warning("%s: %s(%s) on %s has %d failures", row.status, row.check_type, row.column_names, row.model, row.failures)
-    statuses = _with_skips({row.model: row.status for row in sorted(failed, key=lambda row: row.status == ERROR)})
-    return {model.name: statuses[model.name] for model in MODELS}
-
-
-def publish_models(models: Models, marts: Marts, names: Collection[str], now: Moment, full_refresh: bool = False) -> None:
-    """Publish the named models, each after the one it needs. Independent branches are written side by side."""
+    worst: dict[int, Statuses] = {number: {} for number in numbers}
+    for number, position, failures in sorted(failed):
+        check = checks[position]
+        logger.warning("%s in build %d: %s has %d failures", check.severity, number, check.name, failures)
+        if worst[number].get(check.model) != ERROR:
+            worst[number][check.model] = check.severity
+    return {number: _with_skips(statuses) for number, statuses in worst.items()}
+
+
+def publish_builds(
+    staged: StagedBuilds,
+    checked: Mapping[int, Statuses],
+    marts: Marts,
+    names: Collection[str] = MODEL_NAMES,
+    full_refresh: bool = False,
+) -> None:
+    """Publish each named model as of the last build that it passed. The history gets a snapshot from every one.
+
+    A model follows the one it needs, and independent branches are written side by side.
+    """
 
     def publish_branch(name: str) -> None:
-        if name in names:
-            marts.publish(name, models, now, full_refresh)
+        passed = [number for number, statuses in checked.items() if name in publishable(statuses)]
+        if passed and name in names:
+            rows = staged.snapshots(passed) if name == "city_history" else staged.models(max(passed))[name]
+            marts.publish(name, rows, full_refresh)
         concurrently(marts.spark, *(partial(publish_branch, model.name) for model in MODELS if model.needs == name))
 
-    publish_branch(MODELS[0].name)
+    publish_branch(MODEL_NAMES[0])
 
 
-def build(raw: DataFrame, marts: Marts, now: Moment, full_refresh: bool = False) -> None:
+def build_unchecked(raw: DataFrame, marts: Marts, now: Moment, full_refresh: bool = False) -> None:
     """Publish every model from all of raw, without gates or checks."""
-    models = derive_models(materialize(stage(raw), "staging"), now)
-    publish_models(models, marts, [model.name for model in MODELS], now, full_refresh)
+    staged = StagedBuilds(raw.withColumn("first_build", F.lit(0)), [Build(None, now)])
+    publish_builds(staged, {0: _with_skips({})}, marts, full_refresh=full_refresh)
 
 
-def refresh(
-    raw: DataFrame, marts: Marts, run_id: str | None, now: Moment, checks: Sequence[Check] | None = None
-) -> dict[str, str]:
-    """Gate a run, then rebuild, check and publish the models from all of raw. Returns the status of each step.
+def refresh(raw: DataFrame, marts: Marts, builds: Sequence[Build], checks: Sequence[Check] | None = None) -> list[Statuses]:
+    """Gate, rebuild, check and publish the models from raw, and return each build's statuses.
 
-    Staging is computed once, so exactly the rows that were checked get published. After an error, the model and
-    everything built on it keep their last good contents.
+    A build sees the rows ingested by its time, and the last one sees all. After an error, the model and everything
+    built on it keep their last good contents.
     """
-    statuses = _with_skips(gate_statuses(measure_run(raw, run_id, now)))
-    if statuses["staging"] != SKIPPED:
-        models = derive_models(materialize(stage(raw), "staging"), now)
-        statuses |= check_models(models, marts, checks or forecast_checks())
-        publish_models(models, marts, publishable(statuses), now, full_refresh=True)
-    return statuses
+    raw = raw.withColumn("first_build", F.coalesce(first_build_by_time(builds), F.lit(len(builds) - 1)))
+    results = [_with_skips(gate_statuses(measured)) for measured in measure_runs(raw, builds)]
+    if gated := [number for number, statuses in enumerate(results) if statuses["staging"] != SKIPPED]:
+        staged = StagedBuilds(raw, builds)
+        checked = check_builds(staged, gated, marts, checks)
+        publish_builds(staged, checked, marts, full_refresh=True)
+        for number, statuses in checked.items():
+            results[number] |= {name: statuses[name] for name in MODEL_NAMES}
+    return results

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
@@ -36,18 +36,22 @@ class Run:
 
 
 class Journal:
-    """The finished steps of one run with their results, a small JSON file each."""
+    """The finished steps of each run with their results, a small JSON file each."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = FileSystem(spark, folder)
         self._folder = folder
 
-    def once(self, step: str, action: Callable[[], Any]) -> Any:
-        """The step's recorded result. If there is none yet, the action runs and its result is recorded."""
-        path = f"{self._folder}/{step}.json"
-        if not self._files.exists(path):
-            self._files.create_text(path, json.dumps(action()))
-        return json.loads(self._files.read_text(path))
+    def once(self, step: str, runs: Sequence[Run], action: Callable[[list[Run]], Mapping[Run, Any]]) -> dict[Run, Any]:
+        """Each run's result of a step. The action is called once, for the runs that have none yet."""
+        paths = {run: f"{self._folder}/{run.batch}/{step}.json" for run in runs}
+        results = {run: json.loads(self._files.read_text(path)) for run, path in paths.items() if self._files.exists(path)}
+        if unfinished := [run for run in runs if run not in results]:
+            returned = action(unfinished)
+            for run in unfinished:
+                results[run] = returned.get(run)
+                self._files.create_text(paths[run], json.dumps(results[run]))
+        return {run: results[run] for run in runs}
 
 
 class Warehouse:
@@ -61,6 +65,4 @@ class Warehouse:
         self.raw = RawStore(spark, f"{root}/raw")
         self.staging = StagingStore(spark, f"{root}/staging/newest_versions")
         self.marts = Marts(spark, root)
-
-    def journal(self, run: Run) -> Journal:
-        return Journal(self.spark, f"{self.root}/runs/{run.batch}")
+        self.journal = Journal(spark, f"{root}/runs")

@@ -3,6 +3,7 @@
 Raw is first reduced to a row per run or per day. Only those few rows are ever ordered in one task.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slotcast.errors import GateError
 from slotcast.functions.times import Moment, as_utc, at, floor_div, in_micros, micros_between
+from slotcast.models.builds import Build, build_run_id, build_time, first_build_by_time
 from slotcast.operators.checks import ERROR, PASS, WARN
 
 # How old the newest load may be before it warns, and before it stops a run.
@@ -53,14 +55,10 @@ def is_stale(raw: DataFrame, now: Moment) -> bool:
     return raw.where(F.col("ingested_at").between(at(as_utc(now) - WARN_AFTER), at(now))).isEmpty()
 
 
-def _volumes(raw: DataFrame, *more: Column) -> DataFrame:
-    first = F.min("ingested_at").alias("first_ingested_at")
-    return raw.groupBy("dag_run_id").agg(first, F.count("*").alias("row_count"), *more)
-
-
 def run_volumes(raw: DataFrame) -> DataFrame:
     """Each run's ``first_ingested_at`` and ``row_count``."""
-    return _volumes(raw.where(F.col("dag_run_id").isNotNull()))
+    runs = raw.dropna(subset=["dag_run_id"]).groupBy("dag_run_id")
+    return runs.agg(F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("row_count"))
 
 
 def _recency() -> Column:
@@ -113,17 +111,33 @@ def audit_volumes(raw: DataFrame) -> DataFrame:
     )
 
 
-def measure_run(raw: DataFrame, run_id: str | None, now: Moment) -> Row:
-    """A run's ``current_count``, its volume verdict and the table's ``freshness``, from one scan of two columns."""
-    last = F.max(F.when(F.col("ingested_at") <= at(now), F.col("ingested_at"))).alias("last")
-    this_run = F.lit(run_id).cast("string")
-    totals = _volumes(raw, last).agg(
-        F.coalesce(F.sum(F.when(F.col("dag_run_id") == this_run, F.col("row_count"))), F.lit(0)).alias("current_count"),
-        F.collect_list(_recency()).alias("runs"),
-        freshness_status(F.max("last"), at(now)).alias("freshness"),
+def measure_runs(raw: DataFrame, builds: Sequence[Build]) -> list[Row]:
+    """For each build: its run's ``current_count`` and volume verdict, and the table's ``freshness``.
+
+    A build sees the rows whose ``first_build`` is at most its position. All share one narrow scan.
+    """
+    build, run_id, now = F.col("build"), build_run_id(builds), build_time(builds)
+    loads = raw.groupBy("dag_run_id", "first_build", first_build_by_time(builds)).agg(
+        F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"), F.count("*").alias("rows")
+    )
+    seen = loads.withColumn("build", F.explode(F.lit(list(range(len(builds)))))).where(F.col("first_build") <= build)
+    totals = (
+        seen.unionByName(raw.sparkSession.range(0, len(builds), 1, 1).toDF("build"), allowMissingColumns=True)
+        .groupBy(build, "dag_run_id")
+        .agg(
+            F.min("first").alias("first_ingested_at"),
+            F.sum("rows").alias("row_count"),
+            F.max(F.when(F.col("last") <= now, F.col("last"))).alias("last"),
+        )
+        .groupBy(build)
+        .agg(
+            F.zeroifnull(F.sum(F.when(F.col("dag_run_id") == run_id, F.col("row_count")))).alias("current_count"),
+            F.collect_list(_recency()).alias("runs"),
+            freshness_status(F.max("last"), now).alias("freshness"),
+        )
     )
-    verdict = _volume_verdict(F.col("current_count"), _counts_of_others(F.col("runs"), this_run))
-    return totals.select("current_count", "freshness", *verdict).first()
+    verdict = _volume_verdict(F.col("current_count"), _counts_of_others(F.col("runs"), run_id))
+    return sorted(totals.select(build, "current_count", "freshness", *verdict).collect())
 
 
 def gate_statuses(measured: Row) -> dict[str, str]:
@@ -134,7 +148,7 @@ def gate_statuses(measured: Row) -> dict[str, str]:
 
 def require_gates(raw: DataFrame, run_id: str, now: Moment) -> Row:
     """Raise, naming the run, at the first gate that it fails. Otherwise return its measurements."""
-    measured = measure_run(raw, run_id, now)
+    (measured,) = measure_runs(raw.withColumn("first_build", F.lit(0)), [Build(run_id, now)])
     for gate, status in gate_statuses(measured).items():
         if status == ERROR:
             raise GateError(f"The run {run_id} fails the {gate} gate: {measured.asDict()}")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import Moment, seconds_between
+from slotcast.functions.times import Moment, at, seconds_between
 from slotcast.models import cities
 from slotcast.models.layers import derive_models
 from slotcast.models.queries import REPORT_TIME, ingested_before
@@ -25,7 +25,7 @@ MONITORED_DAYS = 25
 
 def _models(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> dict[str, DataFrame]:
     """The six models over a staging that is computed once, so that each check reads only its own columns."""
-    return derive_models(materialize(stage(read_raw(spark, data_dir)), "staging"), now)
+    return derive_models(materialize(stage(read_raw(spark, data_dir)), "staging"), at(now))
 
 
 def _fact_failures(spark: SparkSession, data_dir: str, check_type: str, columns: Sequence[str], **parents) -> DataFrame:

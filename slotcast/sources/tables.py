@@ -47,6 +47,9 @@ class Table:
         """The names of the batches that have been applied."""
         return set(self._pointer()["batches"])
 
+    def parts(self) -> set[str]:
+        return set(self._pointer()["parts"])
+
     def days_of(self, rows: DataFrame) -> list[str]:
         """The parts that rows belong to. There is one per calendar day, however many rows there are."""
         return [row[0] for row in rows.select(self._day).distinct().collect()]
