@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.labels import is_wet
 from slotcast.functions.measures import mean, total
+from slotcast.functions.times import DAY_SECONDS
 from slotcast.models.staging import SLOT
 from slotcast.operators.ranking import top_per_key
 from slotcast.operators.sequences import find_streaks, with_rolling
 from slotcast.schema import MEASURE, SLOT_SECONDS
 
 _MAX_UTC_OFFSET = 18 * 3600
-_DAY_SECONDS = 24 * 3600
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 # A quantile's rank is off by at most the number of values divided by this.
@@ -114,7 +114,7 @@ def rolling_days(slots: DataFrame) -> DataFrame:
             "temp_swing": (F.max("main_temp").over(day) - F.min("main_temp").over(day)).try_cast(MEASURE),
         }
 
-    rolled = with_rolling(slots, ["city_id"], "dt_utc", _DAY_SECONDS, over)
+    rolled = with_rolling(slots, ["city_id"], "dt_utc", DAY_SECONDS, over)
     return rolled.select(*SLOT, "slots", "rain_24h", "snow_24h", "temp_swing")
 
 

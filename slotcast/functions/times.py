@@ -1,15 +1,15 @@
 """UTC times, held as timestamps without a zone.
 
-``timestamp_seconds``, ``date_format``, ``date_trunc`` and Python datetime literals all pass through the
-session's time zone. These helpers don't.
+``timestamp_seconds``, ``timestamp_diff``, ``date_format``, ``date_trunc`` and Python datetime literals all pass
+through the session's time zone. These helpers don't.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS = 1_000_000
+DAY_SECONDS = 24 * 3600
 
 # Epoch seconds of the first moment of the year 1 and the last of the year 9999.
 _FIRST_SECOND = -62_135_596_800
@@ -28,10 +28,6 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(timezone.utc))
 
 
-def in_micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
 def at(moment: Moment) -> Column:
     """A timestamp literal."""
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'")
@@ -60,13 +56,14 @@ def from_instant(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds elapsed."""
-    return F.timestamp_diff("SECOND", start, end)
+    return (end - start).cast("bigint")
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """Whole 24-hour spans from a time to a later one."""
+    return floor_div(seconds_between(start, end), DAY_SECONDS)
 
 
 def to_epoch(time: Column) -> Column:

@@ -11,7 +11,7 @@ from slotcast.functions.times import Moment, at
 from slotcast.ingest.history import names_in_raw
 from slotcast.operators.conform import align_to_table, stamp_lineage
 from slotcast.operators.joins import broadcast_if_small
-from slotcast.session import cached, materialize
+from slotcast.session import cached, materialize, small_frame
 from slotcast.sources.csv_files import inspect_leniently, lenient_records
 from slotcast.sources.filesystem import FileSystem
 from slotcast.sources.landing import read_files
@@ -54,7 +54,8 @@ def load_one_file(
 
 def _load(files: DataFrame, raw: Table, loaded_at: Moment, run_id: str | None, skip_if_loaded: bool) -> DataFrame:
     files = files.select("path", "content")
-    known = names_in_raw(raw.read()).where(F.lit(skip_if_loaded)).withColumn("in_raw", F.lit(True))
+    loaded = raw.read() if skip_if_loaded and raw.exists() else small_frame(raw.spark, [], "source_file_name string")
+    known = names_in_raw(loaded).withColumn("in_raw", F.lit(True))
     listing = (
         files.select("path")
         .distinct()

@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.labels import is_wet
-from slotcast.functions.times import seconds_between, to_epoch
+from slotcast.functions.times import DAY_SECONDS, seconds_between, to_epoch
 from slotcast.learning.linear import LinearModel
 from slotcast.session import concurrently
 from slotcast.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_DAY_SECONDS = 24 * 3600
-
 
 @dataclass(frozen=True)
 class Correction:
@@ -72,7 +70,7 @@ def _daylight() -> Column:
 
 
 def _lead_in_days() -> Column:
-    return _bounded(seconds_between(F.col("source_file_ts"), F.col("dt_utc")) / _DAY_SECONDS, 0, 7)
+    return _bounded(seconds_between(F.col("source_file_ts"), F.col("dt_utc")) / DAY_SECONDS, 0, 7)
 
 
 TEMPERATURE_INPUTS = ("main_temp", "sys_pod", "city_timezone")
@@ -81,8 +79,8 @@ TEMPERATURE_INPUTS = ("main_temp", "sys_pod", "city_timezone")
 def temperature_correction() -> Correction:
     """Early forecasts overstate the daily cycle, the more the earlier they are: a daily wave, scaled by lead time."""
     offset = F.col("city_timezone")
-    local_second = to_epoch(F.col("dt_utc")) + F.when(offset.between(-_DAY_SECONDS, _DAY_SECONDS), offset)
-    angle = F.pmod(local_second, F.lit(_DAY_SECONDS)) * (2 * math.pi / _DAY_SECONDS)
+    local_second = to_epoch(F.col("dt_utc")) + F.when(offset.between(-DAY_SECONDS, DAY_SECONDS), offset)
+    angle = F.pmod(local_second, F.lit(DAY_SECONDS)) * (2 * math.pi / DAY_SECONDS)
     cycle = {"sin": F.zeroifnull(F.sin(angle)), "cos": F.zeroifnull(F.cos(angle)), "daylight": _daylight()}
     lead, stated, truth = _lead_in_days(), F.col("main_temp").cast("double"), F.col("outcome").cast("double")
     return Correction(

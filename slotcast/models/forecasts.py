@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.labels import TEMPERATURE_BANDS, WIND_BANDS, precip_type
 from slotcast.functions.measures import integer_mean, mean, total
-from slotcast.functions.times import at, micros_between
+from slotcast.functions.times import at
 from slotcast.models.staging import stage
 from slotcast.operators.merge import merge_by_day, upsert
 from slotcast.operators.ranking import first_per_key
@@ -60,7 +60,7 @@ def enrich(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def nearest_forecasts(staging: DataFrame, now: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per city, the labelled forecast nearest to now, within four hours. The earlier of two equally near wins."""
     near = staging.where(F.col("local_dt").between(now - F.lit(CURRENT_REACH), now + F.lit(CURRENT_REACH)))
-    order = [F.abs(micros_between(now, F.col("local_dt"))), F.asc("local_dt"), F.asc_nulls_last("dt_utc")]
+    order = [F.abs(F.col("local_dt") - now), F.asc("local_dt"), F.asc_nulls_last("dt_utc")]
     return _with_labels(first_per_key(near, [*by, "city_id"], order).select(*by, *CURRENT_COLUMNS))
 
 

@@ -20,10 +20,6 @@ from slotcast.sources.tables import Table
 REPORT_TIME = "2026-03-21 13:30:00"
 
 
-def ingested_before(raw: DataFrame, moment: Moment) -> DataFrame:
-    return raw.where(F.col("ingested_at") < at(moment))
-
-
 def stage_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with UTC times, fixed decimals and trimmed text."""
     return staging.type_rows(read_raw(spark, data_dir))
@@ -91,7 +87,7 @@ def upsert_forecast_fact(
     raw = read_raw(spark, data_dir)
     fact = forecasts.fact_table(spark, scratch_folder(spark, "fact"))
     for moment in earlier_builds:
-        forecasts.update_fact(fact, ingested_before(raw, moment))
+        forecasts.update_fact(fact, staging.ingested_before(raw, moment))
     forecasts.update_fact(fact, raw)
     return fact.read()
 
@@ -102,7 +98,7 @@ def append_new_columns(
     """The fact when its model gains columns between two builds. Rows that aren't merged again hold null there."""
     raw = read_raw(spark, data_dir)
     fact = forecasts.fact_table(spark, scratch_folder(spark, "fact"))
-    forecasts.update_fact(fact, ingested_before(raw, added_at))
+    forecasts.update_fact(fact, staging.ingested_before(raw, added_at))
     forecasts.update_fact(fact, raw, (*forecasts.FACT_COLUMNS, *added))
     return fact.read()
 

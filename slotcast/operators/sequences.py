@@ -6,13 +6,14 @@ per whole second, which bounds both steps.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import MICROS, floor_div, micros_between, seconds_between, to_epoch
+from slotcast.functions.times import DAY_SECONDS, floor_div, seconds_between, to_epoch
 
-WEEK_SECONDS = 7 * 24 * 3600
+WEEK_SECONDS = 7 * DAY_SECONDS
 
 Aggregate = Callable[[str], Column]
 
@@ -98,18 +99,19 @@ def with_rolling(
     )
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str], max_gap_seconds: int) -> DataFrame:
+def merge_periods(periods: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
     """Join each key's periods (``start``, ``end``, ``rows``) that overlap or lie at most the gap apart.
 
     Periods that start within one gap-long block always join, so they are summed up before the shuffle. The
     window then holds at most one row per block, however many single events went in.
     """
     merged = [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rows").alias("rows")]
-    blocks = periods.groupBy(*keys, floor_div(to_epoch(F.col("start")), max_gap_seconds)).agg(*merged)
+    block = floor_div(to_epoch(F.col("start")), max(int(max_gap.total_seconds()) - 1, 1))
+    blocks = periods.groupBy(*keys, block).agg(*merged)
     in_time = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        blocks.withColumn("_starts", micros_between(reached, F.col("start")) > max_gap_seconds * MICROS)
+        blocks.withColumn("_starts", F.col("start") - reached > F.lit(max_gap))
         .withColumn("_period", F.count_if("_starts").over(in_time))
         .groupBy(*keys, "_period")
         .agg(*merged)

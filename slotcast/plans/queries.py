@@ -32,7 +32,7 @@ REFRESH_TIMES = tuple(datetime(2026, 3, day, 12) for day in (4, 5, 7, 9, 11, 12,
 RESTART_DRILL = ((3, "land"), (5, "load"), (10, "merge_fact"))
 
 
-def read_runs(spark: SparkSession, data_dir: str, run_type: str | None = None) -> list[Run]:
+def _runs(spark: SparkSession, data_dir: str, run_type: str | None = None) -> list[Run]:
     """The scheduler's runs, or those of one type, in the order in which they started."""
     rows = read_table(spark, data_dir, "extract_runs").collect()
     runs = [Run(row.dag_run_id, row.run_ts, row.landing_date) for row in rows if run_type in (None, row.run_type)]
@@ -49,7 +49,7 @@ def _recorded_api(spark: SparkSession, data_dir: str) -> api.Fetcher:
 
 def land_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run's good final answers whole, and list them with their stored size and digest."""
-    warehouse, runs = _warehouse(spark), read_runs(spark, data_dir)
+    warehouse, runs = _warehouse(spark), _runs(spark, data_dir)
     if runs:
         ingestion.extract(warehouse, runs, _recorded_api(spark, data_dir))
         ingestion.land_json(warehouse, runs)
@@ -59,7 +59,7 @@ def land_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after every run has gone from the API through landed JSON and CSV into it."""
     warehouse, fetch = _warehouse(spark), _recorded_api(spark, data_dir)
-    loads = publish_to_scratch(ingestion.ingest(warehouse, read_runs(spark, data_dir), fetch), "loads-per-run")
+    loads = publish_to_scratch(ingestion.ingest(warehouse, _runs(spark, data_dir), fetch), "loads-per-run")
     warn_about(loads.where(~F.col("gate_passed")).select("dag_run_id"), "Runs that loaded nothing")
     return warehouse.raw.rows()
 
@@ -69,7 +69,7 @@ def daily_run(spark: SparkSession, data_dir: str, one_by_one: bool = False) -> D
 
     The runs are caught up as one backlog. ``one_by_one`` starts the job once per run instead, with the same result.
     """
-    warehouse, runs = _warehouse(spark), read_runs(spark, data_dir)
+    warehouse, runs = _warehouse(spark), _runs(spark, data_dir)
     job = DailyJob(warehouse, _recorded_api(spark, data_dir))
     outcomes = [job.run(run) for run in runs] if one_by_one else job.catch_up(runs)
     listed = [(number, run.run_id, outcome) for number, (run, outcome) in enumerate(zip(runs, outcomes, strict=True))]
@@ -96,7 +96,7 @@ def daily_run_restart(
 
     ``stops`` pairs a run's number, from 1, with the step after which it stops. Each start knows only what is stored.
     """
-    root, runs = scratch_folder(spark, "warehouse"), read_runs(spark, data_dir)
+    root, runs = scratch_folder(spark, "warehouse"), _runs(spark, data_dir)
     fetch = _recorded_api(spark, data_dir)
     for number, step in sorted(stop for stop in stops if stop[0] <= len(runs)):
         DailyJob(Warehouse(spark, root), fetch).catch_up(runs[:number], stop_after=step)
@@ -112,7 +112,7 @@ def manual_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{warehouse.root}/outputs"
     return small_frame(
         spark,
-        [(run.run_id, *run_manually(warehouse, run, fetch, folder)) for run in read_runs(spark, data_dir, "manual")],
+        [(run.run_id, *run_manually(warehouse, run, fetch, folder)) for run in _runs(spark, data_dir, "manual")],
         "dag_run_id string, manual_id string, status string, landed_date date, payloads_landed bigint, "
         "source_file_name string, rows_loaded bigint",
     )
@@ -138,7 +138,7 @@ def gated_refresh(spark: SparkSession, data_dir: str, times: Sequence[Moment] =
 
     A refresh gates the latest scheduled run and sees the rows ingested by its time. The last one sees all rows.
     """
-    scheduled = read_runs(spark, data_dir, "scheduled")
+    scheduled = _runs(spark, data_dir, "scheduled")
     builds = [
         Build(next((run.run_id for run in reversed(scheduled) if run.run_ts <= now), None), now)
         for now in sorted(map(as_utc, times))

@@ -61,6 +61,7 @@ class Warehouse:
         self.answers = Table(spark, f"{root}/api/answers", STORED_ANSWER_SCHEMA)
         self.landed_payloads = Table(spark, f"{root}/api/landed_payloads", _LISTING_SCHEMA)
         self.field_drift = Table(spark, f"{root}/api/field_drift", _DRIFT_SCHEMA)
+        self.set_aside = Table(spark, f"{root}/api/set_aside")
         self.landing = LandingZone(spark, f"{root}/landing")
         self.raw = RawStore(spark, f"{root}/raw")
         self.staging = StagingStore(spark, f"{root}/staging/newest_versions")

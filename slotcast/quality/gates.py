@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from slotcast.errors import GateError
-from slotcast.functions.times import Moment, as_utc, at, floor_div, in_micros, micros_between
+from slotcast.functions.times import Moment, as_utc, at, days_between
 from slotcast.models.builds import Build, build_run_id, build_time, first_build_by_time
 from slotcast.operators.checks import ERROR, PASS, WARN
 
@@ -28,23 +28,21 @@ GATES = ("row_count", "volume", "freshness")
 
 def freshness_status(last_ingested_at: Column, now: Column) -> Column:
     """``pass``, ``warn`` or ``error`` by exact age. Never having loaded is an error."""
-    age = micros_between(last_ingested_at, now)
-    return F.when(age <= in_micros(WARN_AFTER), PASS).when(age <= in_micros(ERROR_AFTER), WARN).otherwise(ERROR)
+    age = now - last_ingested_at
+    return F.when(age <= F.lit(WARN_AFTER), PASS).when(age <= F.lit(ERROR_AFTER), WARN).otherwise(ERROR)
 
 
 def last_loads(raw: DataFrame, first: Moment, days: int) -> DataFrame:
     """For ``first`` and the same time on the following days: the ``as_of``, and the ``last_ingested_at`` by then."""
-    ingested_at = F.col("ingested_at")
-    days_until_seen = -floor_div(micros_between(ingested_at, at(first)), in_micros(timedelta(days=1)))
-    loads = raw.where(ingested_at <= at(as_utc(first) + timedelta(days=days - 1))).select(
-        F.greatest(days_until_seen, F.lit(0)).alias("day"), ingested_at
-    )
+    ingested_at, last = F.col("ingested_at"), at(as_utc(first) + timedelta(days=days - 1))
+    first_seen = F.greatest(days - 1 - days_between(ingested_at, last), F.lit(0))
+    loads = raw.where(ingested_at <= last).select(first_seen.alias("day"), ingested_at)
     return (
         loads.unionByName(raw.sparkSession.range(0, days, 1, 1).toDF("day"), allowMissingColumns=True)
         .groupBy("day")
         .agg(F.max(ingested_at).alias("ingested_at"))
         .select(
-            F.timestamp_add("DAY", F.col("day"), at(first)).alias("as_of"),
+            (at(first) + F.col("day").cast("interval day")).alias("as_of"),
             F.max(ingested_at).over(Window.orderBy("day")).alias("last_ingested_at"),
         )
     )

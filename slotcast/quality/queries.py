@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import Moment, at, seconds_between
 from slotcast.models import cities
 from slotcast.models.layers import derive_models
-from slotcast.models.queries import REPORT_TIME, ingested_before
-from slotcast.models.staging import SLOT, stage
+from slotcast.models.queries import REPORT_TIME
+from slotcast.models.staging import SLOT, ingested_before, stage
 from slotcast.operators import checks
 from slotcast.operators.checks import ERROR, PASS, Check, run_checks
 from slotcast.operators.conform import union_batches

@@ -108,16 +108,18 @@ class LandingZone:
         lines = answers.select("response_id", "dag_run_id", key.alias("object_key"), "body", folder.alias("target"))
         _write_folders(lines, self.root, DataFrameWriter.json)
 
-    def payloads(self, batches: Iterable[tuple[date, str]] | None = None) -> DataFrame:
-        """The landed bodies of the given ``(landing date, batch)`` pairs, or of all."""
+    def payloads(self, batches: Iterable[tuple[date, str]]) -> DataFrame:
+        """The landed bodies of the given ``(landing date, batch)`` pairs. The batch ``*`` stands for all."""
         files = FileSystem(self.spark, self.root)
-        if batches is None:
-            folders = files.glob(f"{self.folder('raw')}/dt=*/batch-*")
-        else:
-            folders = list(filter(files.exists, {f"{self.folder('raw', day)}/batch-{batch}" for day, batch in batches}))
+        folders = {path for day, batch in batches for path in files.glob(f"{self.folder('raw', day)}/batch-{batch}")}
         if not folders:
             return small_frame(self.spark, [], _PAYLOAD_SCHEMA)
-        return self.spark.read.schema(_PAYLOAD_SCHEMA).options(recursiveFileLookup=True, mode="FAILFAST").json(folders)
+        reader = self.spark.read.schema(_PAYLOAD_SCHEMA).options(recursiveFileLookup=True, mode="FAILFAST")
+        return reader.json(sorted(folders))
+
+    def payload_files(self, day: date) -> DataFrame:
+        """A date's landed bodies as if each were a file, with a ``path`` and a ``content``."""
+        return self.payloads([(day, "*")]).select(F.col("object_key").alias("path"), F.col("body").alias("content"))
 
     def land_rows(self, rows: DataFrame, landing_date: Column, name: Column, batch: Column) -> None:
         """Store raw rows as CSV in their date's folder. Rows without a date get a folder of their own."""

@@ -1,7 +1,5 @@
 """Scans and sinks over the tables of a dataset folder."""
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,14 +80,9 @@ def append_jdbc(
 
     Without a URL the database is embedded in this process, which only a local session's tasks can reach.
     """
-    url = url or _embedded_database(spark)
+    url = url or jdbc.embedded_database(spark)
     raw = read_spread(spark, data_dir, "raw_forecasts")
     is_early = (F.col("ingested_at") < at(dew_point_added)).eqNullSafe(True)
     jdbc.append_rows(raw.where(is_early).drop("main_dew_point"), url, "raw_forecasts")
     jdbc.append_rows(raw.where(~is_early), url, "raw_forecasts")
     return jdbc.read_rows(spark, url, "raw_forecasts", split_on="dt")
-
-
-def _embedded_database(spark: SparkSession) -> str:
-    """The URL of a new database of the Derby engine that ships with Spark."""
-    return f"jdbc:derby:memory:{urlparse(scratch_folder(spark, 'database')).path};create=true"

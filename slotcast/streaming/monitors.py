@@ -68,7 +68,7 @@ class FreshPeriods(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         if batch not in self.periods.batches():
             known = self.periods.read().unionByName(rows)
-            self.periods.replace(merge_periods(known, ["city_id"], int(WARN_AFTER.total_seconds())), [batch])
+            self.periods.replace(merge_periods(known, ["city_id"], WARN_AFTER), [batch])
 
     def read(self) -> DataFrame:
         return self.periods.read().select(

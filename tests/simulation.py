@@ -1,0 +1,105 @@
+"""The gated jobs done one build at a time, rebuilding and checking every model in DuckDB for each."""
+
+from datetime import datetime, timedelta
+from functools import cache
+from statistics import mean
+
+import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
+from slotcast.models.queries import REPORT_TIME
+from slotcast.statements import statement
+from tests.brute_force import table
+from tests.support import rows_of, run_sql
+
+NEEDS = {"row_count": None, "volume": "row_count", "freshness": "volume", "staging": "freshness"}
+NEEDS |= dict.fromkeys(("enriched", "city_dimension", "city_history"), "staging")
+NEEDS |= {"fact": "city_dimension", "daily_summary": "fact", "current_conditions": "enriched"}
+
+
+def query_raw(raw: pa.Table, name: str, now=REPORT_TIME) -> pa.Table:
+    connection = duckdb.connect()
+    connection.register("raw_forecasts", raw)
+    return pa.table(connection.sql(statement(name).replace(REPORT_TIME, str(now))))
+
+
+def _runs(data_dir: str) -> list[dict]:
+    return sorted(table(data_dir, "extract_runs"), key=lambda run: (run["run_ts"], run["dag_run_id"]))
+
+
+def _is_too_small(count: int, others: list[int]) -> bool:
+    return len(others) >= 3 and count < mean(others[-7:]) / 2
+
+
+@cache
+def _schedule(data_dir: str) -> tuple[list[tuple], list[tuple]]:
+    ingested = run_sql(statement("ingest_run"), data_dir)
+    extracts = {row["dag_run_id"]: row["status"] for row in run_sql(statement("extract_statuses"), data_dir).to_pylist()}
+    raw, counts, report, summary, last_success = ingested.slice(0, 0), [], [], [], None
+    for run in _runs(data_dir):
+        run_id = run["dag_run_id"]
+        added = ingested.filter(pc.field("dag_run_id") == run_id)
+        raw = pa.concat_tables([raw, added])
+        if extracts[run_id] != "loaded":
+            outcome = "extract" if extracts[run_id] == "extract_failed" else "transform"
+        elif not len(added) or _is_too_small(len(added), counts):
+            outcome = "volume" if len(added) else "row_count"
+        elif "error" in query_raw(raw, "check_report", run["run_ts"])["status"].to_pylist():
+            outcome = "checks"
+        else:
+            outcome, last_success, summary = "success", run_id, rows_of(query_raw(raw, "daily_summary"))
+        counts += [len(added)] if len(added) else []
+        report.append((run_id, outcome, len(added), len(raw), last_success))
+    return report, summary
+
+
+def daily_run(data_dir: str) -> list[tuple]:
+    return _schedule(data_dir)[0]
+
+
+def daily_run_restart(data_dir: str) -> list[tuple]:
+    return _schedule(data_dir)[1]
+
+
+def gated_refresh(data_dir: str) -> list[tuple]:
+    raw, report, published = pq.read_table(f"{data_dir}/raw_forecasts.parquet"), [], {}
+    for now in (datetime(2026, 3, day, 12) for day in (4, 5, 7, 9, 11, 12, 21)):
+        known = raw.filter(pc.field("ingested_at") <= now)
+        seen = raw if now.day == 21 else known
+        due = [run["dag_run_id"] for run in _runs(data_dir) if run["run_type"] == "scheduled" and run["run_ts"] <= now]
+        volumes = sorted(rows_of(query_raw(seen, "run_volumes")), key=lambda run: (run[1] or datetime.max, run[0]))
+        count = sum(rows for run_id, _, rows in volumes if [run_id] == due[-1:])
+        age = now - (pc.max(known["ingested_at"]).as_py() or datetime.min)
+        own = {
+            "row_count": "pass" if count else "error",
+            "volume": "error" if _is_too_small(count, [v[2] for v in volumes if [v[0]] != due[-1:]]) else "pass",
+            "freshness": "error" if age > timedelta(hours=50) else "warn" if age > timedelta(hours=26) else "pass",
+        }
+        checks = query_raw(seen, "check_report", now).to_pylist()
+        for status in ("warn", "error"):
+            own |= {check["model"]: status for check in checks if check["status"] == status}
+        for position, (step, needed) in enumerate(NEEDS.items()):
+            own[step] = "skipped" if own.get(needed) in ("error", "skipped") else own.get(step, "pass")
+            if position >= 3 and own[step] in ("pass", "warn"):
+                published[step] = now
+            report.append((now, step, own[step], published.get(step)))
+    return report
+
+
+def build_models(data_dir: str) -> list[tuple]:
+    models = {
+        ("staging", "staging", "view"): "latest_forecast",
+        ("enriched", "intermediate", "view"): "enrich_forecasts",
+        ("city_dimension", "analytics", "table"): "city_dimension",
+        ("fact", "analytics", "incremental"): "full_refresh_fact",
+        ("daily_summary", "analytics", "table"): "daily_summary",
+        ("current_conditions", "reports", "view"): "current_conditions",
+    }
+    counts = [
+        (*model, *rows_of(run_sql(f"SELECT count(*), count(DISTINCT city_id) FROM ({statement(name)})", data_dir))[0])
+        for model, name in models.items()
+    ]
+    cities = counts[2][-1]
+    return [*counts, ("city_history", "snapshots", "snapshot", cities, cities)]
