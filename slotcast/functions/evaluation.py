@@ -15,6 +15,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fields_once(struct: Column) -> Column:
+    """As ``once``, giving a column for each field of a struct."""
+    return F.inline(F.array(struct))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``. For use inside array lambdas, where Spark doesn't share repeated subexpressions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,11 +4,13 @@ Spark's own casts are too generous for this data: they read the icon code ``11d`
 timestamp. Every parser here checks the text's form first, and gives null for anything else.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slotcast.functions.evaluation import let
+
 # Fields that stand for "no value" in a strict and in a lenient load.
 STRICT_NULL_TOKENS = ("", "NA", "-999")
 LENIENT_NULL_TOKENS = ("", "NA")
@@ -33,8 +35,8 @@ def finite(value: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Finite number text as a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_DOUBLE), value).when(text.rlike(_NUMBER), finite(value))
+    plain = F.when(text.rlike(_PLAIN_DOUBLE), text.cast("double"))
+    return plain.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
 def parse_integer(text: Column, whole_only: bool = False) -> Column:
@@ -49,7 +51,7 @@ def parse_integer(text: Column, whole_only: bool = False) -> Column:
     fits = text.rlike(_NUMBER)
     if whole_only:
         fits &= (approximate == F.rint(approximate)) & (exact == nearest)
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(fits, nearest.try_cast("bigint"))
+    return F.when(text.rlike(_PLAIN_INTEGER), text.cast("bigint")).when(fits, nearest.try_cast("bigint"))
 
 
 def parse_time(text: Column) -> Column:
@@ -68,3 +70,21 @@ def parse_as(text: Column, kind: str, whole_only: bool = False) -> Column:
     if kind == "string":
         return text
     raise ValueError(f"No parser for the type {kind}")
+
+
+def parse_fields(texts: Mapping[str, Column], types: Mapping[str, str], whole_only: bool = False) -> Column:
+    """A struct with each named text parsed as its type.
+
+    Texts of one type are parsed together as an array, so a plan holds each parser once rather than once per column.
+    """
+    by_kind: dict[str, list[str]] = {}
+    for name in texts:
+        by_kind.setdefault(types[name], []).append(name)
+
+    def parse_all(kind: str) -> Column:
+        return F.transform(F.array(*map(texts.get, by_kind[kind])), lambda text: parse_as(text, kind, whole_only))
+
+    def in_order(parsed: Column) -> Column:
+        return F.struct(*(parsed[types[name]][by_kind[types[name]].index(name)].alias(name) for name in texts))
+
+    return let(F.struct(*(parse_all(kind).alias(kind) for kind in by_kind)), in_order)

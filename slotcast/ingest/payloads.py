@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.errors import PayloadError
+from slotcast.functions.evaluation import fields_once, once
 from slotcast.functions.json_values import array_length, is_object, leaf_names
-from slotcast.functions.parsing import parse_as, parse_time
+from slotcast.functions.parsing import parse_fields, parse_time
 from slotcast.schema import CITY_COLUMNS, FLAT_COLUMNS, FLAT_TYPES
 
 # The nested objects of a payload, as they appear at the front of flat column names.
@@ -61,38 +62,39 @@ def _text_struct(paths: Sequence[tuple[str, ...]]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-_ENTRY_COLUMNS = tuple(name for name in FLAT_COLUMNS if name not in CITY_COLUMNS)
-_ENTRY_TYPE = _text_struct([_keys(name) for name in _ENTRY_COLUMNS])
-_CITY_TYPE = _text_struct([_keys(name)[1:] for name in CITY_COLUMNS])
-
-
 @cache
-def _flat_column(name: str) -> Column:
+def _parsed(source: str, columns: tuple[str, ...], skipped_keys: int = 0) -> Column:
+    """A struct of flat columns, from a column that holds their text under their nested keys."""
+
     def step(value: Column, key: str) -> Column:
         return F.get(value[key], 0) if key == "weather" else value[key]
 
-    start, keys = (F.col("_city"), _keys(name)[1:]) if name in CITY_COLUMNS else (F.col("_entry"), _keys(name))
-    return parse_as(reduce(step, keys, start), FLAT_TYPES[name]).alias(name)
+    return parse_fields({name: reduce(step, _keys(name)[skipped_keys:], F.col(source)) for name in columns}, FLAT_TYPES)
 
 
-def flatten(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _entries(kind: str) -> Column:
+    """The entries of a valid payload, read as the given type; none for any other document."""
+    document = F.col("document")
+    return F.when(is_object(document, "$.city"), F.try_variant_get(document, "$.list", f"array<{kind}>"))
+
+
+def flatten(documents: DataFrame, keep: Sequence[str], columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """The kept columns, ``entry_no`` and the flat columns for each entry of each valid payload.
 
     The columns and their types are the same whichever keys a batch has. Only an entry's first weather condition
     is used, and an entry without a valid ``dt_txt`` is dropped.
     """
-    document = F.col("document")
-    entries = F.when(payload_error(document).isNull(), F.try_variant_get(document, "$.list", f"array<{_ENTRY_TYPE}>"))
+    of_city = tuple(name for name in CITY_COLUMNS if name in (*columns, "city_id"))
+    of_entry = tuple(name for name in FLAT_COLUMNS if name in (*columns, "dt_txt") and name not in CITY_COLUMNS)
+    city = F.try_variant_get("document", "$.city", _text_struct([_keys(name)[1:] for name in of_city]))
+    entries = _entries(_text_struct([_keys(name) for name in of_entry]))
     return (
-        documents.select(*keep, document, F.try_variant_get(document, "$.city", _CITY_TYPE).alias("_city"))
-        .select(*keep, document, *map(_flat_column, CITY_COLUMNS))
-        .select(*keep, *CITY_COLUMNS, F.posexplode(entries).alias("_index", "_entry"))
+        documents.select(*keep, "document", once(city).alias("_city"))
+        .select(*keep, "document", fields_once(_parsed("_city", of_city, skipped_keys=1)))
+        .select(*keep, *of_city, F.posexplode(entries).alias("_index", "_entry"))
         .where(parse_time(F.col("_entry.dt_txt")).isNotNull())
-        .select(
-            *keep,
-            (F.col("_index") + 1).alias("entry_no"),
-            *(name if name in CITY_COLUMNS else _flat_column(name) for name in FLAT_COLUMNS),
-        )
+        .select(*keep, *of_city, "_index", fields_once(_parsed("_entry", of_entry)))
+        .select(*keep, (F.col("_index") + 1).alias("entry_no"), *columns)
     )
 
 
@@ -104,10 +106,9 @@ def field_drift(documents: DataFrame, batch: str) -> DataFrame:
     document, entry = F.col("document"), F.col("entry")
     city = F.try_variant_get(document, "$.city", "variant")
     condition = F.try_variant_get(entry, "$.weather[0]", "variant")
-    entries = F.when(payload_error(document).isNull(), F.try_variant_get(document, "$.list", "array<variant>"))
     shapes = (
         documents.select(batch, document, leaf_names(city, "city_").alias("city_fields"))
-        .select(batch, "city_fields", F.explode(entries).alias("entry"))
+        .select(batch, "city_fields", F.explode(_entries("variant")).alias("entry"))
         .groupBy(batch, "city_fields", F.schema_of_variant(entry), F.schema_of_variant(condition))
         .agg(F.count("*").alias("entries"), F.first(entry).alias("entry"))
     )

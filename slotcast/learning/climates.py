@@ -31,7 +31,7 @@ def cluster_climates(climates: DataFrame, clusters: int) -> DataFrame:
     count, means, spreads = climates.agg(
         F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
     ).first()
-    if count == 0:
+    if not any(spreads):
         return climates.withColumn("cluster", F.lit(0))
     scaled = {
         f"scaled_{trait}": F.round((F.col(trait) - mean) / spread, 9) if spread else F.lit(0.0)

@@ -20,7 +20,7 @@ _MIN_SPREADS = {"temperature": 2.0, "felt_difference": 2.0, "humidity": 5.0, "pr
 _QUARTILE_SPAN_OF_NORMAL = 1.349
 _QUANTILE_ACCURACY = 10_000
 
-# Deviations are cut off here while correlations are estimated, and those are drawn a little towards zero.
+# Correlations are estimated on the rows with no larger deviation than this, and drawn a little towards zero.
 _TYPICAL_DEVIATION = 3.0
 _SHRINKAGE = 0.05
 
@@ -54,10 +54,10 @@ def _deviations(slots: DataFrame) -> DataFrame:
 
 def _whitening(deviations: DataFrame) -> np.ndarray:
     """The matrix that turns deviations into uncorrelated ones of variance 1."""
-    cut = [F.greatest(F.least(name, F.lit(_TYPICAL_DEVIATION)), F.lit(-_TYPICAL_DEVIATION)).alias(name) for name in _MIN_SPREADS]
+    typical = deviations.where(F.greatest(*map(F.abs, _MIN_SPREADS)) <= _TYPICAL_DEVIATION)
     products = [F.zeroifnull(F.avg(F.col(a) * F.col(b))) for a in _MIN_SPREADS for b in _MIN_SPREADS]
     size = len(_MIN_SPREADS)
-    moments = np.array(deviations.select(*cut).agg(*products).first()).reshape(size, size)
+    moments = np.array(typical.agg(*products).first()).reshape(size, size)
     scale = np.sqrt(np.maximum(np.diag(moments), 1e-12))
     correlation = (1 - _SHRINKAGE) * moments / np.outer(scale, scale)
     np.fill_diagonal(correlation, 1.0)

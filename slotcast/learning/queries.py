@@ -25,7 +25,7 @@ def _correct_from(examples: DataFrame, start: Moment, correction: corrections.Co
 def learn_temp_correction(spark: SparkSession, data_dir: str, held_out_from: Moment = "2026-03-17") -> DataFrame:
     """Early temperature forecasts, corrected towards what past revisions suggest the last-day forecast will say."""
     leads = revisions.by_lead(read_raw(spark, data_dir), corrections.TEMPERATURE_INPUTS)
-    examples = revisions.with_outcome(leads, F.col("main_temp"))
+    examples = revisions.with_outcome(leads, F.col("main_temp")).dropna(subset=["main_temp"])
     return _correct_from(examples, held_out_from, corrections.temperature_correction(), F.col("main_temp")).select(
         *SLOT,
         "lead_day",

@@ -62,8 +62,13 @@ def derive_city_history(raw: DataFrame) -> DataFrame:
     return versions_from(midnight_states(raw), "city_id", TRACKED_COLUMNS)
 
 
-def snapshot_every_midnight(history: Table, raw: DataFrame) -> None:
-    """Take the snapshot of each load day in turn, storing the history after each. Raw is read once."""
+def snapshot_every_midnight(history: Table, raw: DataFrame, snapshots_per_write: int = 1) -> None:
+    """Take the snapshot of each load day in turn. Raw is read once.
+
+    The history is stored, and read back, after every ``snapshots_per_write`` of them; the result is the same.
+    """
     states = materialize(midnight_states(raw), "city-states")
-    for (midnight,) in sorted(states.select("snapshot_at").distinct().collect()):
-        snapshot_cities(history, states.where(F.col("snapshot_at") == at(midnight)))
+    midnights = sorted(row.snapshot_at for row in states.select("snapshot_at").distinct().collect())
+    for start in range(0, len(midnights), snapshots_per_write):
+        due = midnights[start : start + snapshots_per_write]
+        snapshot_cities(history, states.where(F.col("snapshot_at").between(at(due[0]), at(due[-1]))))

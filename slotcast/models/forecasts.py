@@ -42,7 +42,8 @@ CURRENT_REACH = timedelta(hours=4)
 _EARLIEST_MARK = datetime(1900, 1, 1)
 
 
-def _with_labels(rows: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame) -> DataFrame:
+    """Add the temperature band, the wind band and the kind of precipitation. No label is ever null."""
     return rows.withColumns(
         {
             "temp_category": TEMPERATURE_BANDS.label(F.col("main_temp")),
@@ -53,15 +54,15 @@ def _with_labels(rows: DataFrame) -> DataFrame:
 
 
 def enrich(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each forecast with its temperature band, wind band and kind of precipitation."""
-    return _with_labels(staging.select(*by, *ENRICHED_COLUMNS))
+    """The enriched model: each forecast's main values with their labels."""
+    return with_labels(staging.select(*by, *ENRICHED_COLUMNS))
 
 
 def nearest_forecasts(staging: DataFrame, now: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per city, the labelled forecast nearest to now, within four hours. The earlier of two equally near wins."""
     near = staging.where(F.col("local_dt").between(now - F.lit(CURRENT_REACH), now + F.lit(CURRENT_REACH)))
     order = [F.abs(F.col("local_dt") - now), F.asc("local_dt"), F.asc_nulls_last("dt_utc")]
-    return _with_labels(first_per_key(near, [*by, "city_id"], order).select(*by, *CURRENT_COLUMNS))
+    return with_labels(first_per_key(near, [*by, "city_id"], order).select(*by, *CURRENT_COLUMNS))
 
 
 def summarize_days(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -113,11 +113,11 @@ def distinct_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.distinct_attributes(staging.stage(read_raw(spark, data_dir), cities.ATTRIBUTE_COLUMNS))
 
 
-def snapshot_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_city_history(spark: SparkSession, data_dir: str, snapshots_per_write: int = 7) -> DataFrame:
     """The versions of each city's name and population, from a snapshot at the end of every load day."""
     raw = read_raw(spark, data_dir)
     history = Table(spark, scratch_folder(spark, "city-history"), cities.derive_city_history(raw).schema.toDDL())
-    cities.snapshot_every_midnight(history, raw)
+    cities.snapshot_every_midnight(history, raw, snapshots_per_write)
     return history.read()
 
 

@@ -5,7 +5,7 @@ the greater value in each other column, in table order (null is least, NaN great
 result depends on how rows are partitioned or on which attempt of a task succeeds.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +26,25 @@ def ranked_columns(needed: Iterable[str] = RAW_COLUMNS) -> tuple[str, ...]:
     return _RANKED_COLUMNS[: max(map(_RANKED_COLUMNS.index, (*_DECIDING_COLUMNS, *needed))) + 1]
 
 
+@cache
+def _sort_key(name: str, descending: bool) -> Column:
+    if name == "source_file_name":
+        return F.desc_nulls_first(name) if descending else F.asc_nulls_last(name)
+    return F.desc_nulls_last(name) if descending else F.asc_nulls_first(name)
+
+
 def newest_first(needed: Iterable[str] = RAW_COLUMNS) -> list[Column]:
-    return [
-        F.desc_nulls_first(name) if name == "source_file_name" else F.desc_nulls_last(name)
-        for name in ranked_columns(needed)
-    ]
+    return [_sort_key(name, descending=True) for name in ranked_columns(needed)]
 
 
 def oldest_first(needed: Iterable[str] = RAW_COLUMNS) -> list[Column]:
-    return [
-        F.asc_nulls_last(name) if name == "source_file_name" else F.asc_nulls_first(name)
-        for name in ranked_columns(needed)
-    ]
+    return [_sort_key(name, descending=False) for name in ranked_columns(needed)]
+
+
+def version(columns: Collection[str]) -> Column:
+    """A struct of the given columns that is greater for the newer of two rows that agree on all other columns."""
+    others = (name for name in _RANKED_COLUMNS if name in columns and name not in _DECIDING_COLUMNS)
+    return F.struct("ingested_at", F.isnull("source_file_name").alias("unnamed"), "source_file_name", *others)
 
 
 def slot_key() -> list[Column]:
@@ -56,10 +63,17 @@ def newest_versions_with_ties(raw: DataFrame, weight: Column | None = None) -> D
     ``weight`` is the number of rows that a row stands for. The count is a narrow aggregate of its own: counting
     in the ranking window would make Spark shuffle every version of every slot.
     """
-    slots = raw.withColumn("_slot", F.struct(*slot_key()))
-    loads = raw.groupBy("city_id", calendar_seconds(F.col("dt")).alias("dt"), "ingested_at").agg(
-        (F.count("*") if weight is None else F.sum(weight)).alias("tie_count")
+    slot = F.struct(*slot_key()).alias("_slot")
+    tied_loads = (
+        raw.groupBy("city_id", calendar_seconds(F.col("dt")).alias("dt"), F.col("ingested_at").alias("_tied_at"))
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("_tied"))
+        .where(F.col("_tied") > 1)
+        .select(slot, "_tied_at", "_tied")
+    )
+    last_ties = first_per_key(tied_loads, ["_slot"], [F.desc_nulls_last("_tied_at")])
+    newest = first_per_key(raw.select(slot, *RAW_COLUMNS), ["_slot"], newest_first())
+    tie_count = F.when(F.col("_tied_at").eqNullSafe(F.col("ingested_at")), F.col("_tied"))
+    # Both sides are already partitioned and sorted by slot, so a merge join moves nothing.
+    return newest.join(last_ties.hint("merge"), "_slot", "left").select(
+        *RAW_COLUMNS, F.coalesce(tie_count, F.lit(1)).alias("tie_count")
     )
-    ties = first_per_key(loads.withColumn("_slot", F.struct(*slot_key())), ["_slot"], [F.desc_nulls_last("ingested_at")])
-    newest = first_per_key(slots.select("_slot", *RAW_COLUMNS), ["_slot"], newest_first())
-    return newest.join(ties.select("_slot", "tie_count").hint("merge"), "_slot").drop("_slot")

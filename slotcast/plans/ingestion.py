@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.errors import ExtractError, PayloadError
 from slotcast.functions import names
+from slotcast.functions.evaluation import fields_once
 from slotcast.functions.times import at, utc_now
 from slotcast.ingest import answers, payloads
 from slotcast.ingest.history import summarize_loads
@@ -130,4 +131,4 @@ def _with_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
         return F.struct(at(run.run_ts).alias("run_ts"), day.alias("landing_date"), F.lit(run.batch).alias("batch"))
 
     by_id = F.map_from_arrays(F.lit(_ids(runs)), F.array(*map(describe, runs)))
-    return rows.select("*", F.inline(F.array(by_id[F.col("dag_run_id")])))
+    return rows.select("*", fields_once(by_id[F.col("dag_run_id")]))

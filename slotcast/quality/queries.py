@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment, at, seconds_between
-from slotcast.models import cities
+from slotcast.models import cities, forecasts
 from slotcast.models.layers import derive_models
-from slotcast.models.queries import REPORT_TIME
+from slotcast.models.queries import REPORT_TIME, current_conditions, distinct_city_attributes
 from slotcast.models.staging import SLOT, ingested_before, stage
 from slotcast.operators import checks
 from slotcast.operators.checks import ERROR, PASS, Check, run_checks
@@ -53,15 +53,19 @@ def check_not_null(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME
 
 def check_unique(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> DataFrame:
     """City ids that repeat. The distinct city attributes are checked too: they show why they can't be snapshot."""
-    models = _models(spark, data_dir, now)
-    models["distinct_city_attributes"] = cities.distinct_attributes(models["staging"])
+    models = {
+        "city_dimension": cities.describe_cities_from_raw(read_raw(spark, data_dir), ["city_id"]),
+        "current_conditions": current_conditions(spark, data_dir, now),
+        "distinct_city_attributes": distinct_city_attributes(spark, data_dir),
+    }
     suite = (*select_checks("unique"), checks.unique("distinct_city_attributes", "city_id"))
     return union_batches(check.failures(models).select(F.lit(check.model).alias("model"), "*") for check in suite)
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of a city and a time that repeat in staging, the fact or the daily summary."""
-    models = _models(spark, data_dir)
+    staging = materialize(stage(read_raw(spark, data_dir), ("dt_utc", *forecasts.SUMMARY_INPUTS)), "staging")
+    models = {"staging": staging, "fact": staging, "daily_summary": forecasts.summarize_days(staging)}
     return union_batches(
         check.failures(models).select(
             F.lit(check.model).alias("model"),
@@ -75,15 +79,16 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label that is outside its accepted list, with the number of rows that have it."""
-    models = _models(spark, data_dir)
-    labels = union_batches(
-        check.failures(models).select(
-            F.lit(check.model).alias("model"), F.lit(column).alias("column_name"), F.col(column).alias("value")
-        )
-        for check in select_checks("accepted_values")
-        for column in check.columns
-    )
-    return labels.groupBy(*labels.columns).agg(F.count("*").alias("occurrences"))
+
+    def describe(check: Check) -> Column:
+        (column,) = check.columns
+        return F.struct(F.lit(check.model).alias("model"), F.lit(column).alias("column_name"), F.col(column).alias("value"))
+
+    # The enriched model has staging's rows, so one pass checks the labels of both.
+    inputs = ("sys_pod", "weather_main", "main_temp", "wind_speed", "rain_3h", "snow_3h")
+    labelled = forecasts.with_labels(stage(read_raw(spark, data_dir), inputs))
+    found = checks.violations(labelled, select_checks("accepted_values"), describe)
+    return found.groupBy("model", "column_name", "value").agg(F.count("*").alias("occurrences"))
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,9 +208,9 @@ def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bad raw rows in a quarantine, and serve each slot's newest good forecast."""
     raw = read_raw(spark, data_dir)
-    publish_to_scratch(repairs.bad_rows(raw), "quarantine")
+    quarantine = publish_to_scratch(repairs.bad_rows(raw), "quarantine")
     values = ("main_temp", "main_humidity", "clouds_all", "wind_speed", "wind_deg", "pop", "weather_main")
-    return repairs.newest_good_forecasts(raw, (*values, "source_file_name", "ingested_at"))
+    return repairs.newest_good_forecasts(raw, quarantine, (*values, "source_file_name", "ingested_at"))
 
 
 def repair_missing_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Mended and slimmed copies of the raw table. Raw itself is never changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.models.staging import raw_names, type_rows, typed, with_known_slot
-from slotcast.models.versions import newest_first
+from slotcast.models.staging import SLOT, raw_names, type_rows, typed, with_known_slot
+from slotcast.models.versions import newest_first, ranked_columns, version
 from slotcast.operators.checks import breaks_any, broken_checks
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ranking import first_per_key
@@ -31,20 +31,20 @@ def bad_rows(raw: DataFrame) -> DataFrame:
     return _checked(raw).where("is_bad").drop("is_bad")
 
 
-def newest_good_forecasts(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Each slot's newest good row, typed; how many bad rows the slot has; and whether a bad one is newer.
+def newest_good_forecasts(raw: DataFrame, quarantine: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Each slot's newest good row, typed; how many of its rows are in the quarantine; and whether one is newer.
 
-    The newest good and the newest bad row of a slot are picked side by side, and then only compared.
+    The newest good and the newest bad row of a slot are picked side by side, and only then compared.
     """
-    rows = _checked(with_known_slot(raw))
-    order = newest_first(raw_names((*columns, *checked_columns(staging_row_checks()))))
-    finalists = first_per_key(rows, [*_RAW_SLOT, "is_bad"], order)
-    good = finalists.withColumn("fell_back", F.row_number().over(Window.partitionBy(*_RAW_SLOT).orderBy(*order)) > 1)
-    served = type_rows(good.where(~F.col("is_bad")), (*_RAW_SLOT, "dt_utc", *columns, "fell_back"))
-    bad_counts = rows.where("is_bad").groupBy(*_RAW_SLOT).agg(F.count("*").alias("quarantined"))
-    return served.join(bad_counts, _RAW_SLOT, "left").select(
-        "city_id", "dt_utc", *columns, F.coalesce("quarantined", F.lit(0)).alias("quarantined"), "fell_back"
+    needed = ranked_columns(raw_names((*columns, *checked_columns(staging_row_checks()))))
+    order, bad = newest_first(needed), with_known_slot(quarantine)
+    newest_good = first_per_key(_checked(raw).where(~F.col("is_bad")), _RAW_SLOT, order)
+    newest_bad = first_per_key(bad, _RAW_SLOT, order).select(*_RAW_SLOT, version(needed).alias("bad_version"))
+    bad_slots = newest_bad.join(bad.groupBy(*_RAW_SLOT).count(), _RAW_SLOT)
+    served = newest_good.join(bad_slots, _RAW_SLOT, "left").withColumns(
+        {"quarantined": F.zeroifnull("count"), "fell_back": (F.col("bad_version") > version(needed)).eqNullSafe(True)}
     )
+    return type_rows(served, (*SLOT, *columns, "quarantined", "fell_back"))
 
 
 def match_cities(raw: DataFrame) -> DataFrame:
@@ -76,8 +76,7 @@ def patch_cities(raw: DataFrame, matched: DataFrame) -> DataFrame:
 
 def compact(raw: DataFrame) -> DataFrame:
     """One row per distinct set of flat values, with its newest lineage, its first load and its number of copies."""
-    # Structs compare field by field with null least, so this one sorts in version order.
-    lineage = F.struct("ingested_at", F.isnull("source_file_name"), "source_file_name", "source_file_ts", "dag_run_id")
+    lineage = version(LINEAGE_COLUMNS)
     return (
         raw.groupBy(*FLAT_COLUMNS)
         .agg(F.max(lineage).alias("newest"), F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("copies"))

@@ -6,13 +6,14 @@ accepted or refused within its own row, so any number of files and header layout
 
 from collections.abc import Collection, Sequence
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.csv_text import split_fields, split_records
-from slotcast.functions.evaluation import let, once
-from slotcast.functions.parsing import LENIENT_NULL_TOKENS, STRICT_NULL_TOKENS, null_tokens, parse_as
+from slotcast.functions.evaluation import fields_once, let, once
+from slotcast.functions.parsing import LENIENT_NULL_TOKENS, STRICT_NULL_TOKENS, null_tokens, parse_fields
 from slotcast.schema import FLAT_COLUMNS, FLAT_TYPES, RAW_COLUMNS, RAW_TYPES
 
 
@@ -33,7 +34,7 @@ def split_files(files: DataFrame) -> DataFrame:
         F.slice(lines, 2, F.array_size(lines)).alias("lines"),
     )
     return files.select(*others, once(split_records(F.col("content"))).alias("_lines")).select(
-        *others, F.inline(F.array(parts))
+        *others, fields_once(parts)
     )
 
 
@@ -43,7 +44,12 @@ def count_records(content: Column) -> Column:
 
 
 def _lowered(names: Column) -> Column:
-    return F.transform(names, lambda name: F.lower(name))
+    # ``lower`` loads Unicode tables on first use, which takes each executor seconds. ASCII names don't need them.
+    def lowered(name: Column) -> Column:
+        is_ascii = F.length(name) == F.octet_length(name)
+        return F.when(is_ascii, F.translate(name, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(name))
+
+    return F.transform(names, lowered)
 
 
 def _positions(header: Column, columns: Sequence[str]) -> Column:
@@ -62,7 +68,7 @@ def _texts(fields: Column, tokens: Sequence[str], exempt: Sequence[int] = ()) ->
     return F.transform("_positions", text)
 
 
-def _problem(error: str, column: str | None = None, value: Column | None = None) -> Column:
+def _problem(error: str | Column, column: Column | None = None, value: Column | None = None) -> Column:
     return F.struct(
         F.lit(error).alias("error"),
         F.lit(column).cast("string").alias("column_name"),
@@ -72,20 +78,21 @@ def _problem(error: str, column: str | None = None, value: Column | None = None)
 
 def _type_strictly(texts: Column) -> Column:
     """A struct of the typed ``record`` and the ``problems`` of the fields that don't fit."""
-    typed = [parse_as(texts[i], kind, whole_only=True).alias(name) for i, (name, kind) in enumerate(RAW_TYPES.items())]
+    by_name = {name: texts[position] for position, name in enumerate(RAW_COLUMNS)}
+    errors = F.lit(["timestamp" if kind == "timestamp_ntz" else "number" for kind in RAW_TYPES.values()])
 
     def with_problems(record: Column) -> Column:
         misfits = [
-            F.when(
-                record[name].isNull() & texts[i].isNotNull(),
-                _problem("timestamp" if kind == "timestamp_ntz" else "number", name, texts[i]),
-            )
-            for i, (name, kind) in enumerate(RAW_TYPES.items())
-            if kind != "string"
+            F.when(record[name].isNull() & by_name[name].isNotNull(), position)
+            for position, name in enumerate(RAW_COLUMNS)
+            if RAW_TYPES[name] != "string"
         ]
-        return F.struct(record.alias("record"), F.array_compact(F.array(*misfits)).alias("problems"))
+        problems = F.transform(
+            F.array_compact(F.array(*misfits)), lambda at: _problem(errors[at], F.lit(list(RAW_COLUMNS))[at], texts[at])
+        )
+        return F.struct(record.alias("record"), problems.alias("problems"))
 
-    return let(F.struct(*typed), with_problems)
+    return let(parse_fields(by_name, RAW_TYPES, whole_only=True), with_problems)
 
 
 @cache
@@ -109,7 +116,7 @@ def _parse_strictly(files: DataFrame, header: Column, keep_tokens_in: Collection
     exempt = tuple(sorted(RAW_COLUMNS.index(name) for name in keep_tokens_in))
     parsed = (
         split_files(files)
-        .select("*", F.inline(F.array(layout)))
+        .select("*", fields_once(layout))
         .select(*others, "readable", "_repeats", once(_strict_lines(exempt)).alias("_parsed"))
     )
     problems = (
@@ -174,19 +181,21 @@ def inspect_leniently(files: DataFrame) -> DataFrame:
 
 
 @cache
-def _lenient_columns() -> list[Column]:
-    return [parse_as(F.col("_texts")[i], kind).alias(name) for i, (name, kind) in enumerate(FLAT_TYPES.items())]
+def _lenient_record() -> Column:
+    def parse(texts: Column) -> Column:
+        return parse_fields({name: texts[position] for position, name in enumerate(FLAT_COLUMNS)}, FLAT_TYPES)
+
+    return let(split_fields(F.col("_line")), lambda fields: let(_texts(fields, LENIENT_NULL_TOKENS), parse))
 
 
 def lenient_records(files: DataFrame) -> DataFrame:
     """One row of flat columns per record. Names match exactly; what is missing or doesn't fit its type is null."""
     others = _other_columns(files)
-    texts = F.transform("lines", lambda line: let(split_fields(line), lambda f: _texts(f, LENIENT_NULL_TOKENS)))
     return (
         split_files(files)
         .withColumn("_positions", once(_positions(F.col("header"), FLAT_COLUMNS)))
-        .select(*others, F.explode(texts).alias("_texts"))
-        .select(*others, *_lenient_columns())
+        .select(*others, "_positions", F.explode("lines").alias("_line"))
+        .select(*others, fields_once(_lenient_record()))
     )
 
 

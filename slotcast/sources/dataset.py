@@ -17,7 +17,9 @@ SCHEMAS = {
     "raw_forecasts": RAW_SCHEMA,
 }
 
-_SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
+# Below this many stored bytes per core, a table is spread. A stored byte of whole texts is far more work to process.
+_SMALL_ROWS = 4 * 1024 * 1024
+_SMALL_TEXTS = 32 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,10 +40,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A small table is a few row groups, which would leave most cores idle, so it is spread over them first. A large
     one has enough splits and isn't shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    path = table_path(data_dir, name)
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if FileSystem(spark, path).size(path) < cores * _SMALL_BYTES_PER_CORE else rows
+    bytes_per_core = FileSystem(spark, path).size(path) / cores
+    if name == "raw_forecasts":
+        return rows.repartition(cores) if bytes_per_core < _SMALL_ROWS else rows
+    # The first column of the tables of texts is unique, so it spreads them evenly without sorting the texts.
+    return rows.repartition(cores, rows.columns[0]) if bytes_per_core < _SMALL_TEXTS else rows
 
 
 def publish_to_scratch(rows: DataFrame, name: str) -> DataFrame:

@@ -57,23 +57,23 @@ class LiveSummary(StreamJob):
     version, and summarizes again just the days that a batch's slots are on, or were on before.
     """
 
-    _VERSION = ranked_columns(raw_names(SUMMARY_INPUTS))
+    INPUTS = ranked_columns(raw_names(SUMMARY_INPUTS))
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.slots = Table(spark, f"{root}/slots", ddl({c: RAW_TYPES[c] for c in self._VERSION}), day=typed("dt_utc"))
+        self.slots = Table(spark, f"{root}/slots", ddl({c: RAW_TYPES[c] for c in self.INPUTS}), day=typed("dt_utc"))
         schema = self._summarize(self.slots.read()).schema.toDDL()
         self.summary = Table(spark, f"{root}/summary", schema, day=F.col("forecast_date"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return raw.select(*self._VERSION)
+        return raw.select(*self.INPUTS)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         if batch in self.summary.batches():
             return
         # After a stop between the two writes, the days that the slots were on are no longer known.
         days = None if batch in self.slots.batches() or not self.summary.exists() else self._days_affected(rows)
-        merge_by_day(self.slots, rows, lambda old, new: newest_versions(old.unionByName(new), self._VERSION), [batch])
+        merge_by_day(self.slots, rows, lambda old, new: newest_versions(old.unionByName(new), self.INPUTS), [batch])
         if days is None:
             self.summary.replace(self._summarize(self.slots.read()), [batch])
         else:
@@ -109,10 +109,13 @@ class LiveOutlook(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         usable = F.col("reason").isNull()
-        entries = payloads.flatten(rows.where(usable), ["response_id", "requested_at"]).dropna(subset=["city_id", "dt"])
-        with cached(rows):
-            self.quarantine.append(rows.where(~usable).drop("document"), [batch])
-            merge_by_day(self.outlook, entries.select(*self._VALUES, *self._ORIGIN), self._newest, [batch])
+        entries = payloads.flatten(rows.where(usable), ["response_id", "requested_at"], self._VALUES)
+        with cached(entries.dropna(subset=["city_id", "dt"])) as keyed:
+            concurrently(
+                self.spark,
+                lambda: merge_by_day(self.outlook, keyed, self._newest, [batch]),
+                lambda: self.quarantine.append(rows.where(~usable).drop("document"), [batch]),
+            )
 
     @staticmethod
     def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.times import seconds_between, start_of_hour
 from slotcast.ingest.history import successful_loads
-from slotcast.models.staging import type_rows
+from slotcast.models.staging import raw_names, type_rows
 from slotcast.operators.checks import breaks_any
 from slotcast.operators.conform import union_batches
 from slotcast.operators.merge import merge_by_day
@@ -36,6 +36,11 @@ class QualityMonitor(StreamJob):
         counts = ", ".join(f"{name} bigint" for name in ("row_count", *self._COUNTED, "bad_rows"))
         self.counts = Table(spark, f"{root}/counts", f"window_start timestamp_ntz, {counts}")
 
+    @staticmethod
+    def inputs() -> list[str]:
+        """The raw columns that the job reads."""
+        return raw_names(checked_columns(staging_row_checks()))
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         flags = type_rows(raw, checked_columns(staging_row_checks())).select(
             start_of_hour(F.col("ingested_at")).alias("window_start"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.schema import FILE_IDENTITY
 from slotcast.session import scratch_folder
-from slotcast.sources.dataset import read_spread, read_table
+from slotcast.sources.dataset import read_raw, read_spread, read_table
 from slotcast.streaming.forecasts import FactUpsert, LiveOutlook, LiveSummary
 from slotcast.streaming.ingest import FileIngest, ReloadFilter
 from slotcast.streaming.job import StreamJob, replay_tables
@@ -33,7 +33,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, kept current from a stream of raw rows in any order."""
-    return _replay(LiveSummary, read_spread(spark, data_dir, "raw_forecasts"))
+    return _replay(LiveSummary, read_spread(spark, data_dir, "raw_forecasts").select(*LiveSummary.INPUTS))
 
 
 def stream_payloads_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def stream_payloads_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving rows and their check failures per hour of ingestion."""
-    return _replay(QualityMonitor, read_spread(spark, data_dir, "raw_forecasts"))
+    return _replay(QualityMonitor, read_raw(spark, data_dir).select(*QualityMonitor.inputs()))
 
 
 def stream_fresh_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's periods of steady arrivals, ended by more than 26 hours of silence."""
-    return _replay(FreshPeriods, read_table(spark, data_dir, "raw_forecasts").select("city_id", "ingested_at"))
+    return _replay(FreshPeriods, read_raw(spark, data_dir).select("city_id", "ingested_at"))
 
 
 def stream_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
