@@ -82,8 +82,9 @@ def _cells_by_spell(slots: DataFrame) -> DataFrame:
     series = ["city_id", "phase"]
     phase = F.pmod(to_epoch(F.col("dt_utc")), F.lit(SLOT_SECONDS))
     wet = slots.where(is_wet(F.col("rain_3h"), F.col("snow_3h"))).withColumn("phase", phase)
+    labelled = label_weekly_streaks(wet, series, "dt_utc", SLOT_SECONDS)
     # Numbering after the last shuffle keeps each spell's number within the task that writes the spell.
-    numbered = label_weekly_streaks(wet, series, "dt_utc", SLOT_SECONDS).withColumn("serial", F.monotonically_increasing_id())
+    numbered = labelled.withColumn("serial", F.monotonically_increasing_id())
     spell = F.min("serial").over(Window.partitionBy(*series, "week", "streak_start"))
     return materialize(numbered.select("city_id", "dt_utc", "rain_3h", "snow_3h", spell.alias("spell")), "wet-slots")
 

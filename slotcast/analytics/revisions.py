@@ -37,7 +37,7 @@ def errors_by_lead(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Bias, mean absolute error and root mean squared error of each measure at each lead day."""
     pairs = with_outcome(by_lead(raw, measures), F.struct(*measures))
     exact = "decimal(22,2)"
-    errors = pairs.select("lead_day", *((F.col(m).cast(exact) - F.col("outcome")[m].cast(exact)).alias(m) for m in measures))
+    errors = pairs.withColumns({name: F.col(name).cast(exact) - F.col("outcome")[name] for name in measures})
     error, count = F.col("error"), F.count("*")
     return (
         errors.unpivot("lead_day", list(measures), "measure", "error")

@@ -59,7 +59,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Strictly load the unseen files of one landing date."""
     warehouse = Warehouse(spark, args.root)
     files = warehouse.landing.flat_files([args.date])
-    result = load_date(files, warehouse.raw, args.date.isoformat(), args.now, force=args.force, keep_tokens_in=args.keep_na)
+    result = load_date(files, warehouse.raw, str(args.date), args.now, force=args.force, keep_tokens_in=args.keep_na)
     print(result)
     return not result.bad_files
 
@@ -67,7 +67,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Show what a load of one landing date would reject."""
     parse = csv_files.parse_by_position if args.positional else csv_files.parse_by_name
-    with cached(csv_files.list_problems(parse(Warehouse(spark, args.root).landing.flat_files([args.date])))) as problems:
+    files = Warehouse(spark, args.root).landing.flat_files([args.date])
+    with cached(csv_files.list_problems(parse(files))) as problems:
         problems.show(truncate=False)
         return problems.isEmpty()
 
@@ -88,7 +89,7 @@ def _load_file(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild one landing date's CSV from its landed payloads, ready to be loaded."""
     warehouse = Warehouse(spark, args.root)
-    rows = replay(warehouse.landing.payload_files(args.date), warehouse.landing, warehouse.set_aside, args.date.isoformat())
+    rows = replay(warehouse.landing.payload_files(args.date), warehouse.landing, warehouse.set_aside, str(args.date))
     print(f"{rows.count()} rows")
     return True
 

@@ -56,18 +56,16 @@ def leaf_names(document: Column, prefix: str = "") -> Column:
 
     Arrays and nulls are leaves, and an empty object has none.
     """
-    none = F.array().cast("array<struct<name: string, value: variant>>")
+    nodes = "array<struct<name: string, value: variant>>"
 
     def children(value: Column, front: Column) -> Column:
-        members = F.map_entries(value.try_cast("map<string, variant>"))
-        return F.transform(members, lambda m: F.struct(F.concat(front, m["key"]).alias("name"), m["value"].alias("value")))
-
-    def open_objects(nodes: Column, _: Column) -> Column:
-        return F.flatten(
-            F.transform(nodes, lambda n: F.coalesce(children(n["value"], F.concat(n["name"], F.lit("_"))), F.array(n)))
-        )
-
-    # An object can't be nested deeper than it has braces.
-    depth = F.coalesce(F.regexp_count(F.to_json(document), F.lit(r"\{")), F.lit(0))
-    leaves = F.aggregate(F.array_repeat(F.lit(0), depth), F.coalesce(children(document, F.lit(prefix)), none), open_objects)
-    return leaves["name"]
+        members = F.transform_keys(value.try_cast("map<string, variant>"), lambda key, _: F.concat(front, key))
+        return F.map_entries(members).cast(nodes)
+
+    def opened(node: Column) -> Column:
+        return F.coalesce(children(node["value"], F.concat(node["name"], F.lit("_"))), F.array(node))
+
+    top = F.coalesce(children(document, F.lit(prefix)), F.array().cast(nodes))
+    # Each step opens one level of objects, and there can't be more levels than braces.
+    steps = F.array_repeat(F.lit(0), F.zeroifnull(F.regexp_count(F.to_json(document), F.lit(r"\{"))))
+    return F.aggregate(steps, top, lambda level, _: F.flatten(F.transform(level, opened)))["name"]

@@ -41,7 +41,12 @@ def backfill_folder(
 
 
 def load_one_file(
-    spark: SparkSession, path: str, raw: Table, loaded_at: Moment, run_id: str | None = None, skip_if_loaded: bool = True
+    spark: SparkSession,
+    path: str,
+    raw: Table,
+    loaded_at: Moment,
+    run_id: str | None = None,
+    skip_if_loaded: bool = True,
 ) -> Row:
     """Load one file and return its row of the report. A missing or failing file is an error."""
     if not FileSystem(spark, path).exists(path):

@@ -108,7 +108,10 @@ def check_file_times(files: DataFrame, raw: DataFrame) -> DataFrame:
         union_batches([stamps, files.select("path")])
         .withColumn("file_name", names.file_name(F.col("path")))
         .groupBy(name)
-        .agg(_sum_or_zero("rows").alias("raw_rows"), _sum_or_zero(F.when(differs, F.col("rows"))).alias("mismatched_rows"))
+        .agg(
+            _sum_or_zero("rows").alias("raw_rows"),
+            _sum_or_zero(F.when(differs, F.col("rows"))).alias("mismatched_rows"),
+        )
         .select(
             name,
             names.output_name_form(name).alias("form"),

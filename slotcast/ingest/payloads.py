@@ -62,14 +62,24 @@ def _text_struct(paths: Sequence[tuple[str, ...]]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-@cache
-def _parsed(source: str, columns: tuple[str, ...], skipped_keys: int = 0) -> Column:
-    """A struct of flat columns, from a column that holds their text under their nested keys."""
+def _text(column: str) -> Column:
+    """A flat column's text, from the struct ``_city`` or ``_entry``."""
 
     def step(value: Column, key: str) -> Column:
         return F.get(value[key], 0) if key == "weather" else value[key]
 
-    return parse_fields({name: reduce(step, _keys(name)[skipped_keys:], F.col(source)) for name in columns}, FLAT_TYPES)
+    if column in CITY_COLUMNS:
+        return reduce(step, _keys(column)[1:], F.col("_city"))
+    return reduce(step, _keys(column), F.col("_entry"))
+
+
+@cache
+def _parsed(columns: tuple[str, ...], whole_only: bool = False) -> Column:
+    return parse_fields({name: _text(name) for name in columns}, FLAT_TYPES, whole_only)
+
+
+def _city(columns: Sequence[str]) -> Column:
+    return F.try_variant_get("document", "$.city", _text_struct([_keys(name)[1:] for name in columns]))
 
 
 def _entries(kind: str) -> Column:
@@ -86,18 +96,45 @@ def flatten(documents: DataFrame, keep: Sequence[str], columns: Sequence[str] =
     """
     of_city = tuple(name for name in CITY_COLUMNS if name in (*columns, "city_id"))
     of_entry = tuple(name for name in FLAT_COLUMNS if name in (*columns, "dt_txt") and name not in CITY_COLUMNS)
-    city = F.try_variant_get("document", "$.city", _text_struct([_keys(name)[1:] for name in of_city]))
     entries = _entries(_text_struct([_keys(name) for name in of_entry]))
     return (
-        documents.select(*keep, "document", once(city).alias("_city"))
-        .select(*keep, "document", fields_once(_parsed("_city", of_city, skipped_keys=1)))
+        documents.select(*keep, "document", once(_city(of_city)).alias("_city"))
+        .select(*keep, "document", fields_once(_parsed(of_city)))
         .select(*keep, *of_city, F.posexplode(entries).alias("_index", "_entry"))
         .where(parse_time(F.col("_entry.dt_txt")).isNotNull())
-        .select(*keep, *of_city, "_index", fields_once(_parsed("_entry", of_entry)))
+        .select(*keep, *of_city, "_index", fields_once(_parsed(of_entry)))
         .select(*keep, (F.col("_index") + 1).alias("entry_no"), *columns)
     )
 
 
+def losses(documents: DataFrame, batch: str) -> DataFrame:
+    """Per batch, ``column_name`` and kind of ``loss``, the number of entries that flattening silently changes.
+
+    An entry without a valid time is ``dropped``. In the others, conditions after the first are ``ignored``, a value
+    that is no number is ``nulled``, and a fraction in an integer column is ``rounded``.
+    """
+    numbers = tuple(name for name in FLAT_COLUMNS if FLAT_TYPES[name] != "string")
+    entries = _entries(_text_struct([_keys(name) for name in FLAT_COLUMNS if name not in CITY_COLUMNS]))
+
+    def loss(column: str, kind: str | Column) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("loss"))
+
+    def change(name: str) -> Column:
+        kind = F.when(F.col("_kept")[name].isNull(), "nulled").otherwise("rounded")
+        return F.when(_text(name).isNotNull() & F.col("_exact")[name].isNull(), loss(name, kind))
+
+    changes = F.array(F.when(F.array_size("_entry.weather") > 1, loss("weather", "ignored")), *map(change, numbers))
+    found = F.when(parse_time(_text("dt_txt")).isNull(), F.array(loss("dt_txt", "dropped"))).otherwise(changes)
+    return (
+        documents.select(batch, "document", once(_city(CITY_COLUMNS)).alias("_city"))
+        .select(batch, "_city", F.explode(entries).alias("_entry"))
+        .select("*", fields_once(F.struct(_parsed(numbers).alias("_kept"), _parsed(numbers, True).alias("_exact"))))
+        .select(batch, F.inline(F.array_compact(found)))
+        .groupBy(batch, "column_name", "loss")
+        .agg(F.count("*").alias("entries"))
+    )
+
+
 def field_drift(documents: DataFrame, batch: str) -> DataFrame:
     """Per batch, the ``unexpected`` fields with the number of entries having them, and the ``missing`` columns.
 

@@ -4,7 +4,6 @@ Loads append to a raw table in scratch space that starts as the dataset's. The d
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment
 from slotcast.ingest import answers, history, payloads
@@ -70,6 +69,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.field_drift(_bodies(spark, data_dir), "dag_run_id")
 
 
+def flatten_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, what flattening gave up: entries without a time, further conditions, and rounded or unfit numbers."""
+    return payloads.losses(_bodies(spark, data_dir), "dag_run_id")
+
+
 def replay_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat, stamped rows rebuilt from the landed JSON files, without calling the API."""
     folder = scratch_folder(spark, "replay")

@@ -80,7 +80,8 @@ def load_dates(
     with cached(parsed):
         totals = parsed.groupBy("landing_date").agg(F.count("*"), F.count_if(is_bad()), F.sum("rows_parsed"))
         for day, count, bad, rows in totals.collect():
-            results[day] = LoadResult(day, "aborted", count, bad) if bad else LoadResult(day, "loaded", count, 0, count, rows)
+            added = (0, 0) if bad else (count, rows)
+            results[day] = LoadResult(day, "aborted" if bad else "loaded", count, bad, *added)
         aborted = [day.isoformat() for day, result in results.items() if result.bad_files]
         if aborted:
             logger.warning("Bad files keep these landing dates from loading: %s", ", ".join(aborted))

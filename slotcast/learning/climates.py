@@ -40,7 +40,8 @@ def cluster_climates(climates: DataFrame, clusters: int) -> DataFrame:
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(climates.withColumns(scaled))
 
     # Seeded starts repeat only if the points are laid out alike, so the layout depends on nothing but the cities.
-    with cached(points.repartition(count // _CITIES_PER_TASK + 2, "city_id").sortWithinPartitions("city_id")) as laid_out:
+    laid_out = points.repartition(count // _CITIES_PER_TASK + 2, "city_id").sortWithinPartitions("city_id")
+    with cached(laid_out):
         starts = [KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, tol=1e-3) for seed in range(_STARTS)]
         models = concurrently(climates.sparkSession, *(partial(start.fit, laid_out) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))

@@ -16,7 +16,14 @@ INPUTS = ("main_temp", "main_feels_like", "main_humidity", "main_pressure", "clo
 UNUSUAL_ABOVE = 6.0
 
 # The least spread granted to each measure, in its own unit, so that a steady city isn't alarmed by small changes.
-_MIN_SPREADS = {"temperature": 2.0, "felt_difference": 2.0, "humidity": 5.0, "pressure": 2.0, "clouds": 20.0, "wind": 0.3}
+_MIN_SPREADS = {
+    "temperature": 2.0,
+    "felt_difference": 2.0,
+    "humidity": 5.0,
+    "pressure": 2.0,
+    "clouds": 20.0,
+    "wind": 0.3,
+}
 _QUARTILE_SPAN_OF_NORMAL = 1.349
 _QUANTILE_ACCURACY = 10_000
 

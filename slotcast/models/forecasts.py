@@ -87,14 +87,20 @@ def fact_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, day=F.col("local_dt"))
 
 
-def loaded_since_last_build(rows: DataFrame, fact: Table) -> DataFrame:
-    """The rows ingested at or after the stored fact's newest load time; all rows before its first build."""
-    if not fact.exists():
-        return rows
-    mark = fact.read().agg(F.max("ingested_at")).first()[0]
+def loaded_since(rows: DataFrame, built: DataFrame) -> DataFrame:
+    """The rows ingested at or after the *mark*: the newest load time among the rows already built.
+
+    The mark is passed on as a literal, so that it reaches the scan and older files are skipped.
+    """
+    (mark,) = built.agg(F.max("ingested_at")).first()
     return rows.where(F.col("ingested_at") >= at(mark or _EARLIEST_MARK))
 
 
+def loaded_since_last_build(rows: DataFrame, fact: Table) -> DataFrame:
+    """The rows that a stored fact has yet to take in; all rows before its first build."""
+    return loaded_since(rows, fact.read()) if fact.exists() else rows
+
+
 def merge_fact(fact: Table, rows: DataFrame) -> None:
     """Merge rows into the fact on city and time. A column that the fact lacks is added to it."""
     if not fact.exists():

@@ -13,7 +13,7 @@ from slotcast.ingest.history import first_load_times
 from slotcast.models import cities, forecasts, staging
 from slotcast.operators.history import join_valid_version
 from slotcast.operators.joins import broadcast_if_small
-from slotcast.session import cached, scratch_folder
+from slotcast.session import materialize, scratch_folder
 from slotcast.sources.dataset import publish_to_scratch, read_raw, read_table
 from slotcast.sources.tables import Table
 
@@ -38,11 +38,13 @@ def incremental_staging(
     Each end closes one batch. A last batch takes the rest, including files that have no recorded load.
     """
     store = staging.StagingStore(spark, scratch_folder(spark, "staging"))
-    ends_ahead = sum((F.col("loaded_at") < at(end)).cast("int") for end in batch_ends) + F.lit(0)
-    with cached(first_load_times(read_table(spark, data_dir, "load_history"))) as load_times:
-        raw = read_raw(spark, data_dir).join(broadcast_if_small(load_times), "source_file_name", "left")
-        for number in range(len(batch_ends) + 1):
-            store.apply(raw.where(F.coalesce(ends_ahead, F.lit(0)) == len(batch_ends) - number), [f"loads-{number}"])
+    in_batch = (F.when(F.col("loaded_at") < at(end), number) for number, end in enumerate(batch_ends))
+    load_times = broadcast_if_small(first_load_times(read_table(spark, data_dir, "load_history")))
+    raw = read_raw(spark, data_dir).join(load_times, "source_file_name", "left")
+    batch = F.coalesce(*in_batch, F.lit(len(batch_ends)))
+    batches = materialize(raw.withColumn("batch", batch), "batches", by=["batch"])
+    for number in range(len(batch_ends) + 1):
+        store.apply(batches.where(F.col("batch") == number), [f"loads-{number}"])
     return store.read()
 
 
@@ -80,6 +82,12 @@ def full_refresh_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def incremental_slice(spark: SparkSession, data_dir: str, last_build: Moment = "2026-03-20") -> DataFrame:
+    """The rows that the next incremental build would merge into a fact last built at the given moment."""
+    raw = read_raw(spark, data_dir)
+    return staging.stage(forecasts.loaded_since(raw, staging.ingested_before(raw, last_build)), forecasts.FACT_COLUMNS)
+
+
 def upsert_forecast_fact(
     spark: SparkSession, data_dir: str, earlier_builds: Sequence[Moment] = ("2026-03-08", "2026-03-20")
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.evaluation import fields_once
 from slotcast.operators.conform import union_batches
 from slotcast.session import small_frame
 
@@ -122,7 +123,7 @@ def count_failures(models: Models, checks: Sequence[Check], by: Sequence[str] =
         value = F.lit("") if check.counted is None else check.counted.cast("string")
         return F.struct(F.lit(checks.index(check)).alias("check"), value.alias("_value"))
 
-    found = [check.failures(models, by).select(*by, F.inline(F.array(describe(check)))) for check in checks if check.find]
+    found = [check.failures(models, by).select(*by, fields_once(describe(check))) for check in checks if check.find]
     for model, rows in models.items():
         if row_checks := [check for check in checks if check.model == model and check.find is None]:
             found.append(violations(rows, row_checks, describe).select(*by, "check", "_value"))

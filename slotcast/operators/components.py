@@ -35,8 +35,8 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "edges")
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _merge_neighbours(edges: DataFrame, phase: int) -> DataFrame:
@@ -44,7 +44,8 @@ def _merge_neighbours(edges: DataFrame, phase: int) -> DataFrame:
         return F.min_by(name, F.xxhash64(F.lit(phase), name)).alias("_name")
 
     # Each node is also its own neighbour.
-    neighbours = edges.withColumn("_node", F.explode(F.array("a", "b"))).withColumn("_other", F.explode(F.array("a", "b")))
+    either_end = F.explode(F.array("a", "b"))
+    neighbours = edges.withColumn("_node", either_end).withColumn("_other", either_end)
     one_hop = neighbours.groupBy("_other").agg(least("_node"))
     return neighbours.join(one_hop, "_other").groupBy("_node").agg(least("_name"))
 

@@ -44,7 +44,7 @@ def number_rows(
     large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_window)
     large_keys, large_rows = large.agg(F.count("*"), F.sum("_rows")).first()
     if large_keys:
-        large = broadcast_if_small(large.select(*keys), large_keys)
+        large = broadcast_if_small(materialize(large.select(*keys), "large-keys"), large_keys)
         ordinary = _number_in_windows(null_safe_join(rows, large, keys, "left_anti"), keys, order)
         ranges = min(large_rows // max_window + 1, 4 * rows.sparkSession.sparkContext.defaultParallelism)
         split = _number_in_ranges(null_safe_join(rows, large, keys, "left_semi"), keys, order, ranges)

@@ -70,10 +70,11 @@ class Neighbourhoods:
             return F.when(F.col(f"_{step}") < F.col(value), F.col(f"_{step}")).otherwise(F.col(f"_{step + 1}"))
 
         upper = F.when(F.col("neighbours") % 2 == 1, without_own(0)).otherwise(without_own(1))
+        median = ((without_own(0) + upper) / 2).cast("double")
         return (
             rows.join(self.members.select(self.id_column, "area").distinct(), self.id_column)
             .join(middles.where(F.col("neighbours") > 0), group)
-            .select(*rows.columns, "neighbours", ((without_own(0) + upper) / 2).cast("double").alias("neighbour_median"))
+            .select(*rows.columns, "neighbours", median.alias("neighbour_median"))
         )
 
 
@@ -151,7 +152,8 @@ def _pairs_of_halves(boxes: DataFrame, undecided: DataFrame) -> DataFrame:
 def _classify(pairs: DataFrame, chord: float, max_direct: int) -> DataFrame:
     nearest = furthest = F.lit(0.0)
     for axis in _AXES:
-        low, high, other_low, other_high = (F.col(f"{side}{axis}_{end}") for side in ("", "other_") for end in ("min", "max"))
+        low, high = F.col(f"{axis}_min"), F.col(f"{axis}_max")
+        other_low, other_high = F.col(f"other_{axis}_min"), F.col(f"other_{axis}_max")
         nearest += F.greatest(low - other_high, other_low - high, F.lit(0.0)) ** 2
         furthest += F.greatest(high - other_low, other_high - low) ** 2
     is_small = F.col("sites") * F.col("other_sites") <= max_direct

@@ -71,7 +71,9 @@ class DailyJob:
             return {run: (run.run_ts.isoformat(), run.landing_date.isoformat()) for run in new}
 
         started = self.warehouse.journal.once("start", runs, record)
-        return [Run(run.run_id, datetime.fromisoformat(ts), date.fromisoformat(day)) for run, (ts, day) in started.items()]
+        return [
+            Run(run.run_id, datetime.fromisoformat(ts), date.fromisoformat(day)) for run, (ts, day) in started.items()
+        ]
 
 
 class _Backlog:
@@ -101,7 +103,8 @@ class _Backlog:
         return {}
 
     def gates(self, runs: list[Run]) -> _Failures:
-        measured = dict(zip(self.runs, measure_runs(self._by_build(self._warehouse.raw.rows()), self._builds), strict=True))
+        raw = self._by_build(self._warehouse.raw.rows())
+        measured = dict(zip(self.runs, measure_runs(raw, self._builds), strict=True))
         failures = {}
         for run in runs:
             if failed := [gate for gate, status in gate_statuses(measured[run]).items() if status == ERROR]:

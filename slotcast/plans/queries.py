@@ -103,7 +103,9 @@ def daily_run_restart(
     warehouse = Warehouse(spark, root)
     DailyJob(warehouse, fetch).catch_up(runs)
     summary = warehouse.marts.table("daily_summary")
-    return summary.read() if summary.exists() else forecasts.summarize_days(warehouse.staging.read().where(F.lit(False)))
+    if not summary.exists():
+        return forecasts.summarize_days(warehouse.staging.read().where(F.lit(False)))
+    return summary.read()
 
 
 def manual_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,10 +49,11 @@ def check_builds(
     """Give each model of some builds its worst status. Failing rows are stored, where asked for, from the last."""
     checks = checks or forecast_checks()
     last = staged.models(max(numbers))
+    storing = [check for check in checks if check.store_failures]
     failed, *_ = concurrently(
         marts.spark,
         count_failures(staged.models_by_build(numbers), checks, ["build"]).collect,
-        *(partial(marts.failures(check.name).replace, check.failures(last)) for check in checks if check.store_failures),
+        *(partial(marts.failures(check.name).replace, check.failures(last)) for check in storing),
     )
     worst: dict[int, Statuses] = {number: {} for number in numbers}
     for number, position, failures in sorted(failed):
@@ -91,7 +92,9 @@ def build_unchecked(raw: DataFrame, marts: Marts, now: Moment, full_refresh: boo
     publish_builds(staged, {0: _with_skips({})}, marts, full_refresh=full_refresh)
 
 
-def refresh(raw: DataFrame, marts: Marts, builds: Sequence[Build], checks: Sequence[Check] | None = None) -> list[Statuses]:
+def refresh(
+    raw: DataFrame, marts: Marts, builds: Sequence[Build], checks: Sequence[Check] | None = None
+) -> list[Statuses]:
     """Gate, rebuild, check and publish the models from raw, and return each build's statuses.
 
     A build sees the rows ingested by its time, and the last one sees all. After an error, the model and everything

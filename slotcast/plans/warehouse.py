@@ -45,7 +45,8 @@ class Journal:
     def once(self, step: str, runs: Sequence[Run], action: Callable[[list[Run]], Mapping[Run, Any]]) -> dict[Run, Any]:
         """Each run's result of a step. The action is called once, for the runs that have none yet."""
         paths = {run: f"{self._folder}/{run.batch}/{step}.json" for run in runs}
-        results = {run: json.loads(self._files.read_text(path)) for run, path in paths.items() if self._files.exists(path)}
+        finished = [run for run in runs if self._files.exists(paths[run])]
+        results = {run: json.loads(self._files.read_text(paths[run])) for run in finished}
         if unfinished := [run for run in runs if run not in results]:
             returned = action(unfinished)
             for run in unfinished:

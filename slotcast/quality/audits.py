@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.functions.times import seconds_between
 from slotcast.ingest.history import first_load_times
 from slotcast.models.staging import SLOT, type_rows, typed, with_known_slot
 from slotcast.models.versions import newest_first, oldest_first, ranked_columns
 from slotcast.operators.checks import Check, violations
-from slotcast.operators.joins import broadcast_if_small
+from slotcast.operators.joins import broadcast_if_small, null_safe_join
 from slotcast.operators.ranking import first_per_key, number_rows
 from slotcast.quality.suite import ACCEPTED_RANGES, select_checks
 from slotcast.schema import FLAT_COLUMNS, MEASURE
@@ -46,6 +47,39 @@ def changes_by_run(raw: DataFrame) -> DataFrame:
     )
 
 
+def tied_slots(raw: DataFrame) -> DataFrame:
+    """The slots whose newest load time is on several rows, with how many files and distinct forecasts those are.
+
+    Where the forecasts differ, it was a file name or a value, not time, that chose what staging holds.
+    """
+    load = [*_RAW_SLOT, "ingested_at"]
+    known = with_known_slot(raw)
+    loads = known.groupBy(*load).agg(F.count("*").alias("tie_count"))
+    tied = materialize(first_per_key(loads, _RAW_SLOT, [F.desc("ingested_at")]).where(F.col("tie_count") > 1), "ties")
+    forecast = F.struct(*FLAT_COLUMNS)
+    return (
+        null_safe_join(known, broadcast_if_small(tied), load)
+        .groupBy("city_id", typed("dt_utc").alias("dt_utc"), "ingested_at", "tie_count")
+        .agg(F.count_distinct("source_file_name").alias("files"), F.count_distinct(forecast).alias("forecasts"))
+    )
+
+
+def disagreeing_times(raw: DataFrame) -> DataFrame:
+    """Per file, the rows whose ``dt_txt`` isn't their ``dt``. Staging is keyed by one and the fact by the other."""
+    shift = seconds_between(F.col("dt_utc"), F.col("local_dt"))
+    return (
+        type_rows(raw, ("source_file_name", "dt_utc", "local_dt"))
+        .where(~F.col("dt_utc").eqNullSafe(F.col("local_dt")))
+        .groupBy("source_file_name")
+        .agg(
+            F.count_if(shift.isNull()).alias("rows_with_one_time"),
+            F.count(shift).alias("shifted_rows"),
+            F.min(shift).alias("min_shift_seconds"),
+            F.max(shift).alias("max_shift_seconds"),
+        )
+    )
+
+
 def out_of_range(rows: DataFrame) -> DataFrame:
     """Typed rows, once for each accepted range that they break, with its ``column_name`` and the ``value``."""
 
@@ -66,7 +100,8 @@ def trace_out_of_range(raw: DataFrame) -> DataFrame:
     bad = materialize(found.drop(*ACCEPTED_RANGES), "bad-values")
     versions = known.join(broadcast_if_small(bad.select(*_RAW_SLOT).distinct()), _RAW_SLOT, "left_semi")
 
-    current = type_rows(first_per_key(versions, _RAW_SLOT, newest_first(ACCEPTED_RANGES)), (*_RAW_SLOT, *ACCEPTED_RANGES))
+    newest = first_per_key(versions, _RAW_SLOT, newest_first(ACCEPTED_RANGES))
+    current = type_rows(newest, (*_RAW_SLOT, *ACCEPTED_RANGES))
     loads = versions.select(*_RAW_SLOT, "ingested_at").dropna().distinct()
     next_loads = number_rows(loads, _RAW_SLOT, [F.desc("ingested_at")], previous=F.col("ingested_at"))
 

@@ -96,7 +96,14 @@ def compare_volumes(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         runs.join(volumes, "dag_run_id", "left")
         .withColumn("recent", recent)
-        .select("dag_run_id", current.alias("current_count"), available, checked.alias("checked"), reason.alias("reason"), *verdict)
+        .select(
+            "dag_run_id",
+            current.alias("current_count"),
+            available,
+            checked.alias("checked"),
+            reason.alias("reason"),
+            *verdict,
+        )
     )
 
 

@@ -108,23 +108,21 @@ def freshness_by_city(raw: DataFrame, now: Moment) -> DataFrame:
 
 def completeness_by_run(raw: DataFrame) -> DataFrame:
     """Per run: its cities, how many got all their slots, and how many came or went since the run before."""
-    first = F.min("ingested_at").alias("ingested_at")
-    city_runs = (
-        raw.dropna(subset=["dag_run_id", "city_id"])
-        .groupBy("dag_run_id", "city_id", "dt")
-        .agg(first)
-        .groupBy("dag_run_id", "city_id")
-        .agg(first, (F.count("dt") >= SLOTS_PER_RUN).alias("complete"))
-    )
+    rows = raw.dropna(subset=["dag_run_id", "city_id"])
+    city_runs = rows.groupBy("dag_run_id", "city_id").agg((F.count_distinct("dt") >= SLOTS_PER_RUN).alias("complete"))
     run_order = [F.asc_nulls_last("started_at"), F.asc("dag_run_id")]
-    starts = raw.dropna(subset=["dag_run_id", "city_id"]).groupBy("dag_run_id").agg(F.min("ingested_at").alias("started_at"))
+    starts = rows.groupBy("dag_run_id").agg(F.min("ingested_at").alias("started_at"))
     runs = starts.withColumn("previous_run_id", F.lag("dag_run_id").over(Window.orderBy(*run_order)))
     last_seen_in = F.lag("dag_run_id").over(Window.partitionBy("city_id").orderBy(*run_order))
     counts = (
         city_runs.join(runs, "dag_run_id")
         .withColumn("kept", last_seen_in == F.col("previous_run_id"))
         .groupBy("dag_run_id", "previous_run_id", "started_at")
-        .agg(F.count("*").alias("cities"), F.count_if("complete").alias("complete_cities"), F.count_if("kept").alias("kept"))
+        .agg(
+            F.count("*").alias("cities"),
+            F.count_if("complete").alias("complete_cities"),
+            F.count_if("kept").alias("kept"),
+        )
     )
     return counts.select(
         "dag_run_id",
@@ -141,4 +139,5 @@ def coverage_gaps(raw: DataFrame) -> DataFrame:
     """The holes in each city's series of slots, with the number of three-hour steps that each lacks."""
     slots = type_rows(with_known_slot(raw).select("city_id", "dt").distinct(), SLOT)
     length = seconds_between(F.col("last_before"), F.col("first_after"))
-    return find_gaps(slots, ["city_id"], "dt_utc", SLOT_SECONDS).withColumn("missing_slots", floor_div(length - 1, SLOT_SECONDS))
+    gaps = find_gaps(slots, ["city_id"], "dt_utc", SLOT_SECONDS)
+    return gaps.withColumn("missing_slots", floor_div(length - 1, SLOT_SECONDS))

@@ -82,7 +82,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(check: Check) -> Column:
         (column,) = check.columns
-        return F.struct(F.lit(check.model).alias("model"), F.lit(column).alias("column_name"), F.col(column).alias("value"))
+        return F.struct(
+            F.lit(check.model).alias("model"), F.lit(column).alias("column_name"), F.col(column).alias("value")
+        )
 
     # The enriched model has staging's rows, so one pass checks the labels of both.
     inputs = ("sys_pod", "weather_main", "main_temp", "wind_speed", "rain_3h", "snow_3h")
@@ -187,7 +189,8 @@ def slot_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that every slot took from load to load, oldest first."""
     values = ("main_temp", "main_humidity", "wind_speed", "pop", "weather_main")
-    return audits.revision_history(read_raw(spark, data_dir), (*values, "source_file_name", "ingested_at", "dag_run_id"))
+    lineage = ("source_file_name", "ingested_at", "dag_run_id")
+    return audits.revision_history(read_raw(spark, data_dir), (*values, *lineage))
 
 
 def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +198,16 @@ def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.changes_by_run(read_raw(spark, data_dir))
 
 
+def tie_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots whose newest version was chosen by a tie-breaker, and whether the tied rows disagree."""
+    return audits.tied_slots(read_raw(spark, data_dir))
+
+
+def timestamp_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose epoch and text times disagree, which is what makes keys repeat in the fact."""
+    return audits.disagreeing_times(read_raw(spark, data_dir))
+
+
 def trace_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every out-of-range value in raw, with its file and run, and whether a later forecast mended it."""
     return audits.trace_out_of_range(read_raw(spark, data_dir))

@@ -59,7 +59,9 @@ def match_cities(raw: DataFrame) -> DataFrame:
     matches = materialize(
         first_per_key(alike, [*FINGERPRINT, "city_id"], newest_first(CITY_COLUMNS))
         .groupBy(*FINGERPRINT)
-        .agg(F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.max(F.struct(*CITY_COLUMNS))).alias("match")),
+        .agg(
+            F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.max(F.struct(*CITY_COLUMNS))).alias("match")
+        ),
         "city-matches",
     )
     return orphans.join(broadcast_if_small(matches), FINGERPRINT, "left").select(
@@ -79,6 +81,10 @@ def compact(raw: DataFrame) -> DataFrame:
     lineage = version(LINEAGE_COLUMNS)
     return (
         raw.groupBy(*FLAT_COLUMNS)
-        .agg(F.max(lineage).alias("newest"), F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("copies"))
+        .agg(
+            F.max(lineage).alias("newest"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.count("*").alias("copies"),
+        )
         .select(*FLAT_COLUMNS, *(f"newest.{name}" for name in LINEAGE_COLUMNS), "first_ingested_at", "copies")
     )

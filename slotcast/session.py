@@ -16,15 +16,22 @@ from pyspark.sql.types import StructType
 
 from slotcast.sources.filesystem import FileSystem
 
+# The jobs run many short, wide queries. Keeping more compiled code, and not recording the Python call site of every
+# column, saves much of their planning time. No result depends on any of these settings.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
 
 
 def build_session(app_name: str = "slotcast", master: str | None = None, **settings: str) -> SparkSession:
-    """A session for the jobs in this package. Results don't depend on these settings."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **settings}
-    )
+    """A session that suits the jobs in this package. Any other works too."""
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -50,10 +57,13 @@ def _local_scratch(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch and read them back. This cuts lineage and outlives any executor."""
+def materialize(rows: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write rows to scratch, partitioned by some columns, and read them back.
+
+    This cuts lineage, and outlives any executor.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -54,7 +54,8 @@ def _lowered(names: Column) -> Column:
 
 def _positions(header: Column, columns: Sequence[str]) -> Column:
     """Where each column first stands in a header, from 0; -1 if it doesn't."""
-    return let(header, lambda names: F.transform(F.lit(list(columns)), lambda c: F.array_position(names, c).cast("int") - 1))
+    wanted = F.lit(list(columns))
+    return let(header, lambda names: F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1))
 
 
 def _texts(fields: Column, tokens: Sequence[str], exempt: Sequence[int] = ()) -> Column:
@@ -219,3 +220,20 @@ def header_drift(files: DataFrame) -> DataFrame:
             (header == expected).alias("same_layout"),
         )
     )
+
+
+def erased_fields(files: DataFrame) -> DataFrame:
+    """Per raw column and null token, the fields and the files in which a strict load turns that text into null."""
+    tokens = [token for token in STRICT_NULL_TOKENS if token]
+
+    def erased(line: Column) -> Column:
+        cells = F.arrays_zip(F.col("column_name"), split_fields(line).alias("token"))
+        return F.filter(cells, lambda cell: cell["token"].isin(tokens) & cell["column_name"].isin(*RAW_COLUMNS))
+
+    return (
+        split_files(files)
+        .select("path", "lines", once(_lowered(F.col("header"))).alias("column_name"))
+        .select("path", F.inline(F.flatten(F.transform("lines", erased))))
+        .groupBy("column_name", "token")
+        .agg(F.count("*").alias("fields"), F.count_distinct("path").alias("files"))
+    )

@@ -48,6 +48,11 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.header_drift(read_spread(spark, data_dir, "csv_files"))
 
 
+def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tokens NA and -999 erase in each column, to decide where they are real values and must be kept."""
+    return csv_files.erased_fields(_dated_files(spark, data_dir))
+
+
 def scan_json_documents(spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME) -> DataFrame:
     """Load the landed JSON files into a table of whole documents, and describe each stored document."""
     folder = scratch_folder(spark, "documents")

@@ -64,7 +64,8 @@ class FreshPeriods(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.periods = Table(spark, f"{root}/periods", "city_id bigint, start timestamp_ntz, end timestamp_ntz, rows bigint")
+        schema = "city_id bigint, start timestamp_ntz, end timestamp_ntz, rows bigint"
+        self.periods = Table(spark, f"{root}/periods", schema)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         time = F.col("ingested_at")
@@ -114,5 +115,7 @@ class LoadLatency(StreamJob):
         return (
             self.identities.read()
             .where("landed")
-            .select("path", "modified_at", "loaded_at", latency.alias("latency_seconds"), latency.isNull().alias("overdue"))
+            .select(
+                "path", "modified_at", "loaded_at", latency.alias("latency_seconds"), latency.isNull().alias("overdue")
+            )
         )

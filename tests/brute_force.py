@@ -24,7 +24,7 @@ def table(data_dir: str, name: str) -> list[dict]:
 
 def parse_csv(content: str) -> list[list[str]] | None:
     """The records of RFC 4180 text, header included; None if its quoting is broken."""
-    text = content.removeprefix("﻿")
+    text = content.removeprefix("\ufeff")
     records, fields, field, state, position = [], [], "", "start", 0
     while position < len(text):
         if state != "quoted" and text.startswith("\r\n", position):
@@ -133,6 +133,16 @@ def csv_header_drift(data_dir: str) -> list[tuple]:
     return result
 
 
+def null_tokens(data_dir: str) -> list[tuple]:
+    paths = defaultdict(list)
+    for _, file in _dated_files(data_dir):
+        lines = parse_csv(file["content"]) or []
+        for name, field in (cell for fields in lines[1:] for cell in zip(lines[0], fields)):
+            if field in ("NA", "-999") and name.lower() in RAW_COLUMNS:
+                paths[name.lower(), field].append(file["path"])
+    return [(*key, len(found), len(set(found))) for key, found in paths.items()]
+
+
 def _reads_by_date(data_dir: str, skipped=()) -> dict[date, list]:
     reads = defaultdict(list)
     for day, file in _dated_files(data_dir):
@@ -142,7 +152,9 @@ def _reads_by_date(data_dir: str, skipped=()) -> dict[date, list]:
 
 
 def load_partition_once(data_dir: str) -> list[tuple]:
-    loaded = {(r["path"], r["etag"], r["modified_at"]) for r in table(data_dir, "load_history") if r["status"] == "LOADED"}
+    loaded = {
+        (r["path"], r["etag"], r["modified_at"]) for r in table(data_dir, "load_history") if r["status"] == "LOADED"
+    }
     result = []
     for day, reads in _reads_by_date(data_dir, loaded).items():
         bad = sum(bool(errors) for _, errors in reads)
@@ -160,7 +172,14 @@ def force_reload_partition(data_dir: str) -> list[tuple]:
             for row in (dict(zip(RAW_COLUMNS, values)) for rows, _ in reads for values in rows):
                 added[row["source_file_name"]].append((row["city_id"], row["dt"]))
     return [
-        (name, len(before[name]), len(new), len(before[name] + new), len(set(before[name])), len(set(before[name] + new)))
+        (
+            name,
+            len(before[name]),
+            len(new),
+            len(before[name] + new),
+            len(set(before[name])),
+            len(set(before[name] + new)),
+        )
         for name, new in added.items()
     ]
 
@@ -180,7 +199,10 @@ def _backfill(data_dir: str) -> tuple[list[tuple], list[tuple]]:
         else:
             report.append((file["path"], time, "loaded", len(lines) - 1))
             for fields in lines[1:]:
-                texts = {column: None if text in ("", "NA") else text for column, text in reversed(list(zip(lines[0], fields)))}
+                texts = {
+                    column: None if text in ("", "NA") else text
+                    for column, text in reversed(list(zip(lines[0], fields)))
+                }
                 flat = (parse_value(texts.get(column), kind) for column, kind in FLAT_TYPES.items())
                 appended.append((*flat, name, time, LOAD_TIME, None))
                 known.add(name)
@@ -231,7 +253,9 @@ def _leaves(value, prefix: str = "") -> dict:
 
 def _entries(document, weather_objects: bool = False) -> list[dict]:
     """The fields of each entry of a valid payload."""
-    if not (isinstance(document, dict) and isinstance(document.get("list"), list) and isinstance(document.get("city"), dict)):
+    if not (
+        isinstance(document, dict) and isinstance(document.get("list"), list) and isinstance(document.get("city"), dict)
+    ):
         return []
     entries = []
     for item in document["list"]:
@@ -249,7 +273,9 @@ def schema_drift_report(data_dir: str) -> list[tuple]:
     for answer in table(data_dir, "api_responses"):
         for fields in _entries(_json(answer["body"]), weather_objects=True):
             counts[answer["dag_run_id"]].update(fields.keys())
-    unexpected = [(run, f, "unexpected", n) for run, seen in counts.items() for f, n in seen.items() if f not in FLAT_TYPES]
+    unexpected = [
+        (run, f, "unexpected", n) for run, seen in counts.items() for f, n in seen.items() if f not in FLAT_TYPES
+    ]
     return unexpected + [(run, f, "missing", 0) for run, seen in counts.items() for f in FLAT_TYPES if f not in seen]
 
 
@@ -264,3 +290,20 @@ def replay_raw_json(data_dir: str) -> list[tuple]:
                     flat = (parse_value(fields.get(column), kind) for column, kind in FLAT_TYPES.items())
                     rows.append((*flat, f"output_{time:%Y%m%d_%H%M%S_%f}.csv", time, time, "replay"))
     return rows
+
+
+def flatten_losses(data_dir: str) -> list[tuple]:
+    counts = Counter()
+    for answer in table(data_dir, "api_responses"):
+        document = _json(answer["body"])
+        for position, fields in enumerate(_entries(document)):
+            if not parse_value(fields.get("dt_txt"), "timestamp_ntz"):
+                counts[answer["dag_run_id"], "dt_txt", "dropped"] += 1
+                continue
+            conditions = document["list"][position].get("weather")
+            counts[answer["dag_run_id"], "weather", "ignored"] += isinstance(conditions, list) and len(conditions) > 1
+            for column, kind in FLAT_TYPES.items():
+                if fields.get(column) is not None and parse_value(fields[column], kind, whole_only=True) is None:
+                    loss = "nulled" if parse_value(fields[column], kind) is None else "rounded"
+                    counts[answer["dag_run_id"], column, loss] += 1
+    return [(*key, count) for key, count in counts.items() if count]

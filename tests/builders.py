@@ -121,7 +121,18 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-AWKWARD_TEXTS = ["", " padded ", "NA", "-999", 'a "quoted", text', "back\\slash", "two\nlines", "cr\r\nlf", "Łódź 雪", "\ttab"]
+AWKWARD_TEXTS = [
+    "",
+    " padded ",
+    "NA",
+    "-999",
+    'a "quoted", text',
+    "back\\slash",
+    "two\nlines",
+    "cr\r\nlf",
+    "Łódź 雪",
+    "\ttab",
+]
 _AWKWARD_VALUES = {
     "bigint": [None, -999, -1, 0, 101, 400, 10**12],
     "double": [None, NAN, INF, -INF, 9.9e36, -999.0, 1.005, -0.004, 1.004, 2.675, 1e-7, 311.15],
@@ -138,9 +149,13 @@ def awkward_raw_rows(count: int, seed: int = 1) -> list[dict]:
     rows = []
     for _ in range(count):
         city = chance.randrange(len(_POSITIONS))
-        slot = datetime(2026, 3, chance.choice([8, 11, 12, 21]), 3 * chance.randrange(8)) + hours(chance.random() < 0.05)
+        slot = datetime(
+            2026, 3, chance.choice([8, 11, 12, 21]), 3 * chance.randrange(8)
+        ) + hours(chance.random() < 0.05)
         loaded = datetime(2026, 3, slot.day - chance.randrange(4), 6) + hours(chance.choice([0, 0, 2, 2.0001]))
-        row = raw_row(slot, loaded, city_id=city, city_country=f"X{city % 3}", city_population=100 * (loaded.day // 5 % 2))
+        row = raw_row(
+            slot, loaded, city_id=city, city_country=f"X{city % 3}", city_population=100 * (loaded.day // 5 % 2)
+        )
         row.update(zip(("city_coord_lat", "city_coord_lon"), _POSITIONS[city]))
         row.update(main_temp=chance.choice([31.99, 32, 55, 69.995, 85, -3.33]), main_humidity=chance.randrange(60, 64))
         row.update(wind_speed=chance.choice([-1, 4.99, 5, 15, 25, 40]), pop=chance.randrange(11) / 10)
@@ -161,7 +176,7 @@ def awkward_csv_files() -> list[dict]:
     times = ["2026-03-09 06:00:00.5", "2026-03-09T06:00:00", "2026-02-30 06:00:00", "2026-03-09 24:00:00", "2026"]
     contents = [
         good,
-        "﻿\r\n" + csv_text(rows, line_end="\r\n") + "\r\n\n",
+        "\ufeff\r\n" + csv_text(rows, line_end="\r\n") + "\r\n\n",
         good.rstrip("\n"),
         csv_text(rows, backwards, [name.upper() for name in backwards]),
         csv_text(rows, (*RAW_COLUMNS, "extra"), (*RAW_COLUMNS, "Ünknown, really")),
@@ -188,7 +203,9 @@ def awkward_csv_files() -> list[dict]:
     twice = "output_20260101_000000.csv"
     files += [landed_file(twice, text, f"2026-01-0{day}") for day, text in enumerate(["", csv_text([]), good, good], 1)]
     files += [landed_file("output_20260102_000000.csv", good, day) for day in ("2026-13-01", "2026-03-01_old")]
-    return files + [landed_file(name, good, "2026-01-09") for name in ("output_x.csv", "Output_1.csv", "output_20260230_000000.csv")]
+    return files + [
+        landed_file(name, good, "2026-01-09") for name in ("output_x.csv", "Output_1.csv", "output_20260230_000000.csv")
+    ]
 
 
 def awkward_bodies() -> list[str | None]:
@@ -206,7 +223,9 @@ def awkward_bodies() -> list[str | None]:
     good = json.dumps(payload())
     return [
         good,
-        json.dumps(payload(*odd_entries, id=2, name=' "Łódź",\n雪\\ ', country="NA", population=-999, district={"a": 1})),
+        json.dumps(
+            payload(*odd_entries, id=2, name=' "Łódź",\n雪\\ ', country="NA", population=-999, district={"a": 1})
+        ),
         json.dumps(payload(id="3"), indent=2),
         json.dumps(payload(id=4.0)),
         json.dumps({"list": [entry()], "city": {}}),
@@ -222,7 +241,9 @@ def awkward_bodies() -> list[str | None]:
 
 def write_awkward_dataset(folder: Path) -> str:
     raw, files, bodies = awkward_raw_rows(1200), awkward_csv_files(), awkward_bodies()
-    answers = [answer(n, body, "usable" if n < 5 else "malformed" if n < 10 else "failing") for n, body in enumerate(bodies)]
+    answers = [
+        answer(n, body, "usable" if n < 5 else "malformed" if n < 10 else "failing") for n, body in enumerate(bodies)
+    ]
     answers += [
         answer(100, None, "retried", 1, http_status=None),
         answer(101, payload(), "retried", 1, http_status=503, attempt=2),
@@ -231,17 +252,25 @@ def write_awkward_dataset(folder: Path) -> str:
         answer(104, payload(), "unlisted", http_status=302),
     ]
     starts = {"usable": 2.5, "malformed": 30, "failing": 54, "retried": 78.000001, "unanswered": 80}
-    runs = [run_row(name, datetime(2026, 3, 8) + hours(start), "manual", date(2026, 3, 7)) for name, start in starts.items()]
+    runs = [
+        run_row(name, datetime(2026, 3, 8) + hours(start), "manual", date(2026, 3, 7)) for name, start in starts.items()
+    ]
     runs += [run_row(f"run_03{day:02}", datetime(2026, 3, day, 6)) for day in (4, 5, 7, 9, 11, 12, 21)]
     loads = [
         {"path": f"x/{row['source_file_name']}", "etag": "a", "modified_at": LOADED, "loaded_at": LOADED + hours(n * 7)}
         for n, row in enumerate(raw[:30])
     ]
-    loads += [file | {"etag": "ab"[n % 3 == 0], "loaded_at": LOADED + hours(n / 4 - 0.25)} for n, file in enumerate(files[:9])]
+    loads += [
+        file | {"etag": "ab"[n % 3 == 0], "loaded_at": LOADED + hours(n / 4 - 0.25)} for n, file in enumerate(files[:9])
+    ]
     for number, load in enumerate(loads):
         load.update(status=["LOADED", "LOADED", "LOADED", "LOAD_FAILED", "loaded"][number % 5], errors_seen=number % 2)
-        load.update(dag_run_id=[None, "usable", "other"][number % 3], rows_parsed=10, rows_loaded=[10, None][number % 7 == 0])
-    json_names = [f"{n}_20260308_023000_00000{n % 10}.json" for n in range(len(bodies))] + ["1_20260308_023000_000001_copy.json"]
+        load.update(
+            dag_run_id=[None, "usable", "other"][number % 3], rows_parsed=10, rows_loaded=[10, None][number % 7 == 0]
+        )
+    json_names = [
+        f"{n}_20260308_023000_00000{n % 10}.json" for n in range(len(bodies))
+    ] + ["1_20260308_023000_000001_copy.json"]
     return write_dataset(
         folder,
         raw_forecasts=raw,

@@ -36,7 +36,9 @@ def _is_too_small(count: int, others: list[int]) -> bool:
 @cache
 def _schedule(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     ingested = run_sql(statement("ingest_run"), data_dir)
-    extracts = {row["dag_run_id"]: row["status"] for row in run_sql(statement("extract_statuses"), data_dir).to_pylist()}
+    extracts = {
+        row["dag_run_id"]: row["status"] for row in run_sql(statement("extract_statuses"), data_dir).to_pylist()
+    }
     raw, counts, report, summary, last_success = ingested.slice(0, 0), [], [], [], None
     for run in _runs(data_dir):
         run_id = run["dag_run_id"]

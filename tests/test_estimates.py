@@ -66,13 +66,17 @@ def test_corrected_temperatures_beat_the_forecast(spark):
 
 
 def test_learned_chances_beat_the_stated_ones(spark):
-    wet, stated, learned = _labelled(queries.learn_precip_chance(spark, dataset_dir("sf0.01")), "final_wet", "pop", "wet_chance")
+    wet, stated, learned = _labelled(
+        queries.learn_precip_chance(spark, dataset_dir("sf0.01")), "final_wet", "pop", "wet_chance"
+    )
     assert 0 <= learned.min() and learned.max() <= 1
     assert ((learned - wet) ** 2).mean() < 0.9 * ((stated - wet) ** 2).mean()
 
 
 def test_imputed_gusts_beat_a_fixed_ratio(spark):
-    gust, wind, estimate = _labelled(queries.impute_wind_gust(spark, dataset_dir("sf0.01")), "wind_gust", "wind_speed", "estimated_gust")
+    gust, wind, estimate = _labelled(
+        queries.impute_wind_gust(spark, dataset_dir("sf0.01")), "wind_gust", "wind_speed", "estimated_gust"
+    )
     assert np.abs(estimate - gust).mean() < 0.7 * np.abs(wind * gust.sum() / wind.sum() - gust).mean()
 
 
@@ -99,7 +103,9 @@ def test_held_out_labels_do_not_reach_the_estimates(spark, tmp_path, learn):
 @pytest.mark.parametrize("learn", LEARNERS)
 def test_an_untrained_model_returns_the_stated_value(spark, tmp_path, learn):
     slot = datetime(2026, 3, 24)
-    ((*_, stated, _, estimate),) = rows_of(learn(spark, write_dataset(tmp_path, raw_forecasts=[raw_row(slot, slot - hours(30))])))
+    ((*_, stated, _, estimate),) = rows_of(
+        learn(spark, write_dataset(tmp_path, raw_forecasts=[raw_row(slot, slot - hours(30))]))
+    )
     assert estimate == float(stated)
 
 
@@ -139,7 +145,11 @@ def test_few_distinct_climates_each_get_a_group(spark, temperatures):
 def test_planted_errors_get_the_highest_scores(spark, tmp_path):
     def forecast(city: int, step: int, **values) -> dict:
         swing = 10 * np.sin(step)
-        usual = {"main_temp": 20 + 30 * city + swing, "main_feels_like": 18 + 30 * city + swing, "main_humidity": int(60 - 2 * swing)}
+        usual = {
+            "main_temp": 20 + 30 * city + swing,
+            "main_feels_like": 18 + 30 * city + swing,
+            "main_humidity": int(60 - 2 * swing),
+        }
         return raw_row(datetime(2026, 3, 1) + hours(3 * step), city_id=city, **usual | values)
 
     rows = [forecast(city, step) for city in range(3) for step in range(80)]
@@ -150,7 +160,9 @@ def test_planted_errors_get_the_highest_scores(spark, tmp_path):
     ]
     scores = queries.score_unusual_forecasts(spark, write_dataset(tmp_path, raw_forecasts=rows))
     assert scores.count() == len(rows)
-    assert bag(scores.where("unusual").select("city_id", "dt_utc")) == bag((city, datetime(2026, 3, 11)) for city in range(3))
+    assert bag(
+        scores.where("unusual").select("city_id", "dt_utc")
+    ) == bag((city, datetime(2026, 3, 11)) for city in range(3))
 
 
 def test_every_slot_gets_a_finite_score(spark, data_dir):

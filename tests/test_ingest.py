@@ -38,7 +38,9 @@ def test_flattening_has_fixed_columns_and_keeps_large_integers(spark):
     large = payload(entry(dt="9007199254740993.0", visibility=2**63), id=2**63 - 1)
     flat = payloads.flatten(_documents(spark, bare, large), [])
     assert flat.dtypes[1:] == list(FLAT_TYPES.items())
-    assert bag(flat.select("city_id", "dt", "visibility")) == bag([(None, None, None), (2**63 - 1, 9007199254740993, None)])
+    assert bag(flat.select("city_id", "dt", "visibility")) == bag(
+        [(None, None, None), (2**63 - 1, 9007199254740993, None)]
+    )
 
 
 @pytest.fixture
@@ -75,7 +77,9 @@ def test_a_bad_file_holds_back_only_its_own_date_until_it_is_mended(spark, store
         LoadResult(date(2026, 3, 9), "aborted", 2, 1),
         LoadResult(date(2026, 3, 10), "loaded", 1, 0, 1, 2),
     ]
-    assert bag(store.history().select("status", "errors_seen")) == bag([("LOADED", 0), ("LOAD_SKIPPED", 0), ("LOAD_FAILED", 1)])
+    assert bag(store.history().select("status", "errors_seen")) == bag(
+        [("LOADED", 0), ("LOAD_SKIPPED", 0), ("LOAD_FAILED", 1)]
+    )
     retried = load_dates(files_frame(spark, good, elsewhere, landed_file("b.csv", "dt\n11\n", etag="b")), store, NOW)
     assert [(result.status, result.rows_loaded) for result in retried] == [("loaded", 3), ("nothing_new", 0)]
     assert store.rows().count() == 5
@@ -97,7 +101,9 @@ def test_one_old_file_is_conformed_stamped_and_then_skipped(spark, tmp_path):
         load_one_file(spark, str(path), raw, NOW)
     path.write_text("dt,visibility,uv_index,ingested_at\n5,10000.0,3,2020-01-01 00:00:00\n6\n")
     report = load_one_file(spark, str(path), raw, NOW, run_id="")
-    assert (report.status, report.rows_loaded, report.dropped_columns, len(report.missing_columns)) == ("loaded", 2, ["uv_index"], 32)
+    assert (
+        report.status, report.rows_loaded, report.dropped_columns, len(report.missing_columns)
+    ) == ("loaded", 2, ["uv_index"], 32)
     lineage = (path.name, datetime(2026, 2, 1, 6), NOW, None)
     assert bag((*row[:2], *row[-4:]) for row in rows_of(raw.read())) == bag([(5, 10000, *lineage), (6, None, *lineage)])
     assert load_one_file(spark, str(path), raw, NOW).status == "skipped"
@@ -111,7 +117,12 @@ def test_a_backfill_reports_failures_and_fits_the_target_table(spark, tmp_path):
     (folder / "notes.txt").write_text("not a forecast")
     with pytest.raises(FileNotFoundError):
         backfill_folder(spark, str(folder), raw, NOW)
-    for name, content in {"20260201_060000": TWO_ROWS, "20260202_060000": 'dt\n"', "20260203_060000": "dt\n1,2", "x": TWO_ROWS}.items():
+    for name, content in {
+        "20260201_060000": TWO_ROWS,
+        "20260202_060000": 'dt\n"',
+        "20260203_060000": "dt\n1,2",
+        "x": TWO_ROWS,
+    }.items():
         (folder / f"output_{name}.csv").write_text(content)
     assert [row.reason for row in backfill_folder(spark, str(folder), raw, NOW).orderBy("path").collect()] == [
         None,

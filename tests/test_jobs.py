@@ -15,7 +15,19 @@ from slotcast.plans.warehouse import Journal, Run, Warehouse
 from slotcast.quality import gates
 from slotcast.schema import ANSWER_SCHEMA
 from slotcast.sources import api
-from tests.builders import LOADED, SLOT, answer, csv_text, entry, frame, hours, payload, raw_frame, raw_row, write_dataset
+from tests.builders import (
+    LOADED,
+    SLOT,
+    answer,
+    csv_text,
+    entry,
+    frame,
+    hours,
+    payload,
+    raw_frame,
+    raw_row,
+    write_dataset,
+)
 from tests.support import bag, rows_of
 
 
@@ -37,7 +49,9 @@ WEEK = [
     ("checks", [_forecast(humidity=-1)]),
 ]
 RUNS = [Run(f"run:{n}", datetime(2026, 3, 5) + hours(12 * n), date(2026, 3, 4 + n // 2)) for n in range(len(WEEK))]
-ANSWERS = [answer(10 * n + i, body, RUNS[n].run_id, i) for n, (_, bodies) in enumerate(WEEK) for i, body in enumerate(bodies)]
+ANSWERS = [
+    answer(10 * n + i, body, RUNS[n].run_id, i) for n, (_, bodies) in enumerate(WEEK) for i, body in enumerate(bodies)
+]
 
 
 @pytest.fixture
@@ -63,7 +77,9 @@ def test_a_backlog_ends_as_its_runs_would_one_by_one(spark, tmp_path, fetch):
     assert _contents(together) == _contents(single)
 
     assert single.raw.rows().where("main_humidity = 101").count() == 6
-    assert bag(single.marts.table("fact").read().select("city_id", "main_humidity")) == {(1, 70): 4, (1, 81): 2, (2, 60): 1}
+    assert bag(
+        single.marts.table("fact").read().select("city_id", "main_humidity")
+    ) == {(1, 70): 4, (1, 81): 2, (2, 60): 1}
     assert bag(single.marts.table("city_history").read().select("city_id", "city_population", "valid_from")) == bag(
         [(1, 1000, RUNS[0].run_ts), (1, 3000, RUNS[3].run_ts), (2, 1000, RUNS[8].run_ts)]
     )
@@ -123,9 +139,14 @@ def test_a_failing_model_holds_back_only_what_is_built_on_it(spark, tmp_path):
     assert [spark.table(view).count() for view in views] == [2, 1, 1, 2]
 
 
-@pytest.mark.parametrize(("current", "others", "passes"), [(2, [4, 4, 4], True), (1, [4, 4, 4], False), (1, [9, 9], True), (1, [99] + [2] * 7, True)])
+@pytest.mark.parametrize(
+    ("current", "others", "passes"),
+    [(2, [4, 4, 4], True), (1, [4, 4, 4], False), (1, [9, 9], True), (1, [99] + [2] * 7, True)],
+)
 def test_the_volume_gate_is_strict_and_needs_history(spark, current, others, passes):
-    loads = [[raw_row(loaded=LOADED + hours(n), dag_run_id=str(n))] * count for n, count in enumerate([*others, current])]
+    loads = [
+        [raw_row(loaded=LOADED + hours(n), dag_run_id=str(n))] * count for n, count in enumerate([*others, current])
+    ]
     raw, run_id = raw_frame(spark, *sum(loads, [])), str(len(others))
     if passes:
         assert gates.require_gates(raw, run_id, LOADED + hours(9)).current_count == current

@@ -54,7 +54,9 @@ def test_stamping_again_replaces_the_lineage(spark):
 
 
 def test_batches_are_joined_by_name_and_aligned_to_a_table(spark):
-    rows = union_batches([small_frame(spark, [(1, 2)], "a int, b int"), small_frame(spark, [(3, 1)] * 2, "c int, a int")])
+    rows = union_batches(
+        [small_frame(spark, [(1, 2)], "a int, b int"), small_frame(spark, [(3, 1)] * 2, "c int, a int")]
+    )
     assert bag(rows) == bag([(1, 2, None), (1, None, 3), (1, None, 3)])
     aligned, dropped = align_to_table(rows, ["c", "a", "z"])
     assert (aligned.columns, dropped) == (["a", "c"], ["b"])
@@ -80,7 +82,9 @@ def test_history_follows_changes_and_refuses_repeated_keys(spark, tmp_path):
     days = [START + hours(24 * n) for n in range(4)]
 
     def snapshot(day: int, *states: tuple) -> None:
-        rows = small_frame(spark, [(*state, days[day]) for state in states], "key int, name string, snapshot_at timestamp_ntz")
+        rows = small_frame(
+            spark, [(*state, days[day]) for state in states], "key int, name string, snapshot_at timestamp_ntz"
+        )
         take_snapshots(table, rows, "key", ["name"])
 
     snapshot(0, (1, "a"), (2, None), (3, "leaves"))
@@ -104,7 +108,10 @@ def test_history_follows_changes_and_refuses_repeated_keys(spark, tmp_path):
 
 def test_each_kind_of_check_counts_its_own_failures(spark):
     rows = [(1, "x", 0), (1, "x", 10), (1, "y", 11), (None, None, -1), (None, None, None), (9, "ok", 5)]
-    models = {"child": small_frame(spark, rows, "id int, label string, size int"), "parent": small_frame(spark, [(1,), (None,)], "key int")}
+    models = {
+        "child": small_frame(spark, rows, "id int, label string, size int"),
+        "parent": small_frame(spark, [(1,), (None,)], "key int"),
+    }
     suite = [
         checks.not_null("child", "id"),
         checks.unique("child", "id"),
@@ -137,12 +144,17 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
 @pytest.mark.parametrize("max_window", [10_000, 40])
 def test_rows_are_numbered_alike_with_and_without_splitting(spark, max_window):
     chance = random.Random(3)
-    rows = [(chance.choice([None, 1, 1, 1, chance.randrange(2, 40)]), chance.choice([7, 7, chance.randrange(99)])) for _ in range(900)]
+    rows = [
+        (chance.choice([None, 1, 1, 1, chance.randrange(2, 40)]), chance.choice([7, 7, chance.randrange(99)]))
+        for _ in range(900)
+    ]
     expected = []
     for key in {key for key, _ in rows}:
         values = sorted((value for other, value in rows if other == key), reverse=True)
         expected += [(key, v, n, len(values), before) for n, (before, v) in enumerate(zip([None, *values], values), 1)]
-    numbered = number_rows(small_frame(spark, rows, "key int, value int"), ["key"], [F.desc("value")], F.col("value"), max_window)
+    numbered = number_rows(
+        small_frame(spark, rows, "key int, value int"), ["key"], [F.desc("value")], F.col("value"), max_window
+    )
     assert bag(numbered) == bag(expected)
 
 
@@ -152,7 +164,9 @@ def series() -> dict[int, list[datetime]]:
     chance = random.Random(5)
     steps = {0: [3] * 99 + [1, 5, 400], 1: [3, 3, 6, 1, 200], 2: [3]}
     return {
-        key: list(itertools.accumulate((hours(chance.choice(choices)) for _ in range(400)), initial=datetime(1969, 12, 1)))
+        key: list(
+            itertools.accumulate((hours(chance.choice(choices)) for _ in range(400)), initial=datetime(1969, 12, 1))
+        )
         for key, choices in steps.items()
     }
 
@@ -192,15 +206,23 @@ def test_rolling_windows_reach_across_weeks(spark, series):
         for key, times in series.items()
         for time in times
     ]
-    rolled = with_rolling(_series_frame(spark, series), ["key"], "time", 24 * 3600, lambda day: {"n": F.count("*").over(day)})
+    rolled = with_rolling(
+        _series_frame(spark, series), ["key"], "time", 24 * 3600, lambda day: {"n": F.count("*").over(day)}
+    )
     assert bag(rolled) == bag(expected)
 
 
 def test_periods_join_up_to_exactly_the_gap(spark, series):
-    events = _series_frame(spark, series).select("key", F.col("time").alias("start"), F.col("time").alias("end"), F.lit(1).alias("rows"))
+    events = _series_frame(spark, series).select(
+        "key", F.col("time").alias("start"), F.col("time").alias("end"), F.lit(1).alias("rows")
+    )
     is_late = F.dayofmonth("start") % 2 == 0
-    merged = merge_periods(merge_periods(events.where(~is_late), ["key"], hours(5)).union(events.where(is_late)), ["key"], hours(5))
-    expected = [(key, r[0], r[-1], len(r)) for key, times in series.items() for r in _runs(times, lambda step: step <= hours(5))]
+    merged = merge_periods(
+        merge_periods(events.where(~is_late), ["key"], hours(5)).union(events.where(is_late)), ["key"], hours(5)
+    )
+    expected = [
+        (key, r[0], r[-1], len(r)) for key, times in series.items() for r in _runs(times, lambda step: step <= hours(5))
+    ]
     assert bag(merged) == bag(expected)
 
 
@@ -230,12 +252,17 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
 
 def _km(a: tuple, b: tuple) -> float:
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
-    haversine = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+    haversine = math.sin((lat_a - lat_b) / 2) ** 2
+    haversine += math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
 def _points_frame(spark, places):
-    return small_frame(spark, [(n, *place, n * n % 17) for n, place in enumerate(places)], "id bigint, lat double, lon double, value int")
+    return small_frame(
+        spark,
+        [(n, *place, n * n % 17) for n, place in enumerate(places)],
+        "id bigint, lat double, lon double, value int",
+    )
 
 
 @pytest.mark.parametrize("max_direct", [10**9, 16])
@@ -258,7 +285,9 @@ def test_neighbourhoods_are_exact(spark, max_direct):
     for a, b in pairs:
         values[a] += [b * b % 17] * (a != b)
     medians = near.with_median(points, "value", []).select("id", "neighbours", "neighbour_median")
-    assert bag(medians) == bag((point, len(found), statistics.median(found)) for point, found in values.items() if found)
+    assert bag(medians) == bag(
+        (point, len(found), statistics.median(found)) for point, found in values.items() if found
+    )
 
 
 def test_a_crowd_costs_few_links(spark):

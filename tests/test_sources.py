@@ -72,9 +72,26 @@ def _land(landing: LandingZone, rows) -> None:
 
 
 def test_landed_csv_reads_back_alike_with_both_readers(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS[4:], " padded ", "\r", "end\r", '"', '""', "\\", '\\"', ",", "#", "\x00", "a b", "﻿", "\x85"]
+    texts = [
+        *AWKWARD_TEXTS[4:],
+        " padded ",
+        "\r",
+        "end\r",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        ",",
+        "#",
+        "\x00",
+        "a\u2028b",
+        "\ufeff",
+        "\x85",
+    ]
     numbers = [1e-7, 1.2345678901234567e22, -0.1, 5e-324]
-    rows = raw_frame(spark, *(raw_row(city_name=t, dag_run_id=t) for t in texts), *(raw_row(pop=n, dt=2**63 - 1) for n in numbers))
+    rows = raw_frame(
+        spark, *(raw_row(city_name=t, dag_run_id=t) for t in texts), *(raw_row(pop=n, dt=2**63 - 1) for n in numbers)
+    )
     landing = LandingZone(spark, str(tmp_path))
     _land(landing, rows)
     _land(landing, rows)
@@ -97,7 +114,9 @@ def test_an_unknown_kind_of_file_is_refused():
 
 
 def test_null_tokens_can_be_kept_in_a_column(spark):
-    files = files_frame(spark, landed_file("a.csv", csv_text([raw_row(city_country="NA", city_name="NA", wind_deg=-999)])))
+    files = files_frame(
+        spark, landed_file("a.csv", csv_text([raw_row(city_country="NA", city_name="NA", wind_deg=-999)]))
+    )
     kept = csv_files.good_records(csv_files.parse_by_name(files, keep_tokens_in=["city_country"]))
     assert rows_of(kept.select("city_country", "city_name", "wind_deg")) == [("NA", None, None)]
 
@@ -111,7 +130,9 @@ def test_long_quoted_files_are_read_whole(spark):
 
 def test_documents_are_stored_whole_and_invalid_files_are_listed(spark, tmp_path):
     document = payload(unknown={"deep": [1, None, "x"]})
-    files = small_frame(spark, [("good", json.dumps([document], indent=1)), ("cut", "[{")], "path string, content string")
+    files = small_frame(
+        spark, [("good", json.dumps([document], indent=1)), ("cut", "[{")], "path string, content string"
+    )
     documents, invalid = Table(spark, str(tmp_path / "documents")), Table(spark, str(tmp_path / "invalid"))
     load_documents(files, documents, invalid, LOADED)
     assert [json.loads(text) for (text,) in rows_of(documents.read().select(F.to_json("payload")))] == [document]
@@ -135,7 +156,13 @@ def test_live_requests_are_retried_until_they_are_usable(spark, tmp_path):
     locations = small_frame(spark, enumerate(scripts), "location_id bigint, place string")
     answers = api.live(locations, request, connections=2, pause=0)(["run"])
     assert bag(answers.select("location_id", "attempt", "http_status", "body")) == bag(
-        [(0, 1, 200, "[1]"), (1, 1, None, None), (1, 2, 200, "{}"), (1, 3, 200, "[2]"), *((2, n, 503, "busy") for n in (1, 2, 3))]
+        [
+            (0, 1, 200, "[1]"),
+            (1, 1, None, None),
+            (1, 2, 200, "{}"),
+            (1, 3, 200, "[2]"),
+            *((2, n, 503, "busy") for n in (1, 2, 3)),
+        ]
     )
 
 
@@ -149,7 +176,11 @@ def test_a_database_table_is_created_once_and_keeps_its_columns(spark):
     url = jdbc.embedded_database(spark)
     assert jdbc.table_columns(spark, url, "loads") is None
     assert jdbc.append_rows(small_frame(spark, [], "id bigint, note string"), url, "loads") == []
-    wider = small_frame(spark, [("x" * 50_000, 1, 0.5), (" ", None, 0.5), (None, 2**63 - 1, 0.5)], "note string, id bigint, extra double")
+    wider = small_frame(
+        spark,
+        [("x" * 50_000, 1, 0.5), (" ", None, 0.5), (None, 2**63 - 1, 0.5)],
+        "note string, id bigint, extra double",
+    )
     assert jdbc.append_rows(wider, url, "loads") == ["extra"]
     assert bag(jdbc.read_rows(spark, url, "loads", "id")) == bag(wider.select("id", "note"))
 

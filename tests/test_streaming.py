@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slotcast.models.staging import StagingStore
+from slotcast.schema import ANSWER_SCHEMA
 from slotcast.sources.landing import stream_files
 from slotcast.streaming.forecasts import FactUpsert, LiveOutlook, LiveSummary
 from slotcast.streaming.ingest import FileIngest, ReloadFilter
 from slotcast.streaming.job import replay_tables
 from slotcast.streaming.monitors import FreshPeriods
-from slotcast.schema import ANSWER_SCHEMA
 from tests.builders import LOADED, answer, csv_text, frame, hours, payload, raw_frame, raw_row
 from tests.support import bag, rows_of
 
@@ -80,4 +80,6 @@ def test_unusable_answers_are_quarantined_with_the_reason(spark, tmp_path):
     job = LiveOutlook(spark, str(tmp_path))
     answers = [answer(0, payload()), answer(1, payload(), http_status=500), answer(2, "[]"), answer(3, {"city": {}})]
     assert replay_tables(job, frame(spark, answers, ANSWER_SCHEMA)).count() == 1
-    assert bag(job.quarantine.read().select("response_id", "reason")) == bag([(1, "bad_status"), (2, "empty"), (3, "bad_list")])
+    assert bag(
+        job.quarantine.read().select("response_id", "reason")
+    ) == bag([(1, "bad_status"), (2, "empty"), (3, "bad_list")])
