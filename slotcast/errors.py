@@ -5,10 +5,6 @@ class DataError(Exception):
     """Base class of every failure caused by the data rather than by the cluster."""
 
 
-class ExtractError(DataError):
-    """A location has no usable answer, so its run has no complete batch."""
-
-
 class PayloadError(DataError):
     """A batch is empty, or one of its payloads has the wrong shape."""
 

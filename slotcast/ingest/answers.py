@@ -51,15 +51,13 @@ def final_answers(answers: DataFrame) -> DataFrame:
 
 
 def summarize_runs(answers: DataFrame) -> DataFrame:
-    """Per run: its final ``answers``, how many ``failed``, and the first location that failed or is malformed."""
-    failed = F.col("outcome") != OK
+    """Per run: its number of final answers, the first location that failed, and the first that is malformed."""
     return (
         final_answers(answers)
         .groupBy("dag_run_id")
         .agg(
             F.count("*").alias("answers"),
-            F.count_if(failed).alias("failed"),
-            F.min(F.when(failed, F.col("location_id"))).alias("first_failed"),
+            F.min(F.when(F.col("outcome") != OK, F.col("location_id"))).alias("first_failed"),
             F.min(F.when(F.col("payload_error").isNotNull(), F.col("location_id"))).alias("first_malformed"),
         )
     )
@@ -68,7 +66,7 @@ def summarize_runs(answers: DataFrame) -> DataFrame:
 def report_requests(answers: DataFrame, locations: DataFrame) -> DataFrame:
     """How each location fared in each run. One failed location fails its whole run."""
     attempts = answers.groupBy(*REQUEST).agg(F.count_distinct("attempt").alias("attempts"))
-    runs = summarize_runs(answers).select("dag_run_id", (F.col("failed") > 0).alias("run_failed"))
+    runs = summarize_runs(answers).select("dag_run_id", F.col("first_failed").isNotNull().alias("run_failed"))
     described = attempts.join(runs, "dag_run_id").join(locations, "location_id", "left")
     body = F.when(F.col("outcome") == OK, F.col("body")).alias("body")
     return (

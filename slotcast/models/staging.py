@@ -81,7 +81,8 @@ def versions_around(raw: DataFrame, moment: Moment, reach: timedelta) -> DataFra
     earliest = (as_utc(moment) - reach).isoformat(" ", "seconds")
     beyond = (as_utc(moment) + reach + timedelta(seconds=1)).isoformat(" ", "seconds")
     near = raw.where((F.col("dt_txt") >= earliest) & (F.col("dt_txt") < beyond))
-    in_bounds = F.col("dt").between(near.agg(F.min("dt")).scalar(), near.agg(F.max("dt")).scalar())
+    first, last = near.agg(F.min("dt"), F.max("dt")).first()
+    in_bounds = F.lit(False) if first is None else F.col("dt").between(first, last)
     return raw.where(in_bounds | F.col("dt").isNull() | ~in_calendar(F.col("dt")))
 
 

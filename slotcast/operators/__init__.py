@@ -1 +1 @@
-"""General DataFrame operators. They take keys, columns and thresholds as arguments and know no weather."""
+"""General DataFrame operators. They take keys, columns and thresholds as arguments."""

@@ -4,13 +4,13 @@ Each step takes any number of runs in the same Spark jobs, reads only what the s
 nothing when it is repeated.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.errors import ExtractError, PayloadError
 from slotcast.functions import names
 from slotcast.functions.evaluation import fields_once
 from slotcast.functions.times import at, utc_now
@@ -24,32 +24,29 @@ from slotcast.sources.api import Fetcher
 from slotcast.sources.json_files import with_document
 from slotcast.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 class Extract(NamedTuple):
     """What a run fetched. The status is ``ok``, ``extract_failed``, ``empty`` or ``transform_failed``."""
 
     status: str
     answers: int = 0
-    location_id: int | None = None
-
-    def raise_for_status(self) -> None:
-        if self.status == "extract_failed":
-            raise ExtractError(f"The location {self.location_id} has no usable answer")
-        if self.status == "transform_failed":
-            raise PayloadError(f"The payload of the location {self.location_id} is malformed")
 
 
 def extract(warehouse: Warehouse, runs: Sequence[Run], fetch: Fetcher) -> dict[Run, Extract]:
     """Fetch and store the runs' answers. One failed location, or one malformed payload, fails its whole run."""
     stored = answers.fetch_once(warehouse.answers, fetch, _ids(runs))
     found = {}
-    for row in answers.summarize_runs(stored).collect():
-        if row.failed:
-            found[row.dag_run_id] = Extract("extract_failed", row.answers, row.first_failed)
-        elif row.first_malformed is not None:
-            found[row.dag_run_id] = Extract("transform_failed", row.answers, row.first_malformed)
+    for run_id, count, failed, malformed in answers.summarize_runs(stored).collect():
+        if failed is not None:
+            logger.warning("The run %s has no usable answer for the location %d", run_id, failed)
+            found[run_id] = Extract("extract_failed", count)
+        elif malformed is not None:
+            logger.warning("The run %s has a malformed payload for the location %d", run_id, malformed)
+            found[run_id] = Extract("transform_failed", count)
         else:
-            found[row.dag_run_id] = Extract("ok", row.answers)
+            found[run_id] = Extract("ok", count)
     return {run: found.get(run.run_id, Extract("empty")) for run in runs}
 
 

@@ -24,6 +24,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with nothing abbreviated."""
+    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return rows._jdf.queryExecution().explainString(mode)
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))

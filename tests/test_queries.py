@@ -1,11 +1,15 @@
 """Every query with an exact result, against its SQL statement or a brute-force version."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from slotcast.catalog import all_queries
 from slotcast.statements import has_statement, statement
 from tests import brute_force, simulation
-from tests.support import bag, dataset_dir, difference, run_sql
+from tests.support import bag, dataset_dir, difference, plan_of, run_sql
 
 QUERIES = all_queries()
 
@@ -26,27 +30,39 @@ NEED_FILES = {"backfill_files", "load_file"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def assert_right(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    actual, stated = result.toArrow(), SAME_RESULT_AS.get(name, name)
-    if has_statement(stated):
-        assert difference(actual, run_sql(statement(stated), data_dir)) == ""
-    else:
-        slow_version = getattr(brute_force, name, None) or getattr(simulation, name)
-        assert bag(actual) == bag(slow_version(data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": dataset_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows and plan of each selected case. On so little data a query leaves most cores idle, so they overlap."""
+
+    def run(name: str, dataset: str) -> tuple[pa.Table, str]:
+        result = QUERIES[name](spark.newSession(), folders[dataset])
+        return result.toArrow(), plan_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_result"]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - ESTIMATES))
-def test_query_result(spark, request, name, dataset):
-    data_dir = dataset_dir("sf0.001") if dataset == "sample" else request.getfixturevalue(f"{dataset}_dir")
+def test_query_result(results, folders, name, dataset):
     if dataset == "empty" and name in NEED_FILES:
-        with pytest.raises(FileNotFoundError):
-            QUERIES[name](spark, data_dir)
+        assert isinstance(results[name, dataset].exception(), FileNotFoundError)
+        return
+    actual, plan = results[name, dataset].result()
+    stated = SAME_RESULT_AS.get(name, name)
+    if has_statement(stated):
+        assert difference(actual, run_sql(statement(stated), folders[dataset])) == ""
     else:
-        assert_right(spark, name, data_dir)
+        slow_version = getattr(brute_force, name, None) or getattr(simulation, name)
+        assert bag(actual) == bag(slow_version(folders[dataset]))
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 def test_every_query_says_what_it_does():
