@@ -71,6 +71,6 @@ def report_requests(answers: DataFrame, locations: DataFrame) -> DataFrame:
     body = F.when(F.col("outcome") == OK, F.col("body")).alias("body")
     return (
         final_answers(answers)
-        .join(described, list(REQUEST))
+        .join(described, list(REQUEST), "left")
         .select(*REQUEST, "place", "attempts", "response_id", "outcome", body, "run_failed")
     )

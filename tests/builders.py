@@ -133,11 +133,13 @@ AWKWARD_TEXTS = [
     "Łódź 雪",
     "\ttab",
 ]
+_AWKWARD_TIMES = ["2026-03-08 02:30:00", "2026-03-20 00:00:00", "2026-03-21 13:30:00.5", "2026-03-25 01:02:03.000004"]
+_AWKWARD_TIMES += ["0001-01-03 00:00:00", "1582-10-10 00:00:00", "1969-12-31 23:59:59.5", "9999-12-20 00:00:00"]
 _AWKWARD_VALUES = {
-    "bigint": [None, -999, -1, 0, 101, 400, 10**12],
-    "double": [None, NAN, INF, -INF, 9.9e36, -999.0, 1.005, -0.004, 1.004, 2.675, 1e-7, 311.15],
-    "string": [None, *AWKWARD_TEXTS, "2026-02-30 09:00:00", "2026-03-21 13:30:00.5", "Rain ", "n"],
-    "timestamp_ntz": [None, datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 20), datetime(2026, 3, 25, 1, 2, 3, 4)],
+    "bigint": [None, None, -999, -1, 0, 101, 400, 10**12, 2**63 - 1, -(2**63), 253_402_200_799, -62_135_496_800],
+    "double": [None, None, NAN, INF, -INF, 9.9e36, 9e13, -999.0, 1.005, -0.004, 1.004, 2.675, -0.0, 5e-324, 311.15],
+    "string": [None, None, *AWKWARD_TEXTS, *_AWKWARD_TIMES, "2026-02-30 09:00:00", "Rain ", "n", " ", "a/b"],
+    "timestamp_ntz": [None, None, *map(datetime.fromisoformat, _AWKWARD_TIMES)],
 }
 # Two at one spot, a chain, both sides of the date line, both sides of a pole, and two without a valid position.
 _POSITIONS = [(10, 20), (10, 20), (10.2, 20), (10.4, 20), (10.3, 20.3), (-5, 179.95), (-5, -179.95), (-5.1, 180)]
@@ -168,6 +170,14 @@ def awkward_raw_rows(count: int, seed: int = 1) -> list[dict]:
     return rows
 
 
+def mangled(text: str, pieces: list[str], chance: random.Random) -> str:
+    """The text with up to two pieces put in, or put in place of a character, anywhere or at an end."""
+    for _ in range(chance.randrange(3)):
+        position = chance.choice([0, len(text), chance.randrange(len(text) + 1)])
+        text = text[:position] + chance.choice(pieces) + text[position + chance.randrange(2) :]
+    return text
+
+
 def awkward_csv_files() -> list[dict]:
     rows = [raw_row(city_id=number, city_name=text) for number, text in enumerate(AWKWARD_TEXTS)]
     good, backwards = csv_text(rows), RAW_COLUMNS[::-1]

@@ -8,7 +8,7 @@ import pytest
 
 from slotcast.catalog import all_queries
 from slotcast.statements import has_statement, statement
-from tests import brute_force, simulation
+from tests import brute_force, brute_force_jobs
 from tests.support import bag, dataset_dir, difference, plan_of, run_sql
 
 QUERIES = all_queries()
@@ -60,7 +60,7 @@ def test_query_result(results, folders, name, dataset):
     if has_statement(stated):
         assert difference(actual, run_sql(statement(stated), folders[dataset])) == ""
     else:
-        slow_version = getattr(brute_force, name, None) or getattr(simulation, name)
+        slow_version = getattr(brute_force, name, None) or getattr(brute_force_jobs, name)
         assert bag(actual) == bag(slow_version(folders[dataset]))
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
