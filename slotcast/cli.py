@@ -122,6 +122,13 @@ def _stale(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not stale
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run Spark SQL on the warehouse, whose tables are named <layer>__<model>, as in analytics__daily_summary."""
+    Warehouse(spark, args.root).expose(args.now)
+    spark.sql(args.statement).show(truncate=False)
+    return True
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a ready-made query over a dataset folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -172,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("build", _build).add_argument("--full-refresh", action="store_true", help="replace the fact, don't merge")
     add("stale", _stale)
+    add("sql", _sql).add_argument("statement")
     query = add("query", _query, on_warehouse=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("data_dir")

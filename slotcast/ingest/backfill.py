@@ -58,34 +58,38 @@ def load_one_file(
 
 
 def _load(files: DataFrame, raw: Table, loaded_at: Moment, run_id: str | None, skip_if_loaded: bool) -> DataFrame:
-    files = files.select("path", "content")
+    with cached(_listing(files, raw, skip_if_loaded)) as listing:
+        candidates = listing.where(F.col("source_file_ts").isNotNull() & F.col("in_raw").isNull())
+        count = candidates.count()
+        report = _report(listing, _contents(files, candidates, count))
+    _append(raw, _contents(files, report.where(F.col("rows_loaded") > 0), count), loaded_at, run_id or None)
+    return report
+
+
+def _listing(files: DataFrame, raw: Table, skip_if_loaded: bool) -> DataFrame:
+    """Each file's ``path``, ``file_name`` and ``source_file_ts``, and ``in_raw`` if that name has been loaded."""
     loaded = raw.read() if skip_if_loaded and raw.exists() else small_frame(raw.spark, [], "source_file_name string")
-    known = names_in_raw(loaded).withColumn("in_raw", F.lit(True))
-    listing = (
+    return (
         files.select("path")
         .distinct()
         .withColumn("file_name", names.file_name(F.col("path")))
         .withColumn("source_file_ts", names.output_time(F.col("file_name")))
-        .join(known, "file_name", "left")
+        .join(names_in_raw(loaded).withColumn("in_raw", F.lit(True)), "file_name", "left")
     )
-    with cached(listing):
-        candidates = listing.where(F.col("source_file_ts").isNotNull() & F.col("in_raw").isNull())
-        report = _report(listing, _with_paths(files, candidates))
 
+
+def _contents(files: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+    return files.select("path", "content").join(broadcast_if_small(wanted.select("path"), at_most), "path", "left_semi")
+
+
+def _append(raw: Table, files: DataFrame, loaded_at: Moment, run_id: str | None) -> None:
     name = names.file_name(F.col("path"))
-    accepted = _with_paths(files, report.where(F.col("rows_loaded") > 0))
-    records = lenient_records(accepted.select("content", name.alias("_name"), names.output_time(name).alias("_time")))
-    stamped = stamp_lineage(records, F.col("_name"), F.col("_time"), F.lit(run_id or None), at(loaded_at))
-    stored = raw.schema()
-    rows, dropped = align_to_table(stamped.drop("_name", "_time"), stored and stored.names)
+    records = lenient_records(files.select("content", name.alias("_name"), names.output_time(name).alias("_time")))
+    stamped = stamp_lineage(records, F.col("_name"), F.col("_time"), F.lit(run_id), at(loaded_at))
+    rows, dropped = align_to_table(stamped.drop("_name", "_time"), raw.schema().names if raw.exists() else None)
     if dropped:
         logger.warning("The raw table lacks these columns, which were dropped: %s", dropped)
     raw.append(rows)
-    return report
-
-
-def _with_paths(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    return files.join(broadcast_if_small(wanted.select("path")), "path", "left_semi")
 
 
 def _report(listing: DataFrame, candidates: DataFrame) -> DataFrame:

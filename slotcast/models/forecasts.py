@@ -5,7 +5,7 @@ The columns ``by`` keep several states of staging apart, so that one query can d
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +42,18 @@ CURRENT_REACH = timedelta(hours=4)
 _EARLIEST_MARK = datetime(1900, 1, 1)
 
 
+@cache
+def _labels() -> dict[str, Column]:
+    return {
+        "temp_category": TEMPERATURE_BANDS.label(F.col("main_temp")),
+        "wind_category": WIND_BANDS.label(F.col("wind_speed")),
+        "precip_type": precip_type(F.col("rain_3h"), F.col("snow_3h")),
+    }
+
+
 def with_labels(rows: DataFrame) -> DataFrame:
     """Add the temperature band, the wind band and the kind of precipitation. No label is ever null."""
-    return rows.withColumns(
-        {
-            "temp_category": TEMPERATURE_BANDS.label(F.col("main_temp")),
-            "wind_category": WIND_BANDS.label(F.col("wind_speed")),
-            "precip_type": precip_type(F.col("rain_3h"), F.col("snow_3h")),
-        }
-    )
+    return rows.withColumns(_labels())
 
 
 def enrich(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from slotcast.functions.times import Moment, at
 from slotcast.models import cities, forecasts
+from slotcast.models.staging import stage
 from slotcast.sources.tables import Table
 
 
@@ -50,7 +52,7 @@ def derive_models(staging: DataFrame, now: Column, by: Sequence[str] = ()) -> di
 class Marts:
     """The published models. Stored ones lie in ``<root>/<layer>/<model>``.
 
-    Publishing also names a model ``<layer>__<model>`` in the session, for SQL.
+    Publishing a model also names it ``<layer>__<model>`` in the session, for SQL.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -82,3 +84,12 @@ class Marts:
         else:
             table.replace(rows)
         table.read().createOrReplaceTempView(model.view_name)
+
+    def expose(self, raw: DataFrame, now: Moment) -> None:
+        """Name every model in a session that didn't publish them. The views show raw as it is now, unchecked."""
+        views = derive_models(stage(raw), at(now))
+        for model in MODELS:
+            if model.materialization == "view":
+                views[model.name].createOrReplaceTempView(model.view_name)
+            elif self.table(model.name).exists():
+                self.table(model.name).read().createOrReplaceTempView(model.view_name)

@@ -14,7 +14,7 @@ from slotcast.models import cities, forecasts, staging
 from slotcast.operators.history import join_valid_version
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.session import materialize, scratch_folder
-from slotcast.sources.dataset import publish_to_scratch, read_raw, read_table
+from slotcast.sources.dataset import publish_to_scratch, read_raw, read_spread, read_table
 from slotcast.sources.tables import Table
 
 REPORT_TIME = "2026-03-21 13:30:00"
@@ -40,7 +40,7 @@ def incremental_staging(
     store = staging.StagingStore(spark, scratch_folder(spark, "staging"))
     in_batch = (F.when(F.col("loaded_at") < at(end), number) for number, end in enumerate(batch_ends))
     load_times = broadcast_if_small(first_load_times(read_table(spark, data_dir, "load_history")))
-    raw = read_raw(spark, data_dir).join(load_times, "source_file_name", "left")
+    raw = read_spread(spark, data_dir, "raw_forecasts").join(load_times, "source_file_name", "left")
     batch = F.coalesce(*in_batch, F.lit(len(batch_ends)))
     batches = materialize(raw.withColumn("batch", batch), "batches", by=["batch"])
     for number in range(len(batch_ends) + 1):

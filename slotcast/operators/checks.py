@@ -1,12 +1,11 @@
 """Data checks. Each selects what violates it, and passes when that is nothing."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions.evaluation import fields_once
 from slotcast.operators.conform import union_batches
 from slotcast.session import small_frame
 
@@ -99,7 +98,7 @@ def relationships(model: str, column: str, parent: str, parent_column: str, **op
     return Check(model, "relationships", (column,), find=find, **options)
 
 
-def breaks_any(checks: Sequence[Check]) -> Column:
+def breaks_any(checks: Iterable[Check]) -> Column:
     """Whether a row breaks one of the row checks; never null."""
     return F.greatest(F.lit(False), *(check.broken for check in checks))
 
@@ -114,19 +113,31 @@ def violations(rows: DataFrame, checks: Sequence[Check], describe: Callable[[Che
     return rows.where(breaks_any(checks)).select("*", F.inline(broken_checks(checks, describe)))
 
 
+def _row_failures(rows: DataFrame, checks: Mapping[int, Check], by: Sequence[str]) -> DataFrame:
+    """The number of the ``check`` for each row and row check that it breaks, with the value that is counted."""
+    broken = F.array(*(F.when(check.broken, number) for number, check in checks.items()))
+    values = [F.when(F.col("check") == n, c.counted.cast("string")) for n, c in checks.items() if c.counted is not None]
+    return (
+        rows.where(breaks_any(checks.values()))
+        .withColumn("check", F.explode(broken))
+        .where(F.col("check").isNotNull())
+        .select(*by, "check", F.coalesce(*values, F.lit("")).alias("_value"))
+    )
+
+
 def count_failures(models: Models, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """The number of ``failures`` of each ``check`` that has any, given by its position, per group of ``by``."""
     if unknown := sorted({check.model for check in checks} - models.keys()):
         raise ValueError(f"Checks name models that weren't given: {unknown}")
 
-    def describe(check: Check) -> Column:
-        value = F.lit("") if check.counted is None else check.counted.cast("string")
-        return F.struct(F.lit(checks.index(check)).alias("check"), value.alias("_value"))
-
-    found = [check.failures(models, by).select(*by, fields_once(describe(check))) for check in checks if check.find]
+    found = [
+        check.failures(models, by).select(*by, F.lit(number).alias("check"), F.lit("").alias("_value"))
+        for number, check in enumerate(checks)
+        if check.find is not None
+    ]
     for model, rows in models.items():
-        if row_checks := [check for check in checks if check.model == model and check.find is None]:
-            found.append(violations(rows, row_checks, describe).select(*by, "check", "_value"))
+        if row_checks := {n: check for n, check in enumerate(checks) if check.model == model and check.find is None}:
+            found.append(_row_failures(rows, row_checks, by))
     by_value = F.col("check").isin([number for number, check in enumerate(checks) if check.counted is not None])
     failures = F.when(by_value, F.count_distinct("_value")).otherwise(F.count("*"))
     return union_batches(found).groupBy(*by, "check").agg(failures.alias("failures"))

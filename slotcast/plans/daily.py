@@ -42,7 +42,7 @@ class DailyJob:
 
         Returns ``success``, ``stopped``, or what failed: ``extract``, ``transform``, ``row_count``, ``volume``,
         ``freshness`` or ``checks``. Rows that were loaded stay in raw whatever the outcome. A run id keeps the time
-        and landing date with which it was first started.
+        and landing date with which it was first started, and its outcome is final: to fetch again, use a new id.
         """
         return self.catch_up([run], stop_after)[0]
 

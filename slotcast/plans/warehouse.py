@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from slotcast.functions.times import Moment
 from slotcast.ingest.answers import STORED_ANSWER_SCHEMA
 from slotcast.ingest.raw_store import RawStore
 from slotcast.models.layers import Marts
@@ -56,6 +57,8 @@ class Journal:
 
 
 class Warehouse:
+    """The tables and folders of one deployment. Creating it reads and writes nothing."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -68,3 +71,9 @@ class Warehouse:
         self.staging = StagingStore(spark, f"{root}/staging/newest_versions")
         self.marts = Marts(spark, root)
         self.journal = Journal(spark, f"{root}/runs")
+
+    def expose(self, now: Moment) -> None:
+        """Name the raw table, its load history and every model in the session, for SQL."""
+        self.raw.rows().createOrReplaceTempView("raw__forecasts")
+        self.raw.history().createOrReplaceTempView("raw__load_history")
+        self.marts.expose(self.raw.rows(), now)

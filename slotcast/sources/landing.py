@@ -90,6 +90,8 @@ def write_csv(rows: DataFrame, root: str, path: Column, batch: Column) -> None:
 
 
 class LandingZone:
+    """The landed files under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

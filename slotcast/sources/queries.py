@@ -79,7 +79,11 @@ def land_flat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_jdbc(
-    spark: SparkSession, data_dir: str, url: str | None = None, dew_point_added: Moment = "2026-03-08"
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    connections: int = 4,
+    dew_point_added: Moment = "2026-03-08",
 ) -> DataFrame:
     """Copy raw to a relational table that was created before the dew point existed, and read it back.
 
@@ -88,6 +92,6 @@ def append_jdbc(
     url = url or jdbc.embedded_database(spark)
     raw = read_spread(spark, data_dir, "raw_forecasts")
     is_early = (F.col("ingested_at") < at(dew_point_added)).eqNullSafe(True)
-    jdbc.append_rows(raw.where(is_early).drop("main_dew_point"), url, "raw_forecasts")
-    jdbc.append_rows(raw.where(~is_early), url, "raw_forecasts")
-    return jdbc.read_rows(spark, url, "raw_forecasts", split_on="dt")
+    jdbc.append_rows(raw.where(is_early).drop("main_dew_point"), url, "raw_forecasts", connections)
+    jdbc.append_rows(raw.where(~is_early), url, "raw_forecasts", connections)
+    return jdbc.read_rows(spark, url, "raw_forecasts", "dt", connections)

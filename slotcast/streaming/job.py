@@ -61,7 +61,7 @@ def replay_tables(job: StreamJob, *tables: DataFrame, deliveries: int = 2) -> Da
     folder = scratch_folder(job.spark, "deliveries")
     files = FileSystem(job.spark, folder)
     for number, rows in enumerate(tables):
-        delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+        delivery = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(deliveries))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting/{number}")
         files.make_folder(f"{folder}/arrived/{number}")
     for delivery in range(deliveries):

@@ -7,7 +7,7 @@ import pytest
 from slotcast.cli import main
 from slotcast.errors import GateError
 from slotcast.models.builds import Build
-from slotcast.models.layers import Marts
+from slotcast.models.layers import MODELS, Marts
 from slotcast.plans.daily import STEPS, DailyJob
 from slotcast.plans.manual import run_manually
 from slotcast.plans.refresh import refresh
@@ -176,5 +176,9 @@ def test_the_command_line_reports_failure_in_its_exit_status(spark, tmp_path):
     assert [run("stale"), run("refresh", "--run-id", "run:0"), run("backfill", data_dir)] == [0, 0, 1]
     assert [run("replay", "2026-03-05"), run("load", "2026-03-05"), run("build", "--full-refresh")] == [0, 0, 0]
     assert bag(Warehouse(spark, root).raw.rows().select("dag_run_id")) == {("run:0",): 6, ("replay",): 6}
+    assert run("sql", "SELECT * FROM raw__load_history") == 0
+    reader = spark.newSession()
+    Warehouse(reader, root).expose(SLOT)
+    assert [reader.table(model.view_name).count() for model in MODELS] == [6, 6, 1, 1, 6, 3, 1]
     assert main(["query", "validate_payloads", data_dir, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(ANSWERS)
