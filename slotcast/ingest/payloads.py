@@ -1,7 +1,7 @@
 """Validate and flatten forecast payloads.
 
 A payload is a JSON object with a ``city`` object and a ``list`` of forecast entries. The functions here take rows
-whose ``document`` column holds it as a variant. They run in the JVM, and only the drift report shuffles.
+whose ``document`` column holds it as a variant. They run in the JVM, and only the two reports shuffle.
 """
 
 from collections.abc import Sequence

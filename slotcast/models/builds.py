@@ -6,19 +6,21 @@ Raw rows say in ``first_build`` the position of the first build that sees them.
 """
 
 from collections.abc import Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment, at
-from slotcast.models.cities import describe_cities
 from slotcast.models.layers import derive_models
 from slotcast.models.staging import STAGING_COLUMNS, StagingStore, raw_names, type_rows
 from slotcast.models.versions import newest_first, slot_key
 from slotcast.operators.ranking import first_per_key
 from slotcast.schema import RAW_COLUMNS
-from slotcast.session import materialize
+from slotcast.session import concurrently, materialize
+
+_AGGREGATED = ("city_dimension", "daily_summary")
 
 
 class Build(NamedTuple):
@@ -42,42 +44,47 @@ def first_build_by_time(builds: Sequence[Build]) -> Column:
     return F.coalesce(*(F.when(F.col("ingested_at") <= at(build.now), number) for number, build in enumerate(builds)))
 
 
-class StagedBuilds:
-    """The models of each of some builds. Staging is written once, so exactly what was checked gets published."""
+class BuiltModels:
+    """The models of the builds at some positions, not yet published.
 
-    def __init__(self, raw: DataFrame, builds: Sequence[Build], store: StagingStore | None = None):
-        """With a ``store``, ``raw`` has only the rows that it lacks, and stored days without such rows aren't moved."""
-        self._builds = builds
-        self._models: dict[int, dict[str, DataFrame]] = {}
-        if store is None or not store.table.exists():
-            self._spans = materialize(_spans(raw, len(builds)), "staging")
-            return
-        days = store.table.days_of(raw)
-        always = {"first_build": F.lit(0), "last_build": F.lit(len(builds) - 1)}
-        touched = store.table.read(days).withColumns(always).select(*RAW_COLUMNS, "first_build").unionByName(raw)
-        untouched = type_rows(store.table.read(store.table.parts() - set(days)), STAGING_COLUMNS)
-        self._spans = materialize(_spans(touched, len(builds)), "staging").unionByName(untouched.withColumns(always))
+    Staging, and the two models that aggregate it, are computed once and written to scratch. Checks and publishing
+    then read only the columns they need, and exactly what was checked gets published. With a ``store``, ``raw`` has
+    just the rows that it lacks.
+    """
 
-    def models(self, number: int) -> dict[str, DataFrame]:
-        """The six models of one build."""
-        if number not in self._models:
-            staging = self._spans.where(F.lit(number).between(F.col("first_build"), F.col("last_build")))
-            self._models[number] = derive_models(staging.select(*STAGING_COLUMNS), at(self._builds[number].now))
-        return self._models[number]
+    def __init__(
+        self, raw: DataFrame, builds: Sequence[Build], numbers: Sequence[int], store: StagingStore | None = None
+    ):
+        self.builds = builds
+        self.numbers = numbers
+        build = F.explode(F.sequence("first_build", "last_build")).alias("build")
+        staging = _stored_spans(raw, max(numbers) + 1, store).select(build, *STAGING_COLUMNS)
 
-    def models_by_build(self, numbers: Collection[int]) -> dict[str, DataFrame]:
-        """The six models of several builds, told apart by a ``build`` column."""
-        return derive_models(self._staging(numbers), build_time(self._builds), ["build"])
+        # The six models of all these builds, told apart by the column ``build``.
+        self.by_build = derive_models(staging.where(F.col("build").isin(list(numbers))), build_time(builds), ["build"])
+        writes = (partial(materialize, self.by_build[name], name) for name in _AGGREGATED)
+        self.by_build.update(zip(_AGGREGATED, concurrently(raw.sparkSession, *writes), strict=True))
+
+    def of(self, number: int) -> dict[str, DataFrame]:
+        """The six models of one build."""
+        return {name: rows.where(F.col("build") == number).drop("build") for name, rows in self.by_build.items()}
 
     def snapshots(self, numbers: Collection[int]) -> DataFrame:
         """The dimension of several builds, with each build's time as ``snapshot_at``."""
-        last_of_each_time = {self._builds[number].now: number for number in sorted(numbers)}.values()
-        dimensions = describe_cities(self._staging(last_of_each_time), ["build"])
-        return dimensions.withColumn("snapshot_at", build_time(self._builds))
-
-    def _staging(self, numbers: Collection[int]) -> DataFrame:
-        build = F.explode(F.sequence("first_build", "last_build")).alias("build")
-        return self._spans.select(build, *STAGING_COLUMNS).where(F.col("build").isin(list(numbers)))
+        last_of_each_time = {self.builds[number].now: number for number in sorted(numbers)}
+        dimensions = self.by_build["city_dimension"].where(F.col("build").isin(*last_of_each_time.values()))
+        return dimensions.withColumn("snapshot_at", build_time(self.builds))
+
+
+def _stored_spans(raw: DataFrame, builds: int, store: StagingStore | None) -> DataFrame:
+    """``_spans`` of raw and a store together. Stored days on which raw has no rows are read where they lie."""
+    if store is None or not store.table.exists():
+        return materialize(_spans(raw, builds), "staging")
+    days = store.table.days_of(raw)
+    always = {"first_build": F.lit(0), "last_build": F.lit(builds - 1)}
+    touched = store.table.read(days).withColumns(always).select(*RAW_COLUMNS, "first_build").unionByName(raw)
+    untouched = type_rows(store.table.read(store.table.parts() - set(days)), STAGING_COLUMNS)
+    return materialize(_spans(touched, builds), "staging").unionByName(untouched.withColumns(always))
 
 
 def _spans(raw: DataFrame, builds: int) -> DataFrame:

@@ -15,6 +15,8 @@ from slotcast.functions.times import calendar_seconds
 from slotcast.operators.ranking import first_per_key
 from slotcast.schema import RAW_COLUMNS
 
+RAW_SLOT = ["city_id", "dt"]
+
 _DECIDING_COLUMNS = ("ingested_at", "source_file_name")
 _RANKED_COLUMNS = (*_DECIDING_COLUMNS, *(name for name in RAW_COLUMNS if name not in _DECIDING_COLUMNS))
 

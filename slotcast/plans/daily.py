@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.models.builds import Build, StagedBuilds
+from slotcast.models.builds import Build, BuiltModels
 from slotcast.operators.checks import ERROR, Check
 from slotcast.plans import ingestion
 from slotcast.plans.refresh import MODEL_NAMES, Statuses, check_builds, publish_builds
@@ -85,7 +85,6 @@ class _Backlog:
         self._warehouse = job.warehouse
         self._builds = [Build(run.run_id, run.run_ts) for run in runs]
         self._extracts: dict[Run, ingestion.Extract] = {}
-        self._checked: dict[int, Statuses] = {}
 
     def extract(self, runs: list[Run]) -> _Failures:
         outcomes = {"extract_failed": "extract", "empty": "transform"}
@@ -114,13 +113,12 @@ class _Backlog:
 
     def merge_fact(self, runs: list[Run]) -> _Failures:
         """Check the models, then merge the fact, replace the dimension and snapshot the cities."""
-        publish_builds(self._staged, self._check(runs), self._warehouse.marts, set(MODEL_NAMES) - {"daily_summary"})
+        self._publish(runs, set(MODEL_NAMES) - {"daily_summary"})
         return {}
 
     def summarize(self, runs: list[Run]) -> _Failures:
-        checked = self._check(runs)
-        publish_builds(self._staged, checked, self._warehouse.marts, {"daily_summary"})
-        return {self.runs[number]: "checks" for number, statuses in checked.items() if ERROR in statuses.values()}
+        """Publish the daily summary. Only now does a failed check end a run, since other models may have passed."""
+        return self._publish(runs, {"daily_summary"})
 
     def store_staging(self) -> None:
         """Fold the new loads into the stored staging, so that no later build reads them again."""
@@ -135,19 +133,27 @@ class _Backlog:
         position = F.array_position(F.lit([run.run_id for run in self.runs]), F.col("dag_run_id"))
         return raw.withColumn("first_build", F.greatest(position.cast("int") - 1, F.lit(0)))
 
-    @cached_property
-    def _staged(self) -> StagedBuilds:
-        new_rows = self._warehouse.raw.table.read(self._unstaged_batches())
-        return StagedBuilds(self._by_build(new_rows), self._builds, self._warehouse.staging)
-
     def _fetched(self, runs: list[Run]) -> dict[Run, str]:
         if unknown := [run for run in runs if run not in self._extracts]:
             self._extracts |= ingestion.extract(self._warehouse, unknown, self._job.fetch)
         return {run: self._extracts[run].status for run in runs}
 
-    def _check(self, runs: list[Run]) -> dict[int, Statuses]:
+    @cached_property
+    def _built(self) -> BuiltModels:
+        """The models of the runs that have passed their gates and aren't finished."""
+        journal = self._warehouse.journal
+        passed = {run for run, failure in journal.recorded("gates", self.runs).items() if not failure}
+        due = passed - journal.recorded("summarize", self.runs).keys()
+        new_rows = self._by_build(self._warehouse.raw.table.read(self._unstaged_batches()))
+        return BuiltModels(new_rows, self._builds, sorted(map(self.runs.index, due)), self._warehouse.staging)
+
+    @cached_property
+    def _checked(self) -> dict[int, Statuses]:
         """Results aren't kept across starts: what a restart publishes, it has checked itself."""
-        numbers = [self.runs.index(run) for run in runs]
-        if unchecked := [number for number in numbers if number not in self._checked]:
-            self._checked |= check_builds(self._staged, unchecked, self._warehouse.marts, self._job.checks)
-        return {number: self._checked[number] for number in numbers}
+        return check_builds(self._built, self._warehouse.marts, self._job.checks)
+
+    def _publish(self, runs: list[Run], names: set[str]) -> _Failures:
+        """Publish those of the named models that pass, and return the runs in which some model doesn't."""
+        checked = {number: statuses for number, statuses in self._checked.items() if self.runs[number] in runs}
+        publish_builds(self._built, checked, self._warehouse.marts, names)
+        return {self.runs[number]: "checks" for number, statuses in checked.items() if ERROR in statuses.values()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment
-from slotcast.models.builds import Build, StagedBuilds, first_build_by_time
+from slotcast.models.builds import Build, BuiltModels, first_build_by_time
 from slotcast.models.layers import MODELS, Marts
 from slotcast.operators.checks import ERROR, PASS, WARN, Check, count_failures
 from slotcast.quality.gates import GATES, gate_statuses, measure_runs
@@ -43,29 +43,27 @@ def publishable(statuses: Statuses) -> list[str]:
     return [name for name in MODEL_NAMES if statuses[name] in (PASS, WARN)]
 
 
-def check_builds(
-    staged: StagedBuilds, numbers: Collection[int], marts: Marts, checks: Sequence[Check] | None = None
-) -> dict[int, Statuses]:
-    """Give each model of some builds its worst status. Failing rows are stored, where asked for, from the last."""
+def check_builds(built: BuiltModels, marts: Marts, checks: Sequence[Check] | None = None) -> dict[int, Statuses]:
+    """Give each model of each build its worst status. Failing rows are stored, where asked for, from the last."""
     checks = checks or forecast_checks()
-    last = staged.models(max(numbers))
+    last = built.of(max(built.numbers))
     storing = [check for check in checks if check.store_failures]
     failed, *_ = concurrently(
         marts.spark,
-        count_failures(staged.models_by_build(numbers), checks, ["build"]).collect,
+        count_failures(built.by_build, checks, ["build"]).collect,
         *(partial(marts.failures(check.name).replace, check.failures(last)) for check in storing),
     )
-    worst: dict[int, Statuses] = {number: {} for number in numbers}
+    worst: dict[int, Statuses] = {number: {} for number in built.numbers}
     for number, position, failures in sorted(failed):
-        check = checks[position]
-        logger.warning("%s in build %d: %s has %d failures", check.severity, number, check.name, failures)
+        check, run_id = checks[position], built.builds[number].run_id
+        logger.warning("After the run %s, %s has %d failures (%s)", run_id, check.name, failures, check.severity)
         if worst[number].get(check.model) != ERROR:
             worst[number][check.model] = check.severity
     return {number: _with_skips(statuses) for number, statuses in worst.items()}
 
 
 def publish_builds(
-    staged: StagedBuilds,
+    built: BuiltModels,
     checked: Mapping[int, Statuses],
     marts: Marts,
     names: Collection[str] = MODEL_NAMES,
@@ -79,7 +77,7 @@ def publish_builds(
     def publish_branch(name: str) -> None:
         passed = [number for number, statuses in checked.items() if name in publishable(statuses)]
         if passed and name in names:
-            rows = staged.snapshots(passed) if name == "city_history" else staged.models(max(passed))[name]
+            rows = built.snapshots(passed) if name == "city_history" else built.of(max(passed))[name]
             marts.publish(name, rows, full_refresh)
         concurrently(marts.spark, *(partial(publish_branch, model.name) for model in MODELS if model.needs == name))
 
@@ -88,8 +86,8 @@ def publish_builds(
 
 def build_unchecked(raw: DataFrame, marts: Marts, now: Moment, full_refresh: bool = False) -> None:
     """Publish every model from all of raw, without gates or checks."""
-    staged = StagedBuilds(raw.withColumn("first_build", F.lit(0)), [Build(None, now)])
-    publish_builds(staged, {0: _with_skips({})}, marts, full_refresh=full_refresh)
+    built = BuiltModels(raw.withColumn("first_build", F.lit(0)), [Build(None, now)], [0])
+    publish_builds(built, {0: _with_skips({})}, marts, full_refresh=full_refresh)
 
 
 def refresh(
@@ -103,9 +101,9 @@ def refresh(
     raw = raw.withColumn("first_build", F.coalesce(first_build_by_time(builds), F.lit(len(builds) - 1)))
     results = [_with_skips(gate_statuses(measured)) for measured in measure_runs(raw, builds)]
     if gated := [number for number, statuses in enumerate(results) if statuses["staging"] != SKIPPED]:
-        staged = StagedBuilds(raw, builds)
-        checked = check_builds(staged, gated, marts, checks)
-        publish_builds(staged, checked, marts, full_refresh=True)
+        built = BuiltModels(raw, builds, gated)
+        checked = check_builds(built, marts, checks)
+        publish_builds(built, checked, marts, full_refresh=True)
         for number, statuses in checked.items():
             results[number] |= {name: statuses[name] for name in MODEL_NAMES}
     return results

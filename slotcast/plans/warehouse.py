@@ -43,18 +43,24 @@ class Journal:
         self._files = FileSystem(spark, folder)
         self._folder = folder
 
+    def recorded(self, step: str, runs: Sequence[Run]) -> dict[Run, Any]:
+        """The results of the runs that have finished a step."""
+        finished = [run for run in runs if self._files.exists(self._path(run, step))]
+        return {run: json.loads(self._files.read_text(self._path(run, step))) for run in finished}
+
     def once(self, step: str, runs: Sequence[Run], action: Callable[[list[Run]], Mapping[Run, Any]]) -> dict[Run, Any]:
         """Each run's result of a step. The action is called once, for the runs that have none yet."""
-        paths = {run: f"{self._folder}/{run.batch}/{step}.json" for run in runs}
-        finished = [run for run in runs if self._files.exists(paths[run])]
-        results = {run: json.loads(self._files.read_text(paths[run])) for run in finished}
+        results = self.recorded(step, runs)
         if unfinished := [run for run in runs if run not in results]:
             returned = action(unfinished)
             for run in unfinished:
                 results[run] = returned.get(run)
-                self._files.create_text(paths[run], json.dumps(results[run]))
+                self._files.create_text(self._path(run, step), json.dumps(results[run]))
         return {run: results[run] for run in runs}
 
+    def _path(self, run: Run, step: str) -> str:
+        return f"{self._folder}/{run.batch}/{step}.json"
+
 
 class Warehouse:
     """The tables and folders of one deployment. Creating it reads and writes nothing."""

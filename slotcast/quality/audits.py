@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import seconds_between
 from slotcast.ingest.history import first_load_times
 from slotcast.models.staging import SLOT, type_rows, typed, with_known_slot
-from slotcast.models.versions import newest_first, oldest_first, ranked_columns
+from slotcast.models.versions import RAW_SLOT, newest_first, oldest_first, ranked_columns
 from slotcast.operators.checks import Check, violations
 from slotcast.operators.joins import broadcast_if_small, null_safe_join
 from slotcast.operators.ranking import first_per_key, number_rows
@@ -14,15 +14,14 @@ from slotcast.quality.suite import ACCEPTED_RANGES, select_checks
 from slotcast.schema import FLAT_COLUMNS, MEASURE
 from slotcast.session import materialize
 
-_RAW_SLOT = ["city_id", "dt"]
 _TRACED_LINEAGE = ("source_file_name", "dag_run_id", "ingested_at")
 
 
 def revision_history(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Every version of every slot, numbered from the oldest, with the given raw columns."""
-    versions = raw.dropna(subset=_RAW_SLOT).select(*ranked_columns((*_RAW_SLOT, *columns)))
-    return number_rows(versions, _RAW_SLOT, oldest_first(columns)).select(
-        *_RAW_SLOT,
+    versions = raw.dropna(subset=RAW_SLOT).select(*ranked_columns((*RAW_SLOT, *columns)))
+    return number_rows(versions, RAW_SLOT, oldest_first(columns)).select(
+        *RAW_SLOT,
         F.col("position").alias("version_no"),
         F.col("group_size").alias("versions"),
         (F.col("position") == F.col("group_size")).alias("is_latest"),
@@ -33,7 +32,7 @@ def revision_history(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def changes_by_run(raw: DataFrame) -> DataFrame:
     """Per run, how many rows opened a slot, changed it or only repeated it, and the largest change in temperature."""
     values = F.struct(*FLAT_COLUMNS)
-    versions = number_rows(raw.dropna(subset=_RAW_SLOT), _RAW_SLOT, oldest_first(), previous=values)
+    versions = number_rows(raw.dropna(subset=RAW_SLOT), RAW_SLOT, oldest_first(), previous=values)
     temp_change = F.abs(typed("main_temp") - F.col("previous.main_temp").try_cast(MEASURE))
     return (
         versions.select("dag_run_id", (values == F.col("previous")).alias("same"), temp_change.alias("temp_change"))
@@ -52,10 +51,10 @@ def tied_slots(raw: DataFrame) -> DataFrame:
 
     Where the forecasts differ, it was a file name or a value, not time, that chose what staging holds.
     """
-    load = [*_RAW_SLOT, "ingested_at"]
+    load = [*RAW_SLOT, "ingested_at"]
     known = with_known_slot(raw)
     loads = known.groupBy(*load).agg(F.count("*").alias("tie_count"))
-    tied = materialize(first_per_key(loads, _RAW_SLOT, [F.desc("ingested_at")]).where(F.col("tie_count") > 1), "ties")
+    tied = materialize(first_per_key(loads, RAW_SLOT, [F.desc("ingested_at")]).where(F.col("tie_count") > 1), "ties")
     forecast = F.struct(*FLAT_COLUMNS)
     return (
         null_safe_join(known, broadcast_if_small(tied), load)
@@ -96,21 +95,21 @@ def trace_out_of_range(raw: DataFrame) -> DataFrame:
     Only the versions of slots that ever held such a value are shuffled.
     """
     known = with_known_slot(raw)
-    found = out_of_range(type_rows(known, (*_RAW_SLOT, *ACCEPTED_RANGES, *_TRACED_LINEAGE)))
+    found = out_of_range(type_rows(known, (*RAW_SLOT, *ACCEPTED_RANGES, *_TRACED_LINEAGE)))
     bad = materialize(found.drop(*ACCEPTED_RANGES), "bad-values")
-    versions = known.join(broadcast_if_small(bad.select(*_RAW_SLOT).distinct()), _RAW_SLOT, "left_semi")
+    versions = known.join(broadcast_if_small(bad.select(*RAW_SLOT).distinct()), RAW_SLOT, "left_semi")
 
-    newest = first_per_key(versions, _RAW_SLOT, newest_first(ACCEPTED_RANGES))
-    current = type_rows(newest, (*_RAW_SLOT, *ACCEPTED_RANGES))
-    loads = versions.select(*_RAW_SLOT, "ingested_at").dropna().distinct()
-    next_loads = number_rows(loads, _RAW_SLOT, [F.desc("ingested_at")], previous=F.col("ingested_at"))
+    newest = first_per_key(versions, RAW_SLOT, newest_first(ACCEPTED_RANGES))
+    current = type_rows(newest, (*RAW_SLOT, *ACCEPTED_RANGES))
+    loads = versions.select(*RAW_SLOT, "ingested_at").dropna().distinct()
+    next_loads = number_rows(loads, RAW_SLOT, [F.desc("ingested_at")], previous=F.col("ingested_at"))
 
     checks = {check.columns[0]: check for check in select_checks("accepted_range")}
     current_value = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name).cast("double")) for name in checks))
     still_broken = F.coalesce(*(F.when(F.col("column_name") == name, check.broken) for name, check in checks.items()))
     return (
-        bad.join(next_loads, [*_RAW_SLOT, "ingested_at"], "left")
-        .join(current, _RAW_SLOT)
+        bad.join(next_loads, [*RAW_SLOT, "ingested_at"], "left")
+        .join(current, RAW_SLOT)
         .withColumn("dt_utc", typed("dt_utc"))
         .select(
             *SLOT,
@@ -143,7 +142,7 @@ def late_files(raw: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.max("ingested_at").alias("reached"))
         .select("day", F.max("reached").over(earlier_days).alias("mark"))
     )
-    newest = first_per_key(raw.dropna(subset=_RAW_SLOT), _RAW_SLOT, newest_first(load))
+    newest = first_per_key(raw.dropna(subset=RAW_SLOT), RAW_SLOT, newest_first(load))
     return (
         loads.join(marks, "day")
         .where(F.col("ingested_at") < F.col("mark"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.models.staging import SLOT, raw_names, type_rows, typed, with_known_slot
-from slotcast.models.versions import newest_first, ranked_columns, version
+from slotcast.models.versions import RAW_SLOT, newest_first, ranked_columns, version
 from slotcast.operators.checks import breaks_any, broken_checks
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ranking import first_per_key
@@ -15,8 +15,6 @@ from slotcast.session import materialize
 # Two rows that agree on all of these are taken to be the same forecast.
 FINGERPRINT = ["dt", "main_temp", "main_pressure", "main_humidity", "wind_speed"]
 
-_RAW_SLOT = ["city_id", "dt"]
-
 
 def _checked(raw: DataFrame) -> DataFrame:
     """Raw rows with ``is_bad`` and the names of their ``broken_checks``, decided on their typed values."""
@@ -38,10 +36,10 @@ def newest_good_forecasts(raw: DataFrame, quarantine: DataFrame, columns: tuple[
     """
     needed = ranked_columns(raw_names((*columns, *checked_columns(staging_row_checks()))))
     order, bad = newest_first(needed), with_known_slot(quarantine)
-    newest_good = first_per_key(_checked(raw).where(~F.col("is_bad")), _RAW_SLOT, order)
-    newest_bad = first_per_key(bad, _RAW_SLOT, order).select(*_RAW_SLOT, version(needed).alias("bad_version"))
-    bad_slots = newest_bad.join(bad.groupBy(*_RAW_SLOT).count(), _RAW_SLOT)
-    served = newest_good.join(bad_slots, _RAW_SLOT, "left").withColumns(
+    newest_good = first_per_key(_checked(raw).where(~F.col("is_bad")), RAW_SLOT, order)
+    newest_bad = first_per_key(bad, RAW_SLOT, order).select(*RAW_SLOT, version(needed).alias("bad_version"))
+    bad_slots = newest_bad.join(bad.groupBy(*RAW_SLOT).count(), RAW_SLOT)
+    served = newest_good.join(bad_slots, RAW_SLOT, "left").withColumns(
         {"quarantined": F.zeroifnull("count"), "fell_back": (F.col("bad_version") > version(needed)).eqNullSafe(True)}
     )
     return type_rows(served, (*SLOT, *columns, "quarantined", "fell_back"))
@@ -51,7 +49,7 @@ def match_cities(raw: DataFrame) -> DataFrame:
     """The rows without a city, each with its number of ``candidates`` and, if that is one, the ``match``.
 
     A candidate is a city that has a row with the same fingerprint. The match is a struct of the city columns of
-    the newest such row. Both sides are reduced to a row per fingerprint before they meet.
+    the newest such row. Matches are reduced to one row per fingerprint first, so rows never multiply.
     """
     orphans = raw.where(F.col("city_id").isNull())
     wanted = broadcast_if_small(orphans.select(*FINGERPRINT).dropna().distinct())

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-# The column contract: one forecast entry with its city, nested keys joined by "_", in table order.
+# The flat columns: one forecast entry with its city, nested keys joined by "_", in table order.
 FLAT_TYPES = {
     "dt": "bigint",
     "visibility": "bigint",
