@@ -59,10 +59,10 @@ def read_files(spark: SparkSession, *locations: str) -> DataFrame:
     return _as_landed_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present))
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``read_files``, as a stream of the files that appear under a folder."""
+def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """As ``read_files``, as a stream of the files that appear. Options such as ``maxBytesPerTrigger`` go to Spark."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_landed_files(reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder))
+    return _as_landed_files(reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options).load(folder))
 
 
 def _write_folders(rows: DataFrame, root: str, save: Callable[[DataFrameWriter, str], None]) -> None:

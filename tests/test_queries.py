@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -65,5 +66,7 @@ def test_query_result(results, folders, name, dataset):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_listed_with_what_it_does():
+    listing = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing

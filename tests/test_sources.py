@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from slotcast.functions import names
@@ -185,6 +186,24 @@ def test_a_database_table_is_created_once_and_keeps_its_columns(spark):
     assert bag(jdbc.read_rows(spark, url, "loads", "id")) == bag(wider.select("id", "note"))
 
 
+def test_a_database_append_is_whole_and_single_whatever_its_tasks_do(spark, monkeypatch):
+    url, rows, save, saves = jdbc.embedded_database(spark), spark.range(0, 100, 1, 4), DataFrameWriter.save, []
+    fails_last = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("a task failed")))
+    with pytest.raises(Exception, match="a task failed"):
+        jdbc.append_rows(rows.withColumn("id", fails_last), url, "loads")
+    assert jdbc.table_columns(spark, url, "loads") == ["id"]
+
+    def save_twice_at_first(writer: DataFrameWriter) -> None:
+        saves.append(writer)
+        for _ in range(2 if len(saves) <= 2 else 1):
+            save(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    jdbc.append_rows(rows, url, "loads")
+    assert len(saves) == 4
+    assert bag(jdbc.read_rows(spark, url, "loads", "id")) == bag(rows)
+
+
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
     with pytest.raises(Exception, match="not found"):
         jdbc.table_columns(spark, jdbc.embedded_database(spark).replace(";create=true", ""), "loads")
