@@ -68,10 +68,11 @@ def _number_in_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
 
 def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], ranges: int) -> DataFrame:
     """Number rows within ranges of the sort order, then shift each range by the sizes of those before it."""
-    # The serial number lets equal rows fall in different ranges. Range bounds come from a sample, so the
-    # assignment is written down before two branches read it.
+    # The serial number lets equal rows fall in different ranges, and the sort makes a repeated task number its rows
+    # the same way. Range bounds come from a sample, so the assignment is written down before two branches read it.
     ranged = materialize(
-        rows.withColumn("_serial", F.monotonically_increasing_id())
+        rows.sortWithinPartitions(*keys, *order)
+        .withColumn("_serial", F.monotonically_increasing_id())
         .repartitionByRange(ranges, *keys, *order, "_serial")
         .select(*rows.columns, F.spark_partition_id().alias("_range")),
         "ranges",
