@@ -39,6 +39,8 @@ def errors_by_lead(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     exact = "decimal(22,2)"
     errors = pairs.withColumns({name: F.col(name).cast(exact) - F.col("outcome")[name] for name in measures})
     error, count = F.col("error"), F.count("*")
+    # Squares of whole numbers add up to the same double in any order.
+    hundredths = (error * 100).cast("double")
     return (
         errors.unpivot("lead_day", list(measures), "measure", "error")
         .dropna()
@@ -47,7 +49,7 @@ def errors_by_lead(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
             count.alias("pairs"),
             (F.sum(error).cast("double") / count).alias("bias"),
             (F.sum(F.abs(error)).cast("double") / count).alias("mae"),
-            F.sqrt(F.avg(error.cast("double") ** 2)).alias("rmse"),
+            (F.sqrt(F.avg(hundredths * hundredths)) / 100).alias("rmse"),
         )
     )
 

@@ -7,6 +7,6 @@ WITH cells AS (
     FROM cells AS early JOIN cells AS final USING (city_id, dt_utc, measure)
     WHERE early.lead_day > 0 AND final.lead_day = 0
 )
-SELECT measure, lead_day, count(*) AS pairs, avg(error) AS bias, avg(abs(error)) AS mae,
-    sqrt(avg(error::DOUBLE ** 2)) AS rmse
+SELECT measure, lead_day, count(*) AS pairs, sum(error)::DOUBLE / count(*) AS bias,
+    sum(abs(error))::DOUBLE / count(*) AS mae, sqrt(sum((error * 100)::DOUBLE ** 2) / count(*)) / 100 AS rmse
 FROM errors WHERE error IS NOT NULL GROUP BY ALL

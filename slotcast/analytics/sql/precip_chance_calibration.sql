@@ -3,6 +3,7 @@ WITH leads AS {{forecasts_by_lead}}, pairs AS (
     FROM leads AS early JOIN leads AS final USING (city_id, dt_utc)
     WHERE early.lead_day > 0 AND final.lead_day = 0 AND early.pop BETWEEN 0 AND 1
 )
-SELECT lead_day, least(floor(pop * 10), 9)::INTEGER AS bin, count(*) AS pairs, avg(pop) AS mean_pop,
-    avg(wet) AS wet_share, avg((pop - wet) ** 2) AS brier
+SELECT lead_day, least(floor(pop * 10), 9)::INTEGER AS bin, count(*) AS pairs,
+    sum(pop)::DOUBLE / count(*) AS mean_pop, sum(wet) / count(*) AS wet_share,
+    sum((pop - wet) * (pop - wet))::DOUBLE / count(*) AS brier
 FROM pairs GROUP BY ALL
