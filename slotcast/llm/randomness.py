@@ -27,8 +27,6 @@ TESTS = 4
 # Words, names and paths add at least this much to Fisher's statistic with each symbol; lower-case words add about 1.5.
 _TEXT_EFFECT = 1.0
 
-_erfc = np.vectorize(math.erfc, otypes=[float])
-
 
 def _values(alphabet: str) -> np.ndarray:
     """The value of each byte in an alphabet, or -1."""
@@ -105,4 +103,4 @@ def _chi_squared_score(statistic: np.ndarray, freedom: np.ndarray | int) -> np.n
 
 
 def _normal_tail(score: np.ndarray) -> np.ndarray:
-    return _erfc(score / math.sqrt(2)) / 2
+    return np.vectorize(math.erfc, otypes=[float])(score / math.sqrt(2)) / 2
