@@ -106,7 +106,8 @@ def _count_tokens(chunk: pa.RecordBatch) -> Columns:
 
 def _descend(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model, total = shared.value, 0
-    weights, seen = model.weights.copy(), np.zeros(model.weights.shape[1], np.int64)
+    # Unlike a copy, a conversion replaces the unpickled type object, with which ``np.add.at`` is ten times slower.
+    weights, seen = model.weights.astype(np.float32), np.zeros(len(model.weights), np.int64)
     for chunk in chunks(batches):
         tokens = Tokens(chunk["text"])
         model.descend(weights, seen, tokens)

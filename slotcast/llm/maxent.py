@@ -27,7 +27,7 @@ _END, _BEFORE_START = odd_constants(2, stream=5)
 _FEATURE_SALTS = odd_constants(4, stream=6)[:, None]
 _BATCH_TOKENS = 4096
 # A feature's step is _STEP / (_DAMPING + times seen): rare features move carefully, and frequent ones settle.
-_STEP, _DAMPING = 6.0, 30.0
+_STEP, _DAMPING = 3.0, 50.0
 
 
 class Tokens:
@@ -55,30 +55,32 @@ class Model:
         self.subclass = np.append(_frequency_bins(self.counts + 1, FANOUT**2 - 1), FANOUT**2 - 1).astype(np.uint8)
         masses = np.append(self.counts + 1, total_mass - (self.counts + 1).sum())
         shares = np.maximum(np.bincount(self.subclass, masses, FANOUT**2) / total_mass, 1e-30).reshape(FANOUT, FANOUT)
-        # Column 0 is the softmax over classes, and column 1 + c that over the subclasses of class c.
-        self.prior = np.log(np.column_stack([shares.sum(axis=1), shares.T / shares.sum(axis=1)])).astype(np.float32)
-        self.weights = np.zeros((FANOUT, 1 << bits), np.float32)
+        # Row 0 is the softmax over classes, and row 1 + c that over the subclasses of class c.
+        class_shares = shares.sum(axis=1)
+        self.prior = np.log(np.vstack([class_shares, shares / class_shares[:, None]])).astype(np.float32)
+        # A feature's weights for all outcomes of a softmax lie together, in one cache line.
+        self.weights = np.zeros((1 << bits, FANOUT), np.float32)
 
     def context_gain(self, tokens: Tokens, found: np.ndarray) -> np.ndarray:
         """For each token, log10 of its probability over its unigram probability. ``found`` is its place in ``words``."""
         gain = np.zeros(len(found))
         for batch, softmax, features, outcome in self._decisions(tokens, found):
             chances = self._chances(self.weights, softmax, features)
-            gain[batch] += np.log(chances[outcome, np.arange(len(outcome))]) - self.prior[outcome, softmax]
+            gain[batch] += np.log(chances[np.arange(len(outcome)), outcome]) - self.prior[softmax, outcome]
         return gain / np.log(10)
 
     def descend(self, weights: np.ndarray, seen: np.ndarray, tokens: Tokens) -> None:
         """Improve a copy of the weights by mini-batch gradient steps. ``seen`` counts the uses of each feature."""
         for _, softmax, features, outcome in self._decisions(tokens, self.words.get_indexer(tokens.hashes)):
             error = -self._chances(weights, softmax, features)
-            error[outcome, np.arange(len(outcome))] += 1
+            error[np.arange(len(outcome)), outcome] += 1
             np.add.at(seen, features.ravel(), 1)
             steps = (_STEP / (_DAMPING + seen[features])).astype(np.float32)
-            for row, row_error in zip(weights, error):
-                np.add.at(row, features.ravel(), (steps * row_error).ravel())
+            cells = features[:, :, None] * FANOUT + np.arange(FANOUT)
+            np.add.at(weights.reshape(-1), cells.ravel(), (steps[:, :, None] * error).ravel())
 
     def _decisions(self, tokens: Tokens, found: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of choices: the tokens, which softmax chooses, the columns of its features, and the right outcome."""
+        """Batches of choices: the tokens, which softmax chooses, the rows of its features, and the right outcome."""
         features = tokens.features(self.bits)
         classes, members = np.divmod(self.subclass[found].astype(np.int64), FANOUT)
         for start in range(0, len(found), _BATCH_TOKENS):
@@ -87,11 +89,11 @@ class Model:
                 yield batch, softmax, (features[:, batch] + softmax) & ((1 << self.bits) - 1), outcome
 
     def _chances(self, weights: np.ndarray, softmax: np.ndarray, features: np.ndarray) -> np.ndarray:
-        scores = weights.take(features, axis=1).sum(axis=1)
+        scores = weights.take(features, axis=0).sum(axis=0)
         np.clip(scores, -20, 20, out=scores)
-        scores += self.prior.take(softmax, axis=1)
+        scores += self.prior.take(softmax, axis=0)
         np.exp(scores, out=scores)
-        return scores / scores.sum(axis=0)
+        return scores / np.einsum("ij->i", scores)[:, None]
 
 
 def _frequency_bins(masses: np.ndarray, bins: int) -> np.ndarray:
