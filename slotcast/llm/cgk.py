@@ -20,7 +20,8 @@ _TRIALS = 500
 def embed(sequences: np.ndarray, walks: int, padding: int) -> np.ndarray:
     """What each walk writes for each row of word hashes, indexed by step, walk and row.
 
-    A walk moves on every other step on average, so twice as many steps as words are taken; later ones are mostly padding.
+    A walk moves on every other step on average, so it takes twice as many steps as there are words. Any later
+    ones would be mostly padding.
     """
     rows, size = sequences.shape
     padded = np.pad(sequences, ((0, 0), (0, size)), constant_values=padding).ravel()

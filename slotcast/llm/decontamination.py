@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from slotcast.llm import cgk
 from slotcast.llm.arrays import GOLDEN, odd_constants, offsets_of, ranges
 from slotcast.llm.documents import KEY, document_key, keyed_texts, with_findings
-from slotcast.llm.tasks import Columns, map_chunks, share
+from slotcast.llm.tasks import CHUNK_BYTES, Columns, map_chunks, share
 from slotcast.llm.words import Words, ascii_alphanumeric
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.session import materialize
@@ -37,6 +37,7 @@ BLOCK_BYTES = 2 << 20
 _SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60)
 _WRITTEN_WORDS_AT_ONCE = 1 << 20
 _ITEM_PADDING, _WINDOW_PADDING = 0, 1
+_LEAK_SCHEMA = f"{KEY}, edits int, item_id long, start int, end int"
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def find_leaks(
     for block in range(blocks):
         index = _Index(distinct.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow(), tolerance)
         search = partial(_search, share(docs.sparkSession, index))
-        found.append(map_chunks(keyed_texts(docs), search, f"{KEY}, edits int, item_id long, start int, end int", 2 << 20))
+        found.append(map_chunks(keyed_texts(docs), search, _LEAK_SCHEMA, 2 * CHUNK_BYTES))
     return reduce(DataFrame.union, found)
 
 
@@ -167,8 +168,8 @@ class _Index:
                 inside = places < ends[at : at + tables.at_once, None]
                 window, part = tables.look_up(np.where(inside, words.hashes.take(places, mode="clip"), _WINDOW_PADDING))
                 start = places[window, 0]
-                hits = zip(words.text_of(start).tolist(), tables.items[part].tolist(), (start - tables.offsets[part]).tolist())
-                for text, item, item_start in hits:
+                hits = np.column_stack([words.text_of(start), tables.items[part], start - tables.offsets[part]])
+                for text, item, item_start in hits.tolist():
                     margin = size + self.tolerance.edits(len(self.words[item]))
                     yield text, item, item_start - margin, item_start + len(self.words[item]) + margin
 

@@ -13,7 +13,7 @@ from slotcast.session import materialize
 
 
 def components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
-    """``node`` and ``component`` for the ends ``a`` and ``b`` of all edges. A component is named after one of its nodes.
+    """``node`` and ``component`` for the ends ``a`` and ``b`` of all edges. One of its nodes names a component.
 
     Each task first merges the edges that it holds. Only the links between different tasks' trees are left for the
     distributed contraction, which saves most of its phases.
@@ -40,7 +40,8 @@ def components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
 def renamed(rows: DataFrame, column: str, found: DataFrame, name: str | None = None) -> DataFrame:
     """Put the component of ``column`` into ``name``, by default the column itself. A node without edges is its own."""
     names = found.select(F.col("node").alias(column), F.col("component").alias("_component"))
-    return rows.join(names, column, "left").withColumn(name or column, F.coalesce("_component", column)).drop("_component")
+    joined = rows.join(names, column, "left")
+    return joined.withColumn(name or column, F.coalesce("_component", column)).drop("_component")
 
 
 def _trees(edges: pa.Table) -> pa.RecordBatch:

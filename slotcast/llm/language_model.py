@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from slotcast.llm.arrays import list_sums, offsets_of, to_binary, to_lists
 from slotcast.llm.documents import unused_name
 from slotcast.llm.maxent import Model, Tokens
-from slotcast.llm.tasks import Columns, chunks, map_chunks, per_row, share
+from slotcast.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, per_row, share
 from slotcast.session import materialize
 
 # Updates travel as 16-bit multiples of this step, in so many blocks. Sums of integers don't depend on their order.
@@ -47,7 +47,7 @@ def train(docs: DataFrame, hash_bits: int = 17, frequent_words: int = 1 << 19, p
     and Mann, 2010). The weights therefore depend on how the rows are partitioned; the counts don't.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    counted = map_chunks(texts, _count_tokens, "token long, count long", 4 << 20)
+    counted = map_chunks(texts, _count_tokens, "token long, count long", 4 * CHUNK_BYTES)
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "word-counts")
 
     # There are fewer distinct counts than the square root of twice the tokens.
@@ -56,8 +56,8 @@ def train(docs: DataFrame, hash_bits: int = 17, frequent_words: int = 1 << 19, p
     too_rare = F.max(F.when(F.col("rank") > frequent_words, F.col("count")))
     totals = spectrum.agg(F.sum(F.col("count") * F.col("types")), F.sum("types"), too_rare).first()
     tokens, types, too_rare = (value or 0 for value in totals)
-    frequent = counts.where(F.col("count") > too_rare).toArrow()
-    model = Model(frequent["token"].to_numpy().view(np.uint64), frequent["count"].to_numpy(), tokens + types + 1, hash_bits)
+    frequent, their_counts = map(np.asarray, counts.where(F.col("count") > too_rare).toArrow().columns)
+    model = Model(frequent.view(np.uint64), their_counts, tokens + types + 1, hash_bits)
 
     for phase in range(phases):
         shared = share(spark, model)
@@ -115,7 +115,8 @@ def _descend(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     if total:
         change = np.rint((weights - model.weights) / _RESOLUTION).clip(-32767, 32767).astype(np.int16)
         blocks = to_binary(change.tobytes(), np.arange(_BLOCKS + 1) * (change.nbytes // _BLOCKS))
-        yield pa.record_batch({"block": np.arange(_BLOCKS, dtype=np.int32), "tokens": [total] * _BLOCKS, "change": blocks})
+        numbers = np.arange(_BLOCKS, dtype=np.int32)
+        yield pa.record_batch({"block": numbers, "tokens": [total] * _BLOCKS, "change": blocks})
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,7 @@ class Tokens:
 
 
 class Model:
-    """The most frequent words with their counts and subclasses, and the weights. Other words share the last subclass."""
+    """The most frequent words with their counts and subclasses, and the weights. All others share one subclass."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total_mass: int, bits: int):
         order = np.lexsort((hashes, -counts))
@@ -62,7 +62,7 @@ class Model:
         self.weights = np.zeros((1 << bits, FANOUT), np.float32)
 
     def context_gain(self, tokens: Tokens, found: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its probability over its unigram probability. ``found`` is its place in ``words``."""
+        """Log10 of each token's probability over its unigram probability. ``found`` is its place in ``words``."""
         gain = np.zeros(len(found))
         for batch, softmax, features, outcome in self._decisions(tokens, found):
             chances = self._chances(self.weights, softmax, features)
@@ -79,13 +79,14 @@ class Model:
             cells = features[:, :, None] * FANOUT + np.arange(FANOUT)
             np.add.at(weights.reshape(-1), cells.ravel(), (steps[:, :, None] * error).ravel())
 
-    def _decisions(self, tokens: Tokens, found: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    def _decisions(self, tokens: Tokens, found: np.ndarray) -> Iterator[tuple]:
         """Batches of choices: the tokens, which softmax chooses, the rows of its features, and the right outcome."""
         features = tokens.features(self.bits)
         classes, members = np.divmod(self.subclass[found].astype(np.int64), FANOUT)
         for start in range(0, len(found), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for softmax, outcome in ((np.zeros_like(classes[batch]), classes[batch]), (classes[batch] + 1, members[batch])):
+            own_class = classes[batch]
+            for softmax, outcome in ((np.zeros_like(own_class), own_class), (own_class + 1, members[batch])):
                 yield batch, softmax, (features[:, batch] + softmax) & ((1 << self.bits) - 1), outcome
 
     def _chances(self, weights: np.ndarray, softmax: np.ndarray, features: np.ndarray) -> np.ndarray:

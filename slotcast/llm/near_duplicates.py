@@ -16,6 +16,7 @@ from slotcast.llm.documents import document_key, keyed_texts, unused_name
 from slotcast.llm.graph import components, renamed
 from slotcast.llm.minhash import Similarity
 from slotcast.llm.tasks import map_cogroups, per_row
+from slotcast.operators.conform import union_batches
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.session import materialize
 
@@ -79,9 +80,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     firsts = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
     grouped = with_words.join(members.join(firsts, "group"), _FINGERPRINT)
     alone = sketches.where(F.col("n_shingles") == 0).withColumn("component_id", F.col("key.doc_id"))
-    return grouped.unionByName(alone, allowMissingColumns=True).select(
-        "key", "n_shingles", "group", "component_id", F.col("key.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    )
+    kept = F.col("key.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return union_batches([grouped, alone]).select("key", "n_shingles", "group", "component_id", kept)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -169,7 +169,8 @@ def _links_by_blocks(sets: DataFrame, similarity: Similarity, block_shingles: in
         blocks(F.sum("weight")).alias("columns"),
     )
     sets = sets.join(broadcast_if_small(materialize(areas.where(F.col("rows") > 0), "blocks")), "area")
-    probes = sets.where(F.col("label") != F.col("heaviest")).withColumns({"row": own("rows"), "column": every("columns")})
+    outsiders = sets.where(F.col("label") != F.col("heaviest"))
+    probes = outsiders.withColumns({"row": own("rows"), "column": every("columns")})
     targets = sets.withColumns({"row": every("rows"), "column": own("columns")})
     block = ["area", "row", "column"]
     sides = (side.select(*block, "label", "halves", "shingles") for side in (probes, targets))

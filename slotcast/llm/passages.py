@@ -192,7 +192,8 @@ def _locate(passages: pa.Table, stretches: pa.Table) -> Columns:
 
     def spelled(words: Words) -> list[str]:
         """Each text with one character per word, which keeps the automaton small and its matches on word edges."""
-        letters = (vocabulary.get_indexer(words.hashes) + 2).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        code_points = (vocabulary.get_indexer(words.hashes) + 2).astype("<u4")
+        letters = code_points.tobytes().decode("utf-32-le", "surrogatepass")
         return [letters[start:end] for start, end in pairwise(words.first.tolist())]
 
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)

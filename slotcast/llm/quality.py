@@ -63,7 +63,7 @@ def count_repeated_words(words: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """A struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; zeros for null."""
+    """``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; zeros for null."""
     text = F.coalesce(text, F.lit(""))
     return let(
         words_of(text),
@@ -162,7 +162,9 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: in
     return order_rules(rules, costs, outcomes)
 
 
-def order_rules(rules: Sequence[Rule], costs: Sequence[float], outcomes: Sequence[tuple[list[bool], int]]) -> list[Step]:
+def order_rules(
+    rules: Sequence[Rule], costs: Sequence[float], outcomes: Sequence[tuple[list[bool], int]]
+) -> list[Step]:
     """Again and again, take the rule that rejects most of the remaining texts per second; on a tie, the cheaper.
 
     ``outcomes`` says how many texts had each combination of verdicts, so overlapping rules aren't counted twice.

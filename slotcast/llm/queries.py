@@ -60,7 +60,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL. Rules are mined from the pages whose id has a label: toxic or poor means block."""
+    """Allow or block each page's URL. Rules are mined from pages whose id has a label: toxic or poor is block."""
     pages, labels = read_corpus(spark, data_dir, "pages"), read_corpus(spark, data_dir, "labels")
     unwanted = labels.groupBy(F.col("doc_id").alias("page_id")).agg(
         F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted")
@@ -121,9 +121,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     cascade = quality.plan_cascade(docs, quality.STYLE_RULES)
     n_words, text = F.col("n_words"), F.col("text")
+    base_failed = quality.too_short(n_words) | quality.too_repetitive(F.col("n_repeat_words"), n_words)
     return (
         docs.select("doc_id", text, fields_once(quality.measures(text)))
-        .withColumn("base_failed", quality.too_short(n_words) | quality.too_repetitive(F.col("n_repeat_words"), n_words))
+        .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & quality.first_rejection(text, cascade).isNull())
         .drop("text")
     )

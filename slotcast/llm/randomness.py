@@ -46,8 +46,8 @@ def infer_encodings(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return list_sums(_values(alphabet)[data] >= 0, offsets)
 
     has_digit, has_letter = count(digits) > 0, count(ascii_letters) > 0
-    fits = [(count(alphabet) == sizes) & has_letter & (has_digit | (len(alphabet) > 36)) for alphabet in ALPHABETS.values()]
-    return np.select(fits, range(len(ALPHABETS)), -1)
+    fits = [(count(alphabet) == sizes) & (has_digit | (len(alphabet) > 36)) for alphabet in ALPHABETS.values()]
+    return np.where(has_letter, np.select(fits, range(len(ALPHABETS)), -1), -1)
 
 
 def battery(data: np.ndarray, sizes: np.ndarray, alphabet: str) -> np.ndarray:
@@ -55,7 +55,7 @@ def battery(data: np.ndarray, sizes: np.ndarray, alphabet: str) -> np.ndarray:
     values, offsets, symbols = _values(alphabet)[data].astype(np.int64), offsets_of(sizes), len(alphabet)
     string = np.repeat(np.arange(len(sizes)), sizes)
     counts = np.bincount(string * symbols + values, minlength=len(sizes) * symbols).reshape(-1, symbols)
-    kind = np.array([(symbol.isdigit(), symbol.isupper(), symbol.islower(), not symbol.isalnum()) for symbol in alphabet])
+    kind = np.array([(sign.isdigit(), sign.isupper(), sign.islower(), not sign.isalnum()) for sign in alphabet])
     kind = kind[:, kind.any(axis=0)].astype(float)
     has_next = np.diff(string, append=-1) == 0
 

@@ -64,7 +64,8 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType | None = No
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("_file")) - F.col("count")
     starts = materialize(files.select("_file", earlier.alias("_start")), "slots")
     joined = rows.join(broadcast_if_small(starts), rows[place]["file"] == starts["_file"])
-    return joined.withColumn("slot", starts["_start"] + rows[place]["row"]).drop(starts["_file"], starts["_start"], place)
+    slot = starts["_start"] + rows[place]["row"]
+    return joined.withColumn("slot", slot).drop(starts["_file"], starts["_start"], place)
 
 
 def rows_to_move(sharded: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:

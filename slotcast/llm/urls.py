@@ -1,4 +1,4 @@
-"""Judge URLs by a list of sites, and the rest by association rules mined from labelled URLs. All of it runs in the JVM."""
+"""Judge URLs by a short list of sites, and the rest by association rules mined from labelled URLs, in the JVM."""
 
 from collections.abc import Mapping
 
@@ -73,7 +73,8 @@ def mine_rules(
     ``2 ** max_tokens / min_support`` rules, even if a URL with hundreds of tokens is very frequent.
     """
     spark = labelled.sparkSession
-    examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(url_tokens(F.col("url")).alias("tokens"), "verdict")
+    usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
+    examples = usable.select(url_tokens(F.col("url")).alias("tokens"), "verdict")
     examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()), "examples")
     total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
     if total < max(min_count, 1):
@@ -90,7 +91,8 @@ def mine_rules(
     best = F.slice(F.sort_array(F.collect_list(F.struct("evidence", "token")), asc=False)["token"], 1, max_tokens)
     baskets = uses.join(frequent, "token").groupBy("example", "verdict").agg(best.alias("items"))
     baskets = materialize(baskets.select(F.array_append("items", F.col("verdict")).alias("items")), "baskets")
-    miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=spark.sparkContext.defaultParallelism)
+    tasks = spark.sparkContext.defaultParallelism
+    miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=tasks)
     found = miner.fit(baskets).associationRules.select(
         F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
     )

@@ -46,7 +46,8 @@ def test_items_with_the_most_edits_allowed_reach_the_target_recall(spark):
     for number in range(620):
         item = items[number % len(items)]
         passage = corpus.edited(item, len(item) // 5, number)
-        docs[number] = corpus.prose(number % 4 * 5, 1000 + number) + passage + corpus.prose(number % 3 * 5, 2000 + number)
+        before, after = corpus.prose(number % 4 * 5, 1000 + number), corpus.prose(number % 3 * 5, 2000 + number)
+        docs[number] = before + passage + after
     benchmark = items_of(spark, [(number, " ".join(words)) for number, words in enumerate(items)])
     texts = corpus.documents(spark, [(number, " ".join(words)) for number, words in docs.items()])
 
@@ -59,7 +60,7 @@ def test_items_with_the_most_edits_allowed_reach_the_target_recall(spark):
 
 def test_case_and_punctuation_are_ignored_and_odd_rows_are_clean(spark):
     item = corpus.prose(30, 1)
-    dirty = [(1, "Look: " + ",\n".join(item).upper() + "!"), (2, " ".join(item)), (2, " ".join(item)), (None, " ".join(item))]
+    dirty = [(1, "Look: " + ",\n".join(item).upper() + "!"), *((doc_id, " ".join(item)) for doc_id in (2, 2, None))]
     too_far = " ".join("other" if at % 4 == 1 else word for at, word in enumerate(item))
     clean = [(2, "Another text under the same id."), (3, too_far), (4, " ".join(item[:15])), (5, " ".join(item[15:]))]
     docs = corpus.documents(spark, dirty + clean + corpus.odd_documents())

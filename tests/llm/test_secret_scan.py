@@ -59,13 +59,16 @@ def test_each_test_rejects_about_its_level_of_random_keys(alphabet):
     assert ((0.025 < rejected) & (rejected < 0.08)).all()
 
 
-@pytest.mark.parametrize("key, test", [("0a1b" * 16, 0), ("abcdef" * 10, 1), ("08192a3b4c5d6e7f" * 4, 2), ("0f" * 30, 3)])
+@pytest.mark.parametrize(
+    "key, test", [("0a1b" * 16, 0), ("abcdef" * 10, 1), ("08192a3b4c5d6e7f" * 4, 2), ("0f" * 30, 3)]
+)
 def test_each_test_sees_its_kind_of_pattern(key, test):
     assert p_values([key], randomness.ALPHABETS["hex"])[test, 0] < 1e-6
 
 
 def test_random_keys_are_found_among_many_long_words(spark):
-    keys = [key for name, alphabet in randomness.ALPHABETS.items() if name != "hex" for key in random_keys(alphabet, 40, 60)]
+    alphabets = [alphabet for name, alphabet in randomness.ALPHABETS.items() if name != "hex"]
+    keys = [key for alphabet in alphabets for key in random_keys(alphabet, 40, 60)]
     long_words = ["".join(corpus.prose(4, seed)) for seed in range(2000)]
     texts = [f"é {key}, then {ORDINARY[0]}" for key in keys] + [" ".join(ORDINARY + long_words)]
     found = dict(rows_of(find_secrets(corpus.documents(spark, enumerate(texts))).select("doc_id", "secrets")))

@@ -14,8 +14,8 @@ from tests.support import bag, dataset_dir, plan_of, rows_of
 def by_the_list(url: str | None) -> tuple:
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    parts = {rule: rule.split("/", 1) for rule in SITES}
-    fitting = [r for r, (site, rest) in parts.items() if f".{host}".endswith(f".{site}") and path.startswith(f"/{rest}")]
+    parents = [".".join(host.split(".")[start:]) for start in range(host.count(".") + 1)]
+    fitting = [rule for rule in SITES for parent in parents if (parent + path).startswith(rule)]
     return host, path, max(fitting, key=len, default=None)
 
 

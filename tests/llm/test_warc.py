@@ -31,7 +31,8 @@ def round_trip(spark, pages: list[tuple], folder: Path, **options):
 def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
     pages = [(page_id, f"http://example.org/{page_id}", html) for page_id, html in corpus.odd_documents()]
     # Made up to look like the start of another record and of another header.
-    pages += [(1, None, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"), (2, "http://é/\r\nPage-ID: 3", "x"), (4, "", "x")]
+    pages += [(1, None, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n")]
+    pages += [(2, "http://é/\r\nPage-ID: 3", "x"), (4, "", "x")]
     records = round_trip(spark, pages, tmp_path, file_bytes=2000)
     expected = expected_captures(pages)
     assert bag(warc.list_captures(records)) == bag(expected)
@@ -55,7 +56,7 @@ def test_foreign_archives_become_one_member_per_record_and_damage_is_reported(sp
     records = [header % len(block) + block + b"\r\n\r\n" for block in blocks]
     whole = gzip.compress(b"".join(records))
     # The last three files are damaged on purpose.
-    contents = {"whole": whole, "empty": b"", "cut": whole[:-200_000], "plain": b"text", "other": gzip.compress(b"text")}
+    contents = {"whole": whole, "empty": b"", "cut": whole[:-200_000], "plain": b"x", "other": gzip.compress(b"x")}
     for name, content in contents.items():
         (tmp_path / f"{name}.warc.gz").write_bytes(content)
     paths = [(f"{tmp_path}/{name}.warc.gz",) for name in [*contents, "whole"]]
@@ -63,8 +64,8 @@ def test_foreign_archives_become_one_member_per_record_and_damage_is_reported(sp
 
     warc.normalise(sources, folder)
     report = {Path(row["source"]).name.split(".")[0]: row for row in corpus.records(warc.normalise(sources, folder))}
-    outcomes = {name: (row["records"], row["error"] is None) for name, row in report.items()}
-    assert outcomes == {"whole": (4, True), "empty": (0, True), "cut": (2, False), "plain": (0, False), "other": (0, False)}
+    assert [report[name]["records"] for name in contents] == [4, 0, 2, 0, 0]
+    assert [name for name in contents if report[name]["error"]] == ["cut", "plain", "other"]
     index = sorted(rows_of(warc.read_index(spark, folder).select("archive", "offset", "length")))
     for row in report.values():
         content = Path(row["archive"]).read_bytes()
