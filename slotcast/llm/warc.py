@@ -3,8 +3,8 @@
 An archive that is one gzip stream can only be read from its start, by one task. ``normalise`` inflates it once and
 writes each record as a gzip member of its own, with a sidecar index. After that any task can read any record.
 
-Tasks open the files themselves, at any path or URI that Arrow's file systems reach. A file gets its name only when it
-is complete, so a lost task leaves at most a draft, which no reader sees.
+Tasks open the files themselves, at any absolute path or URI that Arrow's file systems reach. A file gets its name
+only when it is complete, so a lost task leaves at most a draft, which no reader sees.
 """
 
 import gzip
@@ -45,14 +45,15 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 0, file_bytes: int = 1 << 30
 ) -> DataFrame:
-    """Write a record for each row of ``page_id``, ``url`` and ``html``, in gzip streams of about ``file_bytes`` of records.
+    """Write a record for each row of ``page_id``, ``url`` and ``html``, ``file_bytes`` per gzip stream.
 
-    Returns the ``archive`` paths. Go by this list: a task that had to be repeated may have left files that aren't in it.
+    Returns the ``archive`` paths. Go by this list: a task that had to be repeated may have left other files.
 
     Among equal payloads of at least ``min_revisit_bytes``, the rows with the largest id are responses and the others
     revisit them. A null id counts as the smallest, null html as empty, and a null URL is left out.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text")).withColumn("digest", F.sha2("text", 256))
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", "url", html.alias("text"), F.sha2(html, 256).alias("digest"))
     shared = rows.where(F.octet_length("text") >= min_revisit_bytes).groupBy("digest")
     shared = shared.agg(F.max("page_id").alias("original"), F.count("*").alias("pages")).where(F.col("pages") > 1)
     rows = rows.join(broadcast_if_small(materialize(shared.drop("pages"), "payloads")), "digest", "left")
@@ -72,7 +73,9 @@ def write_archives(
     return materialize(rows.mapInArrow(write, "archive string"), "archives")
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, text: str, digest: str, original: int | None) -> bytes:
+def _page_record(
+    date: str, page_id: int | None, url: str | None, text: str, digest: str, original: int | None
+) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{page}/{digest}').urn}>"
 
@@ -93,10 +96,10 @@ def _page_record(date: str, page_id: int | None, url: str | None, text: str, dig
 
 
 def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
-    """Rewrite each gzip file in the column ``archive`` into ``folder``, one member per record, with a ``.idx`` beside it.
+    """Rewrite each gzip file ``archive`` into ``folder``, one member per record, with a ``.idx`` beside it.
 
     Returns ``source``, ``archive``, ``records`` and ``error`` for each distinct path that isn't null. A damaged file
-    keeps the records before the damage, and its ``error`` says what is wrong. A repeat writes the same files again.
+    keeps the records before the damage, and its ``error`` says what is wrong. A repeat adds and changes nothing.
     """
     spark, layout = archives.sparkSession, arrow_schema(_REPORT_SCHEMA)
     FileSystem(spark, folder).make_folder(folder)
@@ -112,7 +115,9 @@ def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
 
 def _normalise_file(source: str, folder: str, level: int) -> dict:
     stem = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc")
-    name = f"{hashlib.sha1(source.encode()).hexdigest()[:12]}-{stem}.warc.gz"
+    files, path = pyarrow.fs.FileSystem.from_uri(source)
+    identity = f"{source} {files.get_file_info(path).size} {level}"
+    name = f"{hashlib.sha1(identity.encode()).hexdigest()[:12]}-{stem}.warc.gz"
     report = {"source": source, "archive": f"{folder}/{name}", "records": 0, "error": None}
     # The archive is closed, and so appears, before its index.
     with _open(source) as packed, _new_file(f"{folder}/{name}.idx") as index, _new_file(f"{folder}/{name}") as archive:
@@ -139,7 +144,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The record at each ``archive``, ``offset`` and ``length``. Its ``payload_digest`` is computed from what was read."""
+    """The record at each ``archive``, ``offset`` and ``length``. The ``payload_digest`` is that of what was read."""
     layout = arrow_schema(_RECORD_SCHEMA)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +192,14 @@ def _open(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def _new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A file that appears at the end of the block, unless an earlier attempt has finished it already."""
     files, path = pyarrow.fs.FileSystem.from_uri(uri)
     parent = path.rpartition("/")[0]
     files.create_dir(parent)
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as file:
         yield file
-    files.move(draft, path)
+    if files.get_file_info(path).is_file:
+        files.delete_file(draft)
+    else:
+        files.move(draft, path)
