@@ -10,19 +10,20 @@ from pyspark.sql import SparkSession
 from slotcast.catalog import all_queries
 from slotcast.errors import DataError
 from slotcast.functions.times import as_utc, utc_now
-from slotcast.ingest.backfill import backfill_folder, load_one_file
+from slotcast.ingest.backfill import backfill, list_findings, load_one_file
 from slotcast.ingest.replay import replay
 from slotcast.ingest.strict_load import load_date, parse_landing_date
-from slotcast.models.builds import Build
 from slotcast.operators.checks import ERROR
 from slotcast.plans.daily import STEPS, STOPPED, SUCCESS, DailyJob
 from slotcast.plans.manual import manual_id, run_manually
 from slotcast.plans.refresh import build_unchecked, refresh
 from slotcast.plans.warehouse import Run, Warehouse
 from slotcast.quality.gates import is_stale, require_gates
+from slotcast.reporting import store_report
 from slotcast.schema import ANSWER_SCHEMA
-from slotcast.session import build_session, cached
+from slotcast.session import build_session
 from slotcast.sources import api, csv_files
+from slotcast.sources.landing import list_files
 
 # Holds the API's URL, with {place} in it. It usually includes a key, which doesn't belong on a command line.
 URL_VARIABLE = "SLOTCAST_API_URL"
@@ -42,7 +43,7 @@ def _fetcher(spark: SparkSession, args: argparse.Namespace) -> api.Fetcher:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Do, or resume, one run of the scheduled job."""
     run = Run(args.run_id, args.now, args.landing_date or args.now.date())
-    outcome = DailyJob(Warehouse(spark, args.root), _fetcher(spark, args)).run(run, args.stop_after)
+    outcome = DailyJob(Warehouse(spark, args.root), _fetcher(spark, args)).run(run, args.stop_after, args.retry)
     print(outcome)
     return outcome in (SUCCESS, STOPPED)
 
@@ -65,45 +66,55 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Show what a load of one landing date would reject."""
-    parse = csv_files.parse_by_position if args.positional else csv_files.parse_by_name
-    files = Warehouse(spark, args.root).landing.flat_files([args.date])
-    with cached(csv_files.list_problems(parse(files))) as problems:
-        problems.show(truncate=False)
-        return problems.isEmpty()
+    """Store a report of everything that a load of one landing date would reject."""
+    warehouse = Warehouse(spark, args.root)
+    files, types = warehouse.landing.flat_files([args.date]), warehouse.raw.types()
+    parsed = csv_files.parse_by_position(files) if args.positional else csv_files.parse_by_name(files, types=types)
+    problems = store_report(csv_files.list_problems(parsed), "load_problems", args.report_dir or warehouse.report_dir)
+    problems.show(truncate=False)
+    return problems.isEmpty()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Leniently load every output file under a folder that raw lacks."""
-    report = backfill_folder(spark, args.folder, Warehouse(spark, args.root).raw.table, args.now, args.run_id)
+    """Leniently load every output file under a folder that raw lacks, and store a report of failures and drift."""
+    warehouse = Warehouse(spark, args.root)
+    report = backfill(list_files(spark, args.folder), warehouse.raw, args.now, args.run_id, warehouse.landing)
+    store_report(list_findings(report), "backfill_findings", args.report_dir or warehouse.report_dir)
     report.groupBy("status", "reason").agg({"*": "count", "rows_loaded": "sum"}).show(truncate=False)
     return True
 
 
 def _load_file(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Leniently load one output file."""
-    print(load_one_file(spark, args.path, Warehouse(spark, args.root).raw.table, args.now, args.run_id, not args.force))
+    warehouse = Warehouse(spark, args.root)
+    print(load_one_file(spark, args.path, warehouse.raw, args.now, args.run_id, warehouse.landing, not args.force))
+    return True
+
+
+def _add_column(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Capture one more payload field, named by its keys joined with "_", in all later runs."""
+    Warehouse(spark, args.root).raw.add_columns({args.name: args.type})
     return True
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild one landing date's CSV from its landed payloads, ready to be loaded."""
     warehouse = Warehouse(spark, args.root)
-    rows = replay(warehouse.landing.payload_files(args.date), warehouse.landing, warehouse.set_aside, str(args.date))
-    print(f"{rows.count()} rows")
+    files, report_dir = warehouse.landing.payload_files(args.date), args.report_dir or warehouse.report_dir
+    print(f"{replay(files, warehouse.landing, str(args.date), report_dir, warehouse.raw.flat_types()).count()} rows")
     return True
 
 
 def _gates(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Apply the row-count, volume and freshness gates to one run."""
-    print(require_gates(Warehouse(spark, args.root).raw.rows(), args.run_id, args.now))
+    print(require_gates(Warehouse(spark, args.root).raw.counts(), args.run_id, args.now))
     return True
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Gate one run, then rebuild, check and publish every model from all of raw."""
     warehouse = Warehouse(spark, args.root)
-    (statuses,) = refresh(warehouse.raw.rows(), warehouse.marts, [Build(args.run_id, args.now)])
+    statuses = refresh(warehouse.raw.rows(), warehouse.marts, args.run_id, args.now)
     print(statuses)
     return ERROR not in statuses.values()
 
@@ -159,25 +170,31 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--connections", type=int, default=8, help="how many requests may run at once")
     daily.add_argument("--landing-date", type=parse_landing_date)
     daily.add_argument("--stop-after", choices=STEPS)
+    daily.add_argument("--retry", action="store_true", help="after a failed extract, ask again for what failed")
     manual.add_argument("folder")
 
-    load, dry_run = add("load", _load), add("dry-run", _dry_run)
-    for sub in (load, dry_run, add("replay", _replay)):
+    load, dry_run, again = add("load", _load), add("dry-run", _dry_run), add("replay", _replay)
+    for sub in (load, dry_run, again):
         sub.add_argument("date", type=parse_landing_date)
     load.add_argument("--keep-na", action="append", default=[], metavar="COLUMN", help="keep NA and -999 in a column")
     dry_run.add_argument("--positional", action="store_true", help="match columns by position, not by name")
 
-    backfill, load_file = add("backfill", _backfill), add("load-file", _load_file)
-    backfill.add_argument("folder")
+    load_folder, load_file = add("backfill", _backfill), add("load-file", _load_file)
+    for sub in (dry_run, again, load_folder):
+        sub.add_argument("--report-dir", help="where the report goes, if not in the warehouse's findings folder")
+    load_folder.add_argument("folder")
     load_file.add_argument("path")
     for sub in (load, load_file):
         sub.add_argument("--force", action="store_true", help="load again what was loaded before")
-    for sub in (manual, backfill, load_file):
+    for sub in (manual, load_folder, load_file):
         sub.add_argument("--run-id")
     for sub in (daily, add("gates", _gates), add("refresh", _refresh)):
         sub.add_argument("--run-id", required=True)
 
     add("build", _build).add_argument("--full-refresh", action="store_true", help="replace the fact, don't merge")
+    add_column = add("add-column", _add_column)
+    add_column.add_argument("name")
+    add_column.add_argument("type", choices=("bigint", "double", "string"))
     add("stale", _stale)
     add("sql", _sql).add_argument("statement")
     query = add("query", _query, on_warehouse=False)

@@ -12,6 +12,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
 _WELL_QUOTED = rf"\A\uFEFF?+(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
 _RECORD = r'(?:\A\uFEFF)?+((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++)'
+_TO_RECORD_END = r'(?:[^"\n]++|"[^"]*+")*+\n'
 
 
 def is_readable(content: Column) -> Column:
@@ -24,6 +25,21 @@ def split_records(content: Column) -> Column:
     return F.when(is_readable(content), F.regexp_extract_all(content, F.lit(_RECORD), 1))
 
 
+def first_record(content: Column) -> Column:
+    """The first line that isn't empty, still quoted; empty text if there is none."""
+    return F.regexp_extract(content, _RECORD, 1)
+
+
+def whole_records(text: Column) -> Column:
+    """Text that starts at a record, up to its last line feed outside quotes."""
+    return F.regexp_extract(text, rf"\A(?:{_TO_RECORD_END})*+", 0)
+
+
+def rest_of_record(text: Column) -> Column:
+    """Text that starts inside quotes, up to its first line feed outside them; all of it if it has none."""
+    return F.regexp_extract(text, rf'(?s)\A(?:[^"]*+"{_TO_RECORD_END}|.*+)', 0)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.json_values import integer_text, is_empty_value
 from slotcast.ingest.payloads import payload_error
+from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ranking import first_per_key
 from slotcast.schema import ANSWER_SCHEMA
-from slotcast.sources.api import Fetcher
+from slotcast.sources.api import REQUEST, Fetcher, Retry
 from slotcast.sources.json_files import with_document
-from slotcast.sources.tables import Table
+from slotcast.sources.tables import Batches
 
 OK = "ok"
-REQUEST = ("dag_run_id", "location_id")
-STORED_ANSWER_SCHEMA = f"{ANSWER_SCHEMA}, outcome string, payload_error string, city string"
+# A body is parsed when it is stored, and every later step reads the document.
+STORED_ANSWER_SCHEMA = (
+    f"{ANSWER_SCHEMA}, document variant, outcome string, payload_error string, city string, try_no int"
+)
+
+_ANSWER = ["dag_run_id", "try_no", "response_id"]
 
 
 def classify(answers: DataFrame) -> DataFrame:
@@ -33,44 +38,75 @@ def classify(answers: DataFrame) -> DataFrame:
     )
 
 
-def fetch_once(table: Table, fetch: Fetcher, run_ids: Sequence[str]) -> DataFrame:
-    """The classified answers of some runs, fetching only the runs that the table lacks.
+def stored_answers(table: Batches, run_ids: Sequence[str], tries: int = 1) -> DataFrame:
+    """The answers to the first tries of some runs."""
+    return table.read(f"{run_id}/{try_no}" for run_id in run_ids for try_no in range(1, tries + 1))
+
+
+def fetch_once(table: Batches, fetch: Fetcher, run_ids: Sequence[str], try_no: int = 1) -> DataFrame:
+    """Make one try of some runs unless it is stored, and return their classified answers up to that try.
+
+    The first try asks for every location, and a later one for those that have failed so far. Answers are written by
+    the tasks that fetch them. So neither a lost executor nor a restart repeats a request whose answer was stored.
+    """
+    if missing := [run_id for run_id in run_ids if not table.has(f"{run_id}/{try_no}")]:
+        if try_no == 1:
+            fetched = fetch(missing)
+        else:
+            failed = failed_locations(stored_answers(table, missing, try_no - 1))
+            fetched = fetch(missing, Retry(try_no, failed.select(*REQUEST)))
+        classified = classify(fetched).withColumn("try_no", F.lit(try_no))
+        table.append_each(classified, [f"{run_id}/{try_no}" for run_id in missing], F.concat_ws("/", *_ANSWER[:2]))
+    return stored_answers(table, run_ids, try_no)
+
+
+def _final_outcomes(answers: DataFrame) -> DataFrame:
+    order = [F.desc("try_no"), F.desc("attempt"), F.desc("response_id")]
+    return first_per_key(answers.drop("body", "document"), REQUEST, order)
+
+
+def final_answers(answers: DataFrame, superseded: int | None = None) -> DataFrame:
+    """Each location's last answer in each run. ``superseded`` is the number of other answers, if it is known.
 
-    Answers are written by the tasks that fetch them, before any shuffle. So neither a lost executor nor a restart
-    repeats a request whose answer was stored.
+    Answers are ranked without their bodies, and the few that lose are then left out of a plain scan.
     """
-    stored = table.batches()
-    if missing := [run_id for run_id in run_ids if run_id not in stored]:
-        table.append(classify(fetch(missing)).drop("document"), missing)
-    return table.read(run_ids).where(F.col("dag_run_id").isin(list(run_ids)))
+    earlier = answers.select(_ANSWER).join(_final_outcomes(answers), _ANSWER, "left_anti")
+    superseded = earlier.count() if superseded is None else superseded
+    return answers.join(broadcast_if_small(earlier, superseded), _ANSWER, "left_anti") if superseded else answers
 
 
-def final_answers(answers: DataFrame) -> DataFrame:
-    """Each location's last answer in each run."""
-    return first_per_key(answers, REQUEST, [F.desc("attempt"), F.desc("response_id")])
+def failed_locations(answers: DataFrame) -> DataFrame:
+    """The locations whose last answer in a run isn't usable, with its ``outcome``."""
+    return _final_outcomes(answers).where(F.col("outcome") != OK).select(*REQUEST, "try_no", "http_status", "outcome")
 
 
-def summarize_runs(answers: DataFrame) -> DataFrame:
-    """Per run: its number of final answers, the first location that failed, and the first that is malformed."""
+def summarize_runs(answers: DataFrame, try_no: int = 1) -> DataFrame:
+    """Per run: its final ``answers``, how many of them one try ``asked`` for, how many ``failed`` or are ``malformed``,
+    and how many other answers they have ``superseded``."""
+    last = F.max(F.struct("try_no", "attempt", "response_id", "outcome", "payload_error"))
     return (
-        final_answers(answers)
+        answers.groupBy(*REQUEST)
+        .agg(last.alias("last"), F.count("*").alias("requests"))
         .groupBy("dag_run_id")
         .agg(
             F.count("*").alias("answers"),
-            F.min(F.when(F.col("outcome") != OK, F.col("location_id"))).alias("first_failed"),
-            F.min(F.when(F.col("payload_error").isNotNull(), F.col("location_id"))).alias("first_malformed"),
+            F.count_if(F.col("last.try_no") == try_no).alias("asked"),
+            F.count_if(F.col("last.outcome") != OK).alias("failed"),
+            F.count("last.payload_error").alias("malformed"),
+            F.sum(F.col("requests") - 1).alias("superseded"),
         )
     )
 
 
 def report_requests(answers: DataFrame, locations: DataFrame) -> DataFrame:
     """How each location fared in each run. One failed location fails its whole run."""
-    attempts = answers.groupBy(*REQUEST).agg(F.count_distinct("attempt").alias("attempts"))
-    runs = summarize_runs(answers).select("dag_run_id", F.col("first_failed").isNotNull().alias("run_failed"))
-    described = attempts.join(runs, "dag_run_id").join(locations, "location_id", "left")
+    attempts = answers.groupBy(*REQUEST).agg(F.count_distinct("try_no", "attempt").alias("attempts"))
+    runs = summarize_runs(answers).collect()
+    described = broadcast_if_small(attempts.join(locations, "location_id", "left"), sum(run.answers for run in runs))
     body = F.when(F.col("outcome") == OK, F.col("body")).alias("body")
+    run_failed = F.col("dag_run_id").isin([run.dag_run_id for run in runs if run.failed]).alias("run_failed")
     return (
-        final_answers(answers)
+        final_answers(answers, sum(run.superseded for run in runs))
         .join(described, list(REQUEST), "left")
-        .select(*REQUEST, "place", "attempts", "response_id", "outcome", body, "run_failed")
+        .select(*REQUEST, "place", "attempts", "response_id", "outcome", body, run_failed)
     )

@@ -1,74 +1,109 @@
 """The lenient loader, for old and drifted files: it goes by file name, mends what it can and stamps new lineage."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.errors import DataError
 from slotcast.functions import names
 from slotcast.functions.times import Moment, at
-from slotcast.ingest.history import names_in_raw
+from slotcast.ingest.history import LOADED, names_in_raw
+from slotcast.ingest.raw_store import RawStore
 from slotcast.operators.conform import align_to_table, stamp_lineage
 from slotcast.operators.joins import broadcast_if_small
+from slotcast.schema import FILE_IDENTITY
 from slotcast.session import cached, materialize, small_frame
 from slotcast.sources.csv_files import inspect_leniently, lenient_records
+from slotcast.sources.csv_pieces import in_pieces
 from slotcast.sources.filesystem import FileSystem
-from slotcast.sources.landing import read_files
-from slotcast.sources.tables import Table
+from slotcast.sources.landing import LandingZone, list_files
 
 logger = logging.getLogger(__name__)
 
 
-def backfill(files: DataFrame, raw: Table, loaded_at: Moment, run_id: str | None = None) -> DataFrame:
+def output_files(files: DataFrame) -> DataFrame:
+    name = names.file_name(F.col("path"))
+    return files.where(name.startswith("output_") & name.endswith(".csv"))
+
+
+def backfill(
+    files: DataFrame, raw: RawStore, loaded_at: Moment, run_id: str | None = None, landing: LandingZone | None = None
+) -> DataFrame:
     """Load every ``output_*.csv`` file whose name raw lacks. A file that fails doesn't stop the others.
 
     Returns a row per file: its status (``loaded``, ``skipped`` or ``failed``), the reason for a failure, its rows,
     and the columns that were dropped or missing. Having no such file at all is an error.
+
+    Copies of the loaded files in ``landing``, under the dates in their names, are recorded as loaded in the same step.
+    The strict loader then leaves them alone.
     """
-    name = names.file_name(F.col("path"))
-    outputs = files.where(name.startswith("output_") & name.endswith(".csv"))
+    outputs = output_files(files)
     if outputs.isEmpty():
         raise FileNotFoundError("There is no output_*.csv file to load")
-    return _load(outputs, raw, loaded_at, run_id, skip_if_loaded=True)
-
-
-def backfill_folder(
-    spark: SparkSession, folder: str, raw: Table, loaded_at: Moment, run_id: str | None = None
-) -> DataFrame:
-    """``backfill`` for the files under a folder."""
-    return backfill(read_files(spark, folder), raw, loaded_at, run_id)
+    return _load(outputs, raw, loaded_at, run_id, landing, skip_if_loaded=True)
 
 
 def load_one_file(
     spark: SparkSession,
     path: str,
-    raw: Table,
+    raw: RawStore,
     loaded_at: Moment,
     run_id: str | None = None,
+    landing: LandingZone | None = None,
     skip_if_loaded: bool = True,
 ) -> Row:
     """Load one file and return its row of the report. A missing or failing file is an error."""
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(path)
-    result = _load(read_files(spark, path), raw, loaded_at, run_id, skip_if_loaded).first()
+    result = _load(list_files(spark, path), raw, loaded_at, run_id, landing, skip_if_loaded).first()
     if result is None or result.status == "failed":
-        raise DataError(f"{path} can't be loaded: {result.reason if result else 'no header'}")
+        raise DataError(f"{path} can't be loaded: {result.reason if result else 'no_header'}")
     return result
 
 
-def _load(files: DataFrame, raw: Table, loaded_at: Moment, run_id: str | None, skip_if_loaded: bool) -> DataFrame:
+def list_findings(report: DataFrame) -> DataFrame:
+    """One row per failed file, with the reason as its ``finding``, and per column that a loaded file lost or lacked."""
+
+    def finding(kind: Column, column_name: Column, records: str) -> Column:
+        return F.struct(kind.alias("finding"), column_name.alias("column_name"), F.col(records).alias("records"))
+
+    def each(kind: str) -> Column:
+        return F.transform(f"{kind}s", lambda name: finding(F.lit(kind), name, "rows_loaded"))
+
+    failure = F.array(finding(F.col("reason"), F.lit(None).cast("string"), "overlong_records"))
+    drift = F.concat(each("dropped_column"), each("missing_column"))
+    status = F.col("status")
+    return report.select("path", F.inline(F.when(status == "failed", failure).when(status == "loaded", drift)))
+
+
+def _load(
+    files: DataFrame,
+    raw: RawStore,
+    loaded_at: Moment,
+    run_id: str | None,
+    landing: LandingZone | None,
+    skip_if_loaded: bool,
+) -> DataFrame:
+    types, run_id = raw.flat_types(), F.lit(run_id or None).cast("string")
     with cached(_listing(files, raw, skip_if_loaded)) as listing:
         candidates = listing.where(F.col("source_file_ts").isNotNull() & F.col("in_raw").isNull())
         count = candidates.count()
-        report = _report(listing, _contents(files, candidates, count))
-    _append(raw, _contents(files, report.where(F.col("rows_loaded") > 0), count), loaded_at, run_id or None)
+        pieces = in_pieces(_among(files.drop("etag", "modified_at"), candidates, count))
+        report = _report(listing, inspect_leniently(pieces, types))
+
+    loaded = report.where(F.col("rows_loaded") > 0)
+    rows, dropped = align_to_table(_stamped(_among(pieces, loaded, count), types, loaded_at, run_id), list(raw.types()))
+    if dropped:
+        logger.warning("The raw table lacks these columns, which were dropped: %s", dropped)
+    raw.record_load(rows, _history_of_copies(loaded, landing, loaded_at, run_id) if landing else None)
     return report
 
 
-def _listing(files: DataFrame, raw: Table, skip_if_loaded: bool) -> DataFrame:
+def _listing(files: DataFrame, raw: RawStore, skip_if_loaded: bool) -> DataFrame:
     """Each file's ``path``, ``file_name`` and ``source_file_ts``, and ``in_raw`` if that name has been loaded."""
-    loaded = raw.read() if skip_if_loaded and raw.exists() else small_frame(raw.spark, [], "source_file_name string")
+    loaded = raw.rows() if skip_if_loaded else small_frame(raw.spark, [], "source_file_name string")
     return (
         files.select("path")
         .distinct()
@@ -78,32 +113,34 @@ def _listing(files: DataFrame, raw: Table, skip_if_loaded: bool) -> DataFrame:
     )
 
 
-def _contents(files: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
-    return files.select("path", "content").join(broadcast_if_small(wanted.select("path"), at_most), "path", "left_semi")
+def _among(files: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+    return files.join(broadcast_if_small(wanted.select("path"), at_most), "path", "left_semi")
 
 
-def _append(raw: Table, files: DataFrame, loaded_at: Moment, run_id: str | None) -> None:
+def _stamped(pieces: DataFrame, types: Mapping[str, str], loaded_at: Moment, run_id: Column) -> DataFrame:
     name = names.file_name(F.col("path"))
-    records = lenient_records(files.select("content", name.alias("_name"), names.output_time(name).alias("_time")))
-    stamped = stamp_lineage(records, F.col("_name"), F.col("_time"), F.lit(run_id), at(loaded_at))
-    rows, dropped = align_to_table(stamped.drop("_name", "_time"), raw.schema().names if raw.exists() else None)
-    if dropped:
-        logger.warning("The raw table lacks these columns, which were dropped: %s", dropped)
-    raw.append(rows)
+    named = pieces.select("content", name.alias("_name"), names.output_time(name).alias("_time"))
+    stamped = stamp_lineage(lenient_records(named, types), F.col("_name"), F.col("_time"), run_id, at(loaded_at))
+    return stamped.drop("_name", "_time")
+
+
+def _history_of_copies(loaded: DataFrame, landing: LandingZone, loaded_at: Moment, run_id: Column) -> DataFrame:
+    days = [day for (day,) in loaded.select(F.col("source_file_ts").cast("date")).distinct().collect()]
+    name = names.file_name(F.col("path")).alias("file_name")
+    copies = landing.flat_files(days).select(*FILE_IDENTITY, name).join(loaded.select(name, "rows_loaded"), "file_name")
+    return copies.select(
+        *FILE_IDENTITY,
+        at(loaded_at).alias("loaded_at"),
+        run_id.alias("dag_run_id"),
+        F.lit(LOADED).alias("status"),
+        F.col("rows_loaded").alias("rows_parsed"),
+        "rows_loaded",
+        F.lit(0).cast("bigint").alias("errors_seen"),
+    )
 
 
-def _report(listing: DataFrame, candidates: DataFrame) -> DataFrame:
+def _report(listing: DataFrame, inspected: DataFrame) -> DataFrame:
     """Of several files with one name, the first by path that has rows loads, and those after it are skipped."""
-    inspected = (
-        inspect_leniently(candidates)
-        .groupBy("path")
-        .agg(
-            F.min("error").alias("error"),
-            F.sum("records").alias("records"),
-            F.max("dropped_columns").alias("dropped_columns"),
-            F.max("missing_columns").alias("missing_columns"),
-        )
-    )
     files = materialize(listing.join(inspected, "path", "left"), "backfill-files")
     with_rows = files.where(F.col("error").isNull() & (F.col("records") > 0))
     first_paths = with_rows.groupBy("file_name").agg(F.min("path").alias("first_path"))
@@ -118,7 +155,8 @@ def _report(listing: DataFrame, candidates: DataFrame) -> DataFrame:
         "source_file_ts",
         status.alias("status"),
         F.when(status == "loaded", F.col("records")).otherwise(0).alias("rows_loaded"),
-        F.when(status == "failed", F.coalesce("error", F.lit("no run time in the name"))).alias("reason"),
+        F.when(status == "failed", F.coalesce("error", F.lit("bad_name"))).alias("reason"),
+        "overlong_records",
         "dropped_columns",
         "missing_columns",
     )

@@ -7,6 +7,7 @@ from slotcast.functions import names
 from slotcast.operators.conform import union_batches
 from slotcast.schema import FILE_IDENTITY
 from slotcast.sources.csv_files import count_records
+from slotcast.sources.csv_pieces import in_pieces
 
 # The statuses of the load history.
 LOADED, LOAD_FAILED, LOAD_SKIPPED = "LOADED", "LOAD_FAILED", "LOAD_SKIPPED"
@@ -70,7 +71,7 @@ def reconcile(files: DataFrame, history: DataFrame, raw: DataFrame) -> DataFrame
     """Per file name: the rows that landed, that the history claims and that raw holds, and how they disagree."""
     file_name = names.file_name(F.col("path")).alias("file_name")
     counts = [
-        files.select(file_name, count_records(F.col("content")).alias("landed_rows")),
+        in_pieces(files).select(file_name, count_records(F.col("content")).alias("landed_rows")),
         successful_loads(history).select(file_name, F.coalesce("rows_loaded", F.lit(0)).alias("history_rows")),
         raw.select(F.col("source_file_name").alias("file_name"), F.lit(1).alias("raw_rows")).dropna(),
     ]

@@ -2,22 +2,26 @@
 
 A payload is a JSON object with a ``city`` object and a ``list`` of forecast entries. The functions here take rows
 whose ``document`` column holds it as a variant. They run in the JVM, and only the two reports shuffle.
+
+A flat column is found by its name alone: ``main_feels_like`` is any leaf whose nested keys, joined by "_", spell it.
+Names that start with ``city_`` are looked up in the city, and those with ``weather_`` in an entry's first condition.
 """
 
-from collections.abc import Sequence
-from functools import cache, reduce
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.errors import PayloadError
-from slotcast.functions.evaluation import fields_once, once
+from slotcast.functions.evaluation import fields_once
 from slotcast.functions.json_values import array_length, is_object, leaf_names
 from slotcast.functions.parsing import parse_fields, parse_time
-from slotcast.schema import CITY_COLUMNS, FLAT_COLUMNS, FLAT_TYPES
+from slotcast.schema import FLAT_TYPES
 
-# The nested objects of a payload, as they appear at the front of flat column names.
-_OBJECTS = ("city_coord", "city", "main", "weather", "clouds", "wind", "rain", "snow", "sys")
+# Column names with their types, in a form that can key a cache.
+_Types = tuple[tuple[str, str], ...]
 
 
 def payload_error(document: Column) -> Column:
@@ -47,9 +51,12 @@ def require_valid(documents: DataFrame, name: str) -> None:
         raise PayloadError(f"The payload with {name} {bad[name]} is malformed: {bad['error']}")
 
 
-def _keys(column: str) -> tuple[str, ...]:
-    parent = next((name for name in _OBJECTS if column.startswith(f"{name}_")), None)
-    return (column,) if parent is None else (*parent.split("_"), column.removeprefix(f"{parent}_"))
+def _spellings(column: str) -> Iterator[tuple[str, ...]]:
+    """Every path of keys that spells a column's name, within the city or an entry. The most nested comes first."""
+    front = ("weather[0]",) if column.startswith("weather_") else ()
+    first, *rest = column.removeprefix("weather_" if front else "city_").split("_")
+    for joints in product("._", repeat=len(rest)):
+        yield *front, *"".join([first, *map(str.__add__, joints, rest)]).split(".")
 
 
 def _text_struct(paths: Sequence[tuple[str, ...]]) -> str:
@@ -58,52 +65,81 @@ def _text_struct(paths: Sequence[tuple[str, ...]]) -> str:
     for key in dict.fromkeys(path[0] for path in paths):
         inner = [path[1:] for path in paths if path[0] == key and path[1:]]
         kind = _text_struct(inner) if inner else "string"
-        fields.append(f"`{key}`: array<{kind}>" if key == "weather" else f"`{key}`: {kind}")
+        fields.append(f"weather: array<{kind}>" if key == "weather[0]" else f"`{key}`: {kind}")
     return f"struct<{', '.join(fields)}>"
 
 
-def _text(column: str) -> Column:
-    """A flat column's text, from the struct ``_city`` or ``_entry``."""
+@cache
+def _leaves(types: _Types) -> Column:
+    """The variant ``_object`` read once for each depth of nesting, since a key may be a leaf or an object."""
+    paths = [path for name, _ in types for path in _spellings(name)]
+    structs = {depth: _text_struct([path for path in paths if len(path) == depth]) for depth in set(map(len, paths))}
+    return F.struct(*(F.col("_object").try_cast(kind).alias(f"_depth{depth}") for depth, kind in structs.items()))
+
+
+def _text(name: str, kind: str) -> Column:
+    """A column's text, from the first spelling in ``_leaves`` that holds something other than an object."""
 
-    def step(value: Column, key: str) -> Column:
-        return F.get(value[key], 0) if key == "weather" else value[key]
+    def leaf(path: tuple[str, ...]) -> Column:
+        text = F.col(f"_depth{len(path)}")
+        for key in path:
+            text = F.get(text["weather"], 0) if key == "weather[0]" else text[key]
+        # An object reads as its JSON. No number looks like that, but a string may.
+        nested = text.startswith("{")
+        if kind == "string":
+            nested &= is_object(F.col("_object"), f"$.{'.'.join(path)}")
+        return F.when(~nested, text)
 
-    if column in CITY_COLUMNS:
-        return reduce(step, _keys(column)[1:], F.col("_city"))
-    return reduce(step, _keys(column), F.col("_entry"))
+    return F.coalesce(*map(leaf, _spellings(name)))
 
 
 @cache
-def _parsed(columns: tuple[str, ...], whole_only: bool = False) -> Column:
-    return parse_fields({name: _text(name) for name in columns}, FLAT_TYPES, whole_only)
+def _texts(types: _Types) -> Column:
+    return F.struct(*(_text(name, kind).alias(name) for name, kind in types))
+
+
+@cache
+def _parsed(types: _Types, whole_only: bool = False) -> Column:
+    return parse_fields({name: F.col(name) for name, _ in types}, dict(types), whole_only)
+
+
+def _with_texts(objects: DataFrame, types: _Types) -> DataFrame:
+    """Replace the variant ``_object`` with the text of each column."""
+    others = [name for name in objects.columns if name != "_object"]
+    return objects.select("*", fields_once(_leaves(types))).select(*others, fields_once(_texts(types)))
+
+
+def _by_source(types: Mapping[str, str]) -> tuple[_Types, _Types]:
+    """The columns of the city and those of an entry. Neither is empty."""
+    types = {"city_id": "bigint", "dt_txt": "string", **types}
+    of_city = tuple(column for column in types.items() if column[0].startswith("city_"))
+    return of_city, tuple(column for column in types.items() if column not in of_city)
 
 
-def _city(columns: Sequence[str]) -> Column:
-    return F.try_variant_get("document", "$.city", _text_struct([_keys(name)[1:] for name in columns]))
+def _city() -> Column:
+    return F.try_variant_get("document", "$.city", "variant")
 
 
-def _entries(kind: str) -> Column:
-    """The entries of a valid payload, read as the given type; none for any other document."""
+def _entries() -> Column:
+    """The entries of a valid payload; none for any other document."""
     document = F.col("document")
-    return F.when(is_object(document, "$.city"), F.try_variant_get(document, "$.list", f"array<{kind}>"))
+    return F.when(is_object(document, "$.city"), F.try_variant_get(document, "$.list", "array<variant>"))
 
 
-def flatten(documents: DataFrame, keep: Sequence[str], columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
-    """The kept columns, ``entry_no`` and the flat columns for each entry of each valid payload.
+def flatten(documents: DataFrame, keep: Sequence[str], types: Mapping[str, str] = FLAT_TYPES) -> DataFrame:
+    """The kept columns, ``entry_no`` and the flat columns of ``types`` for each entry of each valid payload.
 
     The columns and their types are the same whichever keys a batch has. Only an entry's first weather condition
     is used, and an entry without a valid ``dt_txt`` is dropped.
     """
-    of_city = tuple(name for name in CITY_COLUMNS if name in (*columns, "city_id"))
-    of_entry = tuple(name for name in FLAT_COLUMNS if name in (*columns, "dt_txt") and name not in CITY_COLUMNS)
-    entries = _entries(_text_struct([_keys(name) for name in of_entry]))
+    of_city, of_entry = _by_source(types)
+    cities = _with_texts(documents.select(*keep, "document", _city().alias("_object")), of_city)
+    cities, carried = cities.select(*keep, "document", fields_once(_parsed(of_city))), [*keep, *dict(of_city)]
     return (
-        documents.select(*keep, "document", once(_city(of_city)).alias("_city"))
-        .select(*keep, "document", fields_once(_parsed(of_city)))
-        .select(*keep, *of_city, F.posexplode(entries).alias("_index", "_entry"))
-        .where(parse_time(F.col("_entry.dt_txt")).isNotNull())
-        .select(*keep, *of_city, "_index", fields_once(_parsed(of_entry)))
-        .select(*keep, (F.col("_index") + 1).alias("entry_no"), *columns)
+        _with_texts(cities.select(*carried, F.posexplode(_entries()).alias("_index", "_object")), of_entry)
+        .where(parse_time(F.col("dt_txt")).isNotNull())
+        .select(*carried, "_index", fields_once(_parsed(of_entry)))
+        .select(*keep, (F.col("_index") + 1).alias("entry_no"), *types)
     )
 
 
@@ -113,21 +149,22 @@ def losses(documents: DataFrame, batch: str) -> DataFrame:
     An entry without a valid time is ``dropped``. In the others, conditions after the first are ``ignored``, a value
     that is no number is ``nulled``, and a fraction in an integer column is ``rounded``.
     """
-    numbers = tuple(name for name in FLAT_COLUMNS if FLAT_TYPES[name] != "string")
-    entries = _entries(_text_struct([_keys(name) for name in FLAT_COLUMNS if name not in CITY_COLUMNS]))
+    numbers = tuple(column for column in FLAT_TYPES.items() if column[1] != "string")
+    of_city, of_entry = _by_source(dict(numbers))
+    cities = _with_texts(documents.select(batch, "document", _city().alias("_object")), of_city)
+    entries = cities.select(batch, *dict(of_city), F.explode(_entries()).alias("_object"))
 
     def loss(column: str, kind: str | Column) -> Column:
         return F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("loss"))
 
     def change(name: str) -> Column:
         kind = F.when(F.col("_kept")[name].isNull(), "nulled").otherwise("rounded")
-        return F.when(_text(name).isNotNull() & F.col("_exact")[name].isNull(), loss(name, kind))
+        return F.when(F.col(name).isNotNull() & F.col("_exact")[name].isNull(), loss(name, kind))
 
-    changes = F.array(F.when(F.array_size("_entry.weather") > 1, loss("weather", "ignored")), *map(change, numbers))
-    found = F.when(parse_time(_text("dt_txt")).isNull(), F.array(loss("dt_txt", "dropped"))).otherwise(changes)
+    changes = F.array(F.when(F.col("_conditions") > 1, loss("weather", "ignored")), *map(change, dict(numbers)))
+    found = F.when(parse_time(F.col("dt_txt")).isNull(), F.array(loss("dt_txt", "dropped"))).otherwise(changes)
     return (
-        documents.select(batch, "document", once(_city(CITY_COLUMNS)).alias("_city"))
-        .select(batch, "_city", F.explode(entries).alias("_entry"))
+        _with_texts(entries.withColumn("_conditions", array_length(F.col("_object"), "$.weather")), of_entry)
         .select("*", fields_once(F.struct(_parsed(numbers).alias("_kept"), _parsed(numbers, True).alias("_exact"))))
         .select(batch, F.inline(F.array_compact(found)))
         .groupBy(batch, "column_name", "loss")
@@ -135,27 +172,26 @@ def losses(documents: DataFrame, batch: str) -> DataFrame:
     )
 
 
-def field_drift(documents: DataFrame, batch: str) -> DataFrame:
+def field_drift(documents: DataFrame, batch: str, columns: Collection[str] = FLAT_TYPES) -> DataFrame:
     """Per batch, the ``unexpected`` fields with the number of entries having them, and the ``missing`` columns.
 
     Entries are first counted by shape, so only one entry of each shape is searched for its field names.
     """
     document, entry = F.col("document"), F.col("entry")
-    city = F.try_variant_get(document, "$.city", "variant")
     condition = F.try_variant_get(entry, "$.weather[0]", "variant")
     shapes = (
-        documents.select(batch, document, leaf_names(city, "city_").alias("city_fields"))
-        .select(batch, "city_fields", F.explode(_entries("variant")).alias("entry"))
+        documents.select(batch, document, leaf_names(_city(), "city_").alias("city_fields"))
+        .select(batch, "city_fields", F.explode(_entries()).alias("entry"))
         .groupBy(batch, "city_fields", F.schema_of_variant(entry), F.schema_of_variant(condition))
         .agg(F.count("*").alias("entries"), F.first(entry).alias("entry"))
     )
     present = F.array_distinct(
         F.concat(F.array_remove(leaf_names(entry), "weather"), "city_fields", leaf_names(condition, "weather_"))
     )
-    is_known = F.col("field").isin(*FLAT_COLUMNS)
+    is_known = F.col("field").isin(*columns)
     return (
         shapes.select(batch, "entries", present.alias("present"))
-        .withColumn("field", F.explode(F.array_union("present", F.lit(list(FLAT_COLUMNS)))))
+        .withColumn("field", F.explode(F.array_union("present", F.lit(list(columns)))))
         .groupBy(batch, "field")
         .agg(F.sum(F.when(F.array_contains("present", F.col("field")), F.col("entries")).otherwise(0)).alias("entries"))
         .where(~is_known | (F.col("entries") == 0))

@@ -1,49 +1,50 @@
 """Fetching, flattening and loading, over the tables of a dataset folder.
 
 Loads append to a raw table in scratch space that starts as the dataset's. The dataset itself is never changed.
+What a query sets aside is listed in full under its ``report_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions.times import Moment
 from slotcast.ingest import answers, history, payloads
-from slotcast.ingest.backfill import backfill
+from slotcast.ingest.backfill import backfill, list_findings
 from slotcast.ingest.raw_store import RawStore
 from slotcast.ingest.replay import replay
 from slotcast.ingest.strict_load import load_dates
 from slotcast.operators.joins import broadcast_if_small, null_safe_join
-from slotcast.reporting import warn_about
+from slotcast.reporting import store_report
 from slotcast.session import materialize, scratch_folder, small_frame
 from slotcast.sources import api
-from slotcast.sources.dataset import read_raw, read_spread, read_table, table_path
-from slotcast.sources.json_files import with_document
+from slotcast.sources.dataset import read_raw, read_table
+from slotcast.sources.json_files import allow_repeated_keys, with_document
 from slotcast.sources.landing import LandingZone
 from slotcast.sources.queries import LOAD_TIME
-from slotcast.sources.tables import Table
-
-_DATASET_BATCH = "dataset"
+from slotcast.sources.tables import Batches
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_document(read_spread(spark, data_dir, "api_responses"), "body")
+    allow_repeated_keys(spark)
+    return with_document(read_table(spark, data_dir, "api_responses"), "body")
 
 
-def _raw_store(spark: SparkSession, data_dir: str, with_history: bool = False) -> RawStore:
-    store = RawStore(spark, scratch_folder(spark, "raw"))
-    history_path = table_path(data_dir, "load_history") if with_history else None
-    store.adopt(_DATASET_BATCH, table_path(data_dir, "raw_forecasts"), history_path)
-    return store
+def _raw_store(spark: SparkSession, data_dir: str) -> RawStore:
+    rows, loads = read_raw(spark, data_dir), read_table(spark, data_dir, "load_history")
+    return RawStore(spark, scratch_folder(spark, "raw"), earlier_rows=rows, earlier_history=loads)
 
 
-def _appended(store: RawStore) -> DataFrame:
-    return store.table.read(store.table.batches() - {_DATASET_BATCH})
+def _backfill(store: RawStore, data_dir: str, loaded_at: Moment, report_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """What became of each file, and the findings as they were stored."""
+    report = backfill(read_table(store.spark, data_dir, "csv_files"), store, loaded_at)
+    return report, store_report(list_findings(report), "backfill_findings", report_dir)
 
 
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and store every recorded run, and report how each location fared."""
-    recorded = read_spread(spark, data_dir, "api_responses")
+    allow_repeated_keys(spark)
+    recorded = read_table(spark, data_dir, "api_responses")
     run_ids = [row.dag_run_id for row in recorded.select("dag_run_id").distinct().collect()]
-    table = Table(spark, scratch_folder(spark, "answers"), answers.STORED_ANSWER_SCHEMA)
+    table = Batches(spark, scratch_folder(spark, "answers"), answers.STORED_ANSWER_SCHEMA)
     stored = answers.fetch_once(table, api.recorded(recorded), run_ids)
     return answers.report_requests(stored, read_table(spark, data_dir, "locations"))
 
@@ -56,12 +57,12 @@ def validate_payloads(spark: SparkSession, data_dir: str, strict: bool = False)
     return payloads.validate(bodies, ["response_id", "dag_run_id"])
 
 
-def flatten_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_forecasts(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """One flat row per forecast entry of every valid body. The other bodies are reported."""
-    bodies = _bodies(spark, data_dir)
-    refused = payloads.validate(bodies, ["response_id"]).dropna(subset=["error"]).drop("entries")
-    warn_about(materialize(refused, "refused-bodies"), "Bodies that aren't payloads")
-    return payloads.flatten(bodies, ["response_id"])
+    documents = materialize(_bodies(spark, data_dir).select("response_id", "document"), "documents")
+    refused = payloads.validate(documents, ["response_id"]).dropna(subset=["error"]).drop("entries")
+    store_report(refused, "refused_bodies", report_dir)
+    return payloads.flatten(documents, ["response_id"])
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,18 +75,15 @@ def flatten_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.losses(_bodies(spark, data_dir), "dag_run_id")
 
 
-def replay_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_raw_json(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Flat, stamped rows rebuilt from the landed JSON files, without calling the API."""
-    folder = scratch_folder(spark, "replay")
-    set_aside = Table(spark, f"{folder}/set_aside")
-    rows = replay(read_spread(spark, data_dir, "json_files"), LandingZone(spark, folder), set_aside, "all")
-    warn_about(set_aside.read(), "Files and documents not replayed")
-    return rows
+    landing = LandingZone(spark, scratch_folder(spark, "replay"))
+    return replay(read_table(spark, data_dir, "json_files"), landing, "all", report_dir)
 
 
 def load_partition_once(spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME) -> DataFrame:
     """Strictly load every landing date's unseen files, then load again to show that nothing is added."""
-    files, store = read_spread(spark, data_dir, "csv_files"), _raw_store(spark, data_dir, with_history=True)
+    files, store = read_table(spark, data_dir, "csv_files"), _raw_store(spark, data_dir)
     first, repeat = load_dates(files, store, loaded_at), load_dates(files, store, loaded_at)
     return small_frame(
         spark,
@@ -99,24 +97,36 @@ def force_reload_partition(spark: SparkSession, data_dir: str, loaded_at: Moment
     """Reload every clean landing date by force, and count each affected file's rows and slots before and after."""
     store = _raw_store(spark, data_dir)
     before = store.rows()
-    load_dates(read_spread(spark, data_dir, "csv_files"), store, loaded_at, force=True)
-    added = _appended(store)
+    load_dates(read_table(spark, data_dir, "csv_files"), store, loaded_at, force=True)
+    added = store.rows_of(store.loads())
     affected = broadcast_if_small(added.select("source_file_name").distinct())
     before = null_safe_join(before, affected, ["source_file_name"], "left_semi")
     return history.compare_counts(before, added)
 
 
-def backfill_files(spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME) -> DataFrame:
+def backfill_files(
+    spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME, report_dir: str | None = None
+) -> DataFrame:
     """Leniently load every output file that raw lacks, and report what became of each."""
-    report = backfill(read_spread(spark, data_dir, "csv_files"), _raw_store(spark, data_dir).table, loaded_at)
+    report, _ = _backfill(_raw_store(spark, data_dir), data_dir, loaded_at, report_dir)
     return report.select("path", "source_file_ts", "status", "rows_loaded")
 
 
-def load_file(spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME) -> DataFrame:
+def backfill_findings(
+    spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME, report_dir: str | None = None
+) -> DataFrame:
+    """Why each file of a backfill failed, and every column that a loaded file lost or lacked."""
+    _, findings = _backfill(_raw_store(spark, data_dir), data_dir, loaded_at, report_dir)
+    return findings
+
+
+def load_file(
+    spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME, report_dir: str | None = None
+) -> DataFrame:
     """The rows that a lenient load appends: conformed to the flat columns and stamped with new lineage."""
     store = _raw_store(spark, data_dir)
-    backfill(read_spread(spark, data_dir, "csv_files"), store.table, loaded_at)
-    return _appended(store)
+    _backfill(store, data_dir, loaded_at, report_dir)
+    return store.rows_of(store.loads())
 
 
 def unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +143,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether landed files, load history and raw agree on each file's rows."""
-    files, loads = read_spread(spark, data_dir, "csv_files"), read_table(spark, data_dir, "load_history")
+    files, loads = read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "load_history")
     return history.reconcile(files, loads, read_raw(spark, data_dir))
 
 

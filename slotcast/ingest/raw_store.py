@@ -1,37 +1,99 @@
 """The append-only raw table and the history of its loads."""
 
+import json
+import re
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.schema import LOAD_HISTORY_SCHEMA, RAW_SCHEMA
-from slotcast.sources.tables import Table
+from slotcast.schema import FLAT_TYPES, LINEAGE_TYPES, LOAD_HISTORY_SCHEMA, RAW_TYPES, ddl
+from slotcast.sources.filesystem import FileSystem
+from slotcast.sources.tables import Batches
+
+
+def count_loads(raw: DataFrame) -> DataFrame:
+    """The ``count`` of rows of each run and ``ingested_at``, which is all that the gates need."""
+    return raw.groupBy("dag_run_id", "ingested_at").count()
 
 
 class RawStore:
-    """Raw rows and their load history, which change together.
+    """Raw rows and their load history, which change together. Loads are named so that they sort in their order.
 
-    A load writes its history first and its rows second, under one batch name, and history counts only for
-    batches that the raw table has. So a stop in between leaves a file neither loaded nor marked as loaded.
+    A load writes its history first and its rows second, under one name, and history counts only for loads that the
+    raw table has. So a stop in between leaves a file neither loaded nor marked as loaded.
+
+    ``types`` are the columns that the table began with. ``earlier_rows`` and ``earlier_history`` are kept elsewhere,
+    and count as loaded before everything here.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/forecasts", RAW_SCHEMA)
-        self._history = Table(spark, f"{path}/load_history", LOAD_HISTORY_SCHEMA)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        types: Mapping[str, str] = RAW_TYPES,
+        earlier_rows: DataFrame | None = None,
+        earlier_history: DataFrame | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self._files = FileSystem(spark, path)
+        self._first_types = types
+        self._earlier_rows = earlier_rows
+        self._earlier_history = earlier_history
+        self._history = Batches(spark, f"{path}/load_history", LOAD_HISTORY_SCHEMA)
+        self._counts = Batches(spark, f"{path}/counts", "dag_run_id string, ingested_at timestamp_ntz, count bigint")
+
+    def types(self) -> dict[str, str]:
+        """The table's columns, with the added ones last."""
+        types = dict(self._first_types)
+        for addition in self._files.glob(f"{self.path}/added_columns/*.json"):
+            types |= json.loads(self._files.read_text(addition))
+        return types
+
+    def flat_types(self) -> dict[str, str]:
+        """The flat columns in force: those that payloads are flattened to and that files are expected to have."""
+        return FLAT_TYPES | {name: kind for name, kind in self.types().items() if name not in LINEAGE_TYPES}
+
+    def add_columns(self, added: Mapping[str, str]) -> None:
+        """Capture more fields from now on. Stored rows aren't rewritten, and read as null in them."""
+        types = self.types()
+        new = {name: kind for name, kind in added.items() if types.get(name) != kind}
+        taken = [name.lower() for name in (*types, *new)]
+        for name, kind in new.items():
+            if kind not in FLAT_TYPES.values() or taken.count(name.lower()) > 1 or not re.fullmatch(r"[^\W_]\w*", name):
+                raise ValueError(f"The column {name} of type {kind} can't be added")
+        if new:
+            self._files.create_text(f"{self.path}/added_columns/{len(types):06d}.json", json.dumps(new))
+
+    def loads(self) -> list[str]:
+        return sorted(self._table().names())
+
+    def rows_of(self, loads: Iterable[str]) -> DataFrame:
+        return self._table().read(loads)
 
     def rows(self) -> DataFrame:
-        return self.table.read()
+        return _after(self._earlier_rows, self._table().read())
 
     def history(self) -> DataFrame:
-        return self._history.read(self.table.batches())
-
-    def record_load(self, rows: DataFrame, history: DataFrame) -> None:
-        batch = [f"load-{uuid.uuid4().hex}"]
-        self._history.append(history, batch)
-        self.table.append(rows, batch)
-
-    def adopt(self, batch: str, rows_path: str, history_path: str | None = None) -> None:
-        """Start from existing Parquet data, without copying or changing it."""
-        if history_path is not None:
-            self._history.adopt(history_path, batch)
-        self.table.adopt(rows_path, batch)
+        return _after(self._earlier_history, self._history.read(self.loads()))
+
+    def counts(self) -> DataFrame:
+        """``count_loads`` of the table, possibly in several rows. Each load is counted only once."""
+        loads = self.loads()
+        for load in sorted(set(loads) - self._counts.names()):
+            self._counts.append(count_loads(self.rows_of([load])), load)
+        return _after(None if self._earlier_rows is None else count_loads(self._earlier_rows), self._counts.read(loads))
+
+    def record_load(self, rows: DataFrame, history: DataFrame | None = None) -> None:
+        load = f"{len(self.loads()) + 1:010d}-{uuid.uuid4().hex[:8]}"
+        if history is not None:
+            self._history.append(history, load)
+        self._table().append(rows, load)
+
+    def _table(self) -> Batches:
+        return Batches(self.spark, f"{self.path}/forecasts", ddl(self.types()))
+
+
+def _after(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if earlier is None else earlier.unionByName(rows, allowMissingColumns=True)

@@ -1,26 +1,35 @@
 """Rebuild flat rows from landed JSON, for when a run fetched well but transformed badly."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions import names
 from slotcast.ingest.payloads import flatten, payload_error
 from slotcast.operators.conform import stamp_lineage
-from slotcast.schema import RAW_COLUMNS
+from slotcast.reporting import store_report
+from slotcast.schema import FLAT_TYPES, LINEAGE_COLUMNS
 from slotcast.session import cached, concurrently, materialize
-from slotcast.sources.json_files import split_documents
+from slotcast.sources.json_files import allow_repeated_keys, split_documents
 from slotcast.sources.landing import LandingZone
-from slotcast.sources.tables import Table
 
 REPLAY_RUN_ID = "replay"
 
 
-def replay(files: DataFrame, landing: LandingZone, set_aside: Table, batch: str) -> DataFrame:
+def replay(
+    files: DataFrame,
+    landing: LandingZone,
+    batch: str,
+    report_dir: str | None = None,
+    types: Mapping[str, str] = FLAT_TYPES,
+) -> DataFrame:
     """Flatten the payloads in JSON files, land the rows as CSV beside their dates' other files, and return them.
 
     Rows are stamped with the run time in their file's name, so they rank as old as they are. Whatever can't be
-    used is listed in ``set_aside`` with the reason. Replaying under the same batch name lands nothing twice.
+    used is listed under ``report_dir`` with the reason. Replaying under the same batch name lands nothing twice.
     """
+    allow_repeated_keys(landing.spark)
     documents = split_documents(files).withColumn("run_ts", names.payload_time(names.file_name(F.col("path"))))
     reason = F.when(F.col("run_ts").isNull(), "no_run_time").otherwise(payload_error(F.col("document")))
     with cached(documents):
@@ -30,13 +39,13 @@ def replay(files: DataFrame, landing: LandingZone, set_aside: Table, batch: str)
             names.output_name(F.col("run_ts")).alias("name"),
             F.coalesce(names.landing_date(F.col("path")), F.col("run_ts").cast("date")).alias("landing_date"),
         )
-        flat = flatten(usable, ["run_ts", "name", "landing_date"])
+        flat = flatten(usable, ["run_ts", "name", "landing_date"], types)
         stamped = stamp_lineage(flat, F.col("name"), F.col("run_ts"), F.lit(REPLAY_RUN_ID))
-        rows = materialize(stamped.select("landing_date", *RAW_COLUMNS), "replayed")
+        rows = materialize(stamped.select("landing_date", *types, *LINEAGE_COLUMNS), "replayed")
         refused = documents.select("path", "position", reason.alias("reason")).dropna(subset=["reason"])
         concurrently(
             landing.spark,
-            lambda: set_aside.append(refused, [batch]),
+            lambda: store_report(refused, "not_replayed", report_dir),
             lambda: landing.land_rows(rows, F.col("landing_date"), F.lit("replay.csv"), F.lit(batch)),
         )
     return rows.drop("landing_date")

@@ -15,7 +15,7 @@ from slotcast.ingest.raw_store import RawStore
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.schema import FILE_IDENTITY
 from slotcast.session import cached
-from slotcast.sources.csv_files import good_records, is_bad, parse_by_name
+from slotcast.sources.csv_files import parse_by_name
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def load_dates(
     """Load the unseen files of every landing date. One bad file keeps its whole date out, but no other date.
 
     The listing alone decides what is new, so a repeat reads no content. ``force`` disregards the history and
-    appends rows a second time. ``run_id`` is recorded in the history, and may be an expression of ``path``.
+    appends rows a second time. ``run_id`` is recorded in the history, and may be an expression of a file's identity.
     """
     files = with_landing_date(files)
     listing = files.select(*FILE_IDENTITY, "landing_date")
@@ -76,9 +76,11 @@ def load_dates(
     if not force:
         wanted = broadcast_if_small(new.select(*FILE_IDENTITY), sum(new_counts.values()))
         files = files.join(wanted, list(FILE_IDENTITY), "left_semi")
-    parsed = parse_by_name(files, keep_tokens_in).withColumn("rows_parsed", F.array_size("records").cast("bigint"))
-    with cached(parsed):
-        totals = parsed.groupBy("landing_date").agg(F.count("*"), F.count_if(is_bad()), F.sum("rows_parsed"))
+    with cached(parse_by_name(files, keep_tokens_in, store.types())) as parsed:
+        verdicts = parsed.groupBy(*FILE_IDENTITY, "landing_date").agg(
+            F.sum(F.array_size("records")).alias("rows_parsed"), F.sum(F.array_size("problems")).alias("errors_seen")
+        )
+        totals = verdicts.groupBy("landing_date").agg(F.count("*"), F.count_if(_is_bad()), F.sum("rows_parsed"))
         for day, count, bad, rows in totals.collect():
             added = (0, 0) if bad else (count, rows)
             results[day] = LoadResult(day, "aborted" if bad else "loaded", count, bad, *added)
@@ -86,18 +88,22 @@ def load_dates(
         if aborted:
             logger.warning("Bad files keep these landing dates from loading: %s", ", ".join(aborted))
         accepted = ~F.col("landing_date").cast("string").isin(aborted)
-        history = _history_rows(parsed, accepted, loaded_at, F.lit(run_id))
-        store.record_load(good_records(parsed.where(accepted), keep=()), history)
+        history = _history_rows(verdicts, accepted, loaded_at, F.lit(run_id))
+        store.record_load(parsed.where(accepted).select(F.inline("records")), history)
     return list(results.values())
 
 
-def _history_rows(parsed: DataFrame, accepted: Column, loaded_at: Moment, run_id: Column) -> DataFrame:
-    return parsed.select(
+def _is_bad() -> Column:
+    return F.col("errors_seen") > 0
+
+
+def _history_rows(verdicts: DataFrame, accepted: Column, loaded_at: Moment, run_id: Column) -> DataFrame:
+    return verdicts.select(
         *FILE_IDENTITY,
         at(loaded_at).alias("loaded_at"),
         run_id.cast("string").alias("dag_run_id"),
-        F.when(accepted, LOADED).when(is_bad(), LOAD_FAILED).otherwise(LOAD_SKIPPED).alias("status"),
+        F.when(accepted, LOADED).when(_is_bad(), LOAD_FAILED).otherwise(LOAD_SKIPPED).alias("status"),
         "rows_parsed",
         F.when(accepted, F.col("rows_parsed")).otherwise(0).alias("rows_loaded"),
-        F.array_size("problems").cast("bigint").alias("errors_seen"),
+        "errors_seen",
     )

@@ -1,99 +1,68 @@
-"""Staging as a series of builds sees it.
+"""The models as one build sees them, before they are checked and published."""
 
-After an outage several builds are due, each on more rows than the one before. Rather than deduplicating raw for
-each, one pass finds every version that is newest for at least one build, and the span of builds for which it is.
-Raw rows say in ``first_build`` the position of the first build that sees them.
-"""
-
-from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from slotcast.functions.times import Moment, at
-from slotcast.models.layers import derive_models
-from slotcast.models.staging import STAGING_COLUMNS, StagingStore, raw_names, type_rows
-from slotcast.models.versions import newest_first, slot_key
-from slotcast.operators.ranking import first_per_key
-from slotcast.schema import RAW_COLUMNS
+from slotcast.functions.times import Moment, as_utc, at
+from slotcast.models import cities, forecasts
+from slotcast.models.staging import STAGING_COLUMNS, StagingStore, on_forecast_days, type_rows
 from slotcast.session import concurrently, materialize
+from slotcast.sources.tables import Table
 
-_AGGREGATED = ("city_dimension", "daily_summary")
+# The time by whose day a build can divide a model. It always has the other models whole.
+DAY_COLUMNS = {"staging": "local_dt", "enriched": "local_dt", "fact": "local_dt", "daily_summary": "forecast_date"}
 
 
 class Build(NamedTuple):
-    """A build of the models: the run whose load it follows, and the moment that counts as now."""
+    """The six models over some stored ``versions``, with the moment that counts as now.
+
+    If ``days`` are given, the models in ``DAY_COLUMNS`` hold just the rows of those days.
+    """
 
-    run_id: str | None
-    now: Moment
+    models: dict[str, DataFrame]
+    versions: Table
+    now: datetime
+    days: list[str] | None = None
 
 
-def build_time(builds: Sequence[Build]) -> Column:
-    """The time of the build at the position in a row's ``build`` column."""
-    return F.array(*(at(build.now) for build in builds))[F.col("build")]
+def derive_models(staging: DataFrame, now: Moment) -> dict[str, DataFrame]:
+    """The six models as queries over staging. Nothing is computed or stored yet."""
+    return _models_by_day(staging) | {
+        "city_dimension": cities.describe_cities(staging),
+        "current_conditions": forecasts.nearest_forecasts(staging, at(now)),
+    }
 
 
-def build_run_id(builds: Sequence[Build]) -> Column:
-    return F.lit([build.run_id for build in builds]).cast("array<string>")[F.col("build")]
+def _models_by_day(staging: DataFrame) -> dict[str, DataFrame]:
+    fact = staging.select(*forecasts.FACT_COLUMNS)
+    return {
+        "staging": staging,
+        "enriched": forecasts.enrich(staging),
+        "fact": fact,
+        "daily_summary": forecasts.summarize_days(fact),
+    }
 
 
-def first_build_by_time(builds: Sequence[Build]) -> Column:
-    """The position of the first build at or after a row's ``ingested_at``; null if there is none."""
-    return F.coalesce(*(F.when(F.col("ingested_at") <= at(build.now), number) for number, build in enumerate(builds)))
+def stored_conditions(versions: Table, now: Moment) -> DataFrame:
+    """Current conditions, from just the one or two stored days around now."""
+    days = {str((as_utc(now) + shift).date()) for shift in (-forecasts.CURRENT_REACH, forecasts.CURRENT_REACH)}
+    return forecasts.nearest_forecasts(type_rows(on_forecast_days(versions, days), STAGING_COLUMNS), at(now))
 
 
-class BuiltModels:
-    """The models of the builds at some positions, not yet published.
+def full_build(raw: DataFrame, store: StagingStore, now: Moment) -> Build:
+    """Stage all of raw into a store. The two aggregates are computed once, for the checks and for publishing alike."""
+    store.rebuild(raw)
+    models, aggregates = derive_models(store.read(STAGING_COLUMNS), now), ("city_dimension", "daily_summary")
+    stored = concurrently(raw.sparkSession, *(partial(materialize, models[name], name) for name in aggregates))
+    return Build(models | dict(zip(aggregates, stored, strict=True)), store.table, as_utc(now))
 
-    Staging, and the two models that aggregate it, are computed once and written to scratch. Checks and publishing
-    then read only the columns they need, and exactly what was checked gets published. With a ``store``, ``raw`` has
-    just the rows that it lacks.
-    """
 
-    def __init__(
-        self, raw: DataFrame, builds: Sequence[Build], numbers: Sequence[int], store: StagingStore | None = None
-    ):
-        self.builds = builds
-        self.numbers = numbers
-        build = F.explode(F.sequence("first_build", "last_build")).alias("build")
-        staging = _stored_spans(raw, max(numbers) + 1, store).select(build, *STAGING_COLUMNS)
-
-        # The six models of all these builds, told apart by the column ``build``.
-        self.by_build = derive_models(staging.where(F.col("build").isin(list(numbers))), build_time(builds), ["build"])
-        writes = (partial(materialize, self.by_build[name], name) for name in _AGGREGATED)
-        self.by_build.update(zip(_AGGREGATED, concurrently(raw.sparkSession, *writes), strict=True))
-
-    def of(self, number: int) -> dict[str, DataFrame]:
-        """The six models of one build."""
-        return {name: rows.where(F.col("build") == number).drop("build") for name, rows in self.by_build.items()}
-
-    def snapshots(self, numbers: Collection[int]) -> DataFrame:
-        """The dimension of several builds, with each build's time as ``snapshot_at``."""
-        last_of_each_time = {self.builds[number].now: number for number in sorted(numbers)}
-        dimensions = self.by_build["city_dimension"].where(F.col("build").isin(*last_of_each_time.values()))
-        return dimensions.withColumn("snapshot_at", build_time(self.builds))
-
-
-def _stored_spans(raw: DataFrame, builds: int, store: StagingStore | None) -> DataFrame:
-    """``_spans`` of raw and a store together. Stored days on which raw has no rows are read where they lie."""
-    if store is None or not store.table.exists():
-        return materialize(_spans(raw, builds), "staging")
-    days = store.table.days_of(raw)
-    always = {"first_build": F.lit(0), "last_build": F.lit(builds - 1)}
-    touched = store.table.read(days).withColumns(always).select(*RAW_COLUMNS, "first_build").unionByName(raw)
-    untouched = type_rows(store.table.read(store.table.parts() - set(days)), STAGING_COLUMNS)
-    return materialize(_spans(touched, builds), "staging").unionByName(untouched.withColumns(always))
-
-
-def _spans(raw: DataFrame, builds: int) -> DataFrame:
-    """Typed versions, each the newest of its slot from ``first_build`` to ``last_build``."""
-    order = newest_first(raw_names(STAGING_COLUMNS))
-    seen = raw.where(F.col("first_build") < builds)
-    finalists = first_per_key(seen, [*slot_key(), "first_build"], order)
-    # A slot has at most one finalist per build, and each lasts until the first build that sees a newer one.
-    newer = Window.partitionBy(*slot_key()).orderBy(*order, "first_build").rowsBetween(Window.unboundedPreceding, -1)
-    superseded_at = F.coalesce(F.min("first_build").over(newer), F.lit(builds)) if builds > 1 else F.lit(builds)
-    spans = finalists.withColumn("last_build", superseded_at - 1).where(F.col("first_build") <= F.col("last_build"))
-    return type_rows(spans, (*STAGING_COLUMNS, "first_build", "last_build"))
+def incremental_build(store: StagingStore, dimension: DataFrame, now: Moment) -> Build:
+    """The days that have changed since the store was last settled. No other day is read, except those around now."""
+    days = store.changed_days()
+    models = _models_by_day(materialize(type_rows(on_forecast_days(store.table, days), STAGING_COLUMNS), "staging"))
+    whole = {"city_dimension": dimension, "current_conditions": stored_conditions(store.table, now)}
+    return Build(models | whole, store.table, as_utc(now), days)

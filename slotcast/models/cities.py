@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import at, calendar_seconds, end_of_day
@@ -10,19 +10,26 @@ from slotcast.models.staging import type_rows
 from slotcast.models.versions import newest_first
 from slotcast.operators.history import take_snapshots, versions_from
 from slotcast.operators.ranking import first_per_key
+from slotcast.schema import RAW_COLUMNS, RAW_SCHEMA
 from slotcast.session import materialize
 from slotcast.sources.tables import Table
 
-DIMENSION_COLUMNS = tuple(
-    "city_id city_name city_country city_population city_timezone city_coord_lat city_coord_lon".split()
+DIMENSION_COLUMNS = (
+    "city_id",
+    "city_name",
+    "city_country",
+    "city_population",
+    "city_timezone",
+    "city_coord_lat",
+    "city_coord_lon",
 )
 TRACKED_COLUMNS = ("city_name", "city_population")
 ATTRIBUTE_COLUMNS = ("city_id", *TRACKED_COLUMNS)
 
 
-def describe_cities(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def describe_cities(staging: DataFrame) -> DataFrame:
     """The dimension: each city as its furthest slot describes it. A slot without a time counts as furthest."""
-    return first_per_key(staging, [*by, "city_id"], [F.desc_nulls_first("dt_utc")]).select(*by, *DIMENSION_COLUMNS)
+    return first_per_key(staging, ["city_id"], [F.desc_nulls_first("dt_utc")]).select(*DIMENSION_COLUMNS)
 
 
 def _furthest_first(columns: Sequence[str]) -> list[Column]:
@@ -34,14 +41,31 @@ def describe_cities_from_raw(raw: DataFrame, columns: Sequence[str] = DIMENSION_
     return type_rows(first_per_key(raw, ["city_id"], _furthest_first(columns)), columns)
 
 
+class CityStore:
+    """The raw row that describes each city, kept as a table so that the dimension needs no pass over all slots."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = Table(spark, path, RAW_SCHEMA)
+
+    def last_batch(self) -> str:
+        return self._table.note().get("batch", "")
+
+    def apply(self, raw: DataFrame, batch: str) -> None:
+        known = self._table.read().unionByName(raw.select(*RAW_COLUMNS))
+        self._table.replace(first_per_key(known, ["city_id"], _furthest_first(DIMENSION_COLUMNS)), batch=batch)
+
+    def read(self) -> DataFrame:
+        return type_rows(self._table.read(), DIMENSION_COLUMNS)
+
+
 def distinct_attributes(staging: DataFrame) -> DataFrame:
     """Every name and population that a city has in staging. Past slots keep old values, so cities can repeat."""
     return staging.select(*ATTRIBUTE_COLUMNS).distinct()
 
 
-def snapshot_cities(history: Table, dimension: DataFrame) -> None:
+def snapshot_cities(history: Table, dimension: DataFrame, **note) -> None:
     """Record in the stored history the names and populations of a dimension that has a ``snapshot_at`` column."""
-    take_snapshots(history, dimension.where(F.col("city_id").isNotNull()), "city_id", TRACKED_COLUMNS)
+    take_snapshots(history, dimension.where(F.col("city_id").isNotNull()), "city_id", TRACKED_COLUMNS, **note)
 
 
 def midnight_states(raw: DataFrame) -> DataFrame:
@@ -62,13 +86,8 @@ def derive_city_history(raw: DataFrame) -> DataFrame:
     return versions_from(midnight_states(raw), "city_id", TRACKED_COLUMNS)
 
 
-def snapshot_every_midnight(history: Table, raw: DataFrame, snapshots_per_write: int = 1) -> None:
-    """Take the snapshot of each load day in turn. Raw is read once.
-
-    The history is stored, and read back, after every ``snapshots_per_write`` of them; the result is the same.
-    """
+def snapshot_every_midnight(history: Table, raw: DataFrame) -> None:
+    """Take the snapshot of each load day in turn, storing the history after each. Raw is read once."""
     states = materialize(midnight_states(raw), "city-states")
-    midnights = sorted(row.snapshot_at for row in states.select("snapshot_at").distinct().collect())
-    for start in range(0, len(midnights), snapshots_per_write):
-        due = midnights[start : start + snapshots_per_write]
-        snapshot_cities(history, states.where(F.col("snapshot_at").between(at(due[0]), at(due[-1]))))
+    for (midnight,) in sorted(states.select("snapshot_at").distinct().collect()):
+        snapshot_cities(history, states.where(F.col("snapshot_at") == at(midnight)))

@@ -1,40 +1,93 @@
-"""Models with a row per forecast or per day: the enriched view, the fact, the summary and current conditions.
-
-The columns ``by`` keep several states of staging apart, so that one query can derive a model for each of them.
-"""
+"""Models with a row per forecast or per day: the enriched view, the fact, the summary and current conditions."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.labels import TEMPERATURE_BANDS, WIND_BANDS, precip_type
 from slotcast.functions.measures import integer_mean, mean, total
-from slotcast.functions.times import at
+from slotcast.functions.times import as_utc, at
 from slotcast.models.staging import stage
-from slotcast.operators.merge import merge_by_day, upsert
+from slotcast.operators.merge import upsert
 from slotcast.operators.ranking import first_per_key
 from slotcast.session import cached
-from slotcast.sources.tables import Table
+from slotcast.sources.tables import Table, day_name
 
 # The columns that each model copies from staging, in the model's order.
-ENRICHED_COLUMNS = tuple(
-    "local_dt city_id city_name city_country main_temp main_temp_min main_temp_max main_feels_like main_humidity "
-    "wind_speed wind_gust clouds_all rain_3h snow_3h weather_main weather_description weather_id pop".split()
+ENRICHED_COLUMNS = (
+    "local_dt",
+    "city_id",
+    "city_name",
+    "city_country",
+    "main_temp",
+    "main_temp_min",
+    "main_temp_max",
+    "main_feels_like",
+    "main_humidity",
+    "wind_speed",
+    "wind_gust",
+    "clouds_all",
+    "rain_3h",
+    "snow_3h",
+    "weather_main",
+    "weather_description",
+    "weather_id",
+    "pop",
 )
-FACT_COLUMNS = tuple(
-    "local_dt city_country city_name city_id main_temp main_temp_min main_temp_max main_feels_like main_humidity "
-    "clouds_all rain_3h snow_3h wind_speed wind_gust weather_main weather_description weather_id ingested_at".split()
+FACT_COLUMNS = (
+    "local_dt",
+    "city_country",
+    "city_name",
+    "city_id",
+    "main_temp",
+    "main_temp_min",
+    "main_temp_max",
+    "main_feels_like",
+    "main_humidity",
+    "clouds_all",
+    "rain_3h",
+    "snow_3h",
+    "wind_speed",
+    "wind_gust",
+    "weather_main",
+    "weather_description",
+    "weather_id",
+    "ingested_at",
 )
-CURRENT_COLUMNS = tuple(
-    "local_dt city_id city_name city_country main_temp main_feels_like main_humidity wind_speed wind_gust "
-    "clouds_all rain_3h snow_3h weather_main weather_description pop".split()
+CURRENT_COLUMNS = (
+    "local_dt",
+    "city_id",
+    "city_name",
+    "city_country",
+    "main_temp",
+    "main_feels_like",
+    "main_humidity",
+    "wind_speed",
+    "wind_gust",
+    "clouds_all",
+    "rain_3h",
+    "snow_3h",
+    "weather_main",
+    "weather_description",
+    "pop",
 )
-SUMMARY_INPUTS = tuple(
-    "local_dt city_id city_name city_country main_temp main_temp_min main_temp_max main_feels_like main_humidity "
-    "wind_speed clouds_all rain_3h snow_3h".split()
+SUMMARY_INPUTS = (
+    "local_dt",
+    "city_id",
+    "city_name",
+    "city_country",
+    "main_temp",
+    "main_temp_min",
+    "main_temp_max",
+    "main_feels_like",
+    "main_humidity",
+    "wind_speed",
+    "clouds_all",
+    "rain_3h",
+    "snow_3h",
 )
 
 FACT_KEY = ("city_id", "local_dt")
@@ -56,22 +109,22 @@ def with_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumns(_labels())
 
 
-def enrich(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def enrich(staging: DataFrame) -> DataFrame:
     """The enriched model: each forecast's main values with their labels."""
-    return with_labels(staging.select(*by, *ENRICHED_COLUMNS))
+    return with_labels(staging.select(*ENRICHED_COLUMNS))
 
 
-def nearest_forecasts(staging: DataFrame, now: Column, by: Sequence[str] = ()) -> DataFrame:
+def nearest_forecasts(staging: DataFrame, now: Column) -> DataFrame:
     """Per city, the labelled forecast nearest to now, within four hours. The earlier of two equally near wins."""
     near = staging.where(F.col("local_dt").between(now - F.lit(CURRENT_REACH), now + F.lit(CURRENT_REACH)))
     order = [F.abs(F.col("local_dt") - now), F.asc("local_dt"), F.asc_nulls_last("dt_utc")]
-    return with_labels(first_per_key(near, [*by, "city_id"], order).select(*by, *CURRENT_COLUMNS))
+    return with_labels(first_per_key(near, ["city_id"], order).select(*CURRENT_COLUMNS))
 
 
-def summarize_days(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summarize_days(fact: DataFrame) -> DataFrame:
     """Extremes, means and precipitation totals per UTC day and city. A city renamed that day has a row per name."""
     forecast_date = F.col("local_dt").cast("date").alias("forecast_date")
-    return fact.groupBy(*by, forecast_date, "city_id", "city_name", "city_country").agg(
+    return fact.groupBy(forecast_date, "city_id", "city_name", "city_country").agg(
         F.min("main_temp_min").alias("temp_min"),
         F.max("main_temp_max").alias("temp_max"),
         mean(F.col("main_temp")).alias("temp_avg"),
@@ -87,7 +140,11 @@ def summarize_days(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def fact_table(spark: SparkSession, path: str) -> Table:
     """The stored fact. Its day is part of its key, so a merge reads and rewrites only the days it touches."""
-    return Table(spark, path, day=F.col("local_dt"))
+    return Table(spark, path, part=day_name(F.col("local_dt")))
+
+
+def _newest_load(built: DataFrame) -> datetime:
+    return built.agg(F.max("ingested_at")).first()[0] or _EARLIEST_MARK
 
 
 def loaded_since(rows: DataFrame, built: DataFrame) -> DataFrame:
@@ -95,22 +152,30 @@ def loaded_since(rows: DataFrame, built: DataFrame) -> DataFrame:
 
     The mark is passed on as a literal, so that it reaches the scan and older files are skipped.
     """
-    (mark,) = built.agg(F.max("ingested_at")).first()
-    return rows.where(F.col("ingested_at") >= at(mark or _EARLIEST_MARK))
+    return rows.where(F.col("ingested_at") >= at(_newest_load(built)))
+
+
+def _mark(fact: Table) -> datetime:
+    """Each merge stores the mark with the fact, so the fact is scanned for it only after it was replaced whole."""
+    if "mark" not in fact.note():
+        fact.point_to(fact, **fact.note(), mark=_newest_load(fact.read()).isoformat())
+    return as_utc(fact.note()["mark"])
 
 
 def loaded_since_last_build(rows: DataFrame, fact: Table) -> DataFrame:
     """The rows that a stored fact has yet to take in; all rows before its first build."""
-    return loaded_since(rows, fact.read()) if fact.exists() else rows
+    return rows.where(F.col("ingested_at") >= at(_mark(fact))) if fact.exists() else rows
 
 
-def merge_fact(fact: Table, rows: DataFrame) -> None:
+def merge_fact(fact: Table, rows: DataFrame, **note) -> None:
     """Merge rows into the fact on city and time. A column that the fact lacks is added to it."""
     if not fact.exists():
-        fact.replace(rows)
+        fact.replace(rows, **note)
         return
     with cached(rows):
-        merge_by_day(fact, rows, partial(upsert, keys=FACT_KEY))
+        days = dict(rows.groupBy(day_name(F.col("local_dt"))).agg(F.max("ingested_at")).collect())
+        mark = max(filter(None, [_mark(fact), *days.values()]))
+        fact.replace(upsert(fact.read(days), rows, FACT_KEY), days, mark=mark.isoformat(), **note)
 
 
 def update_fact(fact: Table, raw: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> None:

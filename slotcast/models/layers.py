@@ -1,14 +1,17 @@
 """The models as a set: what each is built from, and where and how it is published."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment, at
 from slotcast.models import cities, forecasts
-from slotcast.models.staging import stage
-from slotcast.sources.tables import Table
+from slotcast.models.builds import DAY_COLUMNS, Build, stored_conditions
+from slotcast.models.staging import STAGING_COLUMNS, StagingStore, type_rows
+from slotcast.operators.checks import Check
+from slotcast.sources.tables import Table, day_name
 
 
 @dataclass(frozen=True)
@@ -36,60 +39,67 @@ MODELS = (
 _BY_NAME = {model.name: model for model in MODELS}
 
 
-def derive_models(staging: DataFrame, now: Column, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The six models as queries over staging, for each group of ``by``. Nothing is computed or stored yet."""
-    fact = staging.select(*by, *forecasts.FACT_COLUMNS)
-    return {
-        "staging": staging,
-        "enriched": forecasts.enrich(staging, by),
-        "city_dimension": cities.describe_cities(staging, by),
-        "fact": fact,
-        "daily_summary": forecasts.summarize_days(fact, by),
-        "current_conditions": forecasts.nearest_forecasts(staging, now, by),
-    }
-
-
 class Marts:
-    """The published models. Stored ones lie in ``<root>/<layer>/<model>``.
+    """The published models, each in ``<root>/<layer>/<model>``. Any session that knows the root can read them.
 
-    Publishing a model also names it ``<layer>__<model>`` in the session, for SQL.
+    A view stores no rows. It points to the staged versions that it passed its checks on, and later loads never show.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.rebuilt = StagingStore(spark, f"{root}/staging/rebuilt_versions")
+        self._tables = {m.name: self._table(f"{m.layer}/{m.name}", DAY_COLUMNS.get(m.name)) for m in MODELS}
+
+    def _table(self, folder: str, day_column: str | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{folder}", part=day_name(F.col(day_column)) if day_column else None)
 
     def table(self, name: str) -> Table:
-        path = f"{self.root}/{_BY_NAME[name].layer}/{name}"
-        return forecasts.fact_table(self.spark, path) if name == "fact" else Table(self.spark, path)
-
-    def failures(self, check_name: str) -> Table:
-        """The failing rows that a check stored when it last ran."""
-        return Table(self.spark, f"{self.root}/failures/{check_name}")
-
-    def publish(self, name: str, rows: DataFrame, full_refresh: bool = False) -> None:
-        """Publish a model's rows; for the history, these are snapshots of the dimension.
-
-        ``full_refresh`` replaces the fact instead of merging into it.
-        """
-        model = _BY_NAME[name]
-        if model.materialization == "view":
-            rows.createOrReplaceTempView(model.view_name)
-            return
+        return self._tables[name]
+
+    def published_at(self, name: str) -> datetime | None:
+        """The time of the build that last published a model, if any has."""
+        moment = self.table(name).note().get("published_at")
+        return moment and datetime.fromisoformat(moment)
+
+    def read(self, name: str, now: Moment | None = None) -> DataFrame:
+        """A model's last checked contents. Current conditions are those of when they were published, or of ``now``."""
         table = self.table(name)
-        if model.materialization == "snapshot":
-            cities.snapshot_cities(table, rows)
-        elif model.materialization == "incremental" and not full_refresh:
-            forecasts.merge_fact(table, forecasts.loaded_since_last_build(rows, table))
+        if _BY_NAME[name].materialization != "view" or not table.exists():
+            return table.read()
+        if name == "current_conditions":
+            return stored_conditions(table, now or self.published_at(name))
+        staging = type_rows(table.read(), (*STAGING_COLUMNS, "tie_count"))
+        return forecasts.enrich(staging) if name == "enriched" else staging
+
+    def expose(self, now: Moment | None = None) -> list[Model]:
+        """Name each published model ``<layer>__<model>`` in the session, for SQL, and return those models."""
+        published = [model for model in MODELS if self.table(model.name).exists()]
+        for model in published:
+            self.read(model.name, now).createOrReplaceTempView(model.view_name)
+        return published
+
+    def publish(self, name: str, build: Build, full_refresh: bool = False) -> None:
+        """Publish one model of a build. ``full_refresh`` replaces the fact instead of merging into it."""
+        kind, table, note = _BY_NAME[name].materialization, self.table(name), {"published_at": build.now.isoformat()}
+        if kind == "view":
+            table.point_to(build.versions, **note)
+        elif kind == "snapshot":
+            snapshot = build.models["city_dimension"].withColumn("snapshot_at", at(build.now))
+            cities.snapshot_cities(table, snapshot, **note)
+        elif kind == "incremental" and not full_refresh:
+            forecasts.merge_fact(table, forecasts.loaded_since_last_build(build.models[name], table), **note)
+        else:
+            table.replace(build.models[name], build.days if name in DAY_COLUMNS else None, **note)
+
+    def failures(self, check_name: str) -> DataFrame:
+        """The failing rows that a check has stored."""
+        return self._table(f"failures/{check_name}").read()
+
+    def store_failures(self, check: Check, build: Build) -> None:
+        """Replace a check's failing rows. If they have a day, those of the days that the build didn't see stay."""
+        rows, day_column = check.failures(build.models), DAY_COLUMNS.get(check.model)
+        if day_column in rows.columns:
+            self._table(f"failures/{check.name}", day_column).replace(rows, build.days)
         else:
-            table.replace(rows)
-        table.read().createOrReplaceTempView(model.view_name)
-
-    def expose(self, raw: DataFrame, now: Moment) -> None:
-        """Name every model in a session that didn't publish them. The views show raw as it is now, unchecked."""
-        views = derive_models(stage(raw), at(now))
-        for model in MODELS:
-            if model.materialization == "view":
-                views[model.name].createOrReplaceTempView(model.view_name)
-            elif self.table(model.name).exists():
-                self.table(model.name).read().createOrReplaceTempView(model.view_name)
+            self._table(f"failures/{check.name}").replace(rows)

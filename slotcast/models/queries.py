@@ -14,7 +14,7 @@ from slotcast.models import cities, forecasts, staging
 from slotcast.operators.history import join_valid_version
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.session import materialize, scratch_folder
-from slotcast.sources.dataset import publish_to_scratch, read_raw, read_spread, read_table
+from slotcast.sources.dataset import publish_to_scratch, read_raw, read_table
 from slotcast.sources.tables import Table
 
 REPORT_TIME = "2026-03-21 13:30:00"
@@ -40,11 +40,11 @@ def incremental_staging(
     store = staging.StagingStore(spark, scratch_folder(spark, "staging"))
     in_batch = (F.when(F.col("loaded_at") < at(end), number) for number, end in enumerate(batch_ends))
     load_times = broadcast_if_small(first_load_times(read_table(spark, data_dir, "load_history")))
-    raw = read_spread(spark, data_dir, "raw_forecasts").join(load_times, "source_file_name", "left")
+    raw = read_raw(spark, data_dir).join(load_times, "source_file_name", "left")
     batch = F.coalesce(*in_batch, F.lit(len(batch_ends)))
     batches = materialize(raw.withColumn("batch", batch), "batches", by=["batch"])
     for number in range(len(batch_ends) + 1):
-        store.apply(batches.where(F.col("batch") == number), [f"loads-{number}"])
+        store.apply(batches.where(F.col("batch") == number), f"loads-{number}")
     return store.read()
 
 
@@ -121,11 +121,11 @@ def distinct_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.distinct_attributes(staging.stage(read_raw(spark, data_dir), cities.ATTRIBUTE_COLUMNS))
 
 
-def snapshot_city_history(spark: SparkSession, data_dir: str, snapshots_per_write: int = 7) -> DataFrame:
+def snapshot_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each city's name and population, from a snapshot at the end of every load day."""
     raw = read_raw(spark, data_dir)
     history = Table(spark, scratch_folder(spark, "city-history"), cities.derive_city_history(raw).schema.toDDL())
-    cities.snapshot_every_midnight(history, raw, snapshots_per_write)
+    cities.snapshot_every_midnight(history, raw)
     return history.read()
 
 

@@ -1,8 +1,8 @@
--- Staging with the three labels. A band is picked by how many of its edges, in °F or mph, a value isn't below.
+-- Staging with the three labels. Each band's upper edge, in °F or mph, stands beside its label.
 SELECT *,
-    ['freezing', 'cold', 'mild', 'warm', 'hot'][
-        1 + len(list_filter([32, 55, 70, 85], lambda edge: (main_temp < edge) IS NOT TRUE))] AS temp_category,
-    ['calm', 'light', 'moderate', 'strong', 'storm'][
-        1 + len(list_filter([5, 15, 25, 40], lambda edge: (wind_speed < edge) IS NOT TRUE))] AS wind_category,
-    ['none', 'rain', 'snow', 'rain_and_snow'][1 + if(rain_3h > 0, 1, 0) + if(snow_3h > 0, 2, 0)] AS precip_type
+    CASE WHEN main_temp < 32 THEN 'freezing' WHEN main_temp < 55 THEN 'cold' WHEN main_temp < 70 THEN 'mild'
+        WHEN main_temp < 85 THEN 'warm' ELSE 'hot' END AS temp_category,
+    CASE WHEN wind_speed < 5 THEN 'calm' WHEN wind_speed < 15 THEN 'light' WHEN wind_speed < 25 THEN 'moderate'
+        WHEN wind_speed < 40 THEN 'strong' ELSE 'storm' END AS wind_category,
+    if(rain_3h > 0, if(snow_3h > 0, 'rain_and_snow', 'rain'), if(snow_3h > 0, 'snow', 'none')) AS precip_type
 FROM {{latest_forecast}}

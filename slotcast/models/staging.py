@@ -1,6 +1,6 @@
 """Staging: the newest version of every slot, with UTC times, fixed decimals and trimmed text."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
 from functools import cache
 
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from slotcast.functions.parsing import parse_time
 from slotcast.functions.times import Moment, as_utc, at, from_epoch, in_calendar
 from slotcast.models.versions import newest_first, newest_versions, newest_versions_with_ties
-from slotcast.operators.merge import merge_by_day
 from slotcast.operators.ranking import first_per_key
 from slotcast.schema import COORDINATE, FLAT_COLUMNS, FLAT_TYPES, MEASURE, RAW_COLUMNS, RAW_SCHEMA
-from slotcast.sources.tables import NO_DAY, Table
+from slotcast.sources.tables import NO_DAY, Table, day_name
 
 # local_dt is UTC despite its name: the API writes dt_txt in UTC, and the city's offset isn't applied.
 _STAGED_NAMES = {"dt": "dt_utc", "dt_txt": "local_dt"}
@@ -43,9 +42,14 @@ def typed(name: str) -> Column:
     return F.trim(value) if FLAT_TYPES.get(source) == "string" else value
 
 
+@cache
+def _named(name: str) -> Column:
+    return typed(name).alias(name)
+
+
 def type_rows(raw: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
     """Raw rows with staging's types. Other columns, ``dt`` among them, pass unchanged."""
-    return raw.select(*(typed(name).alias(name) for name in columns))
+    return raw.select(*map(_named, columns))
 
 
 def stage(raw: DataFrame, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
@@ -62,6 +66,10 @@ def ingested_before(raw: DataFrame, moment: Moment) -> DataFrame:
     return raw.where(F.col("ingested_at") < at(moment))
 
 
+def ingested_by(raw: DataFrame, moment: Moment) -> DataFrame:
+    return raw.where(F.col("ingested_at") <= at(moment))
+
+
 def with_known_slot(raw: DataFrame) -> DataFrame:
     """The raw rows that have both a city and a slot time."""
     return raw.where(F.col("city_id").isNotNull() & in_calendar(F.col("dt")))
@@ -86,17 +94,6 @@ def versions_around(raw: DataFrame, moment: Moment, reach: timedelta) -> DataFra
     return raw.where(in_bounds | F.col("dt").isNull() | ~in_calendar(F.col("dt")))
 
 
-def on_forecast_days(raw: DataFrame, days: Collection[str]) -> DataFrame:
-    """The raw rows whose ``local_dt`` falls on one of the days, named as the parts of a table are.
-
-    The filter on the text reaches the scan, which skips the files of other days.
-    """
-    day = F.coalesce(typed("local_dt").cast("date").cast("string"), F.lit(NO_DAY))
-    if days and NO_DAY not in days:
-        raw = raw.where(F.col("dt_txt").between(min(days), f"{max(days)} 24"))
-    return raw.where(day.isin(list(days)))
-
-
 def stage_as_of(raw: DataFrame, moments: Sequence[Moment], columns: Sequence[str]) -> DataFrame:
     """For each moment, the slots still ahead of it as they were known then. All moments share one scan."""
     outlook = (
@@ -109,19 +106,65 @@ def stage_as_of(raw: DataFrame, moments: Sequence[Moment], columns: Sequence[str
     return type_rows(newest, ("as_of", *SLOT, *columns))
 
 
-class StagingStore:
-    """Staging kept as a table, so that each raw row is read once, when it is loaded.
+class SlotStore:
+    """The newest raw row of each slot, kept as a table so that a batch reads and rewrites only the days it forecasts.
 
-    It holds each slot's newest *raw* row, since version order compares values before they are rounded. Rows are
-    stored by the slot's day, and a batch rewrites only the few days that it forecasts.
+    Versions meet by ``dt``, while the models go by ``dt_txt``. A row is stored under its day if the two agree on that,
+    and otherwise in one small part of its own. So either time finds all rows of a day in two parts.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, newest: Callable[[DataFrame, DataFrame], DataFrame]
+    ):
+        self._slot_day, self._forecast_day = day_name(typed("dt_utc")), day_name(typed("local_dt"))
+        part = F.when(self._slot_day == self._forecast_day, self._slot_day).otherwise(NO_DAY)
+        self.table = Table(spark, path, schema, part)
+        self._newest = newest
+
+    def last_batch(self) -> str:
+        return self.table.note().get("batch", "")
+
+    def changed_days(self) -> list[str]:
+        """The days of ``dt_txt`` that have gained, lost or changed a row since the last ``settle``."""
+        return self.table.note().get("changed_days", [])
+
+    def apply(self, raw: DataFrame, batch: str) -> None:
+        """Take in raw rows, however late. Repeating the last batch changes nothing."""
+        if batch == self.last_batch():
+            return
+
+        def days(rows: DataFrame, incoming: bool) -> DataFrame:
+            return rows.select(self._slot_day, self._forecast_day, F.lit(incoming))
+
+        pairs = days(raw, True).union(days(self.table.read([NO_DAY]), False)).distinct().collect()
+        parts = {slot_day for slot_day, _, incoming in pairs if incoming}
+        touched = [(slot_day, forecast_day) for slot_day, forecast_day, _ in pairs if slot_day in parts]
+        changed = {*self.changed_days(), *(parts - {NO_DAY}), *(forecast_day for _, forecast_day in touched)}
+        parts |= {NO_DAY for slot_day, forecast_day in touched if slot_day != forecast_day}
+        self.table.replace(self._newest(self.table.read(parts), raw), parts, batch=batch, changed_days=sorted(changed))
+
+    def settle(self) -> None:
+        """Record that everything built on the store has caught up with it."""
+        self.table.point_to(self.table, batch=self.last_batch())
+
+
+def on_forecast_days(versions: Table, days: Collection[str]) -> DataFrame:
+    """The rows of a slot store's table whose ``dt_txt`` falls on one of the days."""
+    rows = versions.read(set(days) - {NO_DAY})
+    if NO_DAY not in versions.folders():
+        return rows
+    return rows.unionByName(versions.read([NO_DAY]).where(day_name(typed("local_dt")).isin(list(days))))
+
+
+class StagingStore(SlotStore):
+    """Staging with its tie counts. It holds *raw* rows, since version order compares values before they are rounded."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{RAW_SCHEMA}, tie_count bigint", day=typed("dt_utc"))
+        super().__init__(spark, path, f"{RAW_SCHEMA}, tie_count bigint", _newest_of_both)
 
-    def apply(self, raw: DataFrame, batches: Collection[str]) -> None:
-        """Take in raw rows, however late. Batches that were applied before are ignored."""
-        merge_by_day(self.table, raw, _newest_of_both, batches)
+    def rebuild(self, raw: DataFrame) -> None:
+        """Replace the contents with the staging of just these rows."""
+        self.table.replace(newest_versions_with_ties(raw))
 
     def read(self, columns: Sequence[str] = (*STAGING_COLUMNS, "tie_count")) -> DataFrame:
         return type_rows(self.table.read(), columns)

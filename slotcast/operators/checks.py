@@ -18,16 +18,16 @@ Models = Mapping[str, DataFrame]
 class Check:
     """A rule about one model.
 
-    Give either ``broken``, a predicate that is true on a failing row, or ``find(rows, models, by)``, which returns
-    the failures. It must keep the columns ``by``, and compare only rows that agree on them. All ``broken`` checks
-    of a model share one scan. With ``counted``, failing rows that agree on that value count as one failure.
+    Give either ``broken``, a predicate that is true on a failing row, or ``find(rows, models)``, which returns the
+    failures. All ``broken`` checks of a model share one scan. With ``counted``, failing rows that agree on that value
+    count as one failure.
     """
 
     model: str
     check_type: str
     columns: tuple[str, ...]
     broken: Column | None = None
-    find: Callable[[DataFrame, Models, Sequence[str]], DataFrame] | None = None
+    find: Callable[[DataFrame, Models], DataFrame] | None = None
     counted: Column | None = None
     severity: str = ERROR
     store_failures: bool = False
@@ -42,9 +42,9 @@ class Check:
     def name(self) -> str:
         return "_".join((self.model, self.check_type, *self.columns))
 
-    def failures(self, models: Models, by: Sequence[str] = ()) -> DataFrame:
+    def failures(self, models: Models) -> DataFrame:
         rows = models[self.model]
-        return rows.where(self.broken) if self.find is None else self.find(rows, models, by)
+        return rows.where(self.broken) if self.find is None else self.find(rows, models)
 
 
 def not_null(model: str, column: str, **options) -> Check:
@@ -73,8 +73,8 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def unique(model: str, column: str, **options) -> Check:
     """No value other than null occurs twice."""
 
-    def find(rows: DataFrame, _: Models, by: Sequence[str]) -> DataFrame:
-        return repeated_keys(rows.where(F.col(column).isNotNull()), [*by, column])
+    def find(rows: DataFrame, _: Models) -> DataFrame:
+        return repeated_keys(rows.where(F.col(column).isNotNull()), [column])
 
     return Check(model, "unique", (column,), find=find, **options)
 
@@ -82,8 +82,8 @@ def unique(model: str, column: str, **options) -> Check:
 def unique_combination(model: str, columns: Sequence[str], **options) -> Check:
     """No combination of values occurs twice, those with nulls included."""
 
-    def find(rows: DataFrame, _: Models, by: Sequence[str]) -> DataFrame:
-        return repeated_keys(rows, [*by, *columns])
+    def find(rows: DataFrame, _: Models) -> DataFrame:
+        return repeated_keys(rows, columns)
 
     return Check(model, "unique_combination", tuple(columns), find=find, **options)
 
@@ -91,9 +91,9 @@ def unique_combination(model: str, columns: Sequence[str], **options) -> Check:
 def relationships(model: str, column: str, parent: str, parent_column: str, **options) -> Check:
     """Every value other than null occurs in the parent model."""
 
-    def find(rows: DataFrame, models: Models, by: Sequence[str]) -> DataFrame:
-        parents = models[parent].select(*by, F.col(parent_column).alias(column))
-        return rows.where(F.col(column).isNotNull()).join(parents, [*by, column], "left_anti")
+    def find(rows: DataFrame, models: Models) -> DataFrame:
+        parents = models[parent].select(F.col(parent_column).alias(column))
+        return rows.where(F.col(column).isNotNull()).join(parents, [column], "left_anti")
 
     return Check(model, "relationships", (column,), find=find, **options)
 
@@ -113,7 +113,7 @@ def violations(rows: DataFrame, checks: Sequence[Check], describe: Callable[[Che
     return rows.where(breaks_any(checks)).select("*", F.inline(broken_checks(checks, describe)))
 
 
-def _row_failures(rows: DataFrame, checks: Mapping[int, Check], by: Sequence[str]) -> DataFrame:
+def _row_failures(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """The number of the ``check`` for each row and row check that it breaks, with the value that is counted."""
     broken = F.array(*(F.when(check.broken, number) for number, check in checks.items()))
     values = [F.when(F.col("check") == n, c.counted.cast("string")) for n, c in checks.items() if c.counted is not None]
@@ -121,26 +121,26 @@ def _row_failures(rows: DataFrame, checks: Mapping[int, Check], by: Sequence[str
         rows.where(breaks_any(checks.values()))
         .withColumn("check", F.explode(broken))
         .where(F.col("check").isNotNull())
-        .select(*by, "check", F.coalesce(*values, F.lit("")).alias("_value"))
+        .select("check", F.coalesce(*values, F.lit("")).alias("_value"))
     )
 
 
-def count_failures(models: Models, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
-    """The number of ``failures`` of each ``check`` that has any, given by its position, per group of ``by``."""
+def count_failures(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """The number of ``failures`` of each ``check`` that has any, given by its position."""
     if unknown := sorted({check.model for check in checks} - models.keys()):
         raise ValueError(f"Checks name models that weren't given: {unknown}")
 
     found = [
-        check.failures(models, by).select(*by, F.lit(number).alias("check"), F.lit("").alias("_value"))
+        check.failures(models).select(F.lit(number).alias("check"), F.lit("").alias("_value"))
         for number, check in enumerate(checks)
         if check.find is not None
     ]
     for model, rows in models.items():
         if row_checks := {n: check for n, check in enumerate(checks) if check.model == model and check.find is None}:
-            found.append(_row_failures(rows, row_checks, by))
+            found.append(_row_failures(rows, row_checks))
     by_value = F.col("check").isin([number for number, check in enumerate(checks) if check.counted is not None])
     failures = F.when(by_value, F.count_distinct("_value")).otherwise(F.count("*"))
-    return union_batches(found).groupBy(*by, "check").agg(failures.alias("failures"))
+    return union_batches(found).groupBy("check").agg(failures.alias("failures"))
 
 
 def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:

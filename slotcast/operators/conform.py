@@ -1,53 +1,20 @@
 """Hold drifting input to a fixed set of columns, and record where rows came from."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions.parsing import finite, parse_as
-from slotcast.schema import FLAT_TYPES, LINEAGE_COLUMNS, LINEAGE_TYPES
-
-
-class Drift(NamedTuple):
-    unexpected: list[str]
-    missing: list[str]
-
-
-def column_drift(columns: Sequence[str], expected: Iterable[str] = FLAT_TYPES) -> Drift:
-    """The columns beyond the expected ones, and the expected ones that are absent. Case matters."""
-    expected = list(expected)
-    return Drift([name for name in columns if name not in expected], [name for name in expected if name not in columns])
-
-
-def conform(rows: DataFrame, types: Mapping[str, str] = FLAT_TYPES) -> DataFrame:
-    """Exactly the given columns, in order and with their types pinned.
-
-    Names match by case. Missing columns are null and unknown ones are dropped. A value that isn't a finite number
-    is null in a number column, and fractions in integer columns round half to even.
-    """
-    # Spark resolves names without regard to case, so columns are addressed by position.
-    numbered = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
-    present = {name: (F.col(f"_{position}"), kind) for position, (name, kind) in reversed(list(enumerate(rows.dtypes)))}
-
-    def pinned(name: str, kind: str) -> Column:
-        if name not in present:
-            return F.lit(None).cast(kind)
-        value, actual = present[name]
-        if actual != kind:
-            return parse_as(value.cast("string"), kind)
-        return finite(value) if kind == "double" else value
-
-    return numbered.select(*(pinned(name, kind).alias(name) for name, kind in types.items()))
+from slotcast.functions.parsing import finite
+from slotcast.schema import LINEAGE_COLUMNS, LINEAGE_TYPES
 
 
 def align_to_table(rows: DataFrame, table_columns: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
     """The rows without the columns that a table lacks, and those columns. With no table yet, all pass."""
     if table_columns is None:
         return rows, []
-    dropped = column_drift(rows.columns, table_columns).unexpected
+    dropped = [name for name in rows.columns if name not in table_columns]
     return rows.drop(*dropped), dropped
 
 

@@ -39,12 +39,12 @@ def next_history(history: DataFrame | None, snapshots: DataFrame, key: str, trac
     return versions_from(combined.where(F.col("_new") | F.col("valid_from").isNotNull()), key, tracked)
 
 
-def take_snapshots(table: Table, snapshots: DataFrame, key: str, tracked: Sequence[str]) -> None:
+def take_snapshots(table: Table, snapshots: DataFrame, key: str, tracked: Sequence[str], **note) -> None:
     """Add snapshots to a stored history. If one repeats a key, all are refused and the history stays as it is."""
     repeated = snapshots.groupBy(key, "snapshot_at").count().where(F.col("count") > 1).first()
     if repeated is not None:
         raise DuplicateKeyError(f"A snapshot has {repeated['count']} rows with {key} = {repeated[key]}")
-    table.replace(next_history(table.read() if table.exists() else None, snapshots, key, tracked))
+    table.replace(next_history(table.read() if table.exists() else None, snapshots, key, tracked), **note)
 
 
 def join_valid_version(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:

@@ -4,11 +4,14 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.session import materialize
+
 # Rows of keys or file names, a few hundred bytes each at most.
 MAX_BROADCAST_ROWS = 500_000
+MAX_ROWS_PER_KEY = 100_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -22,3 +25,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_spreading_large_keys(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
+    """``null_safe_join`` with a stored table that has one narrow row per key, however many rows share a key.
+
+    If that table is too large to broadcast, the rows are counted first, and a key with many is salted into parts.
+    """
+    if per_key.count() <= MAX_BROADCAST_ROWS:
+        return null_safe_join(rows, F.broadcast(per_key), keys, how)
+    large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias("_parts")).where(F.col("_parts") > 1)
+    large, parts = broadcast_if_small(materialize(large, "large-keys")), F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return null_safe_join(side, large, keys, "left").withColumn("_salt", salt).drop("_parts")
+
+    dealt = salted(rows, F.pmod(F.monotonically_increasing_id(), parts))
+    repeated = salted(per_key, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return null_safe_join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")

@@ -1,10 +1,10 @@
-"""Merge new rows into stored ones, rewriting only the days that they touch."""
+"""Merge new rows into stored ones, rewriting only the parts that they touch."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from slotcast.sources.tables import Table, is_applied
+from slotcast.sources.tables import Table
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,17 +16,13 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return kept.select(*stored.columns).unionByName(incoming, allowMissingColumns=True)
 
 
-def merge_by_day(
-    table: Table,
-    incoming: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    batches: Collection[str] = (),
+def merge_batch(
+    table: Table, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str
 ) -> None:
-    """Replace the days that incoming rows fall on with ``combine(stored rows of those days, incoming)``.
+    """Replace the parts that incoming rows belong to with ``combine(stored rows of those parts, incoming)``.
 
-    Rows that can meet in ``combine`` must fall on one day. If the named batches have been applied already nothing
-    happens, so a retry counts nothing twice.
+    Rows that can meet in ``combine`` must belong to one part. Repeating the last batch changes nothing.
     """
-    if not is_applied(batches, table.batches()):
-        days = table.days_of(incoming) if table.exists() else []
-        table.replace_days(combine(table.read(days), incoming), days, batches)
+    if table.note().get("batch") != batch:
+        parts = table.parts_of(incoming) if table.exists() else []
+        table.replace(combine(table.read(parts), incoming), parts, batch=batch)

@@ -1,7 +1,10 @@
 """The scheduled job: fetch, land, load, gate, check and publish.
 
-Every step can be repeated without harm, and is recorded for each run when it finishes. Starting a run again, after
-a crash or a deliberate stop, therefore resumes at its first unfinished step.
+Every step can be repeated without harm, and is recorded when it finishes. Starting a run again, after a crash or a
+deliberate stop, therefore resumes at its first unfinished step.
+
+A run's work follows its own rows, not the history. It stages only the new loads, and checks and publishes only the
+days that have changed since the last run that passed; all other days passed then.
 """
 
 import logging
@@ -9,151 +12,136 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from slotcast.models.builds import Build, BuiltModels
+from slotcast.ingest import answers
+from slotcast.models.builds import Build, incremental_build
 from slotcast.operators.checks import ERROR, Check
 from slotcast.plans import ingestion
-from slotcast.plans.refresh import MODEL_NAMES, Statuses, check_builds, publish_builds
+from slotcast.plans.ingestion import Extract
+from slotcast.plans.refresh import Statuses, check_build, publish_build, publishable
 from slotcast.plans.warehouse import Run, Warehouse
-from slotcast.quality.gates import gate_statuses, measure_runs
+from slotcast.quality.gates import gate_statuses, measure_run
+from slotcast.reporting import store_report
+from slotcast.session import concurrently
 from slotcast.sources.api import Fetcher
 
 logger = logging.getLogger(__name__)
 
 SUCCESS, STOPPED = "success", "stopped"
 STEPS = ("extract", "land", "load", "gates", "merge_fact", "summarize")
-
-# The runs that a step ends, each with its outcome.
-_Failures = dict[Run, str]
+MAX_RETRIES = 2
 
 
 class DailyJob:
-    """The job for one warehouse. ``checks`` replaces the standard suite."""
-
-    def __init__(self, warehouse: Warehouse, fetch: Fetcher, checks: Sequence[Check] | None = None):
+    """The job for one warehouse. ``checks`` replaces the standard suite.
+
+    A check sees whole days of forecasts, but not all days, so it must not compare rows of different days.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        fetch: Fetcher,
+        checks: Sequence[Check] | None = None,
+        max_retries: int = MAX_RETRIES,
+    ):
         self.warehouse = warehouse
         self.fetch = fetch
         self.checks = checks
+        self.max_retries = max_retries
 
-    def run(self, run: Run, stop_after: str | None = None) -> str:
+    def run(self, run: Run, stop_after: str | None = None, retry: bool = False) -> str:
         """Do one run's unfinished steps, up to ``stop_after`` if given.
 
         Returns ``success``, ``stopped``, or what failed: ``extract``, ``transform``, ``row_count``, ``volume``,
         ``freshness`` or ``checks``. Rows that were loaded stay in raw whatever the outcome. A run id keeps the time
-        and landing date with which it was first started, and its outcome is final: to fetch again, use a new id.
-        """
-        return self.catch_up([run], stop_after)[0]
-
-    def catch_up(self, runs: Sequence[Run], stop_after: str | None = None) -> list[str]:
-        """Do several runs, given in order, with the outcomes that doing them one by one would have.
+        and landing date with which it was first started.
 
-        The runs go through each step together, so a backlog takes no more Spark jobs than one run. Each is still
-        gated, checked and snapshot on just the rows of the runs up to itself. ``stop_after`` stops the last run.
+        A plain restart repeats no finished fetch. With ``retry``, a run whose extract failed asks again for just the
+        failed locations, as long as it has retries left.
         """
         if stop_after not in (None, *STEPS):
             raise ValueError(f"The steps are {STEPS}, not {stop_after!r}")
-        backlog = _Backlog(self, self._as_first_started(runs))
-        outcomes: dict[Run, str] = {}
-        for step in STEPS:
-            remaining = [run for run in backlog.runs if run not in outcomes]
-            results = self.warehouse.journal.once(step, remaining, getattr(backlog, step))
-            outcomes |= {run: failure for run, failure in results.items() if failure}
-            if step == stop_after and backlog.runs:
-                outcomes.setdefault(backlog.runs[-1], STOPPED)
-        if stop_after is None:
-            backlog.store_staging()
-        return [outcomes.get(run, SUCCESS) for run in backlog.runs]
-
-    def _as_first_started(self, runs: Sequence[Run]) -> list[Run]:
-        def record(new: list[Run]) -> dict[Run, tuple[str, str]]:
-            return {run: (run.run_ts.isoformat(), run.landing_date.isoformat()) for run in new}
-
-        started = self.warehouse.journal.once("start", runs, record)
-        return [
-            Run(run.run_id, datetime.fromisoformat(ts), date.fromisoformat(day)) for run, (ts, day) in started.items()
-        ]
-
-
-class _Backlog:
-    """The runs of one start of the job. Each step is a method that takes the runs for which it is due."""
-
-    def __init__(self, job: DailyJob, runs: list[Run]):
-        self.runs = runs
-        self._job = job
+        journal = self.warehouse.journal
+        run_ts, day = journal.once(run, "start", lambda: (run.run_ts.isoformat(), run.landing_date.isoformat()))
+        run = Run(run.run_id, datetime.fromisoformat(run_ts), date.fromisoformat(day))
+
+        tries = self.tries(run)
+        if not tries or retry and tries[-1].failed and len(tries) <= self.max_retries:
+            try_no = len(tries) + 1
+            tries.append(Extract(*journal.once(run, f"extract-{try_no}", lambda: self._extract(run, try_no))))
+        if tries[-1].failed:
+            return "extract"
+
+        steps = _Steps(self, run, tries[-1])
+        for finished, step in zip(STEPS, STEPS[1:]):
+            if finished == stop_after:
+                return STOPPED
+            if failure := journal.once(run, step, getattr(steps, step)):
+                return failure
+        return SUCCESS
+
+    def tries(self, run: Run) -> list[Extract]:
+        """What each finished try of a run's extract came to."""
+        found = []
+        while recorded := self.warehouse.journal.result(run, f"extract-{len(found) + 1}"):
+            found.append(Extract(*recorded))
+        return found
+
+    def _extract(self, run: Run, try_no: int) -> Extract:
+        fetched = ingestion.extract(self.warehouse, [run], self.fetch, try_no)[run]
+        if fetched.failed:
+            stored = answers.stored_answers(self.warehouse.answers, [run.run_id], try_no)
+            store_report(answers.failed_locations(stored), "failed_locations", self.warehouse.report_dir)
+        return fetched
+
+
+class _Steps:
+    """The steps of one run after its extract. Each returns what failed, or None."""
+
+    def __init__(self, job: DailyJob, run: Run, fetched: Extract):
+        self._run = run
+        self._fetched = fetched
         self._warehouse = job.warehouse
-        self._builds = [Build(run.run_id, run.run_ts) for run in runs]
-        self._extracts: dict[Run, ingestion.Extract] = {}
-
-    def extract(self, runs: list[Run]) -> _Failures:
-        outcomes = {"extract_failed": "extract", "empty": "transform"}
-        return {run: outcomes[status] for run, status in self._fetched(runs).items() if status in outcomes}
-
-    def land(self, runs: list[Run]) -> _Failures:
-        ingestion.land_json(self._warehouse, runs)
-        failures = {run: "transform" for run, status in self._fetched(runs).items() if status != "ok"}
-        if valid := [run for run in runs if run not in failures]:
-            ingestion.transform_and_land(self._warehouse, valid)
-        return failures
-
-    def load(self, runs: list[Run]) -> _Failures:
-        ingestion.load(self._warehouse, runs)
-        return {}
-
-    def gates(self, runs: list[Run]) -> _Failures:
-        raw = self._by_build(self._warehouse.raw.rows())
-        measured = dict(zip(self.runs, measure_runs(raw, self._builds), strict=True))
-        failures = {}
-        for run in runs:
-            if failed := [gate for gate, status in gate_statuses(measured[run]).items() if status == ERROR]:
-                logger.warning("The run %s fails the %s gate: %s", run.run_id, failed[0], measured[run].asDict())
-                failures[run] = failed[0]
-        return failures
-
-    def merge_fact(self, runs: list[Run]) -> _Failures:
-        """Check the models, then merge the fact, replace the dimension and snapshot the cities."""
-        self._publish(runs, set(MODEL_NAMES) - {"daily_summary"})
-        return {}
+        self._checks = job.checks
 
-    def summarize(self, runs: list[Run]) -> _Failures:
-        """Publish the daily summary. Only now does a failed check end a run, since other models may have passed."""
-        return self._publish(runs, {"daily_summary"})
+    def land(self) -> str | None:
+        ingestion.land(self._warehouse, {self._run: self._fetched})
+        return None if self._fetched.status == "ok" else "transform"
 
-    def store_staging(self) -> None:
-        """Fold the new loads into the stored staging, so that no later build reads them again."""
-        if batches := self._unstaged_batches():
-            self._warehouse.staging.apply(self._warehouse.raw.table.read(batches), batches)
+    def load(self) -> None:
+        ingestion.load(self._warehouse, [self._run])
 
-    def _unstaged_batches(self) -> set[str]:
-        return self._warehouse.raw.table.batches() - self._warehouse.staging.table.batches()
+    def gates(self) -> str | None:
+        measured = measure_run(self._warehouse.raw.counts(), self._run.run_id, self._run.run_ts)
+        failed = next((gate for gate, status in gate_statuses(measured).items() if status == ERROR), None)
+        if failed:
+            logger.warning("The run %s fails the %s gate: %s", self._run.run_id, failed, measured.asDict())
+        return failed
 
-    def _by_build(self, raw: DataFrame) -> DataFrame:
-        """Rows of these runs are seen from their own run on, and all other rows from the start."""
-        position = F.array_position(F.lit([run.run_id for run in self.runs]), F.col("dag_run_id"))
-        return raw.withColumn("first_build", F.greatest(position.cast("int") - 1, F.lit(0)))
+    def merge_fact(self) -> None:
+        """Check the models, then merge the fact, replace the dimension and snapshot the cities."""
+        publish_build(self._build, self._warehouse.marts, publishable(self._statuses) - {"daily_summary"})
 
-    def _fetched(self, runs: list[Run]) -> dict[Run, str]:
-        if unknown := [run for run in runs if run not in self._extracts]:
-            self._extracts |= ingestion.extract(self._warehouse, unknown, self._job.fetch)
-        return {run: self._extracts[run].status for run in runs}
+    def summarize(self) -> str | None:
+        """Publish the daily summary. Only now does a failed check end a run, since other models may have passed."""
+        publish_build(self._build, self._warehouse.marts, publishable(self._statuses) & {"daily_summary"})
+        if ERROR in self._statuses.values():
+            return "checks"
+        self._warehouse.staging.settle()
+        return None
 
     @cached_property
-    def _built(self) -> BuiltModels:
-        """The models of the runs that have passed their gates and aren't finished."""
-        journal = self._warehouse.journal
-        passed = {run for run, failure in journal.recorded("gates", self.runs).items() if not failure}
-        due = passed - journal.recorded("summarize", self.runs).keys()
-        new_rows = self._by_build(self._warehouse.raw.table.read(self._unstaged_batches()))
-        return BuiltModels(new_rows, self._builds, sorted(map(self.runs.index, due)), self._warehouse.staging)
+    def _build(self) -> Build:
+        warehouse, loads = self._warehouse, self._warehouse.raw.loads()
+
+        def catch_up(store) -> None:
+            if new := [load for load in loads if load > store.last_batch()]:
+                store.apply(warehouse.raw.rows_of(new), new[-1])
+
+        concurrently(warehouse.spark, lambda: catch_up(warehouse.staging), lambda: catch_up(warehouse.cities))
+        return incremental_build(warehouse.staging, warehouse.cities.read(), self._run.run_ts)
 
     @cached_property
-    def _checked(self) -> dict[int, Statuses]:
+    def _statuses(self) -> Statuses:
         """Results aren't kept across starts: what a restart publishes, it has checked itself."""
-        return check_builds(self._built, self._warehouse.marts, self._job.checks)
-
-    def _publish(self, runs: list[Run], names: set[str]) -> _Failures:
-        """Publish those of the named models that pass, and return the runs in which some model doesn't."""
-        checked = {number: statuses for number, statuses in self._checked.items() if self.runs[number] in runs}
-        publish_builds(self._built, checked, self._warehouse.marts, names)
-        return {self.runs[number]: "checks" for number, statuses in checked.items() if ERROR in statuses.values()}
+        return check_build(self._build, self._warehouse.marts, self._checks)

@@ -1,11 +1,11 @@
 """The steps from the API to the raw table: extract, land JSON, transform, land CSV, load.
 
-Each step takes any number of runs in the same Spark jobs, reads only what the step before it stored, and changes
-nothing when it is repeated.
+Each step takes any number of runs in the same Spark jobs, reads only what earlier steps stored, and changes nothing
+when it is repeated.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,111 +21,116 @@ from slotcast.operators.conform import stamp_lineage
 from slotcast.plans.warehouse import Run, Warehouse
 from slotcast.session import concurrently, small_frame
 from slotcast.sources.api import Fetcher
-from slotcast.sources.json_files import with_document
-from slotcast.sources.tables import Table
+from slotcast.sources.landing import written_batch
 
 logger = logging.getLogger(__name__)
 
 
 class Extract(NamedTuple):
-    """What a run fetched. The status is ``ok``, ``extract_failed``, ``empty`` or ``transform_failed``."""
+    """Where a run stands after a try, as ``answers.summarize_runs`` counts it."""
 
-    status: str
+    try_no: int
     answers: int = 0
-
-
-def extract(warehouse: Warehouse, runs: Sequence[Run], fetch: Fetcher) -> dict[Run, Extract]:
-    """Fetch and store the runs' answers. One failed location, or one malformed payload, fails its whole run."""
-    stored = answers.fetch_once(warehouse.answers, fetch, _ids(runs))
-    found = {}
-    for run_id, count, failed, malformed in answers.summarize_runs(stored).collect():
-        if failed is not None:
-            logger.warning("The run %s has no usable answer for the location %d", run_id, failed)
-            found[run_id] = Extract("extract_failed", count)
-        elif malformed is not None:
-            logger.warning("The run %s has a malformed payload for the location %d", run_id, malformed)
-            found[run_id] = Extract("transform_failed", count)
-        else:
-            found[run_id] = Extract("ok", count)
-    return {run: found.get(run.run_id, Extract("empty")) for run in runs}
-
-
-def land_json(warehouse: Warehouse, runs: Sequence[Run]) -> None:
+    asked: int = 0
+    failed: int = 0
+    malformed: int = 0
+    superseded: int = 0
+
+    @property
+    def status(self) -> str:
+        """One failed location, or one malformed payload, fails the whole run."""
+        if self.failed:
+            return "extract_failed"
+        if self.malformed:
+            return "transform_failed"
+        return "ok" if self.answers else "empty"
+
+
+def extract(warehouse: Warehouse, runs: Sequence[Run], fetch: Fetcher, try_no: int = 1) -> dict[Run, Extract]:
+    """Fetch and store one try of the runs."""
+    stored = answers.fetch_once(warehouse.answers, fetch, _ids(runs), try_no)
+    counts = {run_id: rest for run_id, *rest in answers.summarize_runs(stored, try_no).collect()}
+    extracts = {run: Extract(try_no, *counts.get(run.run_id, ())) for run in runs}
+    for run, fetched in extracts.items():
+        if fetched.status != "ok":
+            logger.warning("The run %s is %s: %s", run.run_id, fetched.status, fetched)
+    return extracts
+
+
+def land_json(warehouse: Warehouse, extracts: Mapping[Run, Extract]) -> None:
     """Land each good final answer whole, whatever its shape, and store the listing of what was landed."""
-    stored = warehouse.answers.read(_ids(runs)).where(F.col("dag_run_id").isin(_ids(runs)))
-    good = answers.final_answers(stored).where(F.col("outcome") == answers.OK)
-    warehouse.landing.land_payloads(_with_runs(good, runs))
-    if unlisted := _missing_from(warehouse.landed_payloads, runs):
-        size, digest = F.octet_length("body").cast("bigint"), F.sha2("body", 256)
-        listing = _landed(warehouse, unlisted).withColumns({"body_bytes": size, "body_sha256": digest}).drop("body")
-        warehouse.landed_payloads.append(listing, _ids(unlisted))
+    warehouse.landing.land_payloads(_final_answers(warehouse, extracts).where(F.col("outcome") == answers.OK))
+    landed = warehouse.landing.payloads((run.landing_date, run.batch) for run in extracts)
+    size, digest = F.octet_length("body").cast("bigint"), F.sha2("body", 256)
+    listing = landed.withColumns({"body_bytes": size, "body_sha256": digest})
+    warehouse.landed_payloads.append_each(listing.drop("body"), _ids(extracts), F.col("dag_run_id"))
 
 
-def transform(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
-    """The runs' landed payloads as flat rows with lineage, and with the ``landing_date`` and ``batch`` to write to."""
-    documents = _with_runs(with_document(_landed(warehouse, runs), "body"), runs)
-    named = documents.withColumn("name", names.output_name(F.col("run_ts")))
-    flat = payloads.flatten(named, ["dag_run_id", "run_ts", "name", "landing_date", "batch"])
-    return stamp_lineage(flat, F.col("name"), F.col("run_ts"), F.col("dag_run_id"))
+def transform(warehouse: Warehouse, extracts: Mapping[Run, Extract]) -> DataFrame:
+    """The runs' payloads as flat rows with lineage, and with the ``landing_date`` and ``batch`` to write to."""
+    named = _final_answers(warehouse, extracts).withColumn("source_file_name", names.output_name(F.col("run_ts")))
+    keep = ["dag_run_id", "run_ts", "source_file_name", "landing_date", "batch"]
+    flat = payloads.flatten(named, keep, warehouse.raw.flat_types())
+    return stamp_lineage(flat, F.col("source_file_name"), F.col("run_ts"), F.col("dag_run_id"))
 
 
 def land_csv(warehouse: Warehouse, rows: DataFrame) -> None:
     """Land rows from ``transform`` as their runs' output files."""
-    warehouse.landing.land_rows(rows, F.col("landing_date"), F.col("source_file_name"), F.col("batch"))
+    target = F.col("landing_date"), F.col("source_file_name"), F.col("batch")
+    warehouse.landing.land_rows(rows, *target, warehouse.raw.flat_types())
 
 
-def report_drift(warehouse: Warehouse, runs: Sequence[Run]) -> None:
-    """Store which fields the runs' payloads had beyond the flat columns, and which they lacked."""
-    if unreported := _missing_from(warehouse.field_drift, runs):
-        documents = with_document(_landed(warehouse, unreported), "body")
-        warehouse.field_drift.append(payloads.field_drift(documents, "dag_run_id"), _ids(unreported))
+def report_drift(warehouse: Warehouse, extracts: Mapping[Run, Extract]) -> None:
+    """Store which fields the runs' payloads had beyond the flat columns in force, and which they lacked."""
+    drift = payloads.field_drift(_final_answers(warehouse, extracts), "dag_run_id", warehouse.raw.flat_types())
+    warehouse.field_drift.append_each(drift, _ids(extracts), F.col("dag_run_id"))
 
 
-def transform_and_land(warehouse: Warehouse, runs: Sequence[Run]) -> None:
-    concurrently(
-        warehouse.spark, lambda: land_csv(warehouse, transform(warehouse, runs)), lambda: report_drift(warehouse, runs)
-    )
+def land(warehouse: Warehouse, extracts: Mapping[Run, Extract]) -> None:
+    """Land the JSON of the runs whose every location has answered, and then the CSV of those without a bad payload."""
+    if answered := {run: fetched for run, fetched in extracts.items() if fetched.answers and not fetched.failed}:
+        land_json(warehouse, answered)
+    if valid := {run: fetched for run, fetched in answered.items() if not fetched.malformed}:
+        concurrently(
+            warehouse.spark,
+            lambda: land_csv(warehouse, transform(warehouse, valid)),
+            lambda: report_drift(warehouse, valid),
+        )
 
 
 def load(warehouse: Warehouse, runs: Sequence[Run]) -> list[LoadResult]:
     """Strictly load what is new in the runs' date folders. Files that none of them wrote count for the last run."""
-    by_time = {run.run_ts: run.run_id for run in runs}
-    written_by = F.map_from_arrays(F.array(*map(at, by_time)), F.lit(list(by_time.values())))
-    run_id = F.coalesce(written_by[names.output_time(names.file_name(F.col("path")))], F.lit(runs[-1].run_id))
+    writers = F.map_from_arrays(F.lit([run.batch for run in runs]), F.lit(_ids(runs)))
+    run_id = F.coalesce(writers[written_batch(F.col("etag"))], F.lit(runs[-1].run_id))
     return load_dates(warehouse.landing.flat_files(run.landing_date for run in runs), warehouse.raw, utc_now(), run_id)
 
 
-def ingest(warehouse: Warehouse, runs: Sequence[Run], fetch: Fetcher) -> DataFrame:
-    """Take runs from the API into raw, and return the files and rows loaded per run."""
+def ingest(warehouse: Warehouse, runs: Sequence[Run], fetch: Fetcher) -> list[LoadResult]:
+    """Take runs from the API into raw, and return what the load did for each of their dates."""
     extracts = extract(warehouse, runs, fetch)
-    if fetched := [run for run in runs if extracts[run].status in ("ok", "transform_failed")]:
-        land_json(warehouse, fetched)
-    if valid := [run for run in runs if extracts[run].status == "ok"]:
-        transform_and_land(warehouse, valid)
-        load(warehouse, valid)
+    land(warehouse, extracts)
+    valid = [run for run in runs if extracts[run].status == "ok"]
+    return load(warehouse, valid) if valid else []
+
+
+def loads_per_run(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
+    """The files and rows that the load history has for each run."""
     listed = small_frame(warehouse.spark, [(run.run_id,) for run in runs], "dag_run_id string")
     return summarize_loads(warehouse.raw.history().where(F.col("dag_run_id").isin(_ids(runs))), listed)
 
 
-def _ids(runs: Sequence[Run]) -> list[str]:
+def _ids(runs: Collection[Run]) -> list[str]:
     return [run.run_id for run in runs]
 
 
-def _missing_from(table: Table, runs: Sequence[Run]) -> list[Run]:
-    done = table.batches()
-    return [run for run in runs if run.run_id not in done]
-
-
-def _landed(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
-    return warehouse.landing.payloads((run.landing_date, run.batch) for run in runs)
-
-
-def _with_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Add the ``run_ts``, ``landing_date`` and ``batch`` of each row's run."""
+def _final_answers(warehouse: Warehouse, extracts: Mapping[Run, Extract]) -> DataFrame:
+    """The runs' final answers, each with the ``run_ts``, ``landing_date`` and ``batch`` of its run."""
 
     def describe(run: Run) -> Column:
         day = F.lit(run.landing_date.isoformat()).cast("date")
         return F.struct(at(run.run_ts).alias("run_ts"), day.alias("landing_date"), F.lit(run.batch).alias("batch"))
 
-    by_id = F.map_from_arrays(F.lit(_ids(runs)), F.array(*map(describe, runs)))
-    return rows.select("*", fields_once(by_id[F.col("dag_run_id")]))
+    stored = answers.stored_answers(warehouse.answers, _ids(extracts), max(own.try_no for own in extracts.values()))
+    final = answers.final_answers(stored, sum(own.superseded for own in extracts.values()))
+    by_id = F.map_from_arrays(F.lit(_ids(extracts)), F.array(*map(describe, extracts)))
+    return final.select("*", fields_once(by_id[F.col("dag_run_id")]))

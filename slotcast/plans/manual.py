@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment, utc_now
-from slotcast.ingest.backfill import backfill
+from slotcast.ingest.backfill import backfill, list_findings, output_files
 from slotcast.plans import ingestion
 from slotcast.plans.warehouse import Run, Warehouse
+from slotcast.reporting import store_report
 from slotcast.session import cached
 from slotcast.sources.api import Fetcher
-from slotcast.sources.landing import read_files, write_csv
+from slotcast.sources.landing import list_files, write_csv
 
 
 class ManualResult(NamedTuple):
@@ -23,6 +24,7 @@ class ManualResult(NamedTuple):
     landed_date: date | None = None
     payloads_landed: int = 0
     source_file_name: str | None = None
+    files_loaded: int = 0
     rows_loaded: int = 0
 
     @property
@@ -43,21 +45,32 @@ def run_manually(
     """
     run = replace(run, landing_date=run.run_ts.date())
     run_id = manual_id(run.run_ts)
-    fetched = ingestion.extract(warehouse, [run], fetch)[run]
+    extracts = ingestion.extract(warehouse, [run], fetch)
+    fetched = extracts[run]
     if fetched.status in ("extract_failed", "empty"):
         return ManualResult(run_id, fetched.status)
 
-    ingestion.land_json(warehouse, [run])
+    ingestion.land_json(warehouse, extracts)
     if fetched.status == "transform_failed":
         return ManualResult(run_id, fetched.status, run.landing_date, fetched.answers)
 
-    with cached(ingestion.transform(warehouse, [run]).withColumn("dag_run_id", F.lit(run_id))) as rows:
-        write_csv(rows, folder, F.col("source_file_name"), F.col("batch"))
+    with cached(ingestion.transform(warehouse, extracts).withColumn("dag_run_id", F.lit(run_id))) as rows:
+        write_csv(rows, folder, F.col("source_file_name"), F.col("batch"), warehouse.raw.flat_types())
         ingestion.land_csv(warehouse, rows)
 
-    files, loaded = read_files(warehouse.spark, folder), 0
-    if files.inputFiles():
-        report = backfill(files, warehouse.raw.table, loaded_at or utc_now(), run_id)
-        loaded = report.agg(F.sum("rows_loaded")).first()[0]
     name = f"output_{run.run_ts:%Y%m%d_%H%M%S_%f}.csv"
-    return ManualResult(run_id, "loaded", run.landing_date, fetched.answers, name, loaded)
+    loaded = load_folder(warehouse, folder, loaded_at or utc_now(), run_id)
+    return ManualResult(run_id, "loaded", run.landing_date, fetched.answers, name, *loaded)
+
+
+def load_folder(warehouse: Warehouse, folder: str, loaded_at: Moment, run_id: str | None = None) -> tuple[int, int]:
+    """Leniently load the output files that a folder may hold, and return how many added rows, and those rows.
+
+    Their landed copies count as loaded too, and the findings are stored with the warehouse's reports.
+    """
+    files = output_files(list_files(warehouse.spark, folder))
+    if files.isEmpty():
+        return 0, 0
+    report = backfill(files, warehouse.raw, loaded_at, run_id, warehouse.landing)
+    store_report(list_findings(report), "backfill_findings", warehouse.report_dir)
+    return tuple(report.agg(F.count_if(F.col("rows_loaded") > 0), F.sum("rows_loaded")).first())

@@ -1,35 +1,43 @@
 """The jobs, run over a dataset folder: its recorded answers stand in for the API, and its runs for the schedule.
 
-Each query starts with an empty warehouse in scratch space.
+Each query starts with an empty warehouse, in the folder ``root`` or else in scratch space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import Moment, as_utc
+from slotcast.functions.times import Moment, as_utc, utc_now
+from slotcast.ingest.strict_load import load_dates
 from slotcast.models import forecasts
-from slotcast.models.builds import Build
-from slotcast.models.layers import MODELS, Marts
+from slotcast.models.layers import MODELS, Marts, Model
 from slotcast.models.queries import REPORT_TIME
+from slotcast.models.staging import ingested_by
 from slotcast.operators.conform import union_batches
 from slotcast.plans import ingestion
 from slotcast.plans.daily import SUCCESS, DailyJob
-from slotcast.plans.manual import run_manually
-from slotcast.plans.refresh import build_unchecked, publishable, refresh
+from slotcast.plans.manual import load_folder, run_manually
+from slotcast.plans.refresh import Statuses, build_unchecked, refresh
 from slotcast.plans.warehouse import Run, Warehouse
 from slotcast.quality.gates import run_volumes
-from slotcast.reporting import warn_about
+from slotcast.reporting import store_report
 from slotcast.session import scratch_folder, small_frame
 from slotcast.sources import api
-from slotcast.sources.dataset import publish_to_scratch, read_raw, read_spread, read_table
+from slotcast.sources.dataset import read_raw, read_table
 
 REFRESH_TIMES = tuple(datetime(2026, 3, day, 12) for day in (4, 5, 7, 9, 11, 12, 21))
 
 # The drill stops the third run after landing, the fifth after its load and the tenth after the fact's merge.
-RESTART_DRILL = ((3, "land"), (5, "load"), (10, "merge_fact"))
+RESTART_DRILL = {3: "land", 5: "load", 10: "merge_fact"}
+
+# Fields that the API began to send, and their types.
+NEW_FIELDS = {"main_uv_index": "bigint", "air_source_kind": "string", "city_district": "string"}
+
+# The column whose total stands for a model's contents, where that isn't the temperature.
+_TOTALLED = {"daily_summary": "temp_avg", "city_dimension": "city_population", "city_history": "city_population"}
 
 
 def _runs(spark: SparkSession, data_dir: str, run_type: str | None = None) -> list[Run]:
@@ -39,45 +47,55 @@ def _runs(spark: SparkSession, data_dir: str, run_type: str | None = None) -> li
     return sorted(runs, key=lambda run: (run.run_ts, run.run_id))
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
 
 
 def _recorded_api(spark: SparkSession, data_dir: str) -> api.Fetcher:
-    return api.recorded(read_spread(spark, data_dir, "api_responses"))
+    return api.recorded(read_table(spark, data_dir, "api_responses"))
 
 
-def land_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_raw_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land every run's good final answers whole, and list them with their stored size and digest."""
-    warehouse, runs = _warehouse(spark), _runs(spark, data_dir)
-    if runs:
-        ingestion.extract(warehouse, runs, _recorded_api(spark, data_dir))
-        ingestion.land_json(warehouse, runs)
+    warehouse = _warehouse(spark, root)
+    if runs := _runs(spark, data_dir):
+        ingestion.land_json(warehouse, ingestion.extract(warehouse, runs, _recorded_api(spark, data_dir)))
     return warehouse.landed_payloads.read()
 
 
-def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The raw table after every run has gone from the API through landed JSON and CSV into it."""
-    warehouse, fetch = _warehouse(spark), _recorded_api(spark, data_dir)
-    loads = publish_to_scratch(ingestion.ingest(warehouse, _runs(spark, data_dir), fetch), "loads-per-run")
-    warn_about(loads.where(~F.col("gate_passed")).select("dag_run_id"), "Runs that loaded nothing")
+    warehouse, runs = _warehouse(spark, root), _runs(spark, data_dir)
+    ingestion.ingest(warehouse, runs, _recorded_api(spark, data_dir))
+    store_report(ingestion.loads_per_run(warehouse, runs), "loads_per_run", warehouse.report_dir)
     return warehouse.raw.rows()
 
 
-def daily_run(spark: SparkSession, data_dir: str, one_by_one: bool = False) -> DataFrame:
-    """Do the scheduled job for every run, and report each run's outcome and the rows in raw after it.
+def adopt_new_fields(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Mapping[str, str] = NEW_FIELDS,
+    added_at: Moment = "2026-03-18",
+    root: str | None = None,
+) -> DataFrame:
+    """The raw table when more of the API's fields are captured from some moment on. Earlier rows hold null in them."""
+    warehouse, runs, fetch = _warehouse(spark, root), _runs(spark, data_dir), _recorded_api(spark, data_dir)
+    ingestion.ingest(warehouse, [run for run in runs if run.run_ts < as_utc(added_at)], fetch)
+    warehouse.raw.add_columns(fields)
+    ingestion.ingest(warehouse, [run for run in runs if run.run_ts >= as_utc(added_at)], fetch)
+    return warehouse.raw.rows()
 
-    The runs are caught up as one backlog. ``one_by_one`` starts the job once per run instead, with the same result.
-    """
-    warehouse, runs = _warehouse(spark), _runs(spark, data_dir)
+
+def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Do the scheduled job for every run, and report each run's outcome and the rows in raw after it."""
+    warehouse = _warehouse(spark, root)
     job = DailyJob(warehouse, _recorded_api(spark, data_dir))
-    outcomes = [job.run(run) for run in runs] if one_by_one else job.catch_up(runs)
-    listed = [(number, run.run_id, outcome) for number, (run, outcome) in enumerate(zip(runs, outcomes, strict=True))]
+    outcomes = [(number, run.run_id, job.run(run)) for number, run in enumerate(_runs(spark, data_dir))]
     so_far = Window.orderBy("number")
     rows_loaded = F.coalesce("row_count", F.lit(0))
     succeeded = F.when(F.col("outcome") == SUCCESS, F.col("dag_run_id"))
     return (
-        small_frame(spark, listed, "number int, dag_run_id string, outcome string")
+        small_frame(spark, outcomes, "number int, dag_run_id string, outcome string")
         .join(run_volumes(warehouse.raw.rows()), "dag_run_id", "left")
         .select(
             "dag_run_id",
@@ -90,64 +108,133 @@ def daily_run(spark: SparkSession, data_dir: str, one_by_one: bool = False) -> D
 
 
 def daily_run_restart(
-    spark: SparkSession, data_dir: str, stops: Sequence[tuple[int, str]] = RESTART_DRILL
+    spark: SparkSession, data_dir: str, stops: Mapping[int, str] = RESTART_DRILL, root: str | None = None
 ) -> DataFrame:
     """The published daily summary after a recovery drill, in which the job stops midway through some runs.
 
-    ``stops`` pairs a run's number, from 1, with the step after which it stops. Each start knows only what is stored.
+    ``stops`` maps a run's number, from 1, to the step after which it stops. Each start knows only what is stored.
     """
-    root, runs = scratch_folder(spark, "warehouse"), _runs(spark, data_dir)
-    fetch = _recorded_api(spark, data_dir)
-    for number, step in sorted(stop for stop in stops if stop[0] <= len(runs)):
-        DailyJob(Warehouse(spark, root), fetch).catch_up(runs[:number], stop_after=step)
-    warehouse = Warehouse(spark, root)
-    DailyJob(warehouse, fetch).catch_up(runs)
-    summary = warehouse.marts.table("daily_summary")
-    if not summary.exists():
+    warehouse, fetch = _warehouse(spark, root), _recorded_api(spark, data_dir)
+    for number, run in enumerate(_runs(spark, data_dir), 1):
+        if number in stops:
+            DailyJob(Warehouse(spark, warehouse.root), fetch).run(run, stop_after=stops[number])
+        DailyJob(Warehouse(spark, warehouse.root), fetch).run(run)
+    if warehouse.marts.published_at("daily_summary") is None:
         return forecasts.summarize_days(warehouse.staging.read().where(F.lit(False)))
-    return summary.read()
-
-
-def manual_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.marts.read("daily_summary")
+
+
+def retry_failed_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load every run, retrying a failed extract for just its failed locations, and list the tries."""
+    warehouse, tries = _warehouse(spark, root), []
+    fetch = api.recorded_by_attempt(read_table(spark, data_dir, "api_responses"))
+    outcomes = {"extract_failed": "extract", "ok": "loaded"}
+    job = DailyJob(warehouse, fetch)
+    for run in _runs(spark, data_dir):
+        for _ in range(1 + job.max_retries):
+            if job.run(run, stop_after="load", retry=True) != "extract":
+                break
+        for made in job.tries(run):
+            tries.append((run.run_id, made.try_no, made.asked, made.failed, outcomes.get(made.status, "transform")))
+    listed = small_frame(spark, tries, "dag_run_id string, try_no int, asked bigint, failed bigint, outcome string")
+    rows_loaded = F.zeroifnull(F.when(F.col("outcome") == "loaded", F.col("row_count"))).alias("rows_loaded")
+    return listed.join(run_volumes(warehouse.raw.rows()), "dag_run_id", "left").select(*listed.columns, rows_loaded)
+
+
+def manual_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Do the hand-started job for each manual run, and report what it landed and loaded."""
-    warehouse, fetch = _warehouse(spark), _recorded_api(spark, data_dir)
+    warehouse, fetch = _warehouse(spark, root), _recorded_api(spark, data_dir)
     folder = f"{warehouse.root}/outputs"
     return small_frame(
         spark,
         [(run.run_id, *run_manually(warehouse, run, fetch, folder)) for run in _runs(spark, data_dir, "manual")],
         "dag_run_id string, manual_id string, status string, landed_date date, payloads_landed bigint, "
-        "source_file_name string, rows_loaded bigint",
+        "source_file_name string, files_loaded bigint, rows_loaded bigint",
+    ).drop("files_loaded")
+
+
+def mixed_runs_load_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest manual and scheduled runs into one warehouse, load everything again, and count each run's files and rows.
+
+    A run's time names its file, so of runs with the same time only the first takes part.
+    """
+    warehouse, fetch = _warehouse(spark, root), _recorded_api(spark, data_dir)
+    folder, manual, counts = f"{warehouse.root}/outputs", _runs(spark, data_dir, "manual"), {}
+    for run in _runs(spark, data_dir):
+        if run.run_ts not in counts:
+            if run in manual:
+                loader, loads = "lenient", [run_manually(warehouse, run, fetch, folder)]
+            else:
+                loader, loads = "strict", ingestion.ingest(warehouse, [run], fetch)
+            files, rows = sum(load.files_loaded for load in loads), sum(load.rows_loaded for load in loads)
+            counts[run.run_ts] = (run.run_ts, run.run_id, loader, files, rows)
+
+    load_dates(warehouse.landing.flat_files(), warehouse.raw, utc_now())
+    load_folder(warehouse, folder, utc_now())
+    schema = "source_file_ts timestamp_ntz, dag_run_id string, loader string, files_loaded bigint, rows_loaded bigint"
+    return (
+        small_frame(spark, counts.values(), schema)
+        .join(warehouse.raw.rows().groupBy("source_file_ts").count(), "source_file_ts", "left")
+        .select("dag_run_id", "loader", "files_loaded", "rows_loaded", F.zeroifnull("count").alias("final_rows"))
     )
 
 
-def build_models(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> DataFrame:
-    """Publish every model in its layer, and count the rows and cities of what was published."""
-    build_unchecked(read_raw(spark, data_dir), Marts(spark, scratch_folder(spark, "marts")), now)
-    return union_batches(
-        spark.table(model.view_name).agg(
-            F.lit(model.name).alias("model"),
-            F.lit(model.layer).alias("layer"),
-            F.lit(model.materialization).alias("materialization"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("city_id").alias("cities"),
-        )
-        for model in MODELS
+def _measure(spark: SparkSession, model: Model) -> DataFrame:
+    """One row about a model that the session has under its name."""
+    value = F.col(_TOTALLED.get(model.name, "main_temp")).cast("decimal(38,2)")
+    return spark.table(model.view_name).agg(
+        F.lit(model.name).alias("model"),
+        F.lit(model.layer).alias("layer"),
+        F.lit(model.materialization).alias("materialization"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("city_id").alias("cities"),
+        F.zeroifnull(F.sum(value)).alias("value_sum"),
     )
 
 
-def gated_refresh(spark: SparkSession, data_dir: str, times: Sequence[Moment] = REFRESH_TIMES) -> DataFrame:
-    """Refresh the models at each time, and report every step's status and how old its published contents are.
+def build_models(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME, root: str | None = None) -> DataFrame:
+    """Publish every model in its layer, and count the rows and cities of what was published."""
+    marts = _warehouse(spark, root).marts
+    build_unchecked(read_raw(spark, data_dir), marts, now)
+    return union_batches(_measure(spark, model) for model in marts.expose()).drop("value_sum")
+
 
-    A refresh gates the latest scheduled run and sees the rows ingested by its time. The last one sees all rows.
-    """
-    scheduled = _runs(spark, data_dir, "scheduled")
-    builds = [
-        Build(next((run.run_id for run in reversed(scheduled) if run.run_ts <= now), None), now)
-        for now in sorted(map(as_utc, times))
-    ]
-    results = refresh(read_raw(spark, data_dir), Marts(spark, scratch_folder(spark, "marts")), builds)
-    report, published = [], {}
-    for (_, now), statuses in zip(builds, results, strict=True):
-        published |= dict.fromkeys(publishable(statuses), now)
+def _refreshes(data_dir: str, marts: Marts, times: Sequence[Moment]) -> Iterator[tuple[datetime, Statuses]]:
+    """Refresh at each time in turn. It gates the latest scheduled run, and sees the rows ingested by then; the last
+    refresh sees all rows."""
+    raw, scheduled = read_raw(marts.spark, data_dir), _runs(marts.spark, data_dir, "scheduled")
+    times = sorted(map(as_utc, times))
+    for now in times:
+        run_id = next((run.run_id for run in reversed(scheduled) if run.run_ts <= now), None)
+        yield now, refresh(raw if now == times[-1] else ingested_by(raw, now), marts, run_id, now)
+
+
+def gated_refresh(
+    spark: SparkSession, data_dir: str, times: Sequence[Moment] = REFRESH_TIMES, root: str | None = None
+) -> DataFrame:
+    """Refresh the models at each time, and report every step's status and how old its published contents are."""
+    marts, report = _warehouse(spark, root).marts, []
+    for now, statuses in _refreshes(data_dir, marts, times):
+        published = {model.name: marts.published_at(model.name) for model in MODELS}
         report += [(now, step, status, published.get(step)) for step, status in statuses.items()]
     return small_frame(spark, report, "as_of timestamp_ntz, step string, status string, published_as_of timestamp_ntz")
+
+
+def reopen_published_models(
+    spark: SparkSession, data_dir: str, times: Sequence[Moment] = REFRESH_TIMES, root: str | None = None
+) -> DataFrame:
+    """What a new session, which knows only the folder, finds in each model after each refresh, failed ones included."""
+    marts, report = _warehouse(spark, root).marts, []
+    for now, _ in _refreshes(data_dir, marts, times):
+        reader = Marts(spark.newSession(), marts.root)
+        measures = [_measure(reader.spark, model) for model in reader.expose()]
+        seen = {row.model: row[3:] for row in union_batches(measures).collect()} if measures else {}
+        for model in MODELS:
+            figures = seen.get(model.name, (0, 0, Decimal(0)))
+            report.append((now, model.name, model.layer, reader.published_at(model.name), *figures))
+    return small_frame(
+        spark,
+        report,
+        "as_of timestamp_ntz, model string, layer string, published_as_of timestamp_ntz, row_count bigint, "
+        "cities bigint, value_sum decimal(38,2)",
+    )

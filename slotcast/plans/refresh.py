@@ -1,21 +1,17 @@
-"""Gate, check and publish the models. A model is published only if neither it nor anything it needs has an error.
-
-Every function takes a series of builds, usually of one. Each build is gated and checked on exactly the rows that
-it sees, but all share the same Spark jobs.
-"""
+"""Gate, check and publish the models. A model is published only if neither it nor anything it needs has an error."""
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slotcast.functions.times import Moment
-from slotcast.models.builds import Build, BuiltModels, first_build_by_time
+from slotcast.ingest.raw_store import count_loads
+from slotcast.models.builds import Build, full_build
 from slotcast.models.layers import MODELS, Marts
 from slotcast.operators.checks import ERROR, PASS, WARN, Check, count_failures
-from slotcast.quality.gates import GATES, gate_statuses, measure_runs
+from slotcast.quality.gates import GATES, gate_statuses, measure_run
 from slotcast.quality.suite import forecast_checks
 from slotcast.session import concurrently
 
@@ -39,46 +35,33 @@ def _with_skips(statuses: Mapping[str, str]) -> Statuses:
     return result
 
 
-def publishable(statuses: Statuses) -> list[str]:
-    return [name for name in MODEL_NAMES if statuses[name] in (PASS, WARN)]
+def publishable(statuses: Statuses) -> set[str]:
+    return {name for name in MODEL_NAMES if statuses[name] in (PASS, WARN)}
 
 
-def check_builds(built: BuiltModels, marts: Marts, checks: Sequence[Check] | None = None) -> dict[int, Statuses]:
-    """Give each model of each build its worst status. Failing rows are stored, where asked for, from the last."""
+def check_build(build: Build, marts: Marts, checks: Sequence[Check] | None = None) -> Statuses:
+    """Give each model its worst status. Failing rows are stored where a check asks for it."""
     checks = checks or forecast_checks()
-    last = built.of(max(built.numbers))
-    storing = [check for check in checks if check.store_failures]
     failed, *_ = concurrently(
         marts.spark,
-        count_failures(built.by_build, checks, ["build"]).collect,
-        *(partial(marts.failures(check.name).replace, check.failures(last)) for check in storing),
+        lambda: count_failures(build.models, checks).collect(),
+        *(partial(marts.store_failures, check, build) for check in checks if check.store_failures),
     )
-    worst: dict[int, Statuses] = {number: {} for number in built.numbers}
-    for number, position, failures in sorted(failed):
-        check, run_id = checks[position], built.builds[number].run_id
-        logger.warning("After the run %s, %s has %d failures (%s)", run_id, check.name, failures, check.severity)
-        if worst[number].get(check.model) != ERROR:
-            worst[number][check.model] = check.severity
-    return {number: _with_skips(statuses) for number, statuses in worst.items()}
-
-
-def publish_builds(
-    built: BuiltModels,
-    checked: Mapping[int, Statuses],
-    marts: Marts,
-    names: Collection[str] = MODEL_NAMES,
-    full_refresh: bool = False,
-) -> None:
-    """Publish each named model as of the last build that it passed. The history gets a snapshot from every one.
-
-    A model follows the one it needs, and independent branches are written side by side.
-    """
+    worst: Statuses = {}
+    for position, failures in sorted(failed):
+        check = checks[position]
+        logger.warning("At %s, %s has %d failures (%s)", build.now, check.name, failures, check.severity)
+        if worst.get(check.model) != ERROR:
+            worst[check.model] = check.severity
+    return {step: status for step, status in _with_skips(worst).items() if step in MODEL_NAMES}
+
+
+def publish_build(build: Build, marts: Marts, names: Collection[str], full_refresh: bool = False) -> None:
+    """Publish the named models. Each follows the one it needs, and independent branches are written side by side."""
 
     def publish_branch(name: str) -> None:
-        passed = [number for number, statuses in checked.items() if name in publishable(statuses)]
-        if passed and name in names:
-            rows = built.snapshots(passed) if name == "city_history" else built.of(max(passed))[name]
-            marts.publish(name, rows, full_refresh)
+        if name in names:
+            marts.publish(name, build, full_refresh)
         concurrently(marts.spark, *(partial(publish_branch, model.name) for model in MODELS if model.needs == name))
 
     publish_branch(MODEL_NAMES[0])
@@ -86,24 +69,19 @@ def publish_builds(
 
 def build_unchecked(raw: DataFrame, marts: Marts, now: Moment, full_refresh: bool = False) -> None:
     """Publish every model from all of raw, without gates or checks."""
-    built = BuiltModels(raw.withColumn("first_build", F.lit(0)), [Build(None, now)], [0])
-    publish_builds(built, {0: _with_skips({})}, marts, full_refresh=full_refresh)
+    publish_build(full_build(raw, marts.rebuilt, now), marts, MODEL_NAMES, full_refresh)
 
 
 def refresh(
-    raw: DataFrame, marts: Marts, builds: Sequence[Build], checks: Sequence[Check] | None = None
-) -> list[Statuses]:
-    """Gate, rebuild, check and publish the models from raw, and return each build's statuses.
+    raw: DataFrame, marts: Marts, run_id: str | None, now: Moment, checks: Sequence[Check] | None = None
+) -> Statuses:
+    """Gate one run, then rebuild, check and publish the models from all of raw. Returns the status of every step.
 
-    A build sees the rows ingested by its time, and the last one sees all. After an error, the model and everything
-    built on it keep their last good contents.
+    After an error, the model and everything built on it keep their last good contents.
     """
-    raw = raw.withColumn("first_build", F.coalesce(first_build_by_time(builds), F.lit(len(builds) - 1)))
-    results = [_with_skips(gate_statuses(measured)) for measured in measure_runs(raw, builds)]
-    if gated := [number for number, statuses in enumerate(results) if statuses["staging"] != SKIPPED]:
-        built = BuiltModels(raw, builds, gated)
-        checked = check_builds(built, marts, checks)
-        publish_builds(built, checked, marts, full_refresh=True)
-        for number, statuses in checked.items():
-            results[number] |= {name: statuses[name] for name in MODEL_NAMES}
-    return results
+    statuses = _with_skips(gate_statuses(measure_run(count_loads(raw), run_id, now)))
+    if statuses["staging"] != SKIPPED:
+        build = full_build(raw, marts.rebuilt, now)
+        statuses |= check_build(build, marts, checks)
+        publish_build(build, marts, publishable(statuses), full_refresh=True)
+    return statuses

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 from slotcast.functions.times import Moment
 from slotcast.ingest.answers import STORED_ANSWER_SCHEMA
 from slotcast.ingest.raw_store import RawStore
+from slotcast.models.cities import CityStore
 from slotcast.models.layers import Marts
 from slotcast.models.staging import StagingStore
 from slotcast.sources.filesystem import FileSystem
+from slotcast.sources.json_files import allow_repeated_keys
 from slotcast.sources.landing import LandingZone
-from slotcast.sources.tables import Table
+from slotcast.sources.tables import Batches
 
 _LISTING_SCHEMA = "response_id bigint, dag_run_id string, object_key string, body_bytes bigint, body_sha256 string"
 _DRIFT_SCHEMA = "dag_run_id string, field string, drift string, entries bigint"
@@ -43,20 +45,16 @@ class Journal:
         self._files = FileSystem(spark, folder)
         self._folder = folder
 
-    def recorded(self, step: str, runs: Sequence[Run]) -> dict[Run, Any]:
-        """The results of the runs that have finished a step."""
-        finished = [run for run in runs if self._files.exists(self._path(run, step))]
-        return {run: json.loads(self._files.read_text(self._path(run, step))) for run in finished}
-
-    def once(self, step: str, runs: Sequence[Run], action: Callable[[list[Run]], Mapping[Run, Any]]) -> dict[Run, Any]:
-        """Each run's result of a step. The action is called once, for the runs that have none yet."""
-        results = self.recorded(step, runs)
-        if unfinished := [run for run in runs if run not in results]:
-            returned = action(unfinished)
-            for run in unfinished:
-                results[run] = returned.get(run)
-                self._files.create_text(self._path(run, step), json.dumps(results[run]))
-        return {run: results[run] for run in runs}
+    def result(self, run: Run, step: str) -> Any:
+        """What a step returned; None if it isn't finished."""
+        path = self._path(run, step)
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else None
+
+    def once(self, run: Run, step: str, action: Callable[[], Any]) -> Any:
+        """The result of a step, which is done now unless it is finished."""
+        if not self._files.exists(self._path(run, step)):
+            self._files.create_text(self._path(run, step), json.dumps(action()))
+        return self.result(run, step)
 
     def _path(self, run: Run, step: str) -> str:
         return f"{self._folder}/{run.batch}/{step}.json"
@@ -66,20 +64,22 @@ class Warehouse:
     """The tables and folders of one deployment. Creating it reads and writes nothing."""
 
     def __init__(self, spark: SparkSession, root: str):
+        allow_repeated_keys(spark)
         self.spark = spark
         self.root = root
-        self.answers = Table(spark, f"{root}/api/answers", STORED_ANSWER_SCHEMA)
-        self.landed_payloads = Table(spark, f"{root}/api/landed_payloads", _LISTING_SCHEMA)
-        self.field_drift = Table(spark, f"{root}/api/field_drift", _DRIFT_SCHEMA)
-        self.set_aside = Table(spark, f"{root}/api/set_aside")
+        self.report_dir = f"{root}/findings"
+        self.answers = Batches(spark, f"{root}/api/answers", STORED_ANSWER_SCHEMA)
+        self.landed_payloads = Batches(spark, f"{root}/api/landed_payloads", _LISTING_SCHEMA)
+        self.field_drift = Batches(spark, f"{root}/api/field_drift", _DRIFT_SCHEMA)
         self.landing = LandingZone(spark, f"{root}/landing")
         self.raw = RawStore(spark, f"{root}/raw")
         self.staging = StagingStore(spark, f"{root}/staging/newest_versions")
+        self.cities = CityStore(spark, f"{root}/staging/furthest_slots")
         self.marts = Marts(spark, root)
         self.journal = Journal(spark, f"{root}/runs")
 
-    def expose(self, now: Moment) -> None:
-        """Name the raw table, its load history and every model in the session, for SQL."""
+    def expose(self, now: Moment | None = None) -> None:
+        """Name the raw table, its load history and every published model in the session, for SQL."""
         self.raw.rows().createOrReplaceTempView("raw__forecasts")
         self.raw.history().createOrReplaceTempView("raw__load_history")
-        self.marts.expose(self.raw.rows(), now)
+        self.marts.expose(now)

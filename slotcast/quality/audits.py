@@ -8,7 +8,7 @@ from slotcast.ingest.history import first_load_times
 from slotcast.models.staging import SLOT, type_rows, typed, with_known_slot
 from slotcast.models.versions import RAW_SLOT, newest_first, oldest_first, ranked_columns
 from slotcast.operators.checks import Check, violations
-from slotcast.operators.joins import broadcast_if_small, null_safe_join
+from slotcast.operators.joins import join_spreading_large_keys
 from slotcast.operators.ranking import first_per_key, number_rows
 from slotcast.quality.suite import ACCEPTED_RANGES, select_checks
 from slotcast.schema import FLAT_COLUMNS, MEASURE
@@ -57,7 +57,7 @@ def tied_slots(raw: DataFrame) -> DataFrame:
     tied = materialize(first_per_key(loads, RAW_SLOT, [F.desc("ingested_at")]).where(F.col("tie_count") > 1), "ties")
     forecast = F.struct(*FLAT_COLUMNS)
     return (
-        null_safe_join(known, broadcast_if_small(tied), load)
+        join_spreading_large_keys(known, tied, load)
         .groupBy("city_id", typed("dt_utc").alias("dt_utc"), "ingested_at", "tie_count")
         .agg(F.count_distinct("source_file_name").alias("files"), F.count_distinct(forecast).alias("forecasts"))
     )
@@ -97,7 +97,7 @@ def trace_out_of_range(raw: DataFrame) -> DataFrame:
     known = with_known_slot(raw)
     found = out_of_range(type_rows(known, (*RAW_SLOT, *ACCEPTED_RANGES, *_TRACED_LINEAGE)))
     bad = materialize(found.drop(*ACCEPTED_RANGES), "bad-values")
-    versions = known.join(broadcast_if_small(bad.select(*RAW_SLOT).distinct()), RAW_SLOT, "left_semi")
+    versions = join_spreading_large_keys(known, bad.select(*RAW_SLOT).distinct(), RAW_SLOT, "left_semi")
 
     newest = first_per_key(versions, RAW_SLOT, newest_first(ACCEPTED_RANGES))
     current = type_rows(newest, (*RAW_SLOT, *ACCEPTED_RANGES))

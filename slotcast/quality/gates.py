@@ -3,7 +3,6 @@
 Raw is first reduced to a row per run or per day. Only those few rows are ever ordered in one task.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from slotcast.errors import GateError
 from slotcast.functions.times import Moment, as_utc, at, days_between
-from slotcast.models.builds import Build, build_run_id, build_time, first_build_by_time
 from slotcast.operators.checks import ERROR, PASS, WARN
 
 # How old the newest load may be before it warns, and before it stops a run.
@@ -116,33 +114,21 @@ def audit_volumes(raw: DataFrame) -> DataFrame:
     )
 
 
-def measure_runs(raw: DataFrame, builds: Sequence[Build]) -> list[Row]:
-    """For each build: its run's ``current_count`` and volume verdict, and the table's ``freshness``.
-
-    A build sees the rows whose ``first_build`` is at most its position. All share one narrow scan.
-    """
-    build, run_id, now = F.col("build"), build_run_id(builds), build_time(builds)
-    loads = raw.groupBy("dag_run_id", "first_build", first_build_by_time(builds)).agg(
-        F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"), F.count("*").alias("rows")
+def measure_run(counts: DataFrame, run_id: str | None, now: Moment) -> Row:
+    """A run's ``current_count`` and volume verdict, and the table's ``freshness``, from ``count_loads`` of raw."""
+    run, time = F.lit(run_id).cast("string"), F.col("ingested_at")
+    runs = counts.groupBy("dag_run_id").agg(
+        F.min(time).alias("first_ingested_at"),
+        F.sum("count").alias("row_count"),
+        F.max(F.when(time <= at(now), time)).alias("last"),
     )
-    seen = loads.withColumn("build", F.explode(F.lit(list(range(len(builds)))))).where(F.col("first_build") <= build)
-    totals = (
-        seen.unionByName(raw.sparkSession.range(0, len(builds), 1, 1).toDF("build"), allowMissingColumns=True)
-        .groupBy(build, "dag_run_id")
-        .agg(
-            F.min("first").alias("first_ingested_at"),
-            F.sum("rows").alias("row_count"),
-            F.max(F.when(F.col("last") <= now, F.col("last"))).alias("last"),
-        )
-        .groupBy(build)
-        .agg(
-            F.zeroifnull(F.sum(F.when(F.col("dag_run_id") == run_id, F.col("row_count")))).alias("current_count"),
-            F.collect_list(_recency()).alias("runs"),
-            freshness_status(F.max("last"), now).alias("freshness"),
-        )
+    totals = runs.agg(
+        F.zeroifnull(F.sum(F.when(F.col("dag_run_id") == run, F.col("row_count")))).alias("current_count"),
+        F.collect_list(_recency()).alias("runs"),
+        freshness_status(F.max("last"), at(now)).alias("freshness"),
     )
-    verdict = _volume_verdict(F.col("current_count"), _counts_of_others(F.col("runs"), run_id))
-    return sorted(totals.select(build, "current_count", "freshness", *verdict).collect())
+    verdict = _volume_verdict(F.col("current_count"), _counts_of_others(F.col("runs"), run))
+    return totals.select("current_count", "freshness", *verdict).first()
 
 
 def gate_statuses(measured: Row) -> dict[str, str]:
@@ -151,9 +137,9 @@ def gate_statuses(measured: Row) -> dict[str, str]:
     return dict(zip(GATES, statuses, strict=True))
 
 
-def require_gates(raw: DataFrame, run_id: str, now: Moment) -> Row:
+def require_gates(counts: DataFrame, run_id: str, now: Moment) -> Row:
     """Raise, naming the run, at the first gate that it fails. Otherwise return its measurements."""
-    (measured,) = measure_runs(raw.withColumn("first_build", F.lit(0)), [Build(run_id, now)])
+    measured = measure_run(counts, run_id, now)
     for gate, status in gate_statuses(measured).items():
         if status == ERROR:
             raise GateError(f"The run {run_id} fails the {gate} gate: {measured.asDict()}")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import Moment, at, seconds_between
+from slotcast.functions.times import Moment, seconds_between
 from slotcast.models import cities, forecasts
-from slotcast.models.layers import derive_models
+from slotcast.models.builds import derive_models
 from slotcast.models.queries import REPORT_TIME, current_conditions, distinct_city_attributes
 from slotcast.models.staging import SLOT, ingested_before, stage
 from slotcast.operators import checks
@@ -15,7 +15,7 @@ from slotcast.operators.checks import ERROR, PASS, Check, run_checks
 from slotcast.operators.conform import union_batches
 from slotcast.quality import audits, gates, profiles, repairs
 from slotcast.quality.suite import ACCEPTED_RANGES, forecast_checks, select_checks
-from slotcast.reporting import warn_about
+from slotcast.reporting import store_report
 from slotcast.session import materialize
 from slotcast.sources.dataset import publish_to_scratch, read_raw, read_table
 
@@ -25,7 +25,7 @@ MONITORED_DAYS = 25
 
 def _models(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> dict[str, DataFrame]:
     """The six models over a staging that is computed once, so that each check reads only its own columns."""
-    return derive_models(materialize(stage(read_raw(spark, data_dir)), "staging"), at(now))
+    return derive_models(materialize(stage(read_raw(spark, data_dir)), "staging"), now)
 
 
 def _fact_failures(spark: SparkSession, data_dir: str, check_type: str, columns: Sequence[str], **parents) -> DataFrame:
@@ -105,11 +105,9 @@ def check_relationships(spark: SparkSession, data_dir: str, dimension_built_at:
     return _fact_failures(spark, data_dir, "relationships", ("city_name", "ingested_at"), city_dimension=known)
 
 
-def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_non_negative(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Fact rows with a negative wind speed. They are stored and warned about, and stop nothing."""
-    failures = publish_to_scratch(_fact_failures(spark, data_dir, "non_negative", ["wind_speed"]), "negative-wind")
-    warn_about(failures, "Forecasts with a negative wind speed")
-    return failures
+    return store_report(_fact_failures(spark, data_dir, "non_negative", ["wind_speed"]), "negative_wind", report_dir)
 
 
 def check_temp_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

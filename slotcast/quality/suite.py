@@ -10,13 +10,33 @@ from slotcast.operators.checks import WARN, Check
 
 # The columns that must be filled, and the keys that must not repeat, by model.
 REQUIRED_COLUMNS = {
-    "staging": "dt_utc city_id local_dt city_name city_country main_temp main_humidity weather_main ingested_at",
-    "enriched": "city_id local_dt temp_category wind_category precip_type",
-    "city_dimension": "city_id city_name city_country",
-    "daily_summary": "forecast_date city_id city_name city_country",
-    "fact": "local_dt city_id city_name city_country main_temp main_humidity wind_speed weather_main weather_id "
-    "ingested_at",
-    "current_conditions": "city_id city_name city_country local_dt main_temp",
+    "staging": (
+        "dt_utc",
+        "city_id",
+        "local_dt",
+        "city_name",
+        "city_country",
+        "main_temp",
+        "main_humidity",
+        "weather_main",
+        "ingested_at",
+    ),
+    "enriched": ("city_id", "local_dt", "temp_category", "wind_category", "precip_type"),
+    "city_dimension": ("city_id", "city_name", "city_country"),
+    "daily_summary": ("forecast_date", "city_id", "city_name", "city_country"),
+    "fact": (
+        "local_dt",
+        "city_id",
+        "city_name",
+        "city_country",
+        "main_temp",
+        "main_humidity",
+        "wind_speed",
+        "weather_main",
+        "weather_id",
+        "ingested_at",
+    ),
+    "current_conditions": ("city_id", "city_name", "city_country", "local_dt", "main_temp"),
 }
 UNIQUE_COLUMNS = {"city_dimension": "city_id", "current_conditions": "city_id"}
 UNIQUE_COMBINATIONS = {
@@ -29,7 +49,23 @@ UNIQUE_COMBINATIONS = {
 ACCEPTED_RANGES = {"main_humidity": (0, 100), "clouds_all": (0, 100), "pop": (0, 1), "wind_deg": (0, 360)}
 
 # The API's condition groups, and every label that a model may hold.
-CONDITIONS = "Ash Clear Clouds Drizzle Dust Fog Haze Mist Rain Sand Smoke Snow Squall Thunderstorm Tornado".split()
+CONDITIONS = (
+    "Ash",
+    "Clear",
+    "Clouds",
+    "Drizzle",
+    "Dust",
+    "Fog",
+    "Haze",
+    "Mist",
+    "Rain",
+    "Sand",
+    "Smoke",
+    "Snow",
+    "Squall",
+    "Thunderstorm",
+    "Tornado",
+)
 ACCEPTED_VALUES = {
     ("staging", "sys_pod"): ("d", "n"),
     ("staging", "weather_main"): CONDITIONS,
@@ -44,7 +80,7 @@ def forecast_checks() -> tuple[Check, ...]:
     """The standard suite. Only negative wind speeds warn; every other failure stops the build."""
     temp = F.col("main_temp")
     return (
-        *(checks.not_null(model, column) for model, names in REQUIRED_COLUMNS.items() for column in names.split()),
+        *(checks.not_null(model, column) for model, names in REQUIRED_COLUMNS.items() for column in names),
         *(checks.unique(model, column) for model, column in UNIQUE_COLUMNS.items()),
         *(checks.unique_combination(model, columns) for model, columns in UNIQUE_COMBINATIONS.items()),
         *(checks.accepted_values(model, column, values) for (model, column), values in ACCEPTED_VALUES.items()),

@@ -1,6 +1,7 @@
 """Ways to get the forecast API's answers.
 
-A *fetcher* takes run ids and returns one row per request, in the columns of ``ANSWER_SCHEMA``.
+A *fetcher* takes run ids and returns one row per request, in the columns of ``ANSWER_SCHEMA``. Given a ``Retry`` as
+well, it asks only for the locations named there.
 """
 
 import json
@@ -8,6 +9,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 from http.client import HTTPException
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -16,7 +18,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Fetcher = Callable[[Sequence[str]], DataFrame]
+REQUEST = ("dag_run_id", "location_id")
+
+
+class Retry(NamedTuple):
+    """The number of a try, from 2, and the ``REQUEST`` columns of what it asks for."""
+
+    try_no: int
+    requests: DataFrame
+
+
+class Fetcher(Protocol):
+    def __call__(self, run_ids: Sequence[str], retry: Retry | None = None) -> DataFrame: ...
+
 
 # Asks for one place's forecast. Returns the HTTP status and the body; the status is None if nothing came in time.
 Request = Callable[[str], tuple[int | None, str | None]]
@@ -32,7 +46,29 @@ _LOCATIONS_PER_BATCH = 200
 
 def recorded(answers: DataFrame) -> Fetcher:
     """Answer from a table of recorded answers."""
-    return lambda run_ids: answers.where(F.col("dag_run_id").isin(list(run_ids)))
+
+    def fetch(run_ids: Sequence[str], retry: Retry | None = None) -> DataFrame:
+        return _asked_for(answers.where(F.col("dag_run_id").isin(list(run_ids))), retry)
+
+    return fetch
+
+
+def recorded_by_attempt(answers: DataFrame) -> Fetcher:
+    """Answer try n with the recorded attempt n. A location that has no such attempt gets no answer in time."""
+
+    def fetch(run_ids: Sequence[str], retry: Retry | None = None) -> DataFrame:
+        of_runs = recorded(answers)(run_ids)
+        try_no, requests = retry or (1, of_runs.select(*REQUEST).distinct())
+        given = of_runs.where(F.col("attempt") == try_no)
+        unanswered = requests.join(given, list(REQUEST), "left_anti")
+        timeouts = unanswered.withColumns({"attempt": F.lit(try_no), "response_id": F.xxhash64(*REQUEST)})
+        return _asked_for(given, retry).unionByName(timeouts, allowMissingColumns=True)
+
+    return fetch
+
+
+def _asked_for(rows: DataFrame, retry: Retry | None) -> DataFrame:
+    return rows.join(retry.requests, list(REQUEST), "left_semi").select(rows.columns) if retry else rows
 
 
 def live(
@@ -64,9 +100,10 @@ def live(
                 wanted = batch.iloc[start : start + _LOCATIONS_PER_BATCH].itertuples(index=False)
                 yield pd.DataFrame([answer for row in wanted for answer in ask(*row)])
 
-    def fetch(run_ids: Sequence[str]) -> DataFrame:
+    def fetch(run_ids: Sequence[str], retry: Retry | None = None) -> DataFrame:
         wanted = locations.select(F.explode(F.lit(list(run_ids))).alias("dag_run_id"), "location_id", "place")
-        answers = wanted.repartition(connections, "location_id").mapInPandas(ask_all, _ATTEMPT_SCHEMA)
+        dealt = _asked_for(wanted, retry).repartition(connections, "location_id")
+        answers = dealt.mapInPandas(ask_all, _ATTEMPT_SCHEMA)
         return answers.select(F.xxhash64("dag_run_id", "location_id", "attempt").alias("response_id"), "*")
 
     return fetch

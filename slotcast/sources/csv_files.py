@@ -1,10 +1,11 @@
 """Read landed CSV files, strictly or leniently.
 
-The input has one row per file, with its text in ``content``; its other columns are kept. A file is parsed and
-accepted or refused within its own row, so any number of files and header layouts take one scan and no shuffle.
+The input has one row per file: a listing from the landing zone, or a table with each file's ``content``. Files are
+parsed in pieces, each within its own row, so any number of files and header layouts take one scan. Only the verdict
+on a whole file needs a shuffle, of one narrow row per piece that has a problem.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from slotcast.functions.csv_text import split_fields, split_records
 from slotcast.functions.evaluation import fields_once, let, once
 from slotcast.functions.parsing import LENIENT_NULL_TOKENS, STRICT_NULL_TOKENS, null_tokens, parse_fields
-from slotcast.schema import FLAT_COLUMNS, FLAT_TYPES, RAW_COLUMNS, RAW_TYPES
+from slotcast.operators.joins import broadcast_if_small
+from slotcast.schema import FILE_IDENTITY, FLAT_TYPES, LINEAGE_COLUMNS, RAW_COLUMNS, RAW_TYPES
+from slotcast.session import materialize
+from slotcast.sources.csv_pieces import in_pieces
+
+# Column names with their types, in a form that can key a cache.
+_Types = tuple[tuple[str, str], ...]
 
 
 def _other_columns(files: DataFrame) -> list[str]:
@@ -22,10 +29,11 @@ def _other_columns(files: DataFrame) -> list[str]:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` with ``readable``, the ``header`` fields and the record ``lines``.
+    """One row per piece, with ``readable``, the ``header`` fields and the record ``lines``.
 
     Both are null for an unreadable file. An empty file has a null header and no lines.
     """
+    files = in_pieces(files)
     others = _other_columns(files)
     lines = F.col("_lines")
     parts = F.struct(
@@ -77,79 +85,79 @@ def _problem(error: str | Column, column: Column | None = None, value: Column |
     )
 
 
-def _type_strictly(texts: Column) -> Column:
+def _type_strictly(texts: Column, types: Mapping[str, str]) -> Column:
     """A struct of the typed ``record`` and the ``problems`` of the fields that don't fit."""
-    by_name = {name: texts[position] for position, name in enumerate(RAW_COLUMNS)}
-    errors = F.lit(["timestamp" if kind == "timestamp_ntz" else "number" for kind in RAW_TYPES.values()])
+    by_name = {name: texts[position] for position, name in enumerate(types)}
+    errors = F.lit(["timestamp" if kind == "timestamp_ntz" else "number" for kind in types.values()])
 
     def with_problems(record: Column) -> Column:
         misfits = [
             F.when(record[name].isNull() & by_name[name].isNotNull(), position)
-            for position, name in enumerate(RAW_COLUMNS)
-            if RAW_TYPES[name] != "string"
+            for position, name in enumerate(types)
+            if types[name] != "string"
         ]
         problems = F.transform(
-            F.array_compact(F.array(*misfits)), lambda at: _problem(errors[at], F.lit(list(RAW_COLUMNS))[at], texts[at])
+            F.array_compact(F.array(*misfits)), lambda at: _problem(errors[at], F.lit(list(types))[at], texts[at])
         )
         return F.struct(record.alias("record"), problems.alias("problems"))
 
-    return let(parse_fields(by_name, RAW_TYPES, whole_only=True), with_problems)
+    return let(parse_fields(by_name, types, whole_only=True), with_problems)
 
 
 @cache
-def _strict_lines(exempt: tuple[int, ...]) -> Column:
+def _strict_lines(types: _Types, exempt: tuple[int, ...]) -> Column:
     def parse(fields: Column) -> Column:
+        typed = let(_texts(fields, STRICT_NULL_TOKENS, exempt), lambda texts: _type_strictly(texts, dict(types)))
         wrong_width = F.array(_problem("field_count", value=F.array_size(fields)))
-        return F.when(
-            F.array_size(fields) == F.col("_width"), let(_texts(fields, STRICT_NULL_TOKENS, exempt), _type_strictly)
-        ).otherwise(F.struct(F.lit(None).alias("record"), wrong_width.alias("problems")))
+        refused = F.struct(F.lit(None).alias("record"), wrong_width.alias("problems"))
+        return F.when(F.array_size(fields) == F.col("_width"), typed).otherwise(refused)
 
     return F.transform("lines", lambda line: let(split_fields(line), parse))
 
 
-def _parse_strictly(files: DataFrame, header: Column, keep_tokens_in: Collection[str]) -> DataFrame:
+def _parse_strictly(
+    files: DataFrame, header: Column, keep_tokens_in: Collection[str], types: Mapping[str, str]
+) -> DataFrame:
+    files = in_pieces(files)
     others = _other_columns(files)
     layout = F.struct(
-        _positions(header, RAW_COLUMNS).alias("_positions"),
+        _positions(header, list(map(str.lower, types))).alias("_positions"),
         F.array_size(header).alias("_width"),
         (F.array_size(F.array_distinct(header)) < F.array_size(header)).alias("_repeats"),
     )
-    exempt = tuple(sorted(RAW_COLUMNS.index(name) for name in keep_tokens_in))
+    lines = _strict_lines(tuple(types.items()), tuple(sorted(map(list(types).index, keep_tokens_in))))
     parsed = (
         split_files(files)
         .select("*", fields_once(layout))
-        .select(*others, "readable", "_repeats", once(_strict_lines(exempt)).alias("_parsed"))
+        .select(*others, "readable", "_repeats", once(lines).alias("_parsed"))
     )
     problems = (
         F.when(~F.col("readable"), F.array(_problem("quoting")))
-        .when(F.col("_repeats"), F.array(_problem("repeated_header")))
+        .when(F.col("_repeats"), F.when(F.col("piece") == 0, F.array(_problem("repeated_header"))).otherwise(F.array()))
         .otherwise(F.flatten("_parsed.problems"))
     )
     return parsed.select(*others, F.col("_parsed.record").alias("records"), problems.alias("problems"))
 
 
-def parse_by_name(files: DataFrame, keep_tokens_in: Collection[str] = ()) -> DataFrame:
-    """Replace ``content`` with each file's typed ``records`` and its ``problems``. Any problem makes a file bad.
+def parse_by_name(
+    files: DataFrame, keep_tokens_in: Collection[str] = (), types: Mapping[str, str] = RAW_TYPES
+) -> DataFrame:
+    """One row per piece, with its typed ``records`` and its ``problems``. Any problem makes the whole file bad.
 
-    Header names match the raw columns in any order and case; others are ignored and missing ones are null. Empty
-    fields, ``NA`` and ``-999`` are null. The last two stay in the columns of ``keep_tokens_in``: ``NA`` is also a
-    country code.
+    Header names match the columns of ``types`` in any order and case; others are ignored and missing ones are null.
+    Empty fields, ``NA`` and ``-999`` are null. The last two stay in the columns of ``keep_tokens_in``: ``NA`` is also
+    a country code.
     """
-    return _parse_strictly(files, _lowered(F.col("header")), keep_tokens_in)
+    return _parse_strictly(files, _lowered(F.col("header")), keep_tokens_in, types)
 
 
 def parse_by_position(files: DataFrame, keep_tokens_in: Collection[str] = ()) -> DataFrame:
     """As ``parse_by_name``, but the header is skipped and every record must have the raw columns in order."""
-    return _parse_strictly(files, F.lit(list(RAW_COLUMNS)), keep_tokens_in)
-
+    return _parse_strictly(files, F.lit(list(RAW_COLUMNS)), keep_tokens_in, RAW_TYPES)
 
-def is_bad() -> Column:
-    return F.array_size("problems") > 0
 
-
-def good_records(parsed: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
-    """One row per record of the files that have no problem."""
-    return parsed.select(*keep, F.inline(F.when(~is_bad(), F.col("records"))))
+def _identity(pieces: DataFrame) -> list[str]:
+    return [name for name in FILE_IDENTITY if name in pieces.columns]
 
 
 def list_problems(parsed: DataFrame) -> DataFrame:
@@ -159,44 +167,61 @@ def list_problems(parsed: DataFrame) -> DataFrame:
 
 def bad_files(parsed: DataFrame) -> DataFrame:
     """One row per bad file, with its number of problems and the first of them."""
-    return parsed.where(is_bad()).select(
-        "path", F.array_size("problems").cast("bigint").alias("errors_seen"), F.inline(F.slice("problems", 1, 1))
-    )
+    count, file = F.array_size("problems"), _identity(parsed)
+    first = F.min(F.struct("piece", F.get("problems", 0).alias("problem")))["problem"]
+    verdicts = parsed.where(count > 0).groupBy(file).agg(F.sum(count).alias("errors_seen"), first.alias("first"))
+    return verdicts.select(*file, "errors_seen", "first.*")
+
+
+def without_files(pieces: DataFrame, refused: DataFrame) -> DataFrame:
+    """The pieces of all files but those of a stored ``bad_files``."""
+    file = _identity(refused)
+    return pieces.join(broadcast_if_small(refused.select(file)), file, "left_anti")
+
+
+def good_records(parsed: DataFrame, refused: DataFrame) -> DataFrame:
+    """One row per record, with its file's ``path``, of the files that weren't refused."""
+    return without_files(parsed, refused).select("path", F.inline("records"))
 
 
-def inspect_leniently(files: DataFrame) -> DataFrame:
-    """What a lenient load makes of each file: an ``error`` or null, its ``records`` count and its column drift."""
-    too_wide = F.exists("lines", lambda line: F.array_size(split_fields(line)) > F.array_size("header"))
+def inspect_leniently(files: DataFrame, columns: Collection[str] = FLAT_TYPES) -> DataFrame:
+    """What a lenient load makes of each path: an ``error`` or null, its numbers of records, and its column drift."""
+    overlong = F.filter("lines", lambda line: F.array_size(split_fields(line)) > F.array_size("header"))
     error = (
-        F.when(~F.col("readable"), "broken quoting")
-        .when(F.col("header").isNull(), "no header")
-        .when(too_wide, "a record has more fields than the header")
+        F.when(~F.bool_and("readable"), "unreadable")
+        .when(F.count("header") == 0, "no_header")
+        .when(F.sum("overlong") > 0, "surplus_fields")
     )
-    return split_files(files).select(
-        *_other_columns(files),
-        error.alias("error"),
-        F.array_size("lines").cast("bigint").alias("records"),
-        F.array_except("header", F.lit(list(RAW_COLUMNS))).alias("dropped_columns"),
-        F.array_except(F.lit(list(FLAT_COLUMNS)), "header").alias("missing_columns"),
+    return (
+        split_files(files)
+        .withColumn("overlong", F.array_size(overlong))
+        .groupBy("path")
+        .agg(
+            error.alias("error"),
+            F.sum(F.array_size("lines")).alias("records"),
+            F.nullifzero(F.sum("overlong")).alias("overlong_records"),
+            F.array_except(F.max("header"), F.lit([*columns, *LINEAGE_COLUMNS])).alias("dropped_columns"),
+            F.array_except(F.lit(list(columns)), F.max("header")).alias("missing_columns"),
+        )
     )
 
 
 @cache
-def _lenient_record() -> Column:
+def _lenient_record(types: _Types) -> Column:
     def parse(texts: Column) -> Column:
-        return parse_fields({name: texts[position] for position, name in enumerate(FLAT_COLUMNS)}, FLAT_TYPES)
+        return parse_fields({name: texts[position] for position, (name, _) in enumerate(types)}, dict(types))
 
     return let(split_fields(F.col("_line")), lambda fields: let(_texts(fields, LENIENT_NULL_TOKENS), parse))
 
 
-def lenient_records(files: DataFrame) -> DataFrame:
+def lenient_records(files: DataFrame, types: Mapping[str, str] = FLAT_TYPES) -> DataFrame:
     """One row of flat columns per record. Names match exactly; what is missing or doesn't fit its type is null."""
-    others = _other_columns(files)
+    others = [name for name in _other_columns(files) if name != "parts"]
     return (
         split_files(files)
-        .withColumn("_positions", once(_positions(F.col("header"), FLAT_COLUMNS)))
+        .withColumn("_positions", once(_positions(F.col("header"), list(types))))
         .select(*others, "_positions", F.explode("lines").alias("_line"))
-        .select(*others, fields_once(_lenient_record()))
+        .select(*others, fields_once(_lenient_record(tuple(types.items()))))
     )
 
 
@@ -209,6 +234,8 @@ def header_drift(files: DataFrame) -> DataFrame:
     return (
         split_files(files)
         .where(header.isNotNull())
+        .select("path", header)
+        .distinct()
         .withColumn("_lowered", _lowered(header))
         .select(
             "path",
@@ -223,15 +250,19 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def erased_fields(files: DataFrame) -> DataFrame:
-    """Per raw column and null token, the fields and the files in which a strict load turns that text into null."""
-    tokens = [token for token in STRICT_NULL_TOKENS if token]
+    """Per raw column and null token, the fields and the files in which a strict load turns that text into null.
+
+    Files that such a load refuses lose nothing, and so don't count.
+    """
+    pieces, tokens = in_pieces(files), [token for token in STRICT_NULL_TOKENS if token]
+    accepted = without_files(pieces, materialize(bad_files(parse_by_name(pieces)), "refused-files"))
 
     def erased(line: Column) -> Column:
         cells = F.arrays_zip(F.col("column_name"), split_fields(line).alias("token"))
         return F.filter(cells, lambda cell: cell["token"].isin(tokens) & cell["column_name"].isin(*RAW_COLUMNS))
 
     return (
-        split_files(files)
+        split_files(accepted)
         .select("path", "lines", once(_lowered(F.col("header"))).alias("column_name"))
         .select("path", F.inline(F.flatten(F.transform("lines", erased))))
         .groupBy("column_name", "token")

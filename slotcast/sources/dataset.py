@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.schema import ANSWER_SCHEMA, LANDED_FILE_SCHEMA, LOAD_HISTORY_SCHEMA, RAW_SCHEMA
 from slotcast.session import scratch_folder
-from slotcast.sources.filesystem import FileSystem
 from slotcast.sources.tables import Table
 
 SCHEMAS = {
@@ -17,10 +16,6 @@ SCHEMAS = {
     "raw_forecasts": RAW_SCHEMA,
 }
 
-# Below this many stored bytes per core, a table is spread. A stored byte of whole texts is far more work to process.
-_SMALL_ROWS = 4 * 1024 * 1024
-_SMALL_TEXTS = 32 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -34,21 +29,6 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_forecasts")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that is costly per row, such as parsing or writing text.
-
-    A small table is a few row groups, which would leave most cores idle, so it is spread over them first. A large
-    one has enough splits and isn't shuffled.
-    """
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    bytes_per_core = FileSystem(spark, path).size(path) / cores
-    if name == "raw_forecasts":
-        return rows.repartition(cores) if bytes_per_core < _SMALL_ROWS else rows
-    # The first column of the tables of texts is unique, so it spreads them evenly without sorting the texts.
-    return rows.repartition(cores, rows.columns[0]) if bytes_per_core < _SMALL_TEXTS else rows
-
-
 def publish_to_scratch(rows: DataFrame, name: str) -> DataFrame:
     """Store a query's table in scratch space, which leaves the dataset unchanged, and read it back."""
     table = Table(rows.sparkSession, scratch_folder(rows.sparkSession, name))

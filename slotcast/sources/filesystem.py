@@ -30,10 +30,6 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -1,19 +1,26 @@
 """Read JSON text into whole documents, held as variants so that unknown keys survive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.evaluation import once
 from slotcast.functions.json_values import parse_document
 from slotcast.functions.times import Moment, at
+from slotcast.reporting import store_report
 from slotcast.session import cached
-from slotcast.sources.tables import Table
+from slotcast.sources.tables import Batches
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value count where a JSON object repeats a key. By default Spark refuses such text.
+
+    Spark has only a session setting for this, so each job that reads JSON calls this when it starts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the text column parsed, or null unless it is exactly one JSON value."""
-    # JSON allows an object to repeat a key. With this setting the last value counts; without it Spark refuses.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.withColumn("document", once(parse_document(F.col(text))))
 
 
@@ -30,8 +37,9 @@ def split_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def load_documents(files: DataFrame, table: Table, invalid_files: Table, loaded_at: Moment) -> None:
-    """Append the files' documents to one table, and the paths of files that aren't valid JSON to another."""
+def load_documents(files: DataFrame, table: Batches, loaded_at: Moment, report_dir: str | None = None) -> DataFrame:
+    """Append the files' documents to a table, and store and return the report of the files that aren't valid JSON."""
+    allow_repeated_keys(table.spark)
     documents = split_documents(files).select(
         F.col("document").alias("payload"),
         at(loaded_at).alias("loaded_at"),
@@ -40,4 +48,5 @@ def load_documents(files: DataFrame, table: Table, invalid_files: Table, loaded_
     )
     with cached(documents):
         table.append(documents.where(F.col("payload").isNotNull()))
-        invalid_files.append(documents.where(F.col("payload").isNull()).select("source_file", "loaded_at"))
+        invalid = documents.where(F.col("payload").isNull()).select("source_file", "loaded_at")
+        return store_report(invalid, "invalid_json_files", report_dir)

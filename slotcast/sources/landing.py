@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from slotcast.functions import names
 from slotcast.functions.times import from_instant
 from slotcast.operators.conform import without_non_finite
-from slotcast.schema import LANDED_FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from slotcast.schema import FLAT_COLUMNS, LINEAGE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from slotcast.session import small_frame
 from slotcast.sources.filesystem import FileSystem
 
-# A loader holds one part in memory at a time. This many records are about 7 MB.
-RECORDS_PER_PART = 20_000
-
 # Spark's defaults would trim spaces, cut times to milliseconds and escape quotes with a backslash.
 _LOSSLESS_CSV = {
     "header": True,
@@ -32,37 +29,57 @@ _LOSSLESS_CSV = {
 }
 _PAYLOAD_SCHEMA = "response_id bigint, dag_run_id string, object_key string, body string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PART = r"/batch-[^/]*/part-[^/]*\z"
+_LISTING_SCHEMA = (
+    "path string, etag string, modified_at timestamp_ntz, "
+    "parts array<struct<location: string, uri: string, bytes: long>>"
+)
+_PART = r"/batch-([^/]*)/part-[^/]*\z"
 
 
 def _landed_path(physical_path: Column) -> Column:
     return F.regexp_replace(physical_path, _PART, "")
 
 
-def _as_landed_files(binary_files: DataFrame) -> DataFrame:
+def _as_parts(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
-        _landed_path(F.col("path")).alias("path"),
-        F.concat(F.col("length").cast("string"), F.regexp_extract("path", _PART, 0)).alias("etag"),
+        F.col("path").alias("location"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("length").alias("bytes"),
         from_instant(F.col("modificationTime")).alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
     )
 
 
-def read_files(spark: SparkSession, *locations: str) -> DataFrame:
-    """``path``, ``etag``, ``modified_at`` and ``content`` of the files at or under those locations that exist.
+def files_of(parts: DataFrame) -> DataFrame:
+    """One row per landed file, however many parts it has. Its content tag is its batch, if it has one, and its size."""
+    batch = F.regexp_extract("location", _PART, 1)
+    return (
+        parts.groupBy(_landed_path(F.col("location")).alias("path"), batch.alias("batch"))
+        .agg(
+            F.concat_ws("/", batch, F.sum("bytes")).alias("etag"),
+            F.max("modified_at").alias("modified_at"),
+            F.collect_list(F.struct("location", "uri", "bytes")).alias("parts"),
+        )
+        .drop("batch")
+    )
+
 
-    A query that doesn't use ``content`` only lists the files.
-    """
+def written_batch(etag: Column) -> Column:
+    """The batch in a landed file's content tag; empty if another tool wrote the file."""
+    return F.substring_index(etag, "/", 1)
+
+
+def list_files(spark: SparkSession, *locations: str) -> DataFrame:
+    """``path``, ``etag``, ``modified_at`` and ``parts`` of the files at or under those locations that exist."""
     present = [location for location in locations if FileSystem(spark, location).exists(location)]
     if not present:
-        return small_frame(spark, [], LANDED_FILE_SCHEMA)
-    return _as_landed_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present))
+        return small_frame(spark, [], _LISTING_SCHEMA)
+    return files_of(_as_parts(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)))
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """As ``read_files``, as a stream of the files that appear. Options such as ``maxBytesPerTrigger`` go to Spark."""
+    """The parts that appear under a folder, unread. Options such as ``maxBytesPerTrigger`` go to Spark."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_landed_files(reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options).load(folder))
+    return _as_parts(reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options).load(folder))
 
 
 def _write_folders(rows: DataFrame, root: str, save: Callable[[DataFrameWriter, str], None]) -> None:
@@ -79,14 +96,10 @@ def _write_folders(rows: DataFrame, root: str, save: Callable[[DataFrameWriter,
                 files.rename(written, target)
 
 
-def write_csv(rows: DataFrame, root: str, path: Column, batch: Column) -> None:
-    """Write the raw columns as CSV at each row's path under a root. A batch that is there isn't written again."""
-
-    def save(writer: DataFrameWriter, folder: str) -> None:
-        writer.options(maxRecordsPerFile=RECORDS_PER_PART, **_LOSSLESS_CSV).csv(folder)
-
-    targets = rows.select(*RAW_COLUMNS, F.concat(path, F.lit("/batch-"), batch).alias("target"))
-    _write_folders(without_non_finite(targets), root, save)
+def write_csv(rows: DataFrame, root: str, path: Column, batch: Column, columns: Iterable[str] = FLAT_COLUMNS) -> None:
+    """Write flat columns and lineage as CSV at each row's path under a root. A batch that is there stays as it is."""
+    targets = rows.select(*columns, *LINEAGE_COLUMNS, F.concat(path, F.lit("/batch-"), batch).alias("target"))
+    _write_folders(without_non_finite(targets), root, lambda writer, to: writer.options(**_LOSSLESS_CSV).csv(to))
 
 
 class LandingZone:
@@ -123,14 +136,16 @@ class LandingZone:
         """A date's landed bodies as if each were a file, with a ``path`` and a ``content``."""
         return self.payloads([(day, "*")]).select(F.col("object_key").alias("path"), F.col("body").alias("content"))
 
-    def land_rows(self, rows: DataFrame, landing_date: Column, name: Column, batch: Column) -> None:
+    def land_rows(
+        self, rows: DataFrame, landing_date: Column, name: Column, batch: Column, columns: Iterable[str] = FLAT_COLUMNS
+    ) -> None:
         """Store raw rows as CSV in their date's folder. Rows without a date get a folder of their own."""
-        write_csv(rows, self.root, names.object_key("flat", landing_date, name), batch)
+        write_csv(rows, self.root, names.object_key("flat", landing_date, name), batch, columns)
 
     def flat_files(self, days: Iterable[date] | None = None) -> DataFrame:
         """The landed CSV files of some dates, or of all, one row each."""
         folders = [self.folder("flat")] if days is None else {self.folder("flat", day) for day in days}
-        return read_files(self.spark, *folders)
+        return list_files(self.spark, *folders)
 
     def landed_rows(self) -> DataFrame:
         """What ``land_rows`` wrote, with each row's ``landing_date``. Only an empty field is null."""

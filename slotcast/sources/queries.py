@@ -1,4 +1,4 @@
-"""Scans and sinks over the tables of a dataset folder."""
+"""Scans and sinks over the tables of a dataset folder. What a scan refuses is listed in full under ``report_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,36 +6,35 @@ from pyspark.sql import functions as F
 from slotcast.functions import names
 from slotcast.functions.json_values import array_length, integer_text, json_type
 from slotcast.functions.times import Moment, at
-from slotcast.reporting import warn_about
+from slotcast.reporting import store_report
 from slotcast.session import materialize, scratch_folder
 from slotcast.sources import csv_files, jdbc
-from slotcast.sources.dataset import read_spread
+from slotcast.sources.dataset import read_raw, read_table
 from slotcast.sources.json_files import load_documents
 from slotcast.sources.landing import LandingZone
-from slotcast.sources.tables import Table
+from slotcast.sources.tables import Batches
 
 LOAD_TIME = "2026-03-22 08:00:00"
 
 
 def _dated_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_spread(spark, data_dir, "csv_files")
+    files = read_table(spark, data_dir, "csv_files")
     return files.where(names.landing_date(F.col("path")).isNotNull()).select("path", "content")
 
 
-def _accepted_records(parsed: DataFrame) -> DataFrame:
+def _accepted_records(parsed: DataFrame, report_dir: str | None) -> DataFrame:
     stored = materialize(parsed, "parsed-files")
-    warn_about(csv_files.bad_files(stored), "CSV files refused")
-    return csv_files.good_records(stored)
+    return csv_files.good_records(stored, store_report(csv_files.bad_files(stored), "refused_files", report_dir))
 
 
-def scan_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_by_name(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """The records of the landed CSV files, with columns matched by header name. A bad file gives none."""
-    return _accepted_records(csv_files.parse_by_name(_dated_files(spark, data_dir)))
+    return _accepted_records(csv_files.parse_by_name(_dated_files(spark, data_dir)), report_dir)
 
 
-def scan_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_positional(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """The records of the landed CSV files, with columns matched by position. A file of another shape gives none."""
-    return _accepted_records(csv_files.parse_by_position(_dated_files(spark, data_dir)))
+    return _accepted_records(csv_files.parse_by_position(_dated_files(spark, data_dir)), report_dir)
 
 
 def validate_csv_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def validate_csv_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each landed file's header differs from the raw table's columns."""
-    return csv_files.header_drift(read_spread(spark, data_dir, "csv_files"))
+    return csv_files.header_drift(read_table(spark, data_dir, "csv_files"))
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +52,12 @@ def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.erased_fields(_dated_files(spark, data_dir))
 
 
-def scan_json_documents(spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME) -> DataFrame:
+def scan_json_documents(
+    spark: SparkSession, data_dir: str, loaded_at: Moment = LOAD_TIME, report_dir: str | None = None
+) -> DataFrame:
     """Load the landed JSON files into a table of whole documents, and describe each stored document."""
-    folder = scratch_folder(spark, "documents")
-    documents, invalid = Table(spark, f"{folder}/documents"), Table(spark, f"{folder}/invalid_files")
-    load_documents(read_spread(spark, data_dir, "json_files"), documents, invalid, loaded_at)
-    warn_about(invalid.read(), "Files that aren't valid JSON")
+    documents = Batches(spark, scratch_folder(spark, "documents"))
+    load_documents(read_table(spark, data_dir, "json_files"), documents, loaded_at, report_dir)
     payload = F.col("payload")
     return documents.read().select(
         "source_file",
@@ -73,7 +72,7 @@ def scan_json_documents(spark: SparkSession, data_dir: str, loaded_at: Moment =
 def land_flat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export raw as CSV under the dates on which its rows were fetched, and read the files back."""
     landing = LandingZone(spark, scratch_folder(spark, "landing"))
-    raw = read_spread(spark, data_dir, "raw_forecasts")
+    raw = read_raw(spark, data_dir)
     landing.land_rows(raw, F.col("source_file_ts").cast("date"), F.lit("export.csv"), F.lit("all"))
     return landing.landed_rows()
 
@@ -90,8 +89,8 @@ def append_jdbc(
     Without a URL the database is embedded in this process, which only a local session's tasks can reach.
     """
     url = url or jdbc.embedded_database(spark)
-    raw = read_spread(spark, data_dir, "raw_forecasts")
+    raw = read_raw(spark, data_dir)
     is_early = (F.col("ingested_at") < at(dew_point_added)).eqNullSafe(True)
     jdbc.append_rows(raw.where(is_early).drop("main_dew_point"), url, "raw_forecasts", connections)
     jdbc.append_rows(raw.where(~is_early), url, "raw_forecasts", connections)
-    return jdbc.read_rows(spark, url, "raw_forecasts", "dt", connections)
+    return jdbc.read_rows(spark, url, "raw_forecasts", ["city_id", "dt"], connections)

@@ -1,148 +1,149 @@
-"""Parquet tables whose changes become visible all at once.
+"""Two ways to keep Parquet so that no reader sees unfinished work. Each folder has one writer at a time.
 
-Spark's overwrite deletes before it writes, so a failed job can leave a table empty or half replaced. Here Spark
-always writes to a new folder. A small numbered pointer file, created last, then names the folders that make up
-the table. Readers follow the newest pointer, so they never see unfinished work, and a query that is running or
-recovering from a lost executor keeps its input. A table has one writer at a time.
+Spark's overwrite deletes before it writes, and its append shows files one by one. Here Spark always writes to a new
+folder, and a single rename then makes the change visible. Nothing that was visible is ever moved or deleted, so a
+query that is running, or recovering from a lost executor, keeps its input.
 """
 
 import json
+import posixpath
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from slotcast.sources.filesystem import FileSystem
 
 NO_DAY = "none"
 
-_DAY = "part_day"
+
+def day_name(time: Column) -> Column:
+    """The name of the part that holds a time's day."""
+    return F.coalesce(time.cast("date").cast("string"), F.lit(NO_DAY))
+
+
+def _read(reader: DataFrameReader, folders: Collection[str]) -> DataFrame:
+    rows = reader.parquet(*sorted(folders))
+    return rows if folders else rows.where(F.lit(False))
+
+
+class Batches:
+    """An append-only table: an ordinary Parquet dataset with a folder ``batch=<name>`` for each append.
+
+    Within a batch, rows are partitioned ``by`` some columns. Without a ``schema``, that of the files is used.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, by: Sequence[str] = ()):
+        self.spark = spark
+        self._files = FileSystem(spark, path)
+        self.path = self._files.qualify(path)
+        self._schema = schema
+        self._by = list(by)
+
+    def folder(self, name: str) -> str:
+        return f"{self.path}/batch={quote(name, safe='')}"
+
+    def names(self) -> set[str]:
+        return {unquote(folder.rpartition("/batch=")[2]) for folder in self._files.glob(f"{self.path}/batch=*")}
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self.folder(name))
+
+    def read(self, names: Iterable[str] | None = None) -> DataFrame:
+        """All batches, or those of the given ones that exist."""
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        folders = set(map(self.folder, self.names() if names is None else filter(self.has, names)))
+        if self._by and folders:
+            return _read(reader.option("basePath", self.path), folders).drop("batch")
+        return _read(reader, folders)
+
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add rows as one batch. If a batch of that name is there already, nothing happens."""
+        name = name or uuid.uuid4().hex
+        if not self.has(name):
+            with self._files.work_folder(self.path) as work:
+                rows.write.parquet(f"{work}/rows", partitionBy=self._by)
+                self._files.rename(f"{work}/rows", self.folder(name))
+
+    def append_each(self, rows: DataFrame, names: Sequence[str], name_of_row: Column) -> None:
+        """Add those of several batches that are missing, in one job. A batch may be empty."""
+        if missing := [name for name in names if not self.has(name)]:
+            numbered = rows.withColumn("batch", F.array_position(F.lit(missing), name_of_row)).where("batch > 0")
+            with self._files.work_folder(self.path) as work:
+                numbered.write.parquet(f"{work}/rows", partitionBy=["batch", *self._by])
+                for number, name in enumerate(missing, 1):
+                    self._files.make_folder(f"{work}/rows/batch={number}")
+                    self._files.rename(f"{work}/rows/batch={number}", self.folder(name))
 
 
 class Table:
-    """A table made of named *parts*, each a Parquet folder.
+    """A table that is replaced, whole or by ``part``: an expression that names each row's part, such as its day.
 
-    With ``day``, an expression giving each row's date, the parts are days and can be replaced singly. Without
-    it, the parts are the appended batches. ``schema`` lets a table be read, as empty, before its first write.
+    The last file in ``_current`` lists the Parquet folder of each part, and a small note from the writer, such as when
+    it published. ``schema`` lets a table be read, as empty, before its first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, day: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, part: Column | None = None):
         self.spark = spark
         self._files = FileSystem(spark, path)
         self.path = self._files.qualify(path)
-        self._empty_schema = schema
-        self._day = None if day is None else F.coalesce(day.cast("date").cast("string"), F.lit(NO_DAY))
+        self._part = part
+        self._known = {"number": 0, "schema": schema, "folders": {}, "note": {}}
 
     def exists(self) -> bool:
-        return self._pointer()["number"] > 0
-
-    def schema(self) -> StructType | None:
-        """The stored columns; None before the first write."""
-        stored = self._pointer()["schema"]
-        return None if stored is None else StructType.fromJson(stored)
+        return self._current()["number"] > 0
 
-    def batches(self) -> set[str]:
-        """The names of the batches that have been applied."""
-        return set(self._pointer()["batches"])
+    def note(self) -> dict:
+        return self._current()["note"]
 
-    def parts(self) -> set[str]:
-        return set(self._pointer()["parts"])
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self._part).distinct().collect()]
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The parts that rows belong to. There is one per calendar day, however many rows there are."""
-        return [row[0] for row in rows.select(self._day).distinct().collect()]
+    def folders(self) -> dict[str, str]:
+        """The folder of each part. Any Parquet reader gets the table from these."""
+        return {part: f"{self.path}/{folder}" for part, folder in self._current()["folders"].items()}
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as it is now. Later changes don't affect the result."""
-        pointer = self._pointer()
-        if pointer["schema"] is None and self._empty_schema is None:
+        folders = [folder for part, folder in self.folders().items() if parts is None or part in parts]
+        if self._known["schema"] is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(pointer["schema"]) if pointer["schema"] else self._empty_schema
-        stored = pointer["parts"]
-        folders = {stored[name] for name in (stored if parts is None else parts) if name in stored}
-        rows = self.spark.read.schema(schema).parquet(*sorted(map(self._locate, folders)))
-        return rows if folders else rows.where(F.lit(False))
-
-    def replace(self, rows: DataFrame, batches: Collection[str] = ()) -> None:
-        """Replace all rows and the schema. ``batches`` are recorded as applied in the same step."""
-        before = self._pointer()
-        self._publish(before, rows.schema, self._write(rows, ["all"]), batches)
-
-    def replace_days(self, rows: DataFrame, days: Collection[str], batches: Collection[str] = ()) -> None:
-        """Make rows the whole content of the given days. Other days aren't rewritten; new columns are added."""
-        before = self._pointer()
-        kept = {day: folder for day, folder in before["parts"].items() if day not in days}
-        written = self._write(rows, [])
+        return _read(self.spark.read.schema(self._known["schema"]), folders)
+
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **note) -> None:
+        """Make rows the whole table, or the whole of the given parts. Other parts read as null in any new column."""
+        kept = {} if parts is None else {part: folder for part, folder in self.folders().items() if part not in parts}
+        written = self._write(rows)
         if stray := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"Rows fall on stored days that aren't being replaced: {stray}")
-        self._publish(before, _widened(before, rows.schema), kept | written, batches)
-
-    def append(self, rows: DataFrame, batches: Collection[str] = ()) -> None:
-        """Add rows under the given batch names. If those have been applied already, nothing happens."""
-        if self._day is not None:
-            raise ValueError("A table stored by day is changed with replace or replace_days")
-        before = self._pointer()
-        names = list(batches) or [uuid.uuid4().hex]
-        if not is_applied(names, before["batches"]):
-            self._publish(before, _widened(before, rows.schema), before["parts"] | self._write(rows, names), names)
-
-    def adopt(self, folder: str, batch: str) -> None:
-        """Add an existing Parquet file or folder as a batch, without copying it. It is never changed."""
-        before = self._pointer()
-        if batch not in before["batches"]:
-            reader = self.spark.read.schema(self._empty_schema) if self._empty_schema else self.spark.read
-            parts = before["parts"] | {batch: FileSystem(self.spark, folder).qualify(folder)}
-            self._publish(before, _widened(before, reader.parquet(folder).schema), parts, [batch])
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and failed writes. They can be retired once no query reads them."""
-        used = {self._locate(folder) for folder in self._pointer()["parts"].values()}
-        written = self._files.glob(f"{self.path}/write-*" + ("" if self._day is None else f"/{_DAY}=*"))
-        return [folder for folder in written if folder not in used]
-
-    def _locate(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self.path}/{folder}"
-
-    def _write(self, rows: DataFrame, names: list[str]) -> dict[str, str]:
-        folder = f"write-{uuid.uuid4().hex}"
-        if self._day is None:
-            rows.write.parquet(self._locate(folder))
-            return dict.fromkeys(names, folder)
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        rows.withColumn(_DAY, self._day).hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(self._locate(folder))
-        days = [path.rpartition("=")[2] for path in self._files.glob(f"{self._locate(folder)}/{_DAY}=*")]
-        return {day: f"{folder}/{_DAY}={day}" for day in days}
-
-    def _pointer(self) -> dict:
-        newest = self._files.last(f"{self.path}/_pointers/*.json")
-        if newest is None:
-            return {"number": 0, "schema": None, "parts": {}, "batches": []}
-        return json.loads(self._files.read_text(newest))
-
-    def _publish(self, before: dict, schema: StructType, parts: dict[str, str], batches: Collection[str]) -> None:
-        number = before["number"] + 1
-        applied = sorted({*before["batches"], *batches})
-        pointer = {"number": number, "schema": schema.jsonValue(), "parts": parts, "batches": applied}
-        self._files.create_text(f"{self.path}/_pointers/{number:010d}.json", json.dumps(pointer))
-
-
-def is_applied(batches: Collection[str], applied: Collection[str]) -> bool:
-    """Whether batches that travel together have been applied. Some without the others is an error."""
-    done = set(batches) & set(applied)
-    if done and done != set(batches):
-        raise ValueError(f"These batches would be applied twice: {sorted(done)}")
-    return bool(done)
-
-
-def _widened(pointer: dict, incoming: StructType) -> StructType:
-    """The stored columns, then the incoming ones that are new."""
-    if pointer["schema"] is None:
-        return incoming
-    stored = StructType.fromJson(pointer["schema"])
-    types = {field.name: field.dataType.simpleString() for field in stored}
-    for field in incoming:
-        if types.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString():
-            raise ValueError(f"{field.name} is stored as {types[field.name]}, not {field.dataType.simpleString()}")
-    return StructType([*stored, *(field for field in incoming if field.name not in types)])
+            raise ValueError(f"Rows belong to stored parts that aren't being replaced: {stray}")
+        self._switch(rows.schema.toDDL(), kept | written, note)
+
+    def point_to(self, other: "Table", **note) -> None:
+        """Hold what a table holds now, without copying it."""
+        folders = other.folders()
+        self._switch(other._known["schema"], folders, note)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = f"{self.path}/write-{uuid.uuid4().hex}"
+        if self._part is None:
+            rows.write.parquet(folder)
+            return {"all": folder}
+        # Rebalancing gives a small part one file and splits a large one over many tasks.
+        rows.withColumn("part", self._part).hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+        return {path.rpartition("=")[2]: path for path in self._files.glob(f"{folder}/part=*")}
+
+    def _pointer_path(self, number: int) -> str:
+        return f"{self.path}/_current/{number:010d}.json"
+
+    def _current(self) -> dict:
+        if self._files.exists(self._pointer_path(self._known["number"] + 1)):
+            self._known = json.loads(self._files.read_text(self._files.last(f"{self.path}/_current/*.json")))
+        return self._known
+
+    def _switch(self, schema: str, folders: dict[str, str], note: dict) -> None:
+        relative = {part: posixpath.relpath(folder, self.path) for part, folder in folders.items()}
+        pointer = {"number": self._current()["number"] + 1, "schema": schema, "folders": relative, "note": note}
+        self._files.create_text(self._pointer_path(pointer["number"]), json.dumps(pointer))
+        self._known = pointer

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from slotcast.ingest import answers, payloads
 from slotcast.models.forecasts import FACT_COLUMNS, SUMMARY_INPUTS, summarize_days
-from slotcast.models.staging import on_forecast_days, raw_names, type_rows, typed
+from slotcast.models.staging import SlotStore, on_forecast_days, raw_names, type_rows, typed
 from slotcast.models.versions import newest_first, newest_versions, ranked_columns
-from slotcast.operators.merge import merge_by_day
+from slotcast.operators.merge import merge_batch
 from slotcast.operators.ranking import first_per_key
 from slotcast.schema import FLAT_TYPES, RAW_SCHEMA, RAW_TYPES, ddl
 from slotcast.session import cached, concurrently, small_frame
-from slotcast.sources.tables import Table
+from slotcast.sources.json_files import allow_repeated_keys
+from slotcast.sources.tables import Batches, Table, day_name
 from slotcast.streaming.job import StreamJob
 
 
@@ -27,16 +28,16 @@ class FactUpsert(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = self._as_stored(small_frame(spark, [], RAW_SCHEMA)).schema.toDDL()
-        self.fact = Table(spark, f"{root}/fact", schema, day=F.col("local_dt"))
-        self.quarantine = Table(spark, f"{root}/quarantine", RAW_SCHEMA)
+        self.fact = Table(spark, f"{root}/fact", schema, day_name(F.col("local_dt")))
+        self.quarantine = Batches(spark, f"{root}/quarantine", RAW_SCHEMA)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         timed = rows.withColumn("local_dt", typed("local_dt"))
         has_key = F.col("city_id").isNotNull() & F.col("local_dt").isNotNull()
         concurrently(
             self.spark,
-            lambda: merge_by_day(self.fact, timed.where(has_key), self._newest, [batch]),
-            lambda: self.quarantine.append(timed.where(~has_key).drop("local_dt"), [batch]),
+            lambda: merge_batch(self.fact, timed.where(has_key), self._newest, batch),
+            lambda: self.quarantine.append(timed.where(~has_key).drop("local_dt"), batch),
         )
 
     def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -61,27 +62,22 @@ class LiveSummary(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.slots = Table(spark, f"{root}/slots", ddl({c: RAW_TYPES[c] for c in self.INPUTS}), day=typed("dt_utc"))
-        schema = self._summarize(self.slots.read()).schema.toDDL()
-        self.summary = Table(spark, f"{root}/summary", schema, day=F.col("forecast_date"))
+        types = {name: RAW_TYPES[name] for name in self.INPUTS}
+        self.slots = SlotStore(spark, f"{root}/slots", ddl(types), self._newest)
+        schema = self._summarize(self.slots.table.read([])).schema.toDDL()
+        self.summary = Table(spark, f"{root}/summary", schema, day_name(F.col("forecast_date")))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return raw.select(*self.INPUTS)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        if batch in self.summary.batches():
-            return
-        # After a stop between the two writes, the days that the slots were on are no longer known.
-        days = None if batch in self.slots.batches() or not self.summary.exists() else self._days_affected(rows)
-        merge_by_day(self.slots, rows, lambda old, new: newest_versions(old.unionByName(new), self.INPUTS), [batch])
-        if days is None:
-            self.summary.replace(self._summarize(self.slots.read()), [batch])
-        else:
-            self.summary.replace_days(self._summarize(on_forecast_days(self.slots.read(), days)), days, [batch])
-
-    def _days_affected(self, rows: DataFrame) -> list[str]:
-        versions = self.slots.read(self.slots.days_of(rows)).unionByName(rows)
-        return self.summary.days_of(versions.select(typed("local_dt").alias("forecast_date")))
+        self.slots.apply(rows, batch)
+        days = self.slots.changed_days()
+        self.summary.replace(self._summarize(on_forecast_days(self.slots.table, days)), days)
+        self.slots.settle()
+
+    def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return newest_versions(stored.unionByName(incoming), self.INPUTS)
 
     @staticmethod
     def _summarize(slots: DataFrame) -> DataFrame:
@@ -94,14 +90,16 @@ class LiveSummary(StreamJob):
 class LiveOutlook(StreamJob):
     """Turns API answers into each slot's most recently requested forecast. Unusable answers go to the quarantine."""
 
-    _VALUES = "city_id dt city_name main_temp main_humidity wind_speed pop rain_3h snow_3h weather_main".split()
+    _MEASURES = ("main_temp", "main_humidity", "wind_speed", "pop", "rain_3h", "snow_3h")
+    _VALUES = {name: FLAT_TYPES[name] for name in ("city_id", "dt", "city_name", *_MEASURES, "weather_main")}
     _ORIGIN = {"response_id": "bigint", "requested_at": "timestamp_ntz", "entry_no": "int"}
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = ddl({name: FLAT_TYPES[name] for name in self._VALUES} | self._ORIGIN)
-        self.outlook = Table(spark, f"{root}/outlook", schema, day=typed("dt_utc"))
-        self.quarantine = Table(spark, f"{root}/quarantine")
+        allow_repeated_keys(spark)
+        schema = ddl(self._VALUES | self._ORIGIN)
+        self.outlook = Table(spark, f"{root}/outlook", schema, day_name(typed("dt_utc")))
+        self.quarantine = Batches(spark, f"{root}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reason = F.when(F.col("outcome") != answers.OK, F.col("outcome")).otherwise(F.col("payload_error"))
@@ -113,8 +111,8 @@ class LiveOutlook(StreamJob):
         with cached(entries.dropna(subset=["city_id", "dt"])) as keyed:
             concurrently(
                 self.spark,
-                lambda: merge_by_day(self.outlook, keyed, self._newest, [batch]),
-                lambda: self.quarantine.append(rows.where(~usable).drop("document"), [batch]),
+                lambda: merge_batch(self.outlook, keyed, self._newest, batch),
+                lambda: self.quarantine.append(rows.where(~usable).drop("document"), batch),
             )
 
     @staticmethod

@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import at
 from slotcast.ingest.strict_load import with_landing_date
 from slotcast.schema import RAW_COLUMNS, RAW_SCHEMA
 from slotcast.session import cached
 from slotcast.sources.csv_files import bad_files, good_records, parse_by_name
-from slotcast.sources.tables import Table
+from slotcast.sources.landing import files_of
+from slotcast.sources.tables import Batches, day_name
 from slotcast.streaming.job import StreamJob
 
 
 class FileIngest(StreamJob):
-    """Appends the records of each landed CSV file to a raw table. A bad file goes to the quarantine, whole."""
+    """Appends the records of each landed CSV file to a raw table. A bad file goes to the quarantine, whole.
+
+    The stream is that of ``stream_files``, or has the ``path`` and ``content`` of each file.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.raw = Table(spark, f"{root}/raw", f"path string, {RAW_SCHEMA}")
-        self.quarantine = Table(spark, f"{root}/quarantine")
-
-    def prepare(self, files: DataFrame) -> DataFrame:
-        return parse_by_name(with_landing_date(files).select("path", "content"))
+        self.raw = Batches(spark, f"{root}/raw", f"path string, {RAW_SCHEMA}")
+        self.quarantine = Batches(spark, f"{root}/quarantine")
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            self.raw.append(good_records(rows), [batch])
-            self.quarantine.append(bad_files(rows), [batch])
+        files = with_landing_date(rows if "content" in rows.columns else files_of(rows))
+        with cached(parse_by_name(files.drop("etag", "modified_at"))) as parsed:
+            self.quarantine.append(bad_files(parsed), batch)
+            self.raw.append(good_records(parsed, self.quarantine.read([batch])), batch)
 
     def read(self) -> DataFrame:
         return self.raw.read()
@@ -36,25 +37,21 @@ class ReloadFilter(StreamJob):
     """Passes each distinct raw row on once, however long ago its first copy came.
 
     ``dropDuplicates`` would have to keep every row ever seen in its state store. The output table already holds
-    them, and copies share their load time, so a batch is compared only with the stored rows of its own time span.
+    them, and copies share their load time, so a batch is compared only with the stored rows of its own load days.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.passed = Table(spark, f"{root}/passed", RAW_SCHEMA)
+        self.passed = Batches(spark, f"{root}/passed", f"{RAW_SCHEMA}, load_day string", by=["load_day"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        candidates = rows.withColumn("seen", F.lit(False))
-        if self.passed.exists():
-            candidates = self._passed_during(rows).withColumn("seen", F.lit(True)).unionByName(candidates)
-        distinct = candidates.groupBy(*RAW_COLUMNS).agg(F.bool_or("seen").alias("seen"))
-        self.passed.append(distinct.where(~F.col("seen")).drop("seen"), [batch])
-
-    def _passed_during(self, rows: DataFrame) -> DataFrame:
-        time = F.col("ingested_at")
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        in_span = F.lit(False) if first is None else time.between(at(first), at(last))
-        return self.passed.read().where(in_span | time.isNull())
+        candidates = rows.withColumns({"load_day": day_name(F.col("ingested_at")), "seen": F.lit(False)})
+        if self.passed.names():
+            days = [day for (day,) in candidates.select("load_day").distinct().collect()]
+            earlier = self.passed.read().where(F.col("load_day").isin(days))
+            candidates = earlier.withColumn("seen", F.lit(True)).unionByName(candidates)
+        distinct = candidates.groupBy(*RAW_COLUMNS, "load_day").agg(F.bool_or("seen").alias("seen"))
+        self.passed.append(distinct.where(~F.col("seen")).drop("seen"), batch)
 
     def read(self) -> DataFrame:
-        return self.passed.read()
+        return self.passed.read().drop("load_day")

@@ -13,8 +13,8 @@ from slotcast.sources.filesystem import FileSystem
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under one root folder; they only make sense together.
 
-    After a failure Spark hands over the unfinished batch again under the same number. Tables record the batches
-    that they hold, so it takes effect once.
+    After a failure Spark hands over the unfinished batch again under the same number. A table knows the last
+    batch that it took, so that batch takes effect once.
     """
 
     output_mode = "append"
@@ -52,11 +52,11 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
 
-def replay_tables(job: StreamJob, *tables: DataFrame, deliveries: int = 2) -> DataFrame:
+def replay_tables(job: StreamJob, *tables: DataFrame, deliveries: int = 2, batch_bytes: int = 16 << 30) -> DataFrame:
     """Stream stored tables through a job, and return its result.
 
     Rows are dealt out in turn, so no delivery is in time order. The job stops after each one and starts again
-    from its checkpoint.
+    from its checkpoint. A large delivery is taken in batches of ``batch_bytes``.
     """
     folder = scratch_folder(job.spark, "deliveries")
     files = FileSystem(job.spark, folder)
@@ -68,6 +68,6 @@ def replay_tables(job: StreamJob, *tables: DataFrame, deliveries: int = 2) -> Da
         for number in range(len(tables)):
             for waiting in files.glob(f"{folder}/waiting/{number}/delivery={delivery}"):
                 files.rename(waiting, f"{folder}/arrived/{number}/{delivery}")
-        reader = job.spark.readStream.option("recursiveFileLookup", True)
+        reader = job.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
         job.catch_up(*(reader.schema(t.schema).parquet(f"{folder}/arrived/{n}") for n, t in enumerate(tables)))
     return job.read()

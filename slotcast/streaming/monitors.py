@@ -10,12 +10,12 @@ from slotcast.ingest.history import successful_loads
 from slotcast.models.staging import raw_names, type_rows
 from slotcast.operators.checks import breaks_any
 from slotcast.operators.conform import union_batches
-from slotcast.operators.merge import merge_by_day
+from slotcast.operators.merge import merge_batch
 from slotcast.operators.sequences import merge_periods
 from slotcast.quality.gates import WARN_AFTER
 from slotcast.quality.suite import checked_columns, select_checks, staging_row_checks
 from slotcast.schema import FILE_IDENTITY
-from slotcast.sources.tables import Table
+from slotcast.sources.tables import Table, day_name
 from slotcast.streaming.job import StreamJob
 
 # The longest that a run may take from landing a file to loading it.
@@ -60,21 +60,22 @@ class QualityMonitor(StreamJob):
 
 
 class FreshPeriods(StreamJob):
-    """Tracks each city's periods of steady arrivals. A late row can lengthen a period or join two."""
+    """Tracks each city's periods of steady arrivals. A late row can lengthen a period or join two.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Periods are stored in ``buckets`` of cities, and a batch rewrites only those of its own. The number can't change.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         super().__init__(spark, root)
         schema = "city_id bigint, start timestamp_ntz, end timestamp_ntz, rows bigint"
-        self.periods = Table(spark, f"{root}/periods", schema)
+        self.periods = Table(spark, f"{root}/periods", schema, F.pmod(F.xxhash64("city_id"), buckets).cast("string"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         time = F.col("ingested_at")
         return raw.select("city_id", time.alias("start"), time.alias("end"), F.lit(1).alias("rows")).dropna()
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        if batch not in self.periods.batches():
-            known = self.periods.read().unionByName(rows)
-            self.periods.replace(merge_periods(known, ["city_id"], WARN_AFTER), [batch])
+        merge_batch(self.periods, rows, lambda old, new: merge_periods(old.union(new), ["city_id"], WARN_AFTER), batch)
 
     def read(self) -> DataFrame:
         return self.periods.read().select(
@@ -95,7 +96,7 @@ class LoadLatency(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = "path string, etag string, modified_at timestamp_ntz, landed boolean, loaded_at timestamp_ntz"
-        self.identities = Table(spark, f"{root}/identities", schema, day=F.col("modified_at"))
+        self.identities = Table(spark, f"{root}/identities", schema, day_name(F.col("modified_at")))
 
     def prepare(self, files: DataFrame, history: DataFrame) -> DataFrame:
         in_time = F.col("loaded_at").between(F.col("modified_at"), F.col("modified_at") + F.lit(LOAD_DEADLINE))
@@ -103,7 +104,7 @@ class LoadLatency(StreamJob):
         return union_batches([files.select(*FILE_IDENTITY, F.lit(True).alias("landed")), loads])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        merge_by_day(self.identities, rows, self._fold, [batch])
+        merge_batch(self.identities, rows, self._fold, batch)
 
     @staticmethod
     def _fold(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.schema import FILE_IDENTITY
 from slotcast.session import scratch_folder
-from slotcast.sources.dataset import read_raw, read_spread, read_table
+from slotcast.sources.dataset import read_raw, read_table
 from slotcast.streaming.forecasts import FactUpsert, LiveOutlook, LiveSummary
 from slotcast.streaming.ingest import FileIngest, ReloadFilter
 from slotcast.streaming.job import StreamJob, replay_tables
@@ -18,27 +18,27 @@ def _replay(job: type[StreamJob], *tables: DataFrame) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that a stream of landed CSV files fills, each file exactly once."""
-    return _replay(FileIngest, read_spread(spark, data_dir, "csv_files"))
+    return _replay(FileIngest, read_table(spark, data_dir, "csv_files"))
 
 
 def stream_drop_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of raw rows without the copies that forced reloads put into it."""
-    return _replay(ReloadFilter, read_spread(spark, data_dir, "raw_forecasts"))
+    return _replay(ReloadFilter, read_raw(spark, data_dir))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, kept current from a stream of raw rows in any order."""
-    return _replay(FactUpsert, read_spread(spark, data_dir, "raw_forecasts"))
+    return _replay(FactUpsert, read_raw(spark, data_dir))
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, kept current from a stream of raw rows in any order."""
-    return _replay(LiveSummary, read_spread(spark, data_dir, "raw_forecasts").select(*LiveSummary.INPUTS))
+    return _replay(LiveSummary, read_raw(spark, data_dir).select(*LiveSummary.INPUTS))
 
 
 def stream_payloads_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's most recently requested forecast, straight from a stream of API answers."""
-    return _replay(LiveOutlook, read_spread(spark, data_dir, "api_responses"))
+    return _replay(LiveOutlook, read_table(spark, data_dir, "api_responses"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ def csv_header_drift(data_dir: str) -> list[tuple]:
 def null_tokens(data_dir: str) -> list[tuple]:
     paths = defaultdict(list)
     for _, file in _dated_files(data_dir):
-        lines = parse_csv(file["content"]) or []
+        lines = [] if read_strictly(file["content"], True)[1] else parse_csv(file["content"])
         for name, field in (cell for fields in lines[1:] for cell in zip(lines[0], fields)):
             if field in ("NA", "-999") and name.lower() in RAW_COLUMNS:
                 paths[name.lower(), field].append(file["path"])
@@ -217,6 +217,21 @@ def load_file(data_dir: str) -> list[tuple]:
     return _backfill(data_dir)[1]
 
 
+def backfill_findings(data_dir: str) -> list[tuple]:
+    contents, findings = {file["path"]: file["content"] for file in table(data_dir, "csv_files")}, []
+    for path, time, status, rows in backfill_files(data_dir):
+        lines = parse_csv(contents[path])
+        if status == "loaded":
+            findings += [(path, "dropped_column", name, rows) for name in set(lines[0]) - set(RAW_COLUMNS)]
+            findings += [(path, "missing_column", name, rows) for name in FLAT_TYPES if name not in lines[0]]
+        elif status == "failed" and time and lines:
+            findings.append((path, "surplus_fields", None, sum(len(fields) > len(lines[0]) for fields in lines)))
+        elif status == "failed":
+            reason = "bad_name" if not time else "no_header" if lines == [] else "unreadable"
+            findings.append((path, reason, None, None))
+    return findings
+
+
 def reconcile_loads(data_dir: str) -> list[tuple]:
     landed, claimed = Counter(), Counter()
     for file in table(data_dir, "csv_files"):
@@ -251,7 +266,7 @@ def _leaves(value, prefix: str = "") -> dict:
     return leaves
 
 
-def _entries(document, weather_objects: bool = False) -> list[dict]:
+def entry_fields(document, weather_objects: bool = False) -> list[dict]:
     """The fields of each entry of a valid payload."""
     if not (
         isinstance(document, dict) and isinstance(document.get("list"), list) and isinstance(document.get("city"), dict)
@@ -271,7 +286,7 @@ def _entries(document, weather_objects: bool = False) -> list[dict]:
 def schema_drift_report(data_dir: str) -> list[tuple]:
     counts = defaultdict(Counter)
     for answer in table(data_dir, "api_responses"):
-        for fields in _entries(_json(answer["body"]), weather_objects=True):
+        for fields in entry_fields(_json(answer["body"]), weather_objects=True):
             counts[answer["dag_run_id"]].update(fields.keys())
     unexpected = [
         (run, f, "unexpected", n) for run, seen in counts.items() for f, n in seen.items() if f not in FLAT_TYPES
@@ -285,7 +300,7 @@ def replay_raw_json(data_dir: str) -> list[tuple]:
         time = _time(r".*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)_(\d{6})\.json", file["path"])
         whole = _json(file["content"]) if time else None
         for document in whole if isinstance(whole, list) else [whole]:
-            for fields in _entries(document):
+            for fields in entry_fields(document):
                 if parse_value(fields.get("dt_txt"), "timestamp_ntz"):
                     flat = (parse_value(fields.get(column), kind) for column, kind in FLAT_TYPES.items())
                     rows.append((*flat, f"output_{time:%Y%m%d_%H%M%S_%f}.csv", time, time, "replay"))
@@ -296,7 +311,7 @@ def flatten_losses(data_dir: str) -> list[tuple]:
     counts = Counter()
     for answer in table(data_dir, "api_responses"):
         document = _json(answer["body"])
-        for position, fields in enumerate(_entries(document)):
+        for position, fields in enumerate(entry_fields(document)):
             if not parse_value(fields.get("dt_txt"), "timestamp_ntz"):
                 counts[answer["dag_run_id"], "dt_txt", "dropped"] += 1
                 continue

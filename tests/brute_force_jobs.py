@@ -1,5 +1,6 @@
 """The gated jobs done one build at a time, rebuilding and checking every model in DuckDB for each."""
 
+import json
 from datetime import datetime, timedelta
 from functools import cache
 from statistics import mean
@@ -10,14 +11,25 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from slotcast.models.queries import REPORT_TIME
+from slotcast.schema import FLAT_TYPES
 from slotcast.statements import statement
-from tests.brute_force import table
+from tests.brute_force import entry_fields, parse_value, table
 from tests.support import rows_of, run_sql
 
 NEEDS = {"row_count": None, "volume": "row_count", "freshness": "volume", "staging": "freshness"}
 NEEDS |= dict.fromkeys(("enriched", "city_dimension", "city_history"), "staging")
 NEEDS |= {"fact": "city_dimension", "daily_summary": "fact", "current_conditions": "enriched"}
 
+# Each model but the history, and the statement that gives its rows.
+MODELS = {
+    ("staging", "staging", "view"): "latest_forecast",
+    ("enriched", "intermediate", "view"): "enrich_forecasts",
+    ("city_dimension", "analytics", "table"): "city_dimension",
+    ("fact", "analytics", "incremental"): "full_refresh_fact",
+    ("daily_summary", "analytics", "table"): "daily_summary",
+    ("current_conditions", "reports", "view"): "current_conditions",
+}
+
 
 def query_raw(raw: pa.Table, name: str, now=REPORT_TIME) -> pa.Table:
     connection = duckdb.connect()
@@ -65,6 +77,7 @@ def daily_run_restart(data_dir: str) -> list[tuple]:
     return _schedule(data_dir)[1]
 
 
+@cache
 def gated_refresh(data_dir: str) -> list[tuple]:
     raw, report, published = pq.read_table(f"{data_dir}/raw_forecasts.parquet"), [], {}
     for now in (datetime(2026, 3, day, 12) for day in (4, 5, 7, 9, 11, 12, 21)):
@@ -91,17 +104,50 @@ def gated_refresh(data_dir: str) -> list[tuple]:
 
 
 def build_models(data_dir: str) -> list[tuple]:
-    models = {
-        ("staging", "staging", "view"): "latest_forecast",
-        ("enriched", "intermediate", "view"): "enrich_forecasts",
-        ("city_dimension", "analytics", "table"): "city_dimension",
-        ("fact", "analytics", "incremental"): "full_refresh_fact",
-        ("daily_summary", "analytics", "table"): "daily_summary",
-        ("current_conditions", "reports", "view"): "current_conditions",
-    }
     counts = [
         (*model, *rows_of(run_sql(f"SELECT count(*), count(DISTINCT city_id) FROM ({statement(name)})", data_dir))[0])
-        for model, name in models.items()
+        for model, name in MODELS.items()
     ]
     cities = counts[2][-1]
     return [*counts, ("city_history", "snapshots", "snapshot", cities, cities)]
+
+
+def reopen_published_models(data_dir: str) -> list[tuple]:
+    raw, sources = pq.read_table(f"{data_dir}/raw_forecasts.parquet"), {"city_history": ("snapshots", "city_dimension")}
+    sources |= {model: (layer, name) for (model, layer, _), name in MODELS.items()}
+    contents, report = {model: [] for model in sources}, []
+    for now, model, _, published in (row for row in gated_refresh(data_dir) if row[1] in sources):
+        if published == now:
+            seen = raw if now.day == 21 else raw.filter(pc.field("ingested_at") <= now)
+            rows = query_raw(seen, sources[model][1], now).to_pylist()
+            if model == "city_history":
+                open_versions = {version["city_id"]: version for version in contents[model]}
+                states = [{name: row[name] for name in ("city_id", "city_name", "city_population")} for row in rows]
+                changed = [state for state in states if state != open_versions.get(state["city_id"])]
+                rows = contents[model] + [state for state in changed if state["city_id"] is not None]
+            contents[model] = rows
+        rows = contents[model]
+        total = sum(row.get("main_temp") or row.get("temp_avg") or 0 for row in rows)
+        if model.startswith("city_"):
+            total = sum(row["city_population"] or 0 for row in rows)
+        cities = {row["city_id"] for row in rows} - {None}
+        report.append((now, model, sources[model][0], published, len(rows), len(cities), total))
+    return report
+
+
+def adopt_new_fields(data_dir: str) -> list[tuple]:
+    def loaded(fields: dict, types: dict) -> list:
+        values = (parse_value(fields.get(name), kind) for name, kind in types.items())
+        return [None if str(value) in ("", "NA", "-999") else value for value in values]
+
+    added, rows = {"main_uv_index": "bigint", "air_source_kind": "string", "city_district": "string"}, []
+    runs = {run["dag_run_id"]: run for run in run_sql(statement("extract_statuses"), data_dir).to_pylist()}
+    for answer in run_sql(statement("fetch_payloads"), data_dir).to_pylist():
+        if (run := runs.get(answer["dag_run_id"])) and run["status"] == "loaded":
+            time = run["run_ts"]
+            lineage = (f"output_{time:%Y%m%d_%H%M%S_%f}.csv", time, time, run["dag_run_id"])
+            for fields in entry_fields(json.loads(answer["body"])):
+                if parse_value(fields.get("dt_txt"), "timestamp_ntz"):
+                    new = loaded(fields if time >= datetime(2026, 3, 18) else {}, added)
+                    rows.append((*loaded(fields, FLAT_TYPES), *lineage, *new))
+    return rows

@@ -3,16 +3,20 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from slotcast.sources.dataset import SCHEMAS
 
 
 def dataset_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample datasets.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -30,6 +34,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().explainString(mode)
 
 
+@contextmanager
+def recording_reads(monkeypatch) -> Iterator[list[str]]:
+    """The paths that are opened as Parquet within a block."""
+    paths, read = [], DataFrameReader.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda reader, *some: paths.extend(some) or read(reader, *some))
+        yield paths
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))

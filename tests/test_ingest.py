@@ -3,16 +3,18 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotcast.errors import DataError, PayloadError
-from slotcast.ingest import payloads
-from slotcast.ingest.backfill import backfill_folder, load_one_file
+from slotcast.ingest import payloads, queries
+from slotcast.ingest.backfill import backfill, load_one_file
 from slotcast.ingest.raw_store import RawStore
 from slotcast.ingest.strict_load import LoadResult, load_date, load_dates
-from slotcast.schema import ANSWER_SCHEMA, FLAT_TYPES
+from slotcast.schema import ANSWER_SCHEMA, FLAT_TYPES, RAW_TYPES
 from slotcast.sources.json_files import with_document
-from slotcast.sources.landing import read_files
-from slotcast.sources.tables import Table
+from slotcast.sources.landing import LandingZone, list_files
+from slotcast.sources.tables import Batches
+from tests import brute_force
 from tests.builders import LOADED, answer, csv_text, entry, files_frame, frame, landed_file, payload, raw_frame, raw_row
 from tests.support import bag, rows_of
 
@@ -43,6 +45,24 @@ def test_flattening_has_fixed_columns_and_keeps_large_integers(spark):
     )
 
 
+def test_a_column_is_found_by_its_joined_name_however_its_keys_nest(spark):
+    spelled = {"main_temp": 61.5, "rain_3h": 2.0, "main": {"feels": {"like": 3}, "temp": {"min": 1}}, "Pop": 1}
+    spelled |= {"dt": {"txt": "2026-03-10 12:00:00"}, "sys": {"pod": {"deeper": "d"}}, "weather": [{"main": "{x}"}]}
+    documents = _documents(spark, {"list": [spelled], "city": {"coord_lat": 4.5}})
+    flat = payloads.flatten(documents, []).drop("entry_no").first().asDict()
+    assert {name: value for name, value in flat.items() if value is not None} == {
+        "dt_txt": "2026-03-10 12:00:00",
+        "main_temp": 61.5,
+        "main_feels_like": 3,
+        "main_temp_min": 1,
+        "rain_3h": 2,
+        "city_coord_lat": 4.5,
+        "weather_main": "{x}",
+    }
+    missing = payloads.field_drift(documents, "dag_run_id").where("drift = 'missing'").select("field")
+    assert bag(missing) == bag((name,) for name, value in flat.items() if value is None)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> RawStore:
     return RawStore(spark, str(tmp_path / "raw"))
@@ -60,7 +80,7 @@ def test_a_file_loads_once_until_it_is_rewritten_or_forced(spark, tmp_path, stor
     file.write_text(TWO_ROWS)
 
     def load(**options) -> int:
-        return load_date(read_files(spark, str(file.parent)), store, DAY, NOW, **options).rows_loaded
+        return load_date(list_files(spark, str(file.parent)), store, DAY, NOW, **options).rows_loaded
 
     assert [load(run_id="first"), load(), load(force=True)] == [2, 0, 2]
     file.write_text(csv_text([raw_row()]))
@@ -71,6 +91,15 @@ def test_a_file_loads_once_until_it_is_rewritten_or_forced(spark, tmp_path, stor
     )
 
 
+def test_a_file_written_by_many_tasks_counts_as_one(spark, tmp_path, store):
+    landing = LandingZone(spark, str(tmp_path / "landing"))
+    rows = raw_frame(spark, raw_row()).withColumn("city_id", F.explode(F.sequence(F.lit(1), F.lit(45_000))))
+    landing.land_rows(rows.repartition(3), F.lit(DAY).cast("date"), F.col("source_file_name"), F.lit("only"))
+    assert load_date(landing.flat_files(), store, DAY, NOW) == LoadResult(date(2026, 3, 9), "loaded", 1, 0, 1, 45_000)
+    assert rows_of(store.history().select("rows_loaded")) == [(45_000,)]
+    assert store.rows().select("city_id").distinct().count() == 45_000
+
+
 def test_a_bad_file_holds_back_only_its_own_date_until_it_is_mended(spark, store):
     good, elsewhere = landed_file("a.csv", TWO_ROWS), landed_file("a.csv", TWO_ROWS, "2026-03-10")
     assert load_dates(files_frame(spark, good, elsewhere, landed_file("b.csv", "dt\n11d\n")), store, NOW) == [
@@ -86,9 +115,13 @@ def test_a_bad_file_holds_back_only_its_own_date_until_it_is_mended(spark, store
 
 
 def test_a_stop_between_history_and_rows_loses_and_repeats_nothing(spark, store, monkeypatch):
-    files = files_frame(spark, landed_file("a.csv", TWO_ROWS))
+    files, append = files_frame(spark, landed_file("a.csv", TWO_ROWS)), Batches.append
+
+    def fail_on_rows(table: Batches, *load) -> None:
+        return 1 / 0 if table.path.endswith("/forecasts") else append(table, *load)
+
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(store.table, "_publish", lambda *_: 1 / 0)
+        patch.setattr(Batches, "append", fail_on_rows)
         load_dates(files, store, NOW)
     assert (store.rows().count(), store.history().count()) == (0, 0)
     load_dates(files, store, NOW)
@@ -96,7 +129,7 @@ def test_a_stop_between_history_and_rows_loses_and_repeats_nothing(spark, store,
 
 
 def test_one_old_file_is_conformed_stamped_and_then_skipped(spark, tmp_path):
-    raw, path = Table(spark, str(tmp_path / "raw")), tmp_path / "output_20260201_060000.csv"
+    raw, path = RawStore(spark, str(tmp_path / "raw")), tmp_path / "output_20260201_060000.csv"
     with pytest.raises(FileNotFoundError):
         load_one_file(spark, str(path), raw, NOW)
     path.write_text("dt,visibility,uv_index,ingested_at\n5,10000.0,3,2020-01-01 00:00:00\n6\n")
@@ -105,18 +138,19 @@ def test_one_old_file_is_conformed_stamped_and_then_skipped(spark, tmp_path):
         report.status, report.rows_loaded, report.dropped_columns, len(report.missing_columns)
     ) == ("loaded", 2, ["uv_index"], 32)
     lineage = (path.name, datetime(2026, 2, 1, 6), NOW, None)
-    assert bag((*row[:2], *row[-4:]) for row in rows_of(raw.read())) == bag([(5, 10000, *lineage), (6, None, *lineage)])
+    assert bag((*row[:2], *row[-4:]) for row in rows_of(raw.rows())) == bag([(5, 10000, *lineage), (6, None, *lineage)])
     assert load_one_file(spark, str(path), raw, NOW).status == "skipped"
     assert load_one_file(spark, str(path), raw, NOW, skip_if_loaded=False).rows_loaded == 2
 
 
 def test_a_backfill_reports_failures_and_fits_the_target_table(spark, tmp_path):
-    raw, folder = Table(spark, str(tmp_path / "raw")), tmp_path / "files"
-    raw.append(raw_frame(spark, raw_row()).drop("main_dew_point"))
+    types = {name: kind for name, kind in RAW_TYPES.items() if name != "main_dew_point"}
+    raw, folder = RawStore(spark, str(tmp_path / "raw"), types), tmp_path / "files"
+    raw.record_load(raw_frame(spark, raw_row()).drop("main_dew_point"))
     folder.mkdir()
     (folder / "notes.txt").write_text("not a forecast")
     with pytest.raises(FileNotFoundError):
-        backfill_folder(spark, str(folder), raw, NOW)
+        backfill(list_files(spark, str(folder)), raw, NOW)
     for name, content in {
         "20260201_060000": TWO_ROWS,
         "20260202_060000": 'dt\n"',
@@ -124,12 +158,31 @@ def test_a_backfill_reports_failures_and_fits_the_target_table(spark, tmp_path):
         "x": TWO_ROWS,
     }.items():
         (folder / f"output_{name}.csv").write_text(content)
-    assert [row.reason for row in backfill_folder(spark, str(folder), raw, NOW).orderBy("path").collect()] == [
+    assert [row.reason for row in backfill(list_files(spark, str(folder)), raw, NOW).orderBy("path").collect()] == [
         None,
-        "broken quoting",
-        "a record has more fields than the header",
-        "no run time in the name",
+        "unreadable",
+        "surplus_fields",
+        "bad_name",
     ]
-    assert raw.read().count() == 3 and "main_dew_point" not in raw.read().columns
-    with pytest.raises(DataError, match="no run time"):
+    assert raw.rows().count() == 3 and "main_dew_point" not in raw.rows().columns
+    with pytest.raises(DataError, match="bad_name"):
         load_one_file(spark, str(folder / "output_x.csv"), raw, NOW)
+
+
+@pytest.mark.parametrize("query", [queries.backfill_files, queries.load_file])
+def test_a_lenient_load_stores_every_finding_where_the_caller_asks(spark, tmp_path, awkward_dir, query):
+    query(spark, awkward_dir, report_dir=str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/backfill_findings").drop("batch")
+    assert bag(stored) == bag(brute_force.backfill_findings(awkward_dir))
+
+
+def test_columns_are_added_once_and_keep_their_type(spark, store):
+    store.record_load(raw_frame(spark, raw_row()))
+    for _ in range(2):
+        store.add_columns({"uv_index": "bigint"})
+    for clash in ({"uv_index": "string"}, {"POP": "double"}, {"a b": "string"}, {"flag": "boolean"}):
+        with pytest.raises(ValueError):
+            store.add_columns(clash)
+    load_dates(files_frame(spark, landed_file("a.csv", "UV_index\n7\n")), store, NOW)
+    reopened = RawStore(spark, store.path).rows()
+    assert reopened.columns == [*RAW_TYPES, "uv_index"] and bag(reopened.select("uv_index")) == bag([(None,), (7,)])

@@ -1,20 +1,26 @@
 """The scheduled and manual jobs, the refresh and the command line, end to end on made-up answers."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 
 from slotcast.cli import main
 from slotcast.errors import GateError
-from slotcast.models.builds import Build
+from slotcast.ingest.raw_store import count_loads
 from slotcast.models.layers import MODELS, Marts
+from slotcast.models.queries import snapshot_city_history
+from slotcast.plans import queries
 from slotcast.plans.daily import STEPS, DailyJob
 from slotcast.plans.manual import run_manually
-from slotcast.plans.refresh import refresh
+from slotcast.plans.refresh import build_unchecked, refresh
 from slotcast.plans.warehouse import Journal, Run, Warehouse
 from slotcast.quality import gates
 from slotcast.schema import ANSWER_SCHEMA
+from slotcast.session import small_frame
 from slotcast.sources import api
+from slotcast.sources.tables import Table
+from tests import brute_force_jobs
 from tests.builders import (
     LOADED,
     SLOT,
@@ -26,9 +32,10 @@ from tests.builders import (
     payload,
     raw_frame,
     raw_row,
+    run_row,
     write_dataset,
 )
-from tests.support import bag, rows_of
+from tests.support import bag, dataset_dir, recording_reads, rows_of
 
 
 def _forecast(humidity=60, wind=5.0, slots=4, **city) -> dict:
@@ -59,22 +66,50 @@ def fetch(spark) -> api.Fetcher:
     return api.recorded(frame(spark, ANSWERS, ANSWER_SCHEMA))
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[str]:
+    """The name of each table that is written, in order."""
+    names, replace = [], Table.replace
+
+    def recording(table: Table, *arguments, **note) -> None:
+        replace(table, *arguments, **note)
+        names.append(table.path.rpartition("/")[2])
+
+    monkeypatch.setattr(Table, "replace", recording)
+    return names
+
+
+def _published(marts: Marts) -> dict:
+    """What a new session finds under the names of the models."""
+    reader = Marts(marts.spark.newSession(), marts.root)
+    return {model.name: bag(reader.spark.table(model.view_name)) for model in reader.expose(SLOT)}
+
+
 def _contents(warehouse: Warehouse) -> dict:
-    tables = {name: warehouse.marts.table(name) for name in ("city_dimension", "city_history", "fact", "daily_summary")}
-    tables |= {"raw": warehouse.raw.table, "staging": warehouse.staging, "payloads": warehouse.landed_payloads}
-    return {name: bag(table.read()) for name, table in tables.items()}
-
-
-def test_a_backlog_ends_as_its_runs_would_one_by_one(spark, tmp_path, fetch):
-    single, together = Warehouse(spark, str(tmp_path / "single")), Warehouse(spark, str(tmp_path / "together"))
-    published = None
-    for run, (outcome, _) in zip(RUNS, WEEK, strict=True):
-        assert DailyJob(single, fetch).run(run) == outcome
-        fact = bag(single.marts.table("fact").read())
-        assert (fact != published) == (outcome == "success")
-        published = fact
-    assert DailyJob(together, fetch).catch_up(RUNS) == [outcome for outcome, _ in WEEK]
-    assert _contents(together) == _contents(single)
+    stored = (warehouse.raw.rows(), warehouse.staging.read(), warehouse.landed_payloads.read())
+    return _published(warehouse.marts) | {"stored": list(map(bag, stored))}
+
+
+def test_every_passing_run_publishes_and_no_failing_run_changes_a_model(spark, tmp_path, monkeypatch, writes):
+    schedule = [run_row(run.run_id, run.run_ts, landing_date=run.landing_date) for run in RUNS]
+    data_dir = write_dataset(tmp_path / "data", api_responses=ANSWERS, extract_runs=schedule)
+    single, seen, do_run = Warehouse(spark, str(tmp_path / "warehouse")), [{}], DailyJob.run
+
+    def watched(job: DailyJob, run: Run) -> str:
+        outcome = do_run(job, run)
+        seen.append(_published(single.marts))
+        assert (seen[-1] != seen[-2]) == (outcome == "success")
+        return outcome
+
+    monkeypatch.setattr(DailyJob, "run", watched)
+    outcomes = queries.daily_run(spark, data_dir, single.root).select("dag_run_id", "outcome")
+    assert bag(outcomes) == bag((run.run_id, outcome) for run, (outcome, _) in zip(RUNS, WEEK, strict=True))
+    assert [writes.count(name) for name in ("city_dimension", "city_history", "fact", "daily_summary")] == [4] * 4
+
+    rebuilt = Marts(spark, str(tmp_path / "rebuilt"))
+    build_unchecked(single.raw.rows().where("dag_run_id <> 'run:9'"), rebuilt, RUNS[8].run_ts)
+    assert len(seen[-1]) == 7 and all(seen[-1].values())
+    assert seen[-1] | {"city_history": None} == _published(rebuilt) | {"city_history": None}
 
     assert single.raw.rows().where("main_humidity = 101").count() == 6
     assert bag(
@@ -98,11 +133,11 @@ def test_every_step_survives_a_crash_before_it_is_recorded(spark, tmp_path, fetc
 
     for attempt, doomed in enumerate(STEPS):
 
-        def crash(journal, step, runs, action, doomed=doomed):
-            if step == doomed:
-                action(runs)
+        def crash(journal, run, step, action, doomed=doomed):
+            if step.startswith(doomed):
+                action()
                 raise InterruptedError
-            return record(journal, step, runs, action)
+            return record(journal, run, step, action)
 
         retried = Run(RUNS[0].run_id, RUNS[0].run_ts + hours(attempt), date(2026, 3, 4 + attempt))
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -113,12 +148,69 @@ def test_every_step_survives_a_crash_before_it_is_recorded(spark, tmp_path, fetc
     assert _contents(Warehouse(spark, root)) == _contents(calm)
 
 
+def test_a_run_reads_no_day_that_it_does_not_touch(spark, tmp_path, monkeypatch):
+    ten_days = payload(*(entry(SLOT + hours(24 * n), wind=-1) for n in range(10)))
+    answers = [answer(0, ten_days, "run:0"), *(answer(n, payload(entry(humidity=n)), f"run:{n}") for n in (1, 2))]
+    job = DailyJob(Warehouse(spark, str(tmp_path)), api.recorded(frame(spark, answers, ANSWER_SCHEMA)))
+    assert [job.run(run) for run in RUNS[:2]] == ["success"] * 2
+    with recording_reads(monkeypatch) as paths:
+        assert job.run(RUNS[2]) == "success"
+    assert {path.rpartition("=")[2] for path in paths if "/part=" in path} == {"2026-03-10"}
+    assert len({path for path in paths if "/raw/forecasts/" in path}) == 1
+    marts = job.warehouse.marts
+    assert (marts.read("daily_summary").count(), marts.failures("fact_non_negative_wind_speed").count()) == (10, 9)
+
+
+def test_a_retry_asks_only_for_the_failed_locations_and_a_restart_for_none(spark, tmp_path):
+    calls, outage = tmp_path / "calls", tmp_path / "outage"
+    bodies = {"steady": json.dumps(payload(id=1)), "shaky": json.dumps(payload(id=2))}
+
+    def request(place: str) -> tuple[int, str | None]:
+        with calls.open("a") as log:
+            print(place, file=log)
+        return (503, None) if outage.read_text() == place else (200, bodies[place])
+
+    def start(**options) -> str:
+        locations = small_frame(spark, enumerate(bodies), "location_id bigint, place string")
+        return DailyJob(warehouse, api.live(locations, request, connections=1, attempts=1)).run(RUNS[0], **options)
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    outage.write_text("shaky")
+    assert start() == "extract"
+    failing = spark.read.parquet(f"{warehouse.report_dir}/failed_locations")
+    assert rows_of(failing.select("location_id", "http_status")) == [(1, 503)]
+    outage.write_text("")
+    assert [start(), start(retry=True), start(retry=True)] == ["extract", "success", "success"]
+    assert sorted(calls.read_text().split()) == ["shaky", "shaky", "steady"]
+    assert bag(warehouse.raw.rows().select("city_id", "dag_run_id")) == bag([(1, "run:0"), (2, "run:0")])
+
+
+def test_a_daily_run_does_not_load_the_landed_copy_of_a_manual_run(spark, tmp_path, fetch):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert run_manually(warehouse, RUNS[0], fetch, str(tmp_path / "outputs")).landed_date == RUNS[3].landing_date
+    DailyJob(warehouse, fetch).run(RUNS[3], stop_after="load")
+    assert bag(warehouse.raw.rows().select("dag_run_id")) == {("manual_1772668800",): 6, ("run:3",): 6}
+
+
+def test_every_passing_refresh_writes_its_tables(spark, writes):
+    queries.gated_refresh(spark, dataset_dir("sf0.001"))
+    report = brute_force_jobs.gated_refresh(dataset_dir("sf0.001"))
+    passed = [step for now, step, _, published in report if published == now]
+    assert writes.count("fact") == passed.count("fact") == 2
+
+
+def test_the_history_is_stored_after_every_snapshot(spark, tmp_path, writes):
+    rows = [raw_row(loaded=LOADED + hours(24 * day), city_population=day // 2) for day in range(4)]
+    assert snapshot_city_history(spark, write_dataset(tmp_path, raw_forecasts=rows)).count() == 2
+    assert len(writes) == 4
+
+
 def test_a_manual_run_also_loads_what_its_folder_still_holds(spark, tmp_path, fetch):
     warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "outputs"
     folder.mkdir()
     (folder / "output_20260201_060000.csv").write_text(csv_text([raw_row()]))
     result = run_manually(warehouse, RUNS[0], fetch, str(folder), LOADED)
-    assert result == ("manual_1772668800", "loaded", date(2026, 3, 5), 1, "output_20260305_000000_000000.csv", 7)
+    assert result == ("manual_1772668800", "loaded", date(2026, 3, 5), 1, "output_20260305_000000_000000.csv", 2, 7)
     assert bag(warehouse.raw.rows().select("dag_run_id", "ingested_at")) == {("manual_1772668800", LOADED): 7}
     assert bag(warehouse.landing.landed_rows().select("landing_date")) == {(date(2026, 3, 5),): 6}
     malformed = run_manually(warehouse, RUNS[6], fetch, str(folder))
@@ -128,13 +220,14 @@ def test_a_manual_run_also_loads_what_its_folder_still_holds(spark, tmp_path, fe
 def test_a_failing_model_holds_back_only_what_is_built_on_it(spark, tmp_path):
     marts, later = Marts(spark, str(tmp_path)), LOADED + hours(24)
     rows = [raw_row(wind_speed=-2.0)]
-    (first,) = refresh(raw_frame(spark, *rows), marts, [Build("run_0309", LOADED + hours(27))])
+    first = refresh(raw_frame(spark, *rows), marts, "run_0309", LOADED + hours(27))
     assert (first["freshness"], first["fact"], first["daily_summary"]) == ("warn", "warn", "pass")
-    assert marts.failures("fact_non_negative_wind_speed").read().count() == 1
+    assert marts.failures("fact_non_negative_wind_speed").count() == 1
 
     rows.append(raw_row(loaded=later, city_id=2, weather_id=None))
-    (second,) = refresh(raw_frame(spark, *rows), marts, [Build("run_0310", SLOT)])
+    second = refresh(raw_frame(spark, *rows), marts, "run_0310", SLOT)
     assert (second["city_dimension"], second["fact"], second["daily_summary"]) == ("pass", "error", "skipped")
+    marts.expose()
     views = ("analytics__city_dimension", "analytics__fact", "analytics__daily_summary", "reports__current_conditions")
     assert [spark.table(view).count() for view in views] == [2, 1, 1, 2]
 
@@ -149,19 +242,20 @@ def test_the_volume_gate_is_strict_and_needs_history(spark, current, others, pas
     ]
     raw, run_id = raw_frame(spark, *sum(loads, [])), str(len(others))
     if passes:
-        assert gates.require_gates(raw, run_id, LOADED + hours(9)).current_count == current
+        assert gates.require_gates(count_loads(raw), run_id, LOADED + hours(9)).current_count == current
     else:
         with pytest.raises(GateError, match=f"run {run_id} fails the volume gate"):
-            gates.require_gates(raw, run_id, LOADED + hours(9))
+            gates.require_gates(count_loads(raw), run_id, LOADED + hours(9))
 
 
 def test_freshness_turns_just_after_each_limit(spark):
     raw, tick = raw_frame(spark, raw_row()), hours(1e-6 / 3600)
     assert [gates.is_stale(raw, LOADED + age) for age in (-tick, hours(26), hours(26) + tick)] == [True, False, True]
     ages = (hours(26), hours(26) + tick, hours(50))
-    assert [gates.require_gates(raw, "run_0309", LOADED + age).freshness for age in ages] == ["pass", "warn", "warn"]
+    measured = [gates.require_gates(count_loads(raw), "run_0309", LOADED + age) for age in ages]
+    assert [run.freshness for run in measured] == ["pass", "warn", "warn"]
     with pytest.raises(GateError, match="freshness"):
-        gates.require_gates(raw, "run_0309", LOADED + hours(50) + tick)
+        gates.require_gates(count_loads(raw), "run_0309", LOADED + hours(50) + tick)
 
 
 def test_the_command_line_reports_failure_in_its_exit_status(spark, tmp_path):

@@ -12,39 +12,23 @@ from pyspark.sql import functions as F
 
 from slotcast.errors import DuplicateKeyError
 from slotcast.functions.times import at
-from slotcast.operators import checks, joins
+from slotcast.operators import checks, joins, joins
 from slotcast.operators.components import with_components
-from slotcast.operators.conform import align_to_table, column_drift, conform, stamp_lineage, union_batches
+from slotcast.operators.conform import align_to_table, stamp_lineage, union_batches
 from slotcast.operators.history import take_snapshots
 from slotcast.operators.merge import upsert
 from slotcast.operators.ranking import number_rows
 from slotcast.operators.sequences import find_gaps, find_streaks, merge_periods, with_rolling
 from slotcast.operators.spatial import find_neighbourhoods
-from slotcast.schema import FLAT_TYPES, LINEAGE_COLUMNS
+from slotcast.schema import LINEAGE_COLUMNS
 from slotcast.session import small_frame
 from slotcast.sources.tables import Table
-from tests.builders import NAN, hours
-from tests.support import bag, rows_of
+from tests.builders import hours
+from tests.support import bag, plan_of, rows_of
 
 START = datetime(2026, 3, 1)
 
 
-def test_conform_pins_columns_order_and_types(spark):
-    drifted = small_frame(
-        spark,
-        [("11d", "11d", 48.5, NAN, 7, 1), ("10000.0", " x ", 49.5, 0.5, 8, 2)],
-        "visibility string, weather_icon string, main_humidity double, pop double, DT int, unknown int",
-    )
-    conformed = conform(drifted)
-    assert conformed.dtypes == list(FLAT_TYPES.items())
-    assert rows_of(conformed.select("visibility", "weather_icon", "main_humidity", "pop", "dt")) == [
-        (None, "11d", 48, None, None),
-        (10000, " x ", 50, 0.5, None),
-    ]
-    drift = column_drift(drifted.columns)
-    assert drift.unexpected == ["DT", "unknown"] and len(drift.missing) == 30
-
-
 def test_stamping_again_replaces_the_lineage(spark):
     rows = stamp_lineage(spark.range(1), F.lit("first.csv"), at("2020-01-01"), F.lit("a")).withColumn("later", F.lit(1))
     again = stamp_lineage(rows, F.lit("second.csv"), at("2026-03-08 02:30:00.000001"), F.lit(None))
@@ -121,7 +105,7 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
         checks.relationships("child", "id", "parent", "key"),
         checks.non_negative("child", "size", severity=checks.WARN),
         checks.Check("child", "own_predicate", ("size",), F.col("size") > 100),
-        checks.Check("parent", "own_query", ("key",), find=lambda rows, models, by: rows),
+        checks.Check("parent", "own_query", ("key",), find=lambda rows, models: rows),
     ]
     report = checks.run_checks(models, suite).select("check_type", "failures", "status")
     assert bag(report) == bag(
@@ -296,3 +280,13 @@ def test_a_crowd_costs_few_links(spark):
     near = find_neighbourhoods(crowd, "id", "lat", "lon", 25)
     assert near.links.count() <= 64
     assert near.edges(crowd, "id").count() < 3100
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_large_key_is_joined_in_parts_when_the_other_side_cannot_be_broadcast(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    rows = small_frame(spark, [(None if n % 2 else n % 10, n // 4) for n in range(200)], "key int, value int")
+    per_key = small_frame(spark, [(None, "a"), (2, "b"), (3, "c")], "key int, label string")
+    joined = joins.join_spreading_large_keys(rows, per_key, ["key"], how, max_rows=30)
+    assert "_salt" in plan_of(joined)
+    assert bag(joined) == bag(joins.null_safe_join(rows, per_key, ["key"], how))

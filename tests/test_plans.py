@@ -2,15 +2,15 @@
 
 import re
 
-import pytest
-
 from slotcast.analytics.queries import precipitation_spells
-from slotcast.ingest import payloads
+from slotcast.ingest import answers, payloads
 from slotcast.models import queries
 from slotcast.quality.queries import check_temp_bounds
-from slotcast.sources import csv_files
+from slotcast.session import materialize
+from slotcast.sources import api, csv_files
 from slotcast.sources.dataset import read_table
 from slotcast.sources.json_files import with_document
+from slotcast.sources.tables import Batches
 from tests.support import dataset_dir, plan_of
 
 
@@ -59,7 +59,18 @@ def test_a_payload_is_parsed_once_and_not_shuffled(spark):
     assert (plan.count("parseJson"), _count(plan, "Exchange")) == (1, 0)
 
 
-@pytest.mark.parametrize("use", [csv_files.good_records, csv_files.list_problems, csv_files.bad_files])
-def test_a_csv_file_is_parsed_once_and_not_shuffled(spark, use):
-    plan = plan_of(use(csv_files.parse_by_name(read_table(spark, dataset_dir("sf0.001"), "csv_files"))))
-    assert (plan.count("regexp_extract_all(content"), plan.count("field_count"), _count(plan, "Exchange")) == (1, 1, 0)
+def test_final_answers_are_picked_without_moving_a_body(spark, tmp_path):
+    recorded = read_table(spark, dataset_dir("sf0.001"), "api_responses")
+    run_ids = [run_id for (run_id,) in recorded.select("dag_run_id").distinct().collect()]
+    table = Batches(spark, str(tmp_path), answers.STORED_ANSWER_SCHEMA)
+    plan = plan_of(answers.final_answers(answers.fetch_once(table, api.recorded(recorded), run_ids)))
+    assert "LeftAnti" in plan and not re.search(r"Exchange\nInput .*(body|document)#", plan)
+
+
+def test_a_csv_file_is_parsed_once_and_only_verdicts_are_shuffled(spark):
+    parsed = csv_files.parse_by_name(read_table(spark, dataset_dir("sf0.001"), "csv_files"))
+    refused = csv_files.bad_files(parsed)
+    uses = [csv_files.good_records(parsed, materialize(refused, "refused")), csv_files.list_problems(parsed), refused]
+    for plan, shuffles in zip(map(plan_of, uses), (0, 0, 1)):
+        assert (plan.count("regexp_extract_all(content"), plan.count("field_count")) == (1, 1)
+        assert _count(plan, "Exchange") == shuffles and not re.search(r"Exchange\nInput .*(content|records)#", plan)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from slotcast.catalog import all_queries
 from slotcast.statements import has_statement, statement
@@ -27,43 +28,89 @@ ESTIMATES = {
     "cluster_city_climates",
     "score_unusual_forecasts",
 }
-NEED_FILES = {"backfill_files", "load_file"}
+NEED_FILES = {"backfill_files", "backfill_findings", "load_file"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# These do a month of runs one after the other, and so are started first.
+LONG = {"daily_run", "daily_run_restart", "retry_failed_extract", "mixed_runs_load_once"}
+GUARDED = "tests.guardPlans"
+
+
+def _require_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def guarded_writes() -> Iterator[None]:
+    """In a session with the setting ``GUARDED``, inspect the plan of everything that is written."""
+
+    def guarding(write):
+        def guarded(writer: DataFrameWriter, *arguments, **options) -> None:
+            if writer._df.sparkSession.conf.get(GUARDED, "false") == "true":
+                _require_scalable(writer._df)
+            write(writer, *arguments, **options)
+
+        return guarded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind in ("parquet", "csv", "json"):
+            patch.setattr(DataFrameWriter, kind, guarding(getattr(DataFrameWriter, kind)))
+        yield
+
 
 @pytest.fixture(scope="module")
 def folders(awkward_dir, empty_dir) -> dict[str, str]:
-    return {"sample": dataset_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+    return {"sample": dataset_dir("sf0.001"), "odd": dataset_dir("odd"), "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def results(spark, request, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """The rows and plan of each selected case. On so little data a query leaves most cores idle, so they overlap."""
+def results(spark, request, folders, guarded_writes) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows of each selected case. On so little data a query leaves most cores idle, so they overlap."""
 
-    def run(name: str, dataset: str) -> tuple[pa.Table, str]:
-        result = QUERIES[name](spark.newSession(), folders[dataset])
-        return result.toArrow(), plan_of(result)
+    def run(name: str, dataset: str) -> pa.Table:
+        session = spark.newSession()
+        session.conf.set(GUARDED, dataset == "awkward")
+        result = QUERIES[name](session, folders[dataset])
+        _require_scalable(result)
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_result"]
-    pool = ThreadPoolExecutor(4)
+    cases.sort(key=lambda case: case["name"] not in LONG)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - ESTIMATES))
+def test_the_guard_sees_the_plans_of_writes(spark, guarded_writes, tmp_path):
+    session = spark.newSession()
+    session.conf.set(GUARDED, True)
+    with pytest.raises(AssertionError):
+        session.range(2).crossJoin(session.range(2).toDF("other")).write.parquet(str(tmp_path / "pairs"))
+
+
+@pytest.mark.parametrize(
+    ("name", "dataset"),
+    [
+        (name, dataset)
+        for name in sorted(QUERIES.keys() - ESTIMATES)
+        for dataset in ("sample", "odd", "awkward", "empty")
+        if dataset != "odd" or name not in LONG
+    ],
+)
 def test_query_result(results, folders, name, dataset):
+    if not Path(folders[dataset]).exists() and dataset == "odd":
+        pytest.skip("There is no sample with nulls and repeated rows.")
     if dataset == "empty" and name in NEED_FILES:
         assert isinstance(results[name, dataset].exception(), FileNotFoundError)
         return
-    actual, plan = results[name, dataset].result()
+    actual = results[name, dataset].result()
     stated = SAME_RESULT_AS.get(name, name)
     if has_statement(stated):
         assert difference(actual, run_sql(statement(stated), folders[dataset])) == ""
     else:
         slow_version = getattr(brute_force, name, None) or getattr(brute_force_jobs, name)
         assert bag(actual) == bag(slow_version(folders[dataset]))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 def test_every_query_is_listed_with_what_it_does():

@@ -1,6 +1,7 @@
 """Stored tables, the landing zone, the API and databases."""
 
 import json
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from slotcast.functions import names
-from slotcast.session import scratch_folder, small_frame
-from slotcast.sources import api, csv_files, jdbc
-from slotcast.sources.json_files import load_documents, with_document
-from slotcast.sources.landing import LandingZone
-from slotcast.sources.tables import NO_DAY, Table
+from slotcast.session import materialize, scratch_folder, small_frame
+from slotcast.sources import api, csv_files, csv_pieces, jdbc
+from slotcast.sources.json_files import allow_repeated_keys, load_documents, with_document
+from slotcast.sources.landing import LandingZone, list_files
+from slotcast.sources.queries import scan_csv_by_name, scan_csv_positional
+from slotcast.sources.tables import NO_DAY, Batches, Table, day_name
+from tests import brute_force, builders
 from tests.builders import AWKWARD_TEXTS, LOADED, csv_text, files_frame, landed_file, payload, raw_frame, raw_row
 from tests.support import bag, rows_of
 
@@ -22,45 +25,51 @@ def _failing(rows):
     return rows.where(F.assert_true(F.spark_partition_id() == 0, "a task failed").isNull())
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.replace(spark.range(3))
-    for change in (table.replace, table.append):
+def _records(files, **options):
+    parsed = materialize(csv_files.parse_by_name(files, **options), "parsed")
+    return csv_files.good_records(parsed, csv_files.bad_files(parsed))
+
+
+def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
+    table, batches = Table(spark, str(tmp_path / "table")), Batches(spark, str(tmp_path / "batches"))
+    for change in (table.replace, batches.append):
+        change(spark.range(3))
         with pytest.raises(Exception, match="a task failed"):
             change(_failing(spark.range(0, 100, 1, 4)))
-    assert bag(table.read()) == bag([(0,), (1,), (2,)])
+    assert bag(table.read()) == bag(batches.read()) == bag([(0,), (1,), (2,)])
 
 
-def test_a_reader_keeps_its_version_and_replaced_folders_are_listed(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+def test_a_reader_keeps_its_version_and_any_reader_can_follow_the_pointer(spark, tmp_path):
+    table, other = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     table.replace(spark.range(3))
-    earlier = table.read()
+    earlier = other.read()
     table.replace(earlier.where("id > 0"))
-    assert (earlier.count(), table.read().count(), len(table.unused_folders())) == (3, 2, 1)
+    assert (earlier.count(), other.read().count()) == (3, 2)
+    pointer = json.loads(max(tmp_path.glob("_current/*.json")).read_text())
+    assert spark.read.parquet(*(str(tmp_path / folder) for folder in pointer["folders"].values())).count() == 2
 
 
-def test_a_batch_is_appended_once(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id bigint")
-    assert table.read().count() == 0 and not table.exists()
-    for batch in ("a", "a", "b"):
-        table.append(spark.range(2), [batch])
-    assert (table.read().count(), table.read(["b"]).count()) == (4, 2)
-    with pytest.raises(ValueError, match="twice"):
-        table.append(spark.range(2), ["b", "c"])
-    with pytest.raises(ValueError, match="stored as bigint"):
-        table.append(small_frame(spark, [("text",)], "id string"))
+def test_a_batch_is_appended_once_to_a_plain_parquet_dataset(spark, tmp_path):
+    table = Batches(spark, str(tmp_path), "id bigint")
+    assert table.read().count() == 0
+    for batch in ("a", "a", "b/*:"):
+        table.append(spark.range(2), batch)
+    table.append_each(spark.range(3), ["a", "c", "d"], F.when(F.col("id") == 0, "c").otherwise("a"))
+    assert table.names() == {"a", "b/*:", "c", "d"}
+    assert table.read().count() == spark.read.parquet(str(tmp_path)).count() == 5
+    assert table.read(["b/*:", "d"]).count() == 2
 
 
 def test_only_the_named_days_are_rewritten(spark, tmp_path):
-    table = Table(spark, str(tmp_path), day=F.col("time"))
+    table = Table(spark, str(tmp_path), part=day_name(F.col("time")))
     first, second = datetime(2026, 3, 1, 5), datetime(2026, 3, 2, 5)
     table.replace(small_frame(spark, [(first,), (second,), (None,)], "time timestamp_ntz"))
     untouched = table.read(["2026-03-01"]).inputFiles()
-    table.replace_days(small_frame(spark, [(second, 1)], "time timestamp_ntz, added int"), ["2026-03-02", NO_DAY])
+    table.replace(small_frame(spark, [(second, 1)], "time timestamp_ntz, added int"), ["2026-03-02", NO_DAY])
     assert bag(table.read()) == bag([(first, None), (second, 1)])
     assert set(untouched) < set(table.read().inputFiles())
     with pytest.raises(ValueError, match="2026-03-01"):
-        table.replace_days(table.read(), ["2026-03-02"])
+        table.replace(table.read(), ["2026-03-02"])
 
 
 def test_scratch_lies_in_the_shared_folder(spark):
@@ -98,8 +107,8 @@ def test_landed_csv_reads_back_alike_with_both_readers(spark, tmp_path):
     _land(landing, rows)
     assert bag(landing.landed_rows()) == bag((date(2026, 3, 8), *row) for row in rows_of(rows))
     files = landing.flat_files([date(2026, 3, 8)])
-    assert bag(csv_files.good_records(csv_files.parse_by_name(files), keep=())) == bag(rows)
-    assert rows_of(files.select(names.file_name("path")).distinct()) == [("output_20260309_060000_000000.csv",)]
+    assert bag(_records(files).drop("path")) == bag(rows)
+    assert rows_of(files.select(names.file_name("path"))) == [("output_20260309_060000_000000.csv",)]
 
 
 def test_a_failed_landing_leaves_nothing_visible(spark, tmp_path):
@@ -118,29 +127,73 @@ def test_null_tokens_can_be_kept_in_a_column(spark):
     files = files_frame(
         spark, landed_file("a.csv", csv_text([raw_row(city_country="NA", city_name="NA", wind_deg=-999)]))
     )
-    kept = csv_files.good_records(csv_files.parse_by_name(files, keep_tokens_in=["city_country"]))
+    kept = _records(files, keep_tokens_in=["city_country"])
     assert rows_of(kept.select("city_country", "city_name", "wind_deg")) == [("NA", None, None)]
 
 
 def test_long_quoted_files_are_read_whole(spark):
     text = 'a "long",\n' * 20_000
     content = csv_text([raw_row(city_name=text)] + [raw_row(city_name="a,b")] * 3000)
-    records = csv_files.good_records(csv_files.parse_by_name(files_frame(spark, landed_file("a.csv", content))))
+    records = _records(files_frame(spark, landed_file("a.csv", content)))
     assert bag(records.select("city_name")) == {(text,): 1, ("a,b",): 3000}
 
 
+@pytest.mark.parametrize("lines_per_block", [1, 3])
+def test_files_read_in_splits_give_the_rows_and_problems_of_whole_ones(spark, tmp_path, monkeypatch, lines_per_block):
+    chance, plain = random.Random(0), 'city_name,"a\nb",dt\r\n"x\n\n""y""\n",,1\nz,"\n",2\r\n\n"\n","\n",3\n'
+    contents = [file["content"] for file in builders.awkward_csv_files()[:20]] + ["city_name\nx\r", "\ufeffdt\n1\r"]
+    contents += [builders.mangled(plain, ['"', '""', "\n", "\r", ",", "\ufeff"], chance) for _ in range(150)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number} [x].csv").write_bytes(content.encode())
+    monkeypatch.setattr(csv_pieces, "LINES_PER_BLOCK", lines_per_block)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+
+    def numbered(rows) -> dict:
+        return bag((int(Path(path).name.split()[0]), *rest) for path, *rest in rows_of(rows))
+
+    parsed = materialize(csv_files.parse_by_name(list_files(session, str(tmp_path))), "parsed")
+    whole = list(enumerate(brute_force.read_strictly(content, by_name=True) for content in contents))
+    records = csv_files.good_records(parsed, csv_files.bad_files(parsed))
+    assert numbered(records) == bag((number, *row) for number, (rows, _) in whole for row in rows)
+    problems = bag((number, *error) for number, (_, errors) in whole for error in errors)
+    assert numbered(csv_files.list_problems(parsed)) == problems
+
+
+def test_one_large_file_is_parsed_by_several_tasks_in_bounded_pieces(spark, tmp_path):
+    chance = random.Random(0)
+    records = (f'{number},"two\nlines {chance.getrandbits(200):x}"\n' for number in range(150_000))
+    (tmp_path / "large.csv").write_text("dt,city_name\n" + "".join(records))
+    parsed = csv_files.parse_by_name(list_files(spark, str(tmp_path)))
+    tasks, sizes, problems = zip(*rows_of(parsed.select(F.spark_partition_id(), F.size("records"), F.size("problems"))))
+    assert len({task for task, size in zip(tasks, sizes) if size > 1}) > 1
+    assert (sum(sizes), sum(problems)) == (150_000, 0) and max(sizes) <= csv_pieces.LINES_PER_BLOCK
+
+
+@pytest.mark.parametrize("by_name", [True, False])
+def test_a_scan_reports_every_file_that_it_refuses(spark, tmp_path, awkward_dir, caplog, by_name):
+    (scan_csv_by_name if by_name else scan_csv_positional)(spark, awkward_dir, report_dir=str(tmp_path))
+    files = builders.awkward_csv_files()
+    errors = {file["path"]: brute_force.read_strictly(file["content"], by_name)[1] for file in files}
+    expected = [(path, len(found), *found[0]) for path, found in errors.items() if found]
+    assert len(expected) > 20 and f"{tmp_path}/refused_files" in caplog.text
+    assert bag(spark.read.parquet(f"{tmp_path}/refused_files").drop("batch")) == bag(expected)
+
+
 def test_documents_are_stored_whole_and_invalid_files_are_listed(spark, tmp_path):
     document = payload(unknown={"deep": [1, None, "x"]})
     files = small_frame(
         spark, [("good", json.dumps([document], indent=1)), ("cut", "[{")], "path string, content string"
     )
-    documents, invalid = Table(spark, str(tmp_path / "documents")), Table(spark, str(tmp_path / "invalid"))
-    load_documents(files, documents, invalid, LOADED)
+    documents = Batches(spark, str(tmp_path))
+    invalid = load_documents(files, documents, LOADED)
     assert [json.loads(text) for (text,) in rows_of(documents.read().select(F.to_json("payload")))] == [document]
-    assert rows_of(invalid.read()) == [("cut", LOADED)]
+    assert rows_of(invalid) == [("cut", LOADED)]
 
 
 def test_the_last_of_repeated_json_keys_counts(spark):
+    allow_repeated_keys(spark)
     documents = with_document(small_frame(spark, [('{"a": 1, "a": 2}',)], "body string"), "body")
     assert documents.select(F.to_json("document")).first()[0] == '{"a":2}'
 
@@ -183,7 +236,7 @@ def test_a_database_table_is_created_once_and_keeps_its_columns(spark):
         "note string, id bigint, extra double",
     )
     assert jdbc.append_rows(wider, url, "loads") == ["extra"]
-    assert bag(jdbc.read_rows(spark, url, "loads", "id")) == bag(wider.select("id", "note"))
+    assert bag(jdbc.read_rows(spark, url, "loads", ["id"])) == bag(wider.select("id", "note"))
 
 
 def test_a_database_append_is_whole_and_single_whatever_its_tasks_do(spark, monkeypatch):
@@ -201,7 +254,15 @@ def test_a_database_append_is_whole_and_single_whatever_its_tasks_do(spark, monk
     monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
     jdbc.append_rows(rows, url, "loads")
     assert len(saves) == 4
-    assert bag(jdbc.read_rows(spark, url, "loads", "id")) == bag(rows)
+    assert bag(jdbc.read_rows(spark, url, "loads", ["id"])) == bag(rows)
+
+
+def test_database_reads_are_even_despite_outliers_and_a_frequent_value(spark):
+    url, rows = jdbc.embedded_database(spark), [(max(n % 30, 9), 10_800 * n) for n in range(2000)]
+    rows += [(None, -(2**63)), (1, 2**63 - 1)]
+    jdbc.append_rows(small_frame(spark, rows, "city bigint, dt bigint"), url, "loads")
+    read = jdbc.read_rows(spark, url, "loads", ["city", "dt"], connections=4)
+    assert bag(read) == bag(rows) and max(bag(read.select(F.spark_partition_id())).values()) < 600
 
 
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):

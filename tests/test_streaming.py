@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, crashes and repeated batches."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,8 +13,8 @@ from slotcast.streaming.forecasts import FactUpsert, LiveOutlook, LiveSummary
 from slotcast.streaming.ingest import FileIngest, ReloadFilter
 from slotcast.streaming.job import replay_tables
 from slotcast.streaming.monitors import FreshPeriods
-from tests.builders import LOADED, answer, csv_text, frame, hours, payload, raw_frame, raw_row
-from tests.support import bag, rows_of
+from tests.builders import LOADED, SLOT, answer, csv_text, frame, hours, payload, raw_frame, raw_row
+from tests.support import bag, plan_of, recording_reads, rows_of
 
 
 def test_a_watched_folder_is_ingested_once_across_restarts_and_a_crash(spark, tmp_path, monkeypatch):
@@ -29,7 +30,7 @@ def test_a_watched_folder_is_ingested_once_across_restarts_and_a_crash(spark, tm
     crashing = start()
     (day / "b.csv").write_text("CITY_ID,dt\n2,7\n")
     (day / "c.csv").write_text("city_id\n3\n11d\n")
-    monkeypatch.setattr(crashing.quarantine, "append", lambda *_: 1 / 0)
+    monkeypatch.setattr(crashing.raw, "append", lambda *_: 1 / 0)
     with pytest.raises(StreamingQueryException):
         start(crashing)
     start()
@@ -50,9 +51,9 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path, kind):
 
 def test_stored_staging_counts_ties_across_batches_but_each_batch_once(spark, tmp_path):
     store = StagingStore(spark, str(tmp_path))
-    store.apply(raw_frame(spark, raw_row(main_temp=50.004, wind_deg=1)), ["a"])
+    store.apply(raw_frame(spark, raw_row(main_temp=50.004, wind_deg=1)), "a")
     for _ in range(2):
-        store.apply(raw_frame(spark, raw_row(main_temp=50.001, wind_deg=2), raw_row(loaded=LOADED - hours(1))), ["b"])
+        store.apply(raw_frame(spark, raw_row(main_temp=50.001, wind_deg=2), raw_row(loaded=LOADED - hours(1))), "b")
     assert rows_of(store.read(["wind_deg", "tie_count"])) == [(1, 2)]
 
 
@@ -63,12 +64,43 @@ def test_a_revision_that_moves_a_slot_empties_its_old_day(spark, tmp_path, monke
     revision = job.prepare(raw_frame(spark, raw_row(loaded=LOADED + hours(1))))
     if crashes:
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(job.summary, "replace_days", lambda *_: 1 / 0)
+            patch.setattr(job.summary, "replace", lambda *_: 1 / 0)
             job.process(revision, "batch-1")
     job.process(revision, "batch-1")
     assert rows_of(job.read().select("forecast_date", "temp_max", "forecast_periods")) == [(date(2026, 3, 10), 130, 1)]
 
 
+def _ten_days_then_a_late_row_and_a_null_date(spark, job):
+    days = [raw_row(SLOT + hours(24 * n), LOADED + hours(24 * n), city_id=n) for n in range(10)]
+    job.process(job.prepare(raw_frame(spark, *days)), "batch-0")
+    return job.prepare(raw_frame(spark, days[0], days[9], days[9] | {"dt_txt": None, "dt": None}))
+
+
+def test_the_live_summary_leaves_unrelated_days_unread(spark, tmp_path, monkeypatch):
+    job = LiveSummary(spark, str(tmp_path))
+    batch = _ten_days_then_a_late_row_and_a_null_date(spark, job)
+    with recording_reads(monkeypatch) as paths:
+        job.process(batch, "batch-1")
+    assert {path.rpartition("=")[2] for path in paths} == {"2026-03-10", "2026-03-19", "none"}
+    assert job.read().count() == 11
+
+
+def test_the_reload_filter_leaves_unrelated_days_unread(spark, tmp_path, monkeypatch):
+    job, plans = ReloadFilter(spark, str(tmp_path)), []
+    batch = _ten_days_then_a_late_row_and_a_null_date(spark, job)
+    monkeypatch.setattr(job.passed, "append", lambda rows, _: plans.append(plan_of(rows)))
+    job.process(batch, "batch-1")
+    (pruning,) = re.findall("PartitionFilters: .*", plans[0])
+    assert set(re.findall(r"2026-\d\d-\d\d", pruning)) == {"2026-03-09", "2026-03-18"}
+
+
+def test_fresh_periods_rewrite_only_the_buckets_of_a_batch(spark, tmp_path):
+    job = FreshPeriods(spark, str(tmp_path))
+    batch, before = _ten_days_then_a_late_row_and_a_null_date(spark, job), job.periods.folders()
+    job.process(batch, "batch-1")
+    assert len(before) > 5 and len(job.periods.folders().items() - before.items()) <= 2
+
+
 def test_rows_without_a_key_are_quarantined(spark, tmp_path):
     job = FactUpsert(spark, str(tmp_path))
     keyless = [raw_row(city_id=None), raw_row(dt_txt="tomorrow")]
