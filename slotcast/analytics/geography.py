@@ -7,6 +7,7 @@ from slotcast.functions.labels import is_wet
 from slotcast.functions.measures import total
 from slotcast.functions.times import to_epoch
 from slotcast.operators.components import with_components
+from slotcast.operators.joins import join_spreading_large_keys
 from slotcast.operators.sequences import WEEK_SECONDS, label_weekly_streaks
 from slotcast.operators.spatial import Neighbourhoods, find_neighbourhoods
 from slotcast.schema import SLOT_SECONDS
@@ -41,7 +42,8 @@ def group_cities(dimension: DataFrame, radius_km: float) -> DataFrame:
         F.count("*").alias("group_size"),
         F.try_sum(F.zeroifnull("city_population")).alias("group_population"),
     )
-    return grouped.join(groups, "component").select("city_id", "group_id", "group_size", "group_population")
+    described = join_spreading_large_keys(grouped, materialize(groups, "groups"), ["component"])
+    return described.select("city_id", "group_id", "group_size", "group_population")
 
 
 def track_systems(slots: DataFrame, dimension: DataFrame, radius_km: float) -> DataFrame:

@@ -18,6 +18,7 @@ from slotcast.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
 MAX_DIRECT_COMPARISONS = 256
+AREAS_PER_BUNDLE = 256
 
 _AXES = ("x", "y", "z")
 
@@ -28,7 +29,8 @@ class Neighbourhoods:
 
     ``members`` has each point's id and the ``block``s it is in; the points of a block are all near each other.
     ``links`` has ``block`` and ``other``, in both directions. Each ordered pair of near points, and each point with
-    itself, is covered by exactly one link. Points with the same ``area`` in ``members`` have the same points near.
+    itself, is covered by exactly one link. Points with the same ``area`` in ``members`` have the same points near,
+    and lie in one ``cell`` of the coarsest grid.
     """
 
     id_column: str
@@ -50,12 +52,16 @@ class Neighbourhoods:
         A row's neighbours are the other rows at near points that agree on ``within``. Values are counted per block
         and ranked once per area, the row's own among them. Leaving that one out shifts the middle by at most one
         place, so the three values around the middle settle the median for every row of the area.
+
+        Areas of one cell need mostly the same counts. A count is therefore shuffled once per bundle of such areas,
+        and handed to each of them only inside the task that ranks it.
         """
-        group = ["area", *within]
+        group = ["bundle", "area", *within]
         counts = rows.join(self.members, self.id_column).groupBy(F.col("block").alias("other"), *within, value).count()
-        reach = self.members.select("area", "block").distinct().join(self.links, "block")
         ranked = (
-            counts.join(reach, "other")
+            counts.join(self._areas_by_block(), "other")
+            .repartition("bundle", *within)
+            .withColumn("area", F.explode("areas"))
             .groupBy(*group, value)
             .agg(F.sum("count").alias("count"))
             .withColumn("rank", F.sum("count").over(Window.partitionBy(*group).orderBy(value)))
@@ -73,10 +79,18 @@ class Neighbourhoods:
         median = ((without_own(0) + upper) / 2).cast("double")
         return (
             rows.join(self.members.select(self.id_column, "area").distinct(), self.id_column)
-            .join(middles.where(F.col("neighbours") > 0), group)
+            .join(middles.where(F.col("neighbours") > 0), ["area", *within])
             .select(*rows.columns, "neighbours", median.alias("neighbour_median"))
         )
 
+    def _areas_by_block(self) -> DataFrame:
+        """For each block ``other`` and ``bundle``, the ``areas`` that have the block near."""
+        own = self.members.select("cell", "area", "block").distinct()
+        cells = own.groupBy("cell").agg(F.ceil(F.count_distinct("area") / AREAS_PER_BUNDLE).alias("bundles"))
+        bundle = F.xxhash64("cell", F.pmod(F.xxhash64("area"), "bundles")).alias("bundle")
+        reach = own.join(cells, "cell").join(self.links, "block")
+        return reach.groupBy("other", bundle).agg(F.collect_list("area").alias("areas"))
+
 
 def find_neighbourhoods(
     points: DataFrame, id_column: str, lat: str, lon: str, radius_km: float, max_direct: int = MAX_DIRECT_COMPARISONS
@@ -102,9 +116,10 @@ def find_neighbourhoods(
 
     all_links = materialize(union_batches(links), "links")
     members = (
-        located.select(id_column, F.posexplode(F.array(*cells, "site")).alias("depth", "block"))
+        located.select(id_column, cells[0].alias("cell"), F.posexplode(F.array(*cells, "site")).alias("depth", "block"))
         .join(all_links.select("block").distinct(), "block", "left_semi")
-        .select(id_column, "block", F.max_by("block", "depth").over(Window.partitionBy(id_column)).alias("area"))
+        .withColumn("area", F.max_by("block", "depth").over(Window.partitionBy(id_column)))
+        .drop("depth")
     )
     return Neighbourhoods(id_column, materialize(members, "members"), all_links)
 
