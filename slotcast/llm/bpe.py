@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from slotcast.llm.arrays import offsets_of, to_binary
 from slotcast.llm.tasks import Columns, per_row, share
 
-# Each Python worker remembers the ids of this many stretches of text, of this many bytes at most.
-_REMEMBERED, _REMEMBERED_BYTES = 600_000, 40
+# Each Python worker remembers the ids of this many stretches of text, of this many bytes at most, and
+# whether this many pairs of tokens are compatible.
+_REMEMBERED, _REMEMBERED_BYTES = 690_000, 40
+_REMEMBERED_PAIRS = 170_000
 
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, as U+0100 and up.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -38,6 +40,8 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 # The last letter of a word is a symbol of its own, this far up.
 _WORD_END = 0x200
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PROBE = "a Text's  12 words,\n and more. "
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 
 
@@ -69,6 +73,23 @@ def _encode_chunk(shared: Broadcast, decode_again: bool, chunk: pa.RecordBatch)
     return {"token_ids": token_ids, "decoded": shared.value.decode(token_ids) if decode_again else None}
 
 
+class _Memory(dict):
+    """Computes what it lacks. When it is full it forgets its newest quarter, since frequent keys come early."""
+
+    def __init__(self, compute: Callable, capacity: int):
+        super().__init__()
+        self.compute, self.capacity = compute, capacity
+
+    def __missing__(self, key: bytes | int):
+        value = self.compute(key)
+        if len(self) >= self.capacity:
+            for _ in range(self.capacity // 4):
+                self.popitem()
+        if type(key) is int or len(key) <= _REMEMBERED_BYTES:
+            self[key] = value
+        return value
+
+
 class BacktrackingEncoder:
     """Encodes one word. Tokens are numbered by age: first the letters, then the merges in their order."""
 
@@ -84,10 +105,14 @@ class BacktrackingEncoder:
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, (spelling, pair) in enumerate(zip(self.spellings, self.halves)):
             # A token whose own letters are merged in another way can't be part of any encoding.
-            if not pair or all(self.spellings[half] in self.automaton for half in pair) and self.compatible(*pair, token):
+            has_halves = pair and all(self.spellings[half] in self.automaton for half in pair)
+            if not pair or has_halves and self.compatible(*pair, token):
                 self.automaton.add_word(spelling, token)
         self.automaton.make_automaton()
         self.shorter = list(map(self._longest_prefix, self.spellings))
+        # The compatibility table has a cell for every pair of tokens, and is filled as they occur.
+        count = len(self.spellings)
+        self.fits = _Memory(lambda cell: self.compatible(*divmod(cell, count), count), _REMEMBERED_PAIRS)
 
     def _longest_prefix(self, spelling: str) -> int | None:
         prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
@@ -110,7 +135,7 @@ class BacktrackingEncoder:
         return False
 
     def encode(self, word: str) -> list[int]:
-        sizes, shorter, compatible, never = self.sizes, self.shorter, self.compatible, len(self.sizes)
+        sizes, shorter, fits, count = self.sizes, self.shorter, self.fits, len(self.sizes)
         longest = [0] * len(word)
         for last, token in self.automaton.iter(word):
             longest[last + 1 - sizes[token]] = token
@@ -118,7 +143,7 @@ class BacktrackingEncoder:
         tokens, dead_ends, start, token = [], set(), 0, longest[0]
         while True:
             end = start + sizes[token]
-            if end not in dead_ends and (not tokens or compatible(tokens[-1], token, never)):
+            if end not in dead_ends and (not tokens or fits[tokens[-1] * count + token]):
                 tokens.append(token)
                 if end == len(word):
                     return tokens
@@ -131,23 +156,6 @@ class BacktrackingEncoder:
                 start -= sizes[token]
 
 
-class _Memory(dict):
-    """Computes what it lacks. When it is full it keeps its older half, where most frequent words are."""
-
-    def __init__(self, compute: Callable[[bytes], bytes]):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: bytes) -> bytes:
-        value = self.compute(key)
-        if len(self) >= _REMEMBERED:
-            for _ in range(_REMEMBERED // 2):
-                self.popitem()
-        if len(key) <= _REMEMBERED_BYTES:
-            self[key] = value
-        return value
-
-
 class Tokenizer:
     """A vocabulary file. It travels as the file's text, and each worker builds the tables that it uses."""
 
@@ -169,13 +177,18 @@ class Tokenizer:
         self._special = {token["content"]: token["id"] for token in added}
         names = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({names or '(?!)'})").split
-        without_tokens = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
-        front = tokenizers.Tokenizer.from_str(json.dumps(without_tokens))
+        no_tokens = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        front = tokenizers.Tokenizer.from_str(json.dumps(spec | no_tokens))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split_words = front.pre_tokenizer.pre_tokenize_str
         # Texts are cut where no word can cross, so that equal stretches are encoded once.
-        self._stretches = _BEFORE_SPACE.split if self._split_words(self._normalize(" \t\n\v\f\r")) else bytes.split
-        self._memory = _Memory(self._encode_stretch)
+        self._stretches = _BEFORE_SPACE.split if self._words(" \t\n\v\f\r") else bytes.split
+        in_stretches = [word for stretch in self._stretches(_PROBE.encode()) for word in self._words(stretch.decode())]
+        if in_stretches != self._words(_PROBE) or in_stretches[0] != "a":
+            raise ValueError("The vocabulary's words must not depend on where in a text they stand.")
+        self._letters = self._plain_letters()
+        self._plain_word = re.compile(f"([{''.join(map(chr, self._letters))}]+)([.,:;!?]?)").fullmatch
+        self._memory = _Memory(self._encode_stretch, _REMEMBERED)
 
     @classmethod
     def from_file(cls, path: str) -> "Tokenizer":
@@ -200,16 +213,32 @@ class Tokenizer:
             return pa.array([raw.decode(errors="replace") for raw in pc.binary_join(tokens, b"").to_pylist()])
         return pc.binary_join(tokens, b" ").view(pa.string())
 
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split_words(self._normalize(text))]
+
+    def _plain_letters(self) -> dict[int, str]:
+        """How the vocabulary spells each Latin letter that doesn't split a word once it is normalised."""
+        words = {letter: self._words(f"a{letter}a") for letter in _LATIN_LETTERS}
+        return {ord(letter): found[0][1:-1] for letter, found in words.items() if len(found) == 1}
+
     def _encode_stretch(self, stretch: bytes) -> bytes:
-        (encoder, id_of), ids = self._encoder, []
-        for part in self._around_special(stretch.decode(errors="replace")):
+        text, ids = stretch.decode(errors="replace"), []
+        # Most stretches are one word of such letters and at most a punctuation mark, and need only that table.
+        if (plain := self._plain_word(text)) and len(self._around_special(text)) == 1:
+            if plain[2]:
+                return self._memory[stretch[:-1]] + self._memory[stretch[-1:]]
+            return self._encode_word(text.translate(self._letters))
+        for part in self._around_special(text):
             if part in self._special:
                 ids.append(struct.pack("<I", self._special[part]))
-                continue
-            for word, _ in self._split_words(self._normalize(part)):
-                ids += map(id_of, encoder.encode(_closed(word) if self._suffix else word))
+            else:
+                ids += map(self._encode_word, self._words(part))
         return b"".join(ids)
 
+    def _encode_word(self, word: str) -> bytes:
+        encoder, id_of = self._encoder
+        return b"".join(map(id_of, encoder.encode(_closed(word) if self._suffix else word)))
+
     @cached_property
     def _encoder(self) -> tuple[BacktrackingEncoder, Callable[[int], bytes]]:
         """The encoder, and the packed id of each of its tokens."""
@@ -220,7 +249,8 @@ class Tokenizer:
 
         model = json.loads(self._definition)["model"]
         ids = {spelling(name): number for name, number in model["vocab"].items()}
-        merges = [tuple(map(spelling, merge.split(" ") if isinstance(merge, str) else merge)) for merge in model["merges"]]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = [(spelling(left), spelling(right)) for left, right in pairs]
         encoder = BacktrackingEncoder([letter for letter in ids if len(letter) == 1], merges)
         return encoder, [struct.pack("<I", ids[token]) for token in encoder.spellings].__getitem__
 

@@ -1,7 +1,9 @@
 import hashlib
+import json
 import os
 import random
 import struct
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -63,6 +65,14 @@ def test_unknown_ids_are_skipped(both):
     assert own.decode(pa.array([packed([300, 4_000_000, 400]), None])).to_pylist() == [library.decode([300, 400]), ""]
 
 
+@pytest.mark.parametrize("section, option", [("model", "ignore_merges"), ("pre_tokenizer", "add_prefix_space")])
+def test_a_vocabulary_that_would_be_encoded_wrongly_is_refused(section, option):
+    spec = json.loads(Path(vocabulary("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    spec[section][option] = True
+    with pytest.raises(ValueError):
+        bpe.Tokenizer(json.dumps(spec))
+
+
 def test_odd_rows_make_an_exact_round_trip(spark):
     file, docs = vocabulary("byte_bpe_50k.json"), corpus.odd_documents()
     rows = corpus.records(bpe.decode(bpe.encode(corpus.documents(spark, docs), file), file))
