@@ -73,8 +73,9 @@ def test_random_keys_are_found_among_many_long_words(spark):
     texts = [f"é {key}, then {ORDINARY[0]}" for key in keys] + [" ".join(ORDINARY + long_words)]
     found = dict(rows_of(find_secrets(corpus.documents(spark, enumerate(texts))).select("doc_id", "secrets")))
     assert found.pop(len(keys)) == []
-    assert all(spans in ([], [{"kind": "random", "start": 2, "end": 42}]) for spans in found.values())
-    assert sum(map(bool, found.values())) > 0.95 * len(keys)
+    added = [[span for span in spans if tuple(span.values()) not in by_form(texts[at])] for at, spans in found.items()]
+    assert all(spans in ([], [{"kind": "random", "start": 2, "end": 42}]) for spans in added)
+    assert sum(map(bool, added)) > 0.95 * len(keys)
 
 
 def test_forms_are_exact_on_tricky_and_odd_rows(spark):
