@@ -16,16 +16,22 @@ from slotcast.operators.conform import union_batches
 from slotcast.quality import audits, gates, profiles, repairs
 from slotcast.quality.suite import ACCEPTED_RANGES, forecast_checks, select_checks
 from slotcast.reporting import store_report
-from slotcast.session import materialize
+from slotcast.session import materialize, temporary_copy
 from slotcast.sources.dataset import publish_to_scratch, read_raw, read_table
 
 FIRST_MONITORED_DAY = "2026-02-28"
 MONITORED_DAYS = 25
 
 
-def _models(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> dict[str, DataFrame]:
-    """The six models over a staging that is computed once, so that each check reads only its own columns."""
-    return derive_models(materialize(stage(read_raw(spark, data_dir)), "staging"), now)
+def _report(spark: SparkSession, data_dir: str, suite: Sequence[Check], now: Moment) -> DataFrame:
+    """A row per check. Staging is computed once and kept while they run, so that each reads only its own columns."""
+    with temporary_copy(stage(read_raw(spark, data_dir)), "staging") as staging:
+        models = derive_models(staging, now)
+        for check in suite:
+            if check.store_failures:
+                publish_to_scratch(check.failures(models), check.name)
+        report = run_checks(models, suite)
+        return spark.createDataFrame(report.toArrow(), report.schema)
 
 
 def _fact_failures(spark: SparkSession, data_dir: str, check_type: str, columns: Sequence[str], **parents) -> DataFrame:
@@ -38,16 +44,12 @@ def check_report(
     spark: SparkSession, data_dir: str, own_checks: Sequence[Check] = (), now: Moment = REPORT_TIME
 ) -> DataFrame:
     """The failures and status of all standard checks, and of any of your own. Failing rows are stored if asked for."""
-    models, suite = _models(spark, data_dir, now), (*forecast_checks(), *own_checks)
-    for check in suite:
-        if check.store_failures:
-            publish_to_scratch(check.failures(models), check.name)
-    return run_checks(models, suite)
+    return _report(spark, data_dir, (*forecast_checks(), *own_checks), now)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, now: Moment = REPORT_TIME) -> DataFrame:
     """The number of nulls in each required column of each model."""
-    report = run_checks(_models(spark, data_dir, now), select_checks("not_null"))
+    report = _report(spark, data_dir, select_checks("not_null"), now)
     return report.select("model", F.col("column_names").alias("column_name"), "failures")
 
 

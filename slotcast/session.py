@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from slotcast.sources.filesystem import FileSystem
 
-# The jobs run many short, wide queries. Keeping more compiled code, and not recording the Python call site of every
-# column, saves much of their planning time. No result depends on any of these settings.
+# The jobs run many short, wide queries. Keeping more compiled code, sharing it between sessions and streams, and not
+# recording the Python call site of every column save much of their planning time. No result depends on these settings.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -67,6 +68,15 @@ def materialize(rows: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``materialize``, but the copy is removed at the end of the block."""
+    parent = scratch_folder(rows.sparkSession, purpose)
+    with FileSystem(rows.sparkSession, parent).work_folder(parent) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Parameters or job results as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
     struct = StructType.fromDDL(schema)
