@@ -10,7 +10,7 @@ from slotcast.functions.times import Moment, as_utc, at
 from slotcast.models import cities, forecasts
 from slotcast.models.staging import STAGING_COLUMNS, StagingStore, on_forecast_days, type_rows
 from slotcast.session import concurrently, materialize
-from slotcast.sources.tables import Table
+from slotcast.sources.tables import NO_DAY, Table
 
 # The time by whose day a build can divide a model. It always has the other models whole.
 DAY_COLUMNS = {"staging": "local_dt", "enriched": "local_dt", "fact": "local_dt", "daily_summary": "forecast_date"}
@@ -49,7 +49,8 @@ def _models_by_day(staging: DataFrame) -> dict[str, DataFrame]:
 def stored_conditions(versions: Table, now: Moment) -> DataFrame:
     """Current conditions, from just the one or two stored days around now."""
     days = {str((as_utc(now) + shift).date()) for shift in (-forecasts.CURRENT_REACH, forecasts.CURRENT_REACH)}
-    return forecasts.nearest_forecasts(type_rows(on_forecast_days(versions, days), STAGING_COLUMNS), at(now))
+    near = on_forecast_days(versions, {*days, NO_DAY})
+    return forecasts.nearest_forecasts(type_rows(near, STAGING_COLUMNS), at(now))
 
 
 def full_build(raw: DataFrame, store: StagingStore, now: Moment) -> Build:

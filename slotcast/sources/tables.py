@@ -20,8 +20,8 @@ NO_DAY = "none"
 
 
 def day_name(time: Column) -> Column:
-    """The name of the part that holds a time's day."""
-    return F.coalesce(time.cast("date").cast("string"), F.lit(NO_DAY))
+    """The name of the part that holds a time's day. Nulls and implausible years share one, so there are few."""
+    return F.when(F.year(time).between(1970, 2099), time.cast("date").cast("string")).otherwise(NO_DAY)
 
 
 def _read(reader: DataFrameReader, folders: Collection[str]) -> DataFrame:
