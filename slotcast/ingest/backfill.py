@@ -36,8 +36,8 @@ def backfill(
     Returns a row per file: its status (``loaded``, ``skipped`` or ``failed``), the reason for a failure, its rows,
     and the columns that were dropped or missing. Having no such file at all is an error.
 
-    Copies of the loaded files in ``landing``, under the dates in their names, are recorded as loaded in the same step.
-    The strict loader then leaves them alone.
+    Copies of the loaded files in ``landing`` are recorded as loaded in the same step, so the strict loader leaves them
+    alone. They are looked for under the run's date, the day before, and the date of the file's own folder.
     """
     outputs = output_files(files)
     if outputs.isEmpty():
@@ -125,7 +125,9 @@ def _stamped(pieces: DataFrame, types: Mapping[str, str], loaded_at: Moment, run
 
 
 def _history_of_copies(loaded: DataFrame, landing: LandingZone, loaded_at: Moment, run_id: Column) -> DataFrame:
-    days = [day for (day,) in loaded.select(F.col("source_file_ts").cast("date")).distinct().collect()]
+    run_day = F.col("source_file_ts").cast("date")
+    possible = F.array_compact(F.array(run_day, F.date_sub(run_day, 1), names.landing_date(F.col("path"))))
+    days = [day for (day,) in loaded.select(F.explode(possible)).distinct().collect()]
     name = names.file_name(F.col("path")).alias("file_name")
     copies = landing.flat_files(days).select(*FILE_IDENTITY, name).join(loaded.select(name, "rows_loaded"), "file_name")
     return copies.select(
