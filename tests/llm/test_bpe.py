@@ -60,6 +60,12 @@ def test_backtracking_equals_merging_for_random_vocabularies(seed):
         assert found == parts
 
 
+def test_every_latin_letter_is_spelled_as_the_library_spells_it(both):
+    own, library = both
+    text = " ".join(f"{sign} A{sign}{sign}. {sign}b," for sign in map(chr, range(0x21, 0x250)))
+    assert own.encode(pa.array([text])).to_pylist() == [packed(library.encode(text, add_special_tokens=False).ids)]
+
+
 def test_unknown_ids_are_skipped(both):
     own, library = both
     assert own.decode(pa.array([packed([300, 4_000_000, 400]), None])).to_pylist() == [library.decode([300, 400]), ""]

@@ -1,11 +1,12 @@
 import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import strategies as st
 
 from slotcast.llm.graph import components
-from slotcast.llm.tasks import chunks
+from slotcast.llm.tasks import chunks, per_row
 from slotcast.llm.words import Words
 from slotcast.session import small_frame
 from tests.llm.corpus import words_of
@@ -39,6 +40,14 @@ def test_chunks_hold_every_row_once(texts):
     assert all(parts) and sum(parts, []) == texts
 
 
+def test_two_array_functions_can_read_the_same_column(spark):
+    rows = small_frame(spark, [("Text",)], "text string")
+    for name, change in {"lower": pc.utf8_lower, "upper": pc.utf8_upper}.items():
+        result = per_row(lambda chunk, change=change: {"text": change(chunk["text"])}, "text string", text=rows["text"])
+        rows = rows.withColumn(name, result["text"])
+    assert rows_of(rows) == [("Text", "text", "TEXT")]
+
+
 def test_components_join_the_trees_of_different_tasks(spark):
     nodes = random.Random(0).sample(range(-500, 500), 300)
     chains = [nodes[:200], nodes[200:298], nodes[298:]]
