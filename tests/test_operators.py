@@ -260,7 +260,7 @@ def test_neighbourhoods_are_exact(spark, max_direct):
     near = find_neighbourhoods(points, "id", "lat", "lon", 25, max_direct)
 
     members = defaultdict(list)
-    for point, block, _ in rows_of(near.members):
+    for point, block in rows_of(near.members.select("id", "block")):
         members[block].append(point)
     assert bag(pair for a, b in rows_of(near.links) for pair in itertools.product(members[a], members[b])) == bag(pairs)
     assert _groups(range(len(places)), rows_of(near.edges(points, "id"))) == _groups(range(len(places)), pairs)
