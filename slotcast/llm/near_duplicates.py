@@ -4,7 +4,7 @@
 2. Every pair of a node's half-keys names a bucket. Each bucket has a leader.
 3. Each node is compared, on full sets, with the one leader that it meets most often. That connects nearly all copies.
 4. A bucket is settled once all its members are connected. The other buckets are searched exhaustively, in blocks of
-   bounded size, after removing the nodes that have too many shingles of their own to be similar to anything.
+   bounded size, after removing the nodes that share too few shingles with other groups to be similar to any.
 
 So the groups are the components of all similar pairs that share a bucket, whatever the size of that bucket.
 """
@@ -138,16 +138,16 @@ def _unsettled(meetings: DataFrame, labels: DataFrame, sets: DataFrame) -> DataF
 
 
 def _able_to_link(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Without the sets that would miss the threshold even if another held every shingle that isn't theirs alone.
+    """The sets that would reach the threshold if one node had every shingle that they share with other labels.
 
-    These are typically documents that only share boilerplate, which puts very many of them into one bucket.
+    The others typically have only boilerplate in common, which puts very many documents into one bucket.
     """
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    private = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
-    shared = F.col("n_shingles") - F.col("private")
-    hopeless = private.join(sets, "node").where(~similarity.reached(shared, F.col("n_shingles"), shared))
-    return sets.join(broadcast_if_small(materialize(hopeless.select("node"), "hopeless")), "node", "anti")
+    uses = sets.select("node", "label", "area", F.explode("shingles").alias("shingle"))
+    uses = uses.withColumn("shingle", F.xxhash64("area", "shingle"))
+    crossing = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses")).where("crosses")
+    counts = uses.join(crossing, "shingle", "semi").groupBy("node").count()
+    able = counts.join(sets, "node").where(similarity.reached(F.col("count"), F.col("n_shingles"), F.col("count")))
+    return sets.join(broadcast_if_small(materialize(able.select("node"), "linkable")), "node", "semi")
 
 
 def _links_by_blocks(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
