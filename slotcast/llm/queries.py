@@ -73,7 +73,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of the words that it keeps."""
     cleaned = remove_repeats(read_corpus(spark, data_dir), window)
-    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.session import small_frame
-from tests.support import dataset_dir
 
 # Names that the operators use for their own working columns.
 CLASHING = (
@@ -83,6 +82,5 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-def sample_table(name: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
-    table = pq.read_table(f"{dataset_dir(scale)}/{name}.parquet", columns=list(columns))
-    return list(zip(*table.to_pydict().values()))
+def stored(folder: str, name: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from slotcast.llm import bpe
 from slotcast.llm.queries import token_digests, word_vocabulary
 from tests.llm import corpus
-from tests.support import bag, dataset_dir
+from tests.support import bag
 
 FRAGMENTS = ["a", "aa", "the", "ING", "'s", "'", " ", "  ", "\n", "\x1c", "\x85", " ", "́", "Σ", "İ", "7", "!", "</w>"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|startoftext|>"]) | st.text(max_size=4)).map("".join)
@@ -87,10 +87,10 @@ def test_odd_rows_make_an_exact_round_trip(spark):
     assert corpus.records(bpe.encode(corpus.documents(spark, []), file)) == []
 
 
-def test_the_query_on_the_sample(spark):
+def test_the_query_on_the_sample(spark, corpus_dir):
     library, expected = tokenizers.Tokenizer.from_file(word_vocabulary()), []
-    for doc_id, text in corpus.sample_table("documents", "doc_id", "text"):
-        ids = library.encode(text, add_special_tokens=False).ids
+    for doc_id, text in corpus.stored(corpus_dir, "documents", "doc_id", "text"):
+        ids = library.encode(text or "", add_special_tokens=False).ids
         outputs = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(output).hexdigest() for output in outputs)))
-    assert bag(token_digests(spark, dataset_dir("sf0.01"))) == bag(expected)
+    assert bag(token_digests(spark, corpus_dir)) == bag(expected)

@@ -9,7 +9,7 @@ from slotcast.llm.arrays import odd_constants
 from slotcast.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from slotcast.llm.queries import benchmark_leaks
 from tests.llm import corpus
-from tests.support import bag, dataset_dir, rows_of
+from tests.support import bag, rows_of
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=25)
 
@@ -79,13 +79,14 @@ def test_empty_tables(spark):
     assert flag_contaminated(corpus.documents(spark, []), items_of(spark, [(1, text)])).count() == 0
 
 
-def test_the_query_finds_every_quoted_item_and_nothing_far_from_one(spark):
-    docs, items = (
-        {key: re.findall(r"[^\W_]+", text.casefold()) for key, text in corpus.sample_table(name, column, "text")}
-        for name, column in (("documents", "doc_id"), ("benchmark", "item_id"))
-    )
+def test_the_query_finds_every_quoted_item_and_nothing_far_from_one(spark, corpus_dir):
+    def words(name: str, column: str) -> dict:
+        rows = corpus.stored(corpus_dir, name, column, "text")
+        return {key: re.findall(r"[^\W_]+", (text or "").casefold()) for key, text in rows}
+
+    docs, items = words("documents", "doc_id"), words("benchmark", "item_id")
     quotes = re.compile("|".join(f" {' '.join(words)} " for words in items.values()))
-    rows = rows_of(benchmark_leaks(spark, dataset_dir("sf0.01")))
+    rows = rows_of(benchmark_leaks(spark, corpus_dir))
     assert sorted(row[0] for row in rows) == sorted(docs) and any(row[1] for row in rows)
     for doc_id, contaminated, _, item_id, edits in rows:
         assert (edits == 0) == bool(quotes.search(f" {' '.join(docs[doc_id])} "))

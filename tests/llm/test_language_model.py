@@ -12,7 +12,6 @@ from slotcast.llm import language_model
 from slotcast.llm.maxent import Tokens
 from slotcast.llm.queries import language_scores
 from tests.llm import corpus
-from tests.support import dataset_dir
 
 CYCLE = corpus.prose(40, 1)
 
@@ -73,11 +72,11 @@ def test_an_empty_corpus_knows_nothing(spark):
     assert language_model.score(corpus.documents(spark, []), language).count() == 0
 
 
-def test_the_query_beats_unigrams_on_held_out_documents(spark):
-    texts = dict(corpus.sample_table("documents", "doc_id", "text"))
+def test_the_query_beats_unigrams_on_held_out_documents(spark, corpus_dir):
+    texts = dict(corpus.stored(corpus_dir, "documents", "doc_id", "text"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     counts = Counter(token for doc_id in texts.keys() - held_out for token in tokens_of(texts[doc_id]))
-    rows = corpus.records(language_scores(spark, dataset_dir("sf0.01")))
+    rows = corpus.records(language_scores(spark, corpus_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(texts)
     assert {row["train_tokens"] for row in rows} == {counts.total()}
     for row in rows:

@@ -8,7 +8,7 @@ from slotcast.llm.minhash import Similarity
 from slotcast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from slotcast.llm.queries import near_duplicate_groups
 from tests.llm import corpus
-from tests.support import bag, dataset_dir
+from tests.support import bag
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -48,9 +48,9 @@ def test_groups_equal_those_of_all_pairs_even_in_small_blocks(spark):
     assert bag(found) == bag(by_all_pairs(docs, 85))
 
 
-def test_the_query_on_the_sample(spark):
-    expected = by_all_pairs(corpus.sample_table("documents", "doc_id", "text"), 85)
-    assert bag(near_duplicate_groups(spark, dataset_dir("sf0.01"))) == bag(expected)
+def test_the_query_on_the_sample(spark, corpus_dir):
+    expected = by_all_pairs(corpus.stored(corpus_dir, "documents", "doc_id", "text"), 85)
+    assert bag(near_duplicate_groups(spark, corpus_dir)) == bag(expected)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -6,7 +6,7 @@ import pytest
 from slotcast.llm.passages import Sizes, remove_repeats
 from slotcast.llm.queries import repeated_passages
 from tests.llm import corpus
-from tests.support import bag, dataset_dir
+from tests.support import bag
 
 
 def by_every_window(docs: list[tuple], width: int) -> list[tuple]:
@@ -58,7 +58,7 @@ def test_an_empty_table(spark):
     assert corpus.records(remove_repeats(corpus.documents(spark, []))) == []
 
 
-def test_the_query_on_the_sample(spark):
-    rows = by_every_window(corpus.sample_table("documents", "doc_id", "text"), 50)
+def test_the_query_on_the_sample(spark, corpus_dir):
+    rows = by_every_window(corpus.stored(corpus_dir, "documents", "doc_id", "text"), 50)
     expected = [(*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in rows]
-    assert bag(repeated_passages(spark, dataset_dir("sf0.01"))) == bag(expected)
+    assert bag(repeated_passages(spark, corpus_dir)) == bag(expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from slotcast.llm import quality
 from slotcast.llm.queries import quality_verdicts
 from tests.llm import corpus
-from tests.support import bag, dataset_dir, plan_of, rows_of
+from tests.support import bag, plan_of, rows_of
 
 GOOD = corpus.prose(60, 1)
 # Made-up junk, one text for each rule.
@@ -73,11 +73,11 @@ def test_the_planned_cascade_keeps_only_good_texts_and_stays_in_the_jvm(spark):
     assert corpus.extra_columns_survive(rows) and not re.search("Python|Pandas|Arrow", plan_of(kept))
 
 
-def test_the_query_counts_exactly_and_agrees_with_the_labels(spark):
-    rows = {doc_id: rest for doc_id, *rest in rows_of(quality_verdicts(spark, dataset_dir("sf0.01")))}
-    for doc_id, text in corpus.sample_table("documents", "doc_id", "text"):
+def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, corpus_dir):
+    rows = {doc_id: rest for doc_id, *rest in rows_of(quality_verdicts(spark, corpus_dir))}
+    for doc_id, text in corpus.stored(corpus_dir, "documents", "doc_id", "text"):
         *counts, base_failed, kept = rows[doc_id]
         assert tuple(counts) == measured(text)
         assert base_failed == (counts[0] < 10 or 100 * counts[4] > 20 * counts[0]) and not (base_failed and kept)
-    labels = corpus.sample_table("labels", "doc_id", "quality")
+    labels = corpus.stored(corpus_dir, "labels", "doc_id", "quality")
     assert sum(rows[doc_id][-1] == bool(good) for doc_id, good in labels) > 0.93 * len(labels)

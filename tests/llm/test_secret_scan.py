@@ -11,7 +11,7 @@ from slotcast.llm import randomness
 from slotcast.llm.queries import secret_spans
 from slotcast.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm import corpus
-from tests.support import bag, dataset_dir, rows_of
+from tests.support import bag, rows_of
 
 PATTERNS = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -92,9 +92,9 @@ def test_redaction_covers_overlapping_secrets_once_and_changes_nothing_else(spar
     assert bag(redacted.select("doc_id", "text")) == bag(expected)
 
 
-def test_the_query_on_the_sample(spark):
-    rows = {doc_id: rest for doc_id, *rest in rows_of(secret_spans(spark, dataset_dir("sf0.01")))}
-    for doc_id, text in corpus.sample_table("documents", "doc_id", "text"):
+def test_the_query_on_the_sample(spark, corpus_dir):
+    rows = {doc_id: rest for doc_id, *rest in rows_of(secret_spans(spark, corpus_dir))}
+    for doc_id, text in corpus.stored(corpus_dir, "documents", "doc_id", "text"):
         spans = [":".join(map(str, span)) for span in by_form(text)]
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in PATTERNS]
         assert rows[doc_id][:4] == [*counts, hashlib.sha256(",".join(spans).encode()).hexdigest()]

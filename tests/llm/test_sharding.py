@@ -9,7 +9,7 @@ from slotcast.llm.arrays import odd_constants
 from slotcast.llm.queries import document_shards
 from slotcast.llm.sharding import jump_hash, read_shards, rows_to_move, write_shards
 from tests.llm import corpus
-from tests.support import bag, dataset_dir
+from tests.support import bag
 
 
 def one_by_one(key: int, shards: int) -> int:
@@ -59,9 +59,10 @@ def test_an_empty_table_gives_empty_shards(spark, tmp_path):
     assert write_shards(corpus.documents(spark, []), str(tmp_path / "shards"), 4).count() == 0
 
 
-def test_the_query_on_the_sample(spark):
-    rows = corpus.records(document_shards(spark, dataset_dir("sf0.01")))
-    contents = [(doc_id, text.encode()) for doc_id, text in corpus.sample_table("documents", "doc_id", "text")]
+def test_the_query_on_the_sample(spark, corpus_dir):
+    rows = corpus.records(document_shards(spark, corpus_dir))
+    docs = corpus.stored(corpus_dir, "documents", "doc_id", "text")
+    contents = [(doc_id, (text or "").encode()) for doc_id, text in docs]
     expected = [(doc_id, len(content) + 1, zlib.crc32(content)) for doc_id, content in contents]
     assert bag((row["doc_id"], row["size"], row["text_crc32"]) for row in rows) == bag(expected)
     assert {row["shard"] for row in rows} == set(range(16)) and slots_are_gapless(rows)

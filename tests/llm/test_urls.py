@@ -8,7 +8,7 @@ import pytest
 from slotcast.llm.queries import SITES, url_verdicts
 from slotcast.llm.urls import judge_urls, mine_rules
 from tests.llm import corpus
-from tests.support import bag, dataset_dir, plan_of, rows_of
+from tests.support import bag, plan_of, rows_of
 
 
 def by_the_list(url: str | None) -> tuple:
@@ -97,8 +97,8 @@ def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):
     assert judge_urls(labelled(spark, []), none, SITES).count() == 0
 
 
-def test_the_query_on_the_sample(spark):
-    rows = rows_of(url_verdicts(spark, dataset_dir("sf0.01")))
-    pages = corpus.sample_table("pages", "page_id", "url")
+def test_the_query_on_the_sample(spark, corpus_dir):
+    rows = rows_of(url_verdicts(spark, corpus_dir))
+    pages = corpus.stored(corpus_dir, "pages", "page_id", "url")
     assert bag(row[:4] for row in rows) == bag((page_id, *by_the_list(url)) for page_id, url in pages)
     assert all(verdict == SITES[rule] if rule else verdict in ("allow", "block") for *_, rule, verdict, _, _ in rows)

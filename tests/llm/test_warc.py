@@ -8,7 +8,7 @@ from slotcast.llm import warc
 from slotcast.llm.queries import archived_pages
 from slotcast.session import small_frame
 from tests.llm import corpus
-from tests.support import bag, dataset_dir, rows_of
+from tests.support import bag, rows_of
 
 NOON = datetime(2026, 3, 1, 12)
 
@@ -74,6 +74,6 @@ def test_foreign_archives_become_one_member_per_record_and_damage_is_reported(sp
         assert list(map(gzip.decompress, members)) == records[: row["records"]]
 
 
-def test_the_query_on_the_sample(spark):
-    expected = expected_captures(corpus.sample_table("pages", "page_id", "url", "html"))
-    assert bag(archived_pages(spark, dataset_dir("sf0.01"))) == bag(expected)
+def test_the_query_on_the_sample(spark, corpus_dir):
+    expected = expected_captures(corpus.stored(corpus_dir, "pages", "page_id", "url", "html"))
+    assert bag(archived_pages(spark, corpus_dir)) == bag(expected)
