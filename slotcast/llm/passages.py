@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, sizes: Sizes = Sizes()) ->
 def locate_repeats(docs: DataFrame, window: int = 50, sizes: Sizes = Sizes()) -> DataFrame:
     """Every occurrence of a passage that several documents share: ``key``, ``start``, ``end`` and ``first_doc``.
 
-    Positions count words from 0, and the end is exclusive. Occurrences can overlap.
+    Positions count words from 0, and the end is exclusive. Occurrences can overlap, and neighbouring ones with the same
+    first document may be given as one.
     """
     stretches = _routed(keyed_texts(docs).withColumn("offset", F.lit(0)), window, sizes)
     distinct_bytes = _distinct_bytes(stretches).agg(F.sum("bytes")).first()[0] or 1
@@ -203,11 +204,15 @@ def _locate(passages: pa.Table, stretches: pa.Table) -> Columns:
     hits = [(text, *hit) for text, letters in enumerate(spelled(streamed)) for hit in automaton.iter(letters)]
     text, last_word, passage = np.array(hits, np.int64).reshape(-1, 3).T
     end = stretches["offset"].to_numpy()[text] + last_word + 1
+    start, first_doc = end - known.counts[passage], passages["first_doc"].to_numpy()[passage]
+
+    # In a crowd of near copies almost every window is a passage of its own, so hits that follow on are joined.
+    opens = (np.diff(text, prepend=-1) != 0) | (first_doc != np.roll(first_doc, 1)) | (start > np.roll(end, 1))
     return {
-        "key": stretches["key"].take(text),
-        "start": end - known.counts[passage],
-        "end": end,
-        "first_doc": passages["first_doc"].take(passage),
+        "key": stretches["key"].take(text[opens]),
+        "start": start[opens],
+        "end": end[np.roll(opens, -1)],
+        "first_doc": first_doc[opens],
     }
 
 
