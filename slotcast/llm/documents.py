@@ -36,9 +36,9 @@ def with_findings(
     return joined.withColumns(columns(F.coalesce(lists["_found"], F.array()))).drop(lists["_key"], lists["_found"])
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
+def unused_name(rows: DataFrame, name: str, *others: DataFrame) -> str:
     """A name for a working column that hides none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
+    taken = {column.lower() for table in (rows, *others) for column in table.columns}
     while name in taken:
         name = f"_{name}"
     return name

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.llm.hot_keys import join_in_parts
 from slotcast.operators.components import with_components
 from slotcast.session import materialize
 
@@ -37,10 +38,13 @@ def components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     return materialize(with_components(roots, "a", bridges).select("node", "component"), "components")
 
 
-def renamed(rows: DataFrame, column: str, found: DataFrame, name: str | None = None) -> DataFrame:
-    """Put the component of ``column`` into ``name``, by default the column itself. A node without edges is its own."""
+def renamed(rows: DataFrame, column: str, found: DataFrame, name: str | None = None, hubs: bool = False) -> DataFrame:
+    """Put the component of ``column`` into ``name``, by default the column itself. A node without edges is its own.
+
+    ``hubs`` says that very many rows may name the same node.
+    """
     names = found.select(F.col("node").alias(column), F.col("component").alias("_component"))
-    joined = rows.join(names, column, "left")
+    joined = join_in_parts(rows, names, [column], "left") if hubs else rows.join(names, column, "left")
     return joined.withColumn(name or column, F.coalesce("_component", column)).drop("_component")
 
 

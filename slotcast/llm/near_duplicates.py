@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.documents import document_key, keyed_texts, unused_name
 from slotcast.llm.graph import components, renamed
+from slotcast.llm.hot_keys import join_in_parts
 from slotcast.llm.minhash import Similarity
 from slotcast.llm.tasks import map_cogroups, per_row
 from slotcast.operators.conform import union_batches
@@ -75,10 +76,10 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     unsettled = _able_to_link(_unsettled(meetings, labels, sets), similarity)
     merges = components(_links_by_blocks(unsettled, similarity, block_shingles))
 
-    members = renamed(renamed(nodes.select("node", "first_id", *_FINGERPRINT), "node", labels), "node", merges, "group")
-    members = materialize(members, "members")
+    labelled = renamed(nodes.select("node", "first_id", *_FINGERPRINT), "node", labels)
+    members = materialize(renamed(labelled, "node", merges, "group", hubs=True).drop("node"), "members")
     firsts = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    grouped = with_words.join(members.join(firsts, "group"), _FINGERPRINT)
+    grouped = join_in_parts(with_words.drop("halves"), join_in_parts(members, firsts, ["group"]), _FINGERPRINT)
     alone = sketches.where(F.col("n_shingles") == 0).withColumn("component_id", F.col("key.doc_id"))
     kept = F.col("key.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return union_batches([grouped, alone]).select("key", "n_shingles", "group", "component_id", kept)
@@ -100,15 +101,17 @@ def _meetings(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", "copies", F.explode("halves").alias("half"))
     # A half-key that no other node has can't be part of a shared bucket. That leaves most nodes with no bucket at all.
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
-    usable = halves.join(shared, "half", "semi").groupBy("node", "copies").agg(F.collect_list("half").alias("halves"))
+    usable = join_in_parts(halves, shared, ["half"], "semi")
+    usable = usable.groupBy("node", "copies").agg(F.collect_list("half").alias("halves"))
     members = (
         materialize(usable.where(F.size("halves") > 1), "half-keys")
         .withColumn("half", F.explode("halves"))
         .withColumn("other", F.explode(F.filter("halves", lambda other: other > F.col("half"))))
         .select(F.xxhash64("half", "other").alias("bucket"), F.col("node").alias("a"), "copies")
     )
-    leaders = members.groupBy("bucket").agg(F.max_by("a", F.struct("copies", "a")).alias("b"))
-    followers = members.join(leaders, "bucket").where(F.col("a") != F.col("b"))
+    leaders = members.groupBy("bucket").agg(F.max_by("a", F.struct("copies", "a")).alias("b"), F.count("*").alias("n"))
+    leaders = leaders.where(F.col("n") > 1).drop("n")
+    followers = join_in_parts(members, leaders, ["bucket"]).where(F.col("a") != F.col("b"))
     return materialize(followers.groupBy("a", "b").count(), "meetings")
 
 
@@ -123,17 +126,18 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, meetings: DataFrame, similari
 
 def _links_to_leaders(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = meetings.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")), end)
+    own, leading = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")) for end in "ab")
+    pairs = join_in_parts(pairs.join(own, "a"), leading, ["b"])
     sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("set_a", "set_b"), "set_a", "set_b"))
     return pairs.where(similarity.reached(*sizes))
 
 
 def _unsettled(meetings: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets that may still gain a link, with their ``label`` so far and an ``area`` that holds whole buckets."""
-    apart = renamed(renamed(meetings, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
+    apart = renamed(renamed(meetings, "b", labels, hubs=True), "a", labels).where(F.col("a") != F.col("b"))
     areas = components(apart.select("a", "b").distinct()).toDF("label", "area")
-    placed = materialize(renamed(sets.select("node"), "node", labels, "label").join(areas, "label"), "areas")
+    labelled = renamed(sets.select("node"), "node", labels, "label")
+    placed = materialize(join_in_parts(labelled, areas, ["label"]), "areas")
     return sets.join(broadcast_if_small(placed), "node")
 
 
@@ -145,7 +149,7 @@ def _able_to_link(sets: DataFrame, similarity: Similarity) -> DataFrame:
     uses = sets.select("node", "label", "area", F.explode("shingles").alias("shingle"))
     uses = uses.withColumn("shingle", F.xxhash64("area", "shingle"))
     crossing = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses")).where("crosses")
-    counts = uses.join(crossing, "shingle", "semi").groupBy("node").count()
+    counts = join_in_parts(uses, crossing, ["shingle"], "semi").groupBy("node").count()
     able = counts.join(sets, "node").where(similarity.reached(F.col("count"), F.col("n_shingles"), F.col("count")))
     return sets.join(broadcast_if_small(materialize(able.select("node"), "linkable")), "node", "semi")
 

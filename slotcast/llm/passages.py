@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import list_sums, offsets_of, sliding, to_binary
 from slotcast.llm.documents import KEY, keyed_texts, with_findings
+from slotcast.llm.hot_keys import join_in_parts
 from slotcast.llm.tasks import Columns, map_chunks, map_cogroups, map_groups, per_row
 from slotcast.llm.words import Words
 from slotcast.operators.joins import broadcast_if_small
@@ -112,7 +113,7 @@ def _stretches(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
     place = F.xxhash64("piece", F.floor(F.col("start") / _HOME_WINDOWS))
     homes = anchors.groupBy("anchor").agg(F.min(place).alias("home"), F.max(place).alias("elsewhere"))
-    housed = anchors.join(homes.where(F.col("home") != F.col("elsewhere")), "anchor")
+    housed = join_in_parts(anchors, homes.where(F.col("home") != F.col("elsewhere")), ["anchor"])
     housed = housed.select("piece", "home", "start", (F.col("start") + F.col("windows")).alias("end")).distinct()
 
     in_order = Window.partitionBy("piece").orderBy("start")

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.evaluation import let
+from slotcast.llm.documents import unused_name
+from slotcast.llm.hot_keys import join_in_parts
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.session import materialize, small_frame
 
@@ -119,16 +121,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, sites: Mapping[str, str] | No
     one without ``://``, whose host and path are empty.
 
     Each rule is indexed under its rarest token, so a URL is only tested against rules that it has a token of, and
-    URLs with the same tokens are tested once.
+    URLs with the same tokens are tested once. Where very many have the same, many tasks hand out the verdict.
     """
     url = pages["url"]
     token_sets = pages.select(url_tokens(url).alias("_tokens")).distinct()
     postings = token_sets.withColumn("index_token", F.explode("_tokens")).join(broadcast_if_small(rules), "index_token")
     matches = postings.where(F.forall("tokens", lambda token: F.array_contains("_tokens", token)))
     best = matches.groupBy("_tokens").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("_best"))
-    best = materialize(best, "url-verdicts")
+    own, found = unused_name(pages, "tokens"), unused_name(pages, "best")
+    best = materialize(best.toDF(own, found), "url-verdicts")
+    joined = join_in_parts(pages.withColumn(own, url_tokens(url)), best, [own], "left")
 
-    host, path, mined = host_of(url), path_of(url), best["_best"]
+    host, path, mined = host_of(url), path_of(url), F.col(found)
     listed = let(F.array(host, path), lambda parts: listed_site(parts[0], parts[1], sites or {}))
     judged = {
         "host": host,
@@ -138,4 +142,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, sites: Mapping[str, str] | No
         "mined_rule": F.array_join(mined["tokens"], " "),
         "confidence": mined["confidence"],
     }
-    return pages.join(best, url_tokens(url) == best["_tokens"], "left").withColumns(judged).drop(best["_tokens"], mined)
+    return joined.withColumns(judged).drop(own, found)

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm import warc_format
+from slotcast.llm.hot_keys import join_in_parts
 from slotcast.llm.tasks import CHUNK_BYTES, arrow_schema, chunks, cut
-from slotcast.operators.joins import broadcast_if_small
+from slotcast.operators import joins
 from slotcast.session import materialize
 from slotcast.sources.filesystem import FileSystem
 
@@ -56,7 +57,11 @@ def write_archives(
     rows = pages.select("page_id", "url", html.alias("text"), F.sha2(html, 256).alias("digest"))
     shared = rows.where(F.octet_length("text") >= min_revisit_bytes).groupBy("digest")
     shared = shared.agg(F.max("page_id").alias("original"), F.count("*").alias("pages")).where(F.col("pages") > 1)
-    rows = rows.join(broadcast_if_small(materialize(shared.drop("pages"), "payloads")), "digest", "left")
+    shared = materialize(shared.drop("pages"), "payloads")
+    if shared.count() <= joins.MAX_BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(shared), "digest", "left")
+    else:
+        rows = join_in_parts(rows, shared, ["digest"], "left")
     date = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +185,7 @@ def list_captures(records: DataFrame) -> DataFrame:
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
     originals = responses.select("record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     revisits = revisits.select("page_id", "record_type", F.col("refers_to").alias("record_id"))
-    resolved = revisits.join(originals.distinct(), "record_id", "left")
+    resolved = join_in_parts(revisits, originals.distinct(), ["record_id"], "left")
     captures = responses.drop("refers_to").unionByName(resolved, allowMissingColumns=True)
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -1,7 +1,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from slotcast.llm import hot_keys
 from slotcast.llm.queries import SCHEMAS
+from slotcast.operators import joins
 from tests.builders import to_arrow
 from tests.llm.corpus import odd_documents
 from tests.support import dataset_dir
@@ -21,3 +23,10 @@ def corpus_dir(tmp_path_factory) -> str:
         rows = pq.read_table(f"{dataset_dir('sf0.01')}/{name}.parquet").to_pylist()
         pq.write_table(to_arrow(rows + added[name], schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture
+def tiny_parts(monkeypatch) -> None:
+    """Give small tables the plans of large ones: nothing is marked for broadcast, and three rows make a key hot."""
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)

@@ -48,6 +48,11 @@ def test_groups_equal_those_of_all_pairs_even_in_small_blocks(spark):
     assert bag(found) == bag(by_all_pairs(docs, 85))
 
 
+def test_groups_are_the_same_when_hot_buckets_and_leaders_are_salted(spark, tiny_parts):
+    docs = hard_documents()
+    assert bag(group_near_duplicates(corpus.documents(spark, docs), Similarity(85))) == bag(by_all_pairs(docs, 85))
+
+
 def test_the_query_on_the_sample(spark, corpus_dir):
     expected = by_all_pairs(corpus.stored(corpus_dir, "documents", "doc_id", "text"), 85)
     assert bag(near_duplicate_groups(spark, corpus_dir)) == bag(expected)

@@ -54,6 +54,12 @@ def test_tangled_repeats_with_crowded_homes_and_split_streams(spark, width, lett
     assert bag(outcome(corpus.records(cleaned))) == bag(by_every_window(docs, width))
 
 
+def test_a_passage_that_every_document_quotes_is_found_through_salted_joins(spark, tiny_parts):
+    docs = [(number, " ".join(corpus.prose(number % 9, number) + corpus.prose(70, 99))) for number in range(40)]
+    cleaned = remove_repeats(corpus.documents(spark, docs))
+    assert bag(outcome(corpus.records(cleaned))) == bag(by_every_window(docs, 50))
+
+
 def test_an_empty_table(spark):
     assert corpus.records(remove_repeats(corpus.documents(spark, []))) == []
 

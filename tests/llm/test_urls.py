@@ -63,6 +63,13 @@ def test_held_out_urls_are_judged_rightly_in_the_jvm(spark, rules):
     assert not re.search("Python|Pandas|Arrow", plan_of(judged))
 
 
+def test_urls_with_hot_token_sets_get_the_same_verdicts(spark, rules, tiny_parts):
+    held_out = made_up_labels(200, 1) + [(None, "allow")] * 9
+    rows = corpus.records(judge_urls(labelled(spark, held_out), rules))
+    assert bag((row["url"], row["verdict"]) for row in rows) == bag(held_out)
+    assert corpus.extra_columns_survive(rows)
+
+
 def test_the_list_decides_first_and_odd_urls_have_a_verdict(spark, rules):
     verdicts = {
         None: "allow",

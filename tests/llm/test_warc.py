@@ -46,6 +46,11 @@ def test_small_payloads_are_never_revisits(spark, tmp_path):
     assert bag(captures) == bag(expected_captures(pages, 5))
 
 
+def test_a_payload_that_most_pages_have_is_joined_in_parts(spark, tmp_path, tiny_parts):
+    pages = [(number, f"http://example.org/{number}", "same" if number % 4 else str(number)) for number in range(40)]
+    assert bag(warc.list_captures(round_trip(spark, pages, tmp_path))) == bag(expected_captures(pages))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.list_captures(round_trip(spark, [], tmp_path)).count() == 0
 
