@@ -24,8 +24,10 @@ from slotcast.sources.tables import Batches
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed answers. Bodies compress so well that a file split says little about the work in it, so they are
+    dealt into tasks of even size first."""
     allow_repeated_keys(spark)
-    return with_document(read_table(spark, data_dir, "api_responses"), "body")
+    return with_document(read_table(spark, data_dir, "api_responses").hint("rebalance"), "body")
 
 
 def _raw_store(spark: SparkSession, data_dir: str) -> RawStore:

@@ -45,10 +45,10 @@ _LOCATIONS_PER_BATCH = 200
 
 
 def recorded(answers: DataFrame) -> Fetcher:
-    """Answer from a table of recorded answers."""
+    """Answer from a table of recorded answers, dealt by run into tasks of even size however the table is laid out."""
 
     def fetch(run_ids: Sequence[str], retry: Retry | None = None) -> DataFrame:
-        return _asked_for(answers.where(F.col("dag_run_id").isin(list(run_ids))), retry)
+        return _asked_for(_of_runs(answers, run_ids), retry).hint("rebalance", "dag_run_id")
 
     return fetch
 
@@ -57,7 +57,7 @@ def recorded_by_attempt(answers: DataFrame) -> Fetcher:
     """Answer try n with the recorded attempt n. A location that has no such attempt gets no answer in time."""
 
     def fetch(run_ids: Sequence[str], retry: Retry | None = None) -> DataFrame:
-        of_runs = recorded(answers)(run_ids)
+        of_runs = _of_runs(answers, run_ids)
         try_no, requests = retry or (1, of_runs.select(*REQUEST).distinct())
         given = of_runs.where(F.col("attempt") == try_no)
         unanswered = requests.join(given, list(REQUEST), "left_anti")
@@ -67,6 +67,10 @@ def recorded_by_attempt(answers: DataFrame) -> Fetcher:
     return fetch
 
 
+def _of_runs(answers: DataFrame, run_ids: Sequence[str]) -> DataFrame:
+    return answers.where(F.col("dag_run_id").isin(list(run_ids)))
+
+
 def _asked_for(rows: DataFrame, retry: Retry | None) -> DataFrame:
     return rows.join(retry.requests, list(REQUEST), "left_semi").select(rows.columns) if retry else rows
 
