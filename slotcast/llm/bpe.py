@@ -15,6 +15,7 @@ import struct
 from collections.abc import Callable
 from functools import cached_property, partial
 from pathlib import Path
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -74,14 +75,17 @@ def _encode_chunk(shared: Broadcast, decode_again: bool, chunk: pa.RecordBatch)
 
 
 class _Memory(dict):
-    """Computes what it lacks. When it is full it forgets its newest quarter, since frequent keys come early."""
+    """Computes what it lacks. When it is full it forgets its newest quarter, since frequent keys come early.
 
-    def __init__(self, compute: Callable, capacity: int):
+    It holds its owner's method weakly. In a cycle, a worker would keep the whole table long after the job has ended.
+    """
+
+    def __init__(self, method: Callable, capacity: int):
         super().__init__()
-        self.compute, self.capacity = compute, capacity
+        self.method, self.capacity = WeakMethod(method), capacity
 
     def __missing__(self, key: bytes | int):
-        value = self.compute(key)
+        value = self.method()(key)
         if len(self) >= self.capacity:
             for _ in range(self.capacity // 4):
                 self.popitem()
@@ -111,8 +115,11 @@ class BacktrackingEncoder:
         self.automaton.make_automaton()
         self.shorter = list(map(self._longest_prefix, self.spellings))
         # The compatibility table has a cell for every pair of tokens, and is filled as they occur.
+        self.fits = _Memory(self._fill_cell, _REMEMBERED_PAIRS)
+
+    def _fill_cell(self, cell: int) -> bool:
         count = len(self.spellings)
-        self.fits = _Memory(lambda cell: self.compatible(*divmod(cell, count), count), _REMEMBERED_PAIRS)
+        return self.compatible(*divmod(cell, count), count)
 
     def _longest_prefix(self, spelling: str) -> int | None:
         prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))

@@ -48,6 +48,13 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
     """The same rows, in batches that aren't empty and hold about ``limit`` bytes of ``text``. No text is cut."""
     for batch in batches:
         yield from cut(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit)
+        _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and allocators keep what was freed, so idle workers would all stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_chunks(rows: DataFrame, function: ChunkFunction, schema: str, limit: int = CHUNK_BYTES) -> DataFrame:

@@ -1,8 +1,10 @@
+import gc
 import hashlib
 import json
 import os
 import random
 import struct
+import weakref
 from pathlib import Path
 
 import pyarrow as pa
@@ -94,3 +96,15 @@ def test_the_query_on_the_sample(spark, corpus_dir):
         outputs = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(output).hexdigest() for output in outputs)))
     assert bag(token_digests(spark, corpus_dir)) == bag(expected)
+
+
+def test_a_used_tokenizer_is_freed_without_the_cycle_collector():
+    tokenizer = bpe.Tokenizer.from_file(word_vocabulary())
+    tokenizer.encode(pa.array(["Some unremembered words."]))
+    remains = weakref.ref(tokenizer)
+    gc.disable()
+    try:
+        del tokenizer
+        assert remains() is None
+    finally:
+        gc.enable()
