@@ -16,6 +16,7 @@ from slotcast.llm.decontamination import flag_contaminated
 from slotcast.llm.minhash import Similarity
 from slotcast.llm.near_duplicates import group_near_duplicates
 from slotcast.llm.passages import remove_repeats
+from slotcast.llm.tasks import bound_arrow_batches
 from slotcast.llm.warc_format import WarcError
 from slotcast.session import scratch_folder
 from slotcast.sources.dataset import table_path
@@ -41,6 +42,7 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> str:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
+    bound_arrow_batches(spark)
     return group_near_duplicates(read_corpus(spark, data_dir), Similarity(percent))
 
 
@@ -72,6 +74,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of the words that it keeps."""
+    bound_arrow_batches(spark)
     cleaned = remove_repeats(read_corpus(spark, data_dir), window)
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
@@ -79,6 +82,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> D
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and the closest of them."""
+    bound_arrow_batches(spark)
     flagged = flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     closest = F.get("leaks", 0)
     return flagged.select(
@@ -92,6 +96,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of each document, and digests of their ids and of the text that they decode to."""
+    bound_arrow_batches(spark)
     encoded = bpe.encode(read_corpus(spark, data_dir), word_vocabulary(tokenizer_dir), decode_again=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
@@ -99,6 +104,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, make the archives seekable, and list the records that their indexes lead to."""
+    bound_arrow_batches(spark)
     folder = scratch_folder(spark, "warc")
     written = warc.write_archives(read_corpus(spark, data_dir, "pages"), f"{folder}/streams", datetime.now(UTC))
     if damaged := warc.normalise(written, f"{folder}/members").where(F.col("error").isNotNull()).first():
@@ -108,6 +114,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
     """Score every document with a model of all but one fold of them. A document without an id is never held out."""
+    bound_arrow_batches(spark)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     docs = read_corpus(spark, data_dir).select("doc_id", "text", fold.eqNullSafe(held_out_fold).alias("held_out"))
     language = language_model.train(docs.where(~F.col("held_out")))
@@ -132,6 +139,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, with counts and a digest of those that were recognised by their form."""
+    bound_arrow_batches(spark)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

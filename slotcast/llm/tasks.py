@@ -15,11 +15,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
+# Just under a power of two, since Arrow's buffers grow by doubling.
+BATCH_BYTES = 4_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 ChunkFunction = Callable[[pa.RecordBatch], Columns]
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few chunks at a time, unless it has a limit of its own.
+
+    By default a batch holds 10,000 documents, and each running task keeps copies of it outside the JVM's heap and in
+    its Python worker. Jobs call this when they start. No text and no group is cut by it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
