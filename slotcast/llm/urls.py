@@ -1,8 +1,9 @@
 """Judge URLs by a short list of sites, and the rest by association rules mined from labelled URLs, in the JVM."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,12 @@ from slotcast.operators.joins import broadcast_if_small
 from slotcast.session import materialize, small_frame
 
 ALLOW, BLOCK = "allow", "block"
-RULE_SCHEMA = "tokens array<string>, index_token string, verdict string, confidence double, support double"
+RULE_SCHEMA = (
+    "tokens array<string>, alternatives array<array<string>>, index_token string, verdict string, "
+    "confidence double, support double"
+)
 
+_OPPOSITE = {ALLOW: BLOCK, BLOCK: ALLOW}
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -59,58 +64,118 @@ def listed_site(host: Column, path: Column, sites: Mapping[str, str]) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_confidence: float = 0.7,
-    min_count: int = 10,
-    max_tokens: int = 6,
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.7, min_count: int = 10
 ) -> DataFrame:
-    """Rules of the form "URLs with all these tokens get this verdict", by FP-growth over all labelled rows.
+    """Rules of the form "URLs with all these tokens get this verdict", from all tokens of all labelled rows.
 
     ``labelled`` has a ``url`` and a ``verdict``; rows with a verdict other than allow or block are ignored. A rule
     holds for at least ``min_support`` of the rows and for ``min_count`` of them, and is right ``min_confidence`` of
     the time. A rule is pruned if it is no more confident than the same rule with one token less.
 
-    A URL takes part with the ``max_tokens`` frequent tokens that say most about the verdict. So there are fewer than
-    ``2 ** max_tokens / min_support`` rules, even if a URL with hundreds of tokens is very frequent.
+    Tokens that single out the same rows are interchangeable, so their rules share a row: ``alternatives`` has a list
+    of such tokens for each of its ``tokens``, and any choice of one from each list is a rule with the row's figures.
     """
-    spark = labelled.sparkSession
     usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    examples = usable.select(url_tokens(F.col("url")).alias("tokens"), "verdict")
+    counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _OPPOSITE)
+    examples = usable.select(url_tokens(F.col("url")).alias("tokens"), "verdict").groupBy("tokens").agg(*counts)
     examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()), "examples")
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    if total < max(min_count, 1):
-        return small_frame(spark, [], RULE_SCHEMA)
-    support = max(min_support, (min_count - 0.5) / total)
-
-    uses = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    excess = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * (blocked / total)
-    # Up to a constant factor, the chi-squared statistic of the token against the verdict.
-    evidence = F.coalesce(F.try_divide(excess * excess / F.count("*"), total - F.count("*")), F.lit(0.0))
-    frequent = uses.groupBy("token").agg(F.count("*").alias("uses"), evidence.alias("evidence"))
-    frequent = broadcast_if_small(materialize(frequent.where(F.col("uses") >= support * total), "url-tokens"))
-
-    best = F.slice(F.sort_array(F.collect_list(F.struct("evidence", "token")), asc=False)["token"], 1, max_tokens)
-    baskets = uses.join(frequent, "token").groupBy("example", "verdict").agg(best.alias("items"))
-    baskets = materialize(baskets.select(F.array_append("items", F.col("verdict")).alias("items")), "baskets")
-    tasks = spark.sparkContext.defaultParallelism
-    miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=tasks)
-    found = miner.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
+    allowed, blocked = (count or 0 for count in examples.agg(*_sums()).first())
+    total = allowed + blocked
+    least = max(math.ceil(min_support * total), min_count, 1)
+    if total < least:
+        return small_frame(labelled.sparkSession, [], RULE_SCHEMA)
+
+    uses = examples.select("example", ALLOW, BLOCK, F.explode("tokens").alias("token"))
+    items = materialize(_frequent_items(uses, least, total), "url-items")
+    members = broadcast_if_small(items.select("item", "uses", F.explode("members").alias("token")))
+    rarest_first = F.sort_array(F.collect_set(F.struct("uses", "item")))["item"]
+    baskets = uses.join(members, "token").groupBy("example", ALLOW, BLOCK).agg(rarest_first.alias("rest"))
+
+    found = reduce(DataFrame.union, _grow_patterns(baskets, allowed, blocked, least))
+    rules = found.where(F.col("confidence") >= min_confidence)
+    spelled = rules.withColumn("item", F.explode("pattern")).join(broadcast_if_small(items), "item")
+    spelled = spelled.groupBy(rules.columns).agg(F.sort_array(F.collect_list("members")).alias("alternatives"))
+    indexed = spelled.select(
+        F.sort_array("pattern").alias("tokens"),
+        "alternatives",
+        F.col("pattern")[0].alias("index_token"),
+        "verdict",
+        "confidence",
+        (F.col("right") / total).alias("support"),
     )
-    rules = _without_redundant(materialize(found.where(F.col("verdict").isin(ALLOW, BLOCK)), "url-rules"))
+    return materialize(indexed, "url-index")
 
-    by_token = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    indexed = by_token.groupBy(rules.columns).agg(F.min_by("token", F.struct("uses", "token")).alias("index_token"))
-    return materialize(indexed.select("tokens", "index_token", "verdict", "confidence", "support"), "url-index")
 
+def _sums() -> list[Column]:
+    return [F.sum(verdict).alias(verdict) for verdict in _OPPOSITE]
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("to_beat"))
-    compared = rules.withColumn("shorter", shorter).join(general, ["shorter", "verdict"])
-    redundant = compared.where(F.col("confidence") <= F.col("to_beat")).select("tokens", "verdict")
-    return rules.join(redundant, ["tokens", "verdict"], "anti")
+
+def _confidence(verdict: str) -> Column:
+    return F.col(verdict) / (F.col(ALLOW) + F.col(BLOCK))
+
+
+def _frequent_items(uses: DataFrame, least: int, total: int) -> DataFrame:
+    """The frequent tokens, folded into one ``item`` where two 64-bit hashes say that they have the same examples.
+
+    A token of every row singles out nothing and joins no longer rule, so it stays on its own.
+    """
+    examples = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in range(2)))
+    tokens = uses.groupBy("token").agg(*_sums(), examples.alias("examples")).where(F.greatest(ALLOW, BLOCK) >= least)
+    tokens = tokens.withColumn("uses", F.col(ALLOW) + F.col(BLOCK))
+    alike = tokens.groupBy("examples", "uses", F.when(F.col("uses") == total, F.col("token")))
+    folded = alike.agg(F.min("token").alias("item"), F.sort_array(F.collect_list("token")).alias("members"))
+    return folded.select("item", "uses", "members")
+
+
+def _grow_patterns(baskets: DataFrame, allowed: int, blocked: int, least: int) -> Iterator[DataFrame]:
+    """For each length in turn, the patterns that are ``right`` often enough and beat those with one item less.
+
+    This is FP-growth with its conditional pattern bases in a table: beside each pattern lies the ``rest`` of every
+    basket that has it, and equal rests are merged. A pattern grows only while each of its items keeps out a row with
+    the opposite verdict, and such rows remain. That loses no rule, since an item that keeps none out can't raise the
+    confidence of any longer pattern either. So the subsets of a frequent long URL aren't all visited.
+    """
+    empty = [([], allowed, blocked)]
+    growing = small_frame(baskets.sparkSession, empty, f"pattern array<string>, {ALLOW} long, {BLOCK} long")
+    grown = baskets.withColumn("pattern", F.array().cast("array<string>"))
+    while count := growing.count():
+        kept = grown.where(F.size("rest") > 0).join(broadcast_if_small(growing, count), "pattern", "semi")
+        bases = materialize(kept.groupBy("pattern", "rest").agg(*_sums()), "url-bases")
+        grown = bases.select("*", F.posexplode("rest").alias("place", "item")).select(
+            F.array_append("pattern", F.col("item")).alias("pattern"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            ALLOW,
+            BLOCK,
+        )
+        frequent = grown.groupBy("pattern").agg(*_sums()).where(F.greatest(ALLOW, BLOCK) >= least)
+        compared = _against_shorter(frequent, broadcast_if_small(growing, count))
+        compared = materialize(compared.where(F.col("right") >= least), "url-patterns")
+        yield compared.where("improves").select("pattern", "verdict", "confidence", "right")
+        growing = compared.where("grows").select("pattern", ALLOW, BLOCK).distinct()
+
+
+def _against_shorter(patterns: DataFrame, shorter: DataFrame) -> DataFrame:
+    """A row per verdict for each pattern that is among the ``shorter`` ones whichever item is left out."""
+
+    def outcome(verdict: str, opposite: str) -> Column:
+        return F.struct(
+            F.lit(verdict).alias("verdict"),
+            F.col(verdict).alias("right"),
+            _confidence(verdict).alias("confidence"),
+            ((F.size("pattern") == 1) | (_confidence(verdict) > F.max(f"share_{verdict}"))).alias("improves"),
+            F.col(opposite).between(1, F.min(f"rows_{opposite}") - 1).alias("grows"),
+        )
+
+    general = shorter.select(
+        F.col("pattern").alias("shorter"),
+        *(F.col(verdict).alias(f"rows_{verdict}") for verdict in _OPPOSITE),
+        *(_confidence(verdict).alias(f"share_{verdict}") for verdict in _OPPOSITE),
+    )
+    one_less = F.explode(F.transform("pattern", lambda item: F.array_remove("pattern", item)))
+    pairs = patterns.withColumn("shorter", one_less).join(general, "shorter").groupBy("pattern", ALLOW, BLOCK)
+    outcomes = F.array(*(outcome(*verdicts) for verdicts in _OPPOSITE.items()))
+    compared = pairs.agg(F.count("*").alias("found"), outcomes.alias("outcomes"))
+    return compared.where(F.col("found") == F.size("pattern")).select("pattern", ALLOW, BLOCK, F.inline("outcomes"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, sites: Mapping[str, str] | None = None) -> DataFrame:
@@ -125,9 +190,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, sites: Mapping[str, str] | No
     """
     url = pages["url"]
     token_sets = pages.select(url_tokens(url).alias("_tokens")).distinct()
-    postings = token_sets.withColumn("index_token", F.explode("_tokens")).join(broadcast_if_small(rules), "index_token")
-    matches = postings.where(F.forall("tokens", lambda token: F.array_contains("_tokens", token)))
-    best = matches.groupBy("_tokens").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("_best"))
+    lists = rules.select(F.explode("alternatives").alias("members")).distinct()
+    members = lists.select(F.col("members")[0].alias("item"), F.explode("members").alias("token"))
+    known = token_sets.withColumn("token", F.explode("_tokens")).join(broadcast_if_small(members), "token")
+    baskets = known.groupBy("_tokens").agg(F.collect_set("item").alias("items"))
+    postings = baskets.withColumn("index_token", F.explode("items")).join(broadcast_if_small(rules), "index_token")
+    matches = postings.where(F.forall("tokens", lambda token: F.array_contains("items", token)))
+    chosen = F.transform("alternatives", lambda tokens: F.array_max(F.array_intersect(tokens, "_tokens")))
+    ranked = F.struct("confidence", "support", "verdict", F.sort_array(chosen).alias("tokens"))
+    best = matches.groupBy("_tokens").agg(F.max(ranked).alias("_best"))
     own, found = unused_name(pages, "tokens"), unused_name(pages, "best")
     best = materialize(best.toDF(own, found), "url-verdicts")
     joined = join_in_parts(pages.withColumn(own, url_tokens(url)), best, [own], "left")

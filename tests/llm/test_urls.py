@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -98,6 +98,48 @@ def test_a_frequent_url_with_many_tokens_gives_few_rules(spark):
     assert 0 < mine_rules(labelled(spark, hot + made_up_labels(100, 2))).count() < 100
 
 
+def url_of(words) -> str:
+    return "http:///" + "/".join(words)
+
+
+def test_hot_long_urls_give_the_rules_and_verdicts_of_counting_every_subset(spark):
+    # Made-up paths: one frequent with nine words, of which x, y and z occur nowhere else, and random ones.
+    chance = random.Random(3)
+    paths = [chance.sample("abcdefgh", chance.randint(1, 8)) for _ in range(300)]
+    rows = [(path, "block" if len({*path} & {*"abc"}) + chance.random() > 2.6 else "allow") for path in paths]
+    rows += [("abcdefxyz", "block")] * 100 + [("abcdefxyz", "allow")] * 5 + [("agxyz", "allow")] * 20
+    counts = Counter()
+    for path, verdict in rows:
+        tokens = sorted(f"path:{word}" for word in path)
+        counts.update((subset, verdict) for size in range(1, 10) for subset in combinations(tokens, size))
+    confidence = {(own, v): n / (counts[own, "allow"] + counts[own, "block"]) for (own, v), n in counts.items()}
+    expected = [
+        (value, counts[own, verdict] / len(rows), verdict, own)
+        for (own, verdict), value in confidence.items()
+        if counts[own, verdict] >= 10 and value >= 0.7
+        if all(confidence.get((shorter, verdict), 0) < value for shorter in combinations(own, len(own) - 1))
+    ]
+    mined = mine_rules(labelled(spark, [(url_of(path), verdict) for path, verdict in rows]))
+
+    pages, verdicts = [*paths, "abcdefxyz", "y", "gz", "bxy", "q"], []
+    for path in pages:
+        fitting = (rule for rule in expected if {*rule[3]} <= {f"path:{word}" for word in path})
+        value, _, verdict, own = max(fitting, default=(None, None, "allow", ()))
+        verdicts.append((url_of(path), verdict, " ".join(own) or None, value))
+    judged = judge_urls(labelled(spark, [(url_of(path), None) for path in pages]), mined)
+    assert bag(judged.select("url", "verdict", "mined_rule", "confidence")) == bag(verdicts)
+    found = rows_of(mined.select("confidence", "support", "verdict", "alternatives"))
+    assert bag((*rule, tuple(sorted(own))) for *rule, lists in found for own in product(*lists)) == bag(expected)
+
+
+def test_a_hot_url_whose_tokens_also_occur_apart_keeps_all_its_rules(spark):
+    words = ["".join(letters) for letters in product("abcdefgh", "vwxyz")]
+    rows = [(url_of(words), "block")] * 50 + [(url_of(words), "allow")] + [(url_of([word]), "allow") for word in words]
+    tokens = [f"path:{word}" for word in words]
+    expected = [((token,), 50 / 52) for token in tokens] + [(pair, 50 / 51) for pair in combinations(tokens, 2)]
+    assert bag(mine_rules(labelled(spark, rows)).select("tokens", "confidence")) == bag(expected)
+
+
 def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):
     none = mine_rules(labelled(spark, []))
     assert rows_of(judge_urls(labelled(spark, [("http://a.org/", None)]), none).select("verdict")) == [("allow",)]
