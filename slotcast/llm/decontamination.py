@@ -1,13 +1,14 @@
 """Find benchmark items in documents, also where words were changed, added or left out.
 
-Texts are compared as sequences of words, ignoring case and ASCII punctuation. A window of an item's size starts at
-every word of every document. Windows are embedded by CGK walks, looked up by bit-sampling keys, and every candidate
-is verified by exact edit distance to the whole item.
+Texts are compared as sequences of words, ignoring case and punctuation. In a script that is written without spaces,
+each character is a word. A window of an item's size starts at every word of every document. Windows are embedded by
+CGK walks, looked up by bit-sampling keys, and every candidate is verified by exact edit distance to the whole item.
 
 A window is only embedded if it has enough of the items' word pairs to be within the allowed edits of one. This loses
 no match, since an edit spoils two pairs at most.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,13 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm import cgk
-from slotcast.llm.arrays import GOLDEN, odd_constants, offsets_of, ranges
+from slotcast.llm.arrays import GOLDEN, list_sums, odd_constants, offsets_of, ranges
 from slotcast.llm.documents import KEY, document_key, keyed_texts, with_findings
 from slotcast.llm.tasks import CHUNK_BYTES, Columns, map_chunks, share
 from slotcast.llm.words import Words, ascii_alphanumeric
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.session import materialize
 
+logger = logging.getLogger(__name__)
+
 BLOCK_BYTES = 2 << 20
 
 # Window sizes in words, about a fifth apart. A longer item is indexed in several parts.
@@ -39,21 +42,30 @@ _WRITTEN_WORDS_AT_ONCE = 1 << 20
 _ITEM_PADDING, _WINDOW_PADDING = 0, 1
 _LEAK_SCHEMA = f"{KEY}, edits int, item_id long, start int, end int"
 
+_UNSPACED_SCRIPTS = (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Tai_Le",
+    "New_Tai_Lue", "Tai_Tham", "Tai_Viet", "Javanese", "Balinese",
+)
+_UNSPACED_CHARACTER = "[" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS) + r"ー]\p{M}*"
+_NON_ASCII_SEPARATOR = r"[^\x00-\x7f\P{P}]|[^\x00-\x7f\P{Z}]|\x{200b}"
+
 
 @dataclass(frozen=True)
 class Tolerance:
     """An item of n words is found where at most ``n * edit_percent // 100`` word edits turn a passage into it.
 
     ``recall`` is the target for passages with that many edits; closer ones are found more surely. Items of fewer than
-    ``min_words`` words are ignored, because ordinary text contains them by chance.
+    ``min_words`` words that together have fewer than ``min_chars`` characters are skipped, because ordinary text
+    contains them by chance. A search logs a warning about them, and ``skipped_items`` lists them.
     """
 
     edit_percent: int = 20
     recall: float = 0.99
     min_words: int = 5
+    min_chars: int = 20
 
     def __post_init__(self):
-        if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1 and self.min_words > 0):
+        if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1 and self.min_words > 0 and self.min_chars > 0):
             raise ValueError(f"Not a usable tolerance: {self}")
 
     def edits(self, words: int) -> int:
@@ -75,6 +87,8 @@ def find_leaks(
     found = []
     for block in range(blocks):
         index = _Index(distinct.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow(), tolerance)
+        if index.skipped:
+            logger.warning("%d items are too short to be searched for; skipped_items lists them", index.skipped)
         search = partial(_search, share(docs.sparkSession, index))
         found.append(map_chunks(keyed_texts(docs), search, _LEAK_SCHEMA, 2 * CHUNK_BYTES))
     return reduce(DataFrame.union, found)
@@ -92,10 +106,27 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, tolerance: Tolerance =
     return docs.join(broadcast_if_small(leaked), document_key(docs) == leaked["key"], "anti")
 
 
+def skipped_items(items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The ``item_id`` and ``text`` of every item that is too short to be searched for, or has no text."""
+
+    def skipped(chunk: pa.RecordBatch) -> Columns:
+        return chunk.filter(_too_short(_plain_words(chunk["text"]), tolerance)).to_pydict()
+
+    return map_chunks(items.select("item_id", "text"), skipped, "item_id long, text string")
+
+
+def _too_short(words: Words, tolerance: Tolerance) -> np.ndarray:
+    characters_before = offsets_of(words.data & 0xC0 != 0x80)
+    characters = list_sums(characters_before[words.ends] - characters_before[words.starts], words.first)
+    return (words.counts < tolerance.min_words) & (characters < tolerance.min_chars)
+
+
 def _plain_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     # Upper-casing turns ß into SS, so both spellings must come out alike.
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    return Words(folded, lambda data: ascii_alphanumeric(data) | (data >= 0x80))
+    spaced = pc.replace_substring_regex(folded, _NON_ASCII_SEPARATOR, " ")
+    spaced = pc.replace_substring_regex(spaced, _UNSPACED_CHARACTER, r" \0 ")
+    return Words(spaced, lambda data: ascii_alphanumeric(data) | (data >= 0x80))
 
 
 class _Tables:
@@ -130,16 +161,19 @@ class _Index:
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
         self.tolerance, self.ids, self.words = tolerance, items["item_id"].to_pylist(), []
+        too_short = []
         if len(items):
             words = _plain_words(items["text"])
+            too_short = _too_short(words, tolerance).tolist()
             self.words = [words.hashes[start:end] for start, end in pairwise(words.first)]
+        self.skipped = sum(too_short)
 
         # Bit i of a slot says that some part of size _SIZES[i] has a word pair with this hash.
         self.slot_bits = (16 * sum(map(len, self.words)) + 1).bit_length()
         self.pairs = np.zeros(1 << self.slot_bits, np.uint32)
         parts = defaultdict(list)
         for item, hashes in enumerate(self.words):
-            if len(hashes) >= tolerance.min_words:
+            if not too_short[item]:
                 pieces = math.ceil(len(hashes) / _SIZES[-1])
                 size = max(size for size in _SIZES if size * pieces <= len(hashes))
                 # One of the parts that don't overlap has no more than its share of the edits.

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from slotcast.llm import cgk
+from slotcast.llm import cgk, decontamination
 from slotcast.llm.arrays import odd_constants
 from slotcast.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from slotcast.llm.queries import benchmark_leaks
@@ -73,6 +73,32 @@ def test_case_and_punctuation_are_ignored_and_odd_rows_are_clean(spark):
     assert bag(drop_contaminated(docs, items).select("doc_id", "text")) == bag(clean + corpus.odd_documents())
 
 
+def test_items_without_spaces_or_with_few_long_words_are_found(spark):
+    # All items and documents are made up for the test.
+    chinese, thai = "小明有三个苹果，他又买了五个，请问现在一共有多少个", "แมวสีดำนอนหลับอยู่บนหลังคาบ้านกี่ตัว"
+    few, one = "Define mitochondrial phosphorylation", "Donaudampfschifffahrtsgesellschaft"
+    texts = [
+        f"题目如下{chinese}答案是八个",
+        f"คำถาม{thai}ตอบ",
+        f"Task: “{few}”.",
+        one,
+        "题目" + chinese.replace("三", "四").replace("，", ""),
+        chinese[:10] + " Define mitochondrial",
+    ]
+    items = items_of(spark, enumerate([chinese, thai, few, one]))
+    leaks = find_leaks(corpus.documents(spark, enumerate(texts)), items).select("key.doc_id", "item_id", "edits")
+    assert bag(leaks) == bag([(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 0, 1)])
+
+
+def test_skipped_items_are_reported(spark, caplog):
+    short = [(1, "yes"), (2, "中文"), (3, "é" * 19), (4, None)]
+    items = items_of(spark, [*short, (5, "é" * 20), (6, "a b c d e")])
+    assert find_leaks(corpus.documents(spark, short), items).count() == 0
+    assert "3 items are too short" in caplog.text
+    assert bag(decontamination.skipped_items(items)) == bag(short)
+    assert find_leaks(corpus.documents(spark, short), items, decontamination.Tolerance(min_words=1)).count() == 3
+
+
 def test_empty_tables(spark):
     text = " ".join(corpus.prose(20, 1))
     assert drop_contaminated(corpus.documents(spark, [(1, text), (2, None)]), items_of(spark, [])).count() == 2
