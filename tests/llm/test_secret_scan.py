@@ -78,6 +78,22 @@ def test_random_keys_are_found_among_many_long_words(spark):
     assert sum(map(bool, added)) > 0.95 * len(keys)
 
 
+@pytest.mark.parametrize(
+    "encoding, before, after",
+    [("base62", "é hooks/my-team/", ""), ("base64url", "my_hooks/", "/send"), ("base64", "hooks/team-", "_old")],
+)
+def test_random_keys_are_found_whole_in_paths_that_fit_no_alphabet(spark, encoding, before, after):
+    keys = random_keys(randomness.ALPHABETS[encoding], 40, 100)
+    texts = [before + key + after for key in keys] + ["/".join(ORDINARY)]
+    docs = corpus.documents(spark, enumerate(texts))
+    found = dict(rows_of(find_secrets(docs).select("doc_id", "secrets")))
+    assert found.pop(len(keys)) == []
+    span = {"kind": "random", "start": len(before), "end": len(before) + 40}
+    assert sum(span in spans for spans in found.values()) > 0.95 * len(keys)
+    left = [text.partition("[X]") for (text,) in rows_of(redact_secrets(docs, "[X]").select("text"))]
+    assert sum(before.startswith(head) and after.endswith(tail) for head, _, tail in left) > 0.95 * len(keys)
+
+
 def test_forms_are_exact_on_tricky_and_odd_rows(spark):
     docs = [(doc_id, text) for doc_id in (1, 1, None) for text in TRICKY] + corpus.odd_documents()
     rows = corpus.records(find_secrets(corpus.documents(spark, docs)))
