@@ -1,6 +1,6 @@
 """Train the maximum-entropy language model on a corpus, and score texts with it.
 
-The counts of all words stay in a table. Only the model is broadcast: a fixed number of weights, and the counts of a
+The counts of all words stay in a table. Only the model is broadcast: a bounded number of weights, and the counts of a
 fixed number of the most frequent words. The counts of all other words reach the documents through a join.
 """
 
@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import list_sums, offsets_of, to_binary, to_lists
 from slotcast.llm.documents import unused_name
-from slotcast.llm.maxent import Model, Tokens
+from slotcast.llm.maxent import FANOUT, Model, Tokens
 from slotcast.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, per_row, share
 from slotcast.session import materialize
 
+# Every task and the session's own process hold a few copies of the weights, and each task sends half their size.
+WEIGHT_BYTES = 32 << 20
+
+_LEAST_HASH_BITS = 17
+# A token has four features in each of two softmaxes.
+_ROWS_PER_TOKEN = 8
 # Updates travel as 16-bit multiples of this step, in so many blocks. Sums of integers don't depend on their order.
 _RESOLUTION = 1 / 1024
 _BLOCKS = 1024
@@ -39,12 +45,21 @@ class LanguageModel:
     types: int
 
 
-def train(docs: DataFrame, hash_bits: int = 17, frequent_words: int = 1 << 19, phases: int = 2) -> LanguageModel:
+def train(
+    docs: DataFrame,
+    hash_bits: int | None = None,
+    frequent_words: int = 1 << 19,
+    phases: int = 2,
+    weight_bytes: int = WEIGHT_BYTES,
+) -> LanguageModel:
     """Learn from every token of every ``text``, once. A null text is just an end, and no rows give a uniform model.
 
     The texts are split into ``phases`` parts. In each phase every task starts from the shared weights and takes
     gradient steps over its rows, and a shuffle averages the tasks' changes (iterative parameter mixing; McDonald, Hall
     and Mann, 2010). The weights therefore depend on how the rows are partitioned; the counts don't.
+
+    Features are hashed to ``2 ** hash_bits`` rows of weights. By default there are as many as the tokens could use,
+    as far as they fit into ``weight_bytes``; the more features there are beyond that, the more share a row.
     """
     spark, texts = docs.sparkSession, docs.select("text")
     counted = map_chunks(texts, _count_tokens, "token long, count long", 4 * CHUNK_BYTES)
@@ -57,6 +72,7 @@ def train(docs: DataFrame, hash_bits: int = 17, frequent_words: int = 1 << 19, p
     totals = spectrum.agg(F.sum(F.col("count") * F.col("types")), F.sum("types"), too_rare).first()
     tokens, types, too_rare = (value or 0 for value in totals)
     frequent, their_counts = map(np.asarray, counts.where(F.col("count") > too_rare).toArrow().columns)
+    hash_bits = hash_bits or _hash_bits(tokens, weight_bytes)
     model = Model(frequent.view(np.uint64), their_counts, tokens + types + 1, hash_bits)
 
     for phase in range(phases):
@@ -100,6 +116,13 @@ def score(docs: DataFrame, language: LanguageModel) -> DataFrame:
     return joined.withColumns(results).drop(row, own, looked_up)
 
 
+def _hash_bits(tokens: int, weight_bytes: int) -> int:
+    rows = weight_bytes // (FANOUT * np.dtype(np.float32).itemsize)
+    if rows < _BLOCKS:
+        raise ValueError(f"{weight_bytes} bytes hold fewer than {_BLOCKS} rows of weights")
+    return min(max((_ROWS_PER_TOKEN * tokens).bit_length(), _LEAST_HASH_BITS), rows.bit_length() - 1)
+
+
 def _count_tokens(chunk: pa.RecordBatch) -> Columns:
     return dict(zip(("token", "count"), np.unique(Tokens(chunk["text"]).hashes, return_counts=True)))
 

@@ -65,6 +65,12 @@ def test_odd_rows_get_exact_counts_also_for_words_outside_the_broadcast(spark):
         assert_unigram_figures(row, row["copy"], counts)
 
 
+def test_the_weights_grow_with_the_corpus_as_far_as_their_memory_allows(spark, cyclic):
+    docs = corpus.documents(spark, [(seed, " ".join(corpus.prose(1000, seed))) for seed in range(50)])
+    assert len(language_model.train(docs).model.weights) > len(cyclic.model.weights) >= 8 * cyclic.tokens
+    assert language_model.train(docs, weight_bytes=3 << 20).model.weights.nbytes == 2 << 20
+
+
 def test_an_empty_corpus_knows_nothing(spark):
     language = language_model.train(corpus.documents(spark, []))
     (row,) = corpus.records(language_model.score(corpus.documents(spark, [(1, "two words")]), language))
