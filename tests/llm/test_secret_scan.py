@@ -36,7 +36,7 @@ ORDINARY = [
 
 def by_form(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -115,3 +115,11 @@ def test_the_query_on_the_sample(spark, corpus_dir):
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in PATTERNS]
         assert rows[doc_id][:4] == [*counts, hashlib.sha256(",".join(spans).encode()).hexdigest()]
         assert rows[doc_id][4] == ",".join(spans)
+
+
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark, tmp_path):
+    text = "é Token = '0123456789abcdef' password=madeupshort"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:27,hex:11:27"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans)]
