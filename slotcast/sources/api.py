@@ -45,10 +45,10 @@ _LOCATIONS_PER_BATCH = 200
 
 
 def recorded(answers: DataFrame) -> Fetcher:
-    """Answer from a table of recorded answers, dealt by run into tasks of even size however the table is laid out."""
+    """Answer from a table of recorded answers, dealt into tasks of even size however the table is laid out."""
 
     def fetch(run_ids: Sequence[str], retry: Retry | None = None) -> DataFrame:
-        return _asked_for(_of_runs(answers, run_ids), retry).hint("rebalance", "dag_run_id")
+        return _dealt(_asked_for(_of_runs(answers, run_ids), retry), run_ids)
 
     return fetch
 
@@ -67,6 +67,13 @@ def recorded_by_attempt(answers: DataFrame) -> Fetcher:
     return fetch
 
 
+def _dealt(answers: DataFrame, run_ids: Sequence[str]) -> DataFrame:
+    """Several runs are dealt by run, which keeps their files few. A single run is shared among all cores."""
+    if len(run_ids) > 1:
+        return answers.hint("rebalance", "dag_run_id")
+    return answers.repartition(answers.sparkSession.sparkContext.defaultParallelism, "response_id")
+
+
 def _of_runs(answers: DataFrame, run_ids: Sequence[str]) -> DataFrame:
     return answers.where(F.col("dag_run_id").isin(list(run_ids)))
 

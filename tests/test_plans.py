@@ -2,15 +2,21 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from slotcast.analytics.queries import precipitation_spells
 from slotcast.ingest import answers, payloads
 from slotcast.models import queries
 from slotcast.quality.queries import check_temp_bounds
+from slotcast.schema import ANSWER_SCHEMA
 from slotcast.session import materialize
 from slotcast.sources import api, csv_files
 from slotcast.sources.dataset import read_table
 from slotcast.sources.json_files import with_document
 from slotcast.sources.tables import Batches
+from tests import builders
 from tests.support import dataset_dir, plan_of
 
 
@@ -22,6 +28,10 @@ def _lines(plan: str, label: str) -> str:
     return "\n".join(line for line in plan.splitlines() if line.startswith(label))
 
 
+def _busy_tasks(rows: DataFrame) -> int:
+    return len(set(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()))
+
+
 def test_staging_reduces_each_slot_before_its_one_shuffle(spark):
     plan = plan_of(queries.enrich_forecasts(spark, dataset_dir("sf0.001")))
     assert (_count(plan, "Exchange"), _count(plan, "WindowGroupLimit")) == (1, 2)
@@ -74,3 +84,10 @@ def test_a_csv_file_is_parsed_once_and_only_verdicts_are_shuffled(spark):
     for plan, shuffles in zip(map(plan_of, uses), (0, 0, 1)):
         assert (plan.count("regexp_extract_all(content"), plan.count("field_count")) == (1, 1)
         assert _count(plan, "Exchange") == shuffles and not re.search(r"Exchange\nInput .*(content|records)#", plan)
+
+
+@pytest.mark.parametrize("fetcher", [api.recorded])
+def test_the_answers_of_one_run_are_shared_among_all_cores(spark, fetcher):
+    cores = spark.sparkContext.defaultParallelism
+    recorded = builders.frame(spark, [builders.answer(n, "{}") for n in range(50 * cores)], ANSWER_SCHEMA)
+    assert _busy_tasks(fetcher(recorded.coalesce(1))(["run"])) == cores
