@@ -12,9 +12,10 @@ from slotcast.models import queries
 from slotcast.quality.queries import check_temp_bounds
 from slotcast.schema import ANSWER_SCHEMA
 from slotcast.session import materialize
-from slotcast.sources import api, csv_files
+from slotcast.sources import api, csv_files, csv_pieces
 from slotcast.sources.dataset import read_table
 from slotcast.sources.json_files import with_document
+from slotcast.sources.landing import list_files
 from slotcast.sources.tables import Batches
 from tests import builders
 from tests.support import dataset_dir, plan_of
@@ -91,3 +92,12 @@ def test_the_answers_of_one_run_are_shared_among_all_cores(spark, fetcher):
     cores = spark.sparkContext.defaultParallelism
     recorded = builders.frame(spark, [builders.answer(n, "{}") for n in range(50 * cores)], ANSWER_SCHEMA)
     assert _busy_tasks(fetcher(recorded.coalesce(1))(["run"])) == cores
+
+
+def test_blocks_of_whole_records_are_spread_and_not_pieced_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "LINES_PER_BLOCK", 2)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [builders.raw_row(city_id=n, city_name="Testholm, North") for n in range(50 * cores)]
+    (tmp_path / "output.csv").write_text(builders.csv_text(rows))
+    pieces = csv_pieces.in_pieces(list_files(spark, str(tmp_path)))
+    assert _count(plan_of(pieces), "Union") == 0 and _busy_tasks(pieces) > cores / 2
