@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from slotcast.functions import names
+from slotcast.schema import RAW_COLUMNS
 from slotcast.session import materialize, scratch_folder, small_frame
 from slotcast.sources import api, csv_files, csv_pieces, jdbc
 from slotcast.sources.json_files import allow_repeated_keys, load_documents, with_document
@@ -18,7 +19,7 @@ from slotcast.sources.queries import scan_csv_by_name, scan_csv_positional
 from slotcast.sources.tables import NO_DAY, Batches, Table, day_name
 from tests import brute_force, builders
 from tests.builders import AWKWARD_TEXTS, LOADED, csv_text, files_frame, landed_file, payload, raw_frame, raw_row
-from tests.support import bag, rows_of
+from tests.support import bag, plan_of, rows_of
 
 
 def _failing(rows):
@@ -268,3 +269,22 @@ def test_database_reads_are_even_despite_outliers_and_a_frequent_value(spark):
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
     with pytest.raises(Exception, match="not found"):
         jdbc.table_columns(spark, jdbc.embedded_database(spark).replace(";create=true", ""), "loads")
+
+
+def test_plain_lines_go_to_sparks_parser_and_read_as_they_do_in_any_other_layout(spark):
+    # Made up for the test: texts on both sides of the edge of each usual form.
+    numbers = ["-999", "-9990", "-999.0", "-0", "007", "1.50", "1.", "11d", "NaN", "Inf", " 1", "9" * 18, "9" * 19]
+    times = ["2026-02-29 00:00:00", "2024-02-29 00:00:00", "2026-04-31 00:00:00", "2026-03-08 02:30:00.5"]
+    times += ["1582-10-10 00:00:00", "2026-01-01 24:00:00", "2026-12-31 23:59:60", "2026-12-31 23:59:59.1234567"]
+    texts = [*numbers, *times, *AWKWARD_TEXTS, "NA", "NAN", "  ", " a ", "#", "\\", "\\N", "null", "\uffff"]
+    columns = ("dt", "pop", "city_name", "ingested_at", "dag_run_id")
+    rows = [raw_row(**{column: text}) for column in columns for text in texts]
+    starts = (*range(0, 0xD800, 64), *range(0xE000, 0x10100, 64))
+    rows += [raw_row(city_name="".join(map(chr, range(start, start + 64)))) for start in starts]
+
+    def parsed(layout):
+        return csv_files.parse_by_name(files_frame(spark, landed_file("output.csv", csv_text(rows, layout))))
+
+    usual, turned = parsed(RAW_COLUMNS), parsed(RAW_COLUMNS[::-1])
+    assert "from_csv" in plan_of(usual)
+    assert rows_of(usual.select("records", "problems")) == rows_of(turned.select("records", "problems"))
