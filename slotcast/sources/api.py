@@ -62,7 +62,7 @@ def recorded_by_attempt(answers: DataFrame) -> Fetcher:
         given = of_runs.where(F.col("attempt") == try_no)
         unanswered = requests.join(given, list(REQUEST), "left_anti")
         timeouts = unanswered.withColumns({"attempt": F.lit(try_no), "response_id": F.xxhash64(*REQUEST)})
-        return _asked_for(given, retry).unionByName(timeouts, allowMissingColumns=True)
+        return _dealt(_asked_for(given, retry).unionByName(timeouts, allowMissingColumns=True), run_ids)
 
     return fetch
 

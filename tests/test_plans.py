@@ -87,7 +87,7 @@ def test_a_csv_file_is_parsed_once_and_only_verdicts_are_shuffled(spark):
         assert _count(plan, "Exchange") == shuffles and not re.search(r"Exchange\nInput .*(content|records)#", plan)
 
 
-@pytest.mark.parametrize("fetcher", [api.recorded])
+@pytest.mark.parametrize("fetcher", [api.recorded, api.recorded_by_attempt])
 def test_the_answers_of_one_run_are_shared_among_all_cores(spark, fetcher):
     cores = spark.sparkContext.defaultParallelism
     recorded = builders.frame(spark, [builders.answer(n, "{}") for n in range(50 * cores)], ANSWER_SCHEMA)
