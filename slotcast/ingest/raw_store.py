@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.schema import FLAT_TYPES, LINEAGE_TYPES, LOAD_HISTORY_SCHEMA, RAW_TYPES, ddl
+from slotcast.session import bound_file_splits
 from slotcast.sources.filesystem import FileSystem
 from slotcast.sources.tables import Batches
 
@@ -35,6 +36,7 @@ class RawStore:
         earlier_rows: DataFrame | None = None,
         earlier_history: DataFrame | None = None,
     ):
+        bound_file_splits(spark)
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark, path)
