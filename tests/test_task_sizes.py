@@ -11,6 +11,7 @@ from tests.builders import LOADED, raw_row, run_row, write_dataset
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SORTING_QUERIES = [
     "gated_refresh",
+    "reopen_published_models",
 ]
 
 
