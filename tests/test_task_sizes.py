@@ -12,6 +12,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SORTING_QUERIES = [
     "gated_refresh",
     "reopen_published_models",
+    "incremental_staging",
 ]
 
 
