@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from slotcast.functions.parsing import finite
 from slotcast.functions.times import Moment, at, floor_div, seconds_between
 from slotcast.models.staging import SLOT, type_rows, typed, with_known_slot
+from slotcast.models.versions import RAW_SLOT
 from slotcast.operators.conform import union_batches
+from slotcast.operators.grouping import aggregate_in_ranges
 from slotcast.operators.sequences import find_gaps
 from slotcast.quality.gates import freshness_status
 from slotcast.schema import FLAT_COLUMNS, FLAT_TYPES, RAW_COLUMNS, SLOT_SECONDS, SLOTS_PER_RUN
@@ -23,11 +25,16 @@ def _sum(name: str) -> Column:
 def measure_overlap(raw: DataFrame) -> DataFrame:
     """One row: how many raw rows are superseded, repeat another's values, or repeat another exactly.
 
-    Whole rows, values and slots are ever coarser groupings, so each is counted from the one before.
+    Whole rows, values and slots are ever coarser groupings, so each is counted from the one before, and one shuffle
+    by slot serves all three.
     """
-    whole = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("raw_rows"))
-    values = whole.groupBy(*FLAT_COLUMNS).agg(_sum("raw_rows"), F.count("*").alias("whole"))
-    slots = values.groupBy("city_id", "dt").agg(_sum("raw_rows"), _sum("whole"), F.count("*").alias("values"))
+
+    def per_slot(some: DataFrame) -> DataFrame:
+        whole = some.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("raw_rows"))
+        values = whole.groupBy(*FLAT_COLUMNS).agg(_sum("raw_rows"), F.count("*").alias("whole"))
+        return values.groupBy(*RAW_SLOT).agg(_sum("raw_rows"), _sum("whole"), F.count("*").alias("values"))
+
+    slots = aggregate_in_ranges(raw, RAW_SLOT, per_slot)
     rows = F.col("raw_rows")
     return slots.agg(_sum("raw_rows"), _sum("whole"), _sum("values"), F.count("*").alias("slots")).select(
         rows,

@@ -15,6 +15,7 @@ from slotcast.functions.times import at
 from slotcast.operators import checks, joins, joins
 from slotcast.operators.components import with_components
 from slotcast.operators.conform import align_to_table, stamp_lineage, union_batches
+from slotcast.operators.grouping import aggregate_in_ranges
 from slotcast.operators.history import take_snapshots
 from slotcast.operators.merge import upsert
 from slotcast.operators.ranking import number_rows
@@ -290,3 +291,11 @@ def test_a_large_key_is_joined_in_parts_when_the_other_side_cannot_be_broadcast(
     joined = joins.join_spreading_large_keys(rows, per_key, ["key"], how, max_rows=30)
     assert "_salt" in plan_of(joined)
     assert bag(joined) == bag(joins.null_safe_join(rows, per_key, ["key"], how))
+
+
+def test_aggregating_in_ranges_counts_every_row_and_keeps_large_keys_apart(spark):
+    rows = [(key, n % 7) for key in (None, 1) for n in range(100)] + [(n // 3, n % 2) for n in range(90)]
+    table = small_frame(spark, rows, "key int, value int")
+    counted = aggregate_in_ranges(table, ["key"], lambda some: some.groupBy("key", "value").count(), task_rows=20)
+    assert bag(counted) == bag((*row, count) for row, count in bag(rows).items())
+    assert "rangepartitioning" in plan_of(counted) and "hashpartitioning" in plan_of(counted)

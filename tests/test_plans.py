@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.analytics.queries import precipitation_spells
 from slotcast.ingest import answers, payloads
 from slotcast.models import queries
-from slotcast.quality.queries import check_temp_bounds
+from slotcast.quality.queries import check_temp_bounds, overlap_profile
 from slotcast.schema import ANSWER_SCHEMA
 from slotcast.session import materialize
 from slotcast.sources import api, csv_files, csv_pieces
@@ -101,3 +101,8 @@ def test_blocks_of_whole_records_are_spread_and_not_pieced_together(spark, tmp_p
     (tmp_path / "output.csv").write_text(builders.csv_text(rows))
     pieces = csv_pieces.in_pieces(list_files(spark, str(tmp_path)))
     assert _count(plan_of(pieces), "Union") == 0 and _busy_tasks(pieces) > cores / 2
+
+
+def test_the_overlap_profile_shuffles_the_wide_rows_once(spark, awkward_dir):
+    plan = plan_of(overlap_profile(spark, awkward_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*weather_description", plan)) == 1
