@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.ingest.strict_load import with_landing_date
+from slotcast.operators.grouping import aggregate_in_ranges
 from slotcast.schema import RAW_COLUMNS, RAW_SCHEMA
 from slotcast.session import cached
 from slotcast.sources.csv_files import bad_files, good_records, parse_by_name
@@ -40,6 +41,9 @@ class ReloadFilter(StreamJob):
     them, and copies share their load time, so a batch is compared only with the stored rows of its own load days.
     """
 
+    # With the day first, a task writes to one day or two instead of all.
+    _ORDER = ("load_day", "city_id", "dt")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.passed = Batches(spark, f"{root}/passed", f"{RAW_SCHEMA}, load_day string", by=["load_day"])
@@ -50,8 +54,12 @@ class ReloadFilter(StreamJob):
             days = [day for (day,) in candidates.select("load_day").distinct().collect()]
             earlier = self.passed.read().where(F.col("load_day").isin(days))
             candidates = earlier.withColumn("seen", F.lit(True)).unionByName(candidates)
+        self.passed.append(aggregate_in_ranges(candidates, self._ORDER, self._unseen), batch)
+
+    @staticmethod
+    def _unseen(candidates: DataFrame) -> DataFrame:
         distinct = candidates.groupBy(*RAW_COLUMNS, "load_day").agg(F.bool_or("seen").alias("seen"))
-        self.passed.append(distinct.where(~F.col("seen")).drop("seen"), batch)
+        return distinct.where(~F.col("seen")).drop("seen")
 
     def read(self) -> DataFrame:
         return self.passed.read().drop("load_day")

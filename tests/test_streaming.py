@@ -115,3 +115,13 @@ def test_unusable_answers_are_quarantined_with_the_reason(spark, tmp_path):
     assert bag(
         job.quarantine.read().select("response_id", "reason")
     ) == bag([(1, "bad_status"), (2, "empty"), (3, "bad_list")])
+
+
+def test_the_reload_filter_does_not_scatter_a_day_over_all_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [raw_row(loaded=LOADED + hours(24 * day), city_id=city) for day in range(10) for city in range(40)]
+    job = ReloadFilter(session, str(tmp_path))
+    job.process(raw_frame(session, *rows, *rows), "batch-0")
+    assert bag(job.read()) == bag(raw_frame(session, *rows))
+    assert len(job.read().inputFiles()) < 10 + session.sparkContext.defaultParallelism
