@@ -13,6 +13,7 @@ SORTING_QUERIES = [
     "gated_refresh",
     "reopen_published_models",
     "incremental_staging",
+    "append_new_columns",
 ]
 
 
