@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotcast.functions.evaluation import let
+# A type that every JSON object can be read as, and no other value.
+ANY_OBJECT = "struct<unused: boolean>"
 
 _EMPTY_VALUE = r'\A\s*+(?:null|false|-?0(?:\.0++)?(?:[eE][+-]?\d++)?|""|\[\s*+\]|\{\s*+\})\s*+\z'
 
@@ -11,16 +12,12 @@ _EMPTY_VALUE = r'\A\s*+(?:null|false|-?0(?:\.0++)?(?:[eE][+-]?\d++)?|""|\[\s*+\]
 def parse_document(text: Column) -> Column:
     """Text that is exactly one JSON value, as a variant; else null.
 
-    ``try_parse_json`` ignores whatever follows the first value. So the text is parsed inside an array, before a
+    ``try_parse_json`` ignores whatever follows the first value. So the text is skimmed inside an array, before a
     hash of itself, and it is one value only if that hash comes second.
     """
     marker = F.xxhash64(text).cast("string")
-
-    def first_of_two(values: Column) -> Column:
-        is_single = F.try_variant_get(values, "$[1]", "string") == marker
-        return F.when(is_single, F.try_variant_get(values, "$[0]", "variant"))
-
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))), first_of_two)
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), "$[1]")
+    return F.when(second == marker, F.try_parse_json(text))
 
 
 def is_empty_value(text: Column) -> Column:
@@ -29,7 +26,7 @@ def is_empty_value(text: Column) -> Column:
 
 
 def is_object(document: Column, path: str = "$") -> Column:
-    return F.try_variant_get(document, path, "struct<unused: boolean>").isNotNull()
+    return F.try_variant_get(document, path, ANY_OBJECT).isNotNull()
 
 
 def array_length(document: Column, path: str = "$") -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.errors import PayloadError
-from slotcast.functions.evaluation import fields_once
-from slotcast.functions.json_values import array_length, is_object, leaf_names
-from slotcast.functions.parsing import parse_fields, parse_time
+from slotcast.functions.evaluation import fields_once, let, once
+from slotcast.functions.json_values import ANY_OBJECT, array_length, is_object, leaf_names
+from slotcast.functions.parsing import are_plain, parse_fields, parse_time
 from slotcast.schema import FLAT_TYPES
 
 # Column names with their types, in a form that can key a cache.
@@ -59,35 +59,41 @@ def _spellings(column: str) -> Iterator[tuple[str, ...]]:
         yield *front, *"".join([first, *map(str.__add__, joints, rest)]).split(".")
 
 
-def _text_struct(paths: Sequence[tuple[str, ...]]) -> str:
-    """The type of a struct with text at each path. Reading leaves as text lets one bad value spoil only itself."""
+def _struct_with(leaf: str, paths: Sequence[tuple[str, ...]]) -> str:
+    """The type of a struct with a leaf of the given type at each path."""
     fields = []
     for key in dict.fromkeys(path[0] for path in paths):
         inner = [path[1:] for path in paths if path[0] == key and path[1:]]
-        kind = _text_struct(inner) if inner else "string"
+        kind = _struct_with(leaf, inner) if inner else leaf
         fields.append(f"weather: array<{kind}>" if key == "weather[0]" else f"`{key}`: {kind}")
     return f"struct<{', '.join(fields)}>"
 
 
-@cache
-def _leaves(types: _Types) -> Column:
-    """The variant ``_object`` read once for each depth of nesting, since a key may be a leaf or an object."""
-    paths = [path for name, _ in types for path in _spellings(name)]
-    structs = {depth: _text_struct([path for path in paths if len(path) == depth]) for depth in set(map(len, paths))}
-    return F.struct(*(F.col("_object").try_cast(kind).alias(f"_depth{depth}") for depth, kind in structs.items()))
+def _readings(types: _Types) -> Iterator[tuple[str, str]]:
+    """The names and types under which an object is read: some for each depth, since a key may be a leaf or an object.
+
+    Reading leaves as text lets one bad value spoil only itself.
+    """
+    strings = [name for name, kind in types if kind == "string"]
+    for label, leaf, names in (("text", "string", dict(types)), ("object", ANY_OBJECT, strings)):
+        paths = [path for name in names for path in _spellings(name)]
+        for depth in sorted(set(map(len, paths))):
+            yield f"{label}{depth}", _struct_with(leaf, [path for path in paths if len(path) == depth])
 
 
-def _text(name: str, kind: str) -> Column:
-    """A column's text, from the first spelling in ``_leaves`` that holds something other than an object."""
+def _text(leaves: Column, name: str, kind: str) -> Column:
+    """A column's text, from the first spelling in an object's readings that holds something other than an object."""
 
-    def leaf(path: tuple[str, ...]) -> Column:
-        text = F.col(f"_depth{len(path)}")
+    def read(label: str, path: tuple[str, ...]) -> Column:
+        value = leaves[f"{label}{len(path)}"]
         for key in path:
-            text = F.get(text["weather"], 0) if key == "weather[0]" else text[key]
+            value = F.get(value["weather"], 0) if key == "weather[0]" else value[key]
+        return value
+
+    def leaf(path: tuple[str, ...]) -> Column:
+        text = read("text", path)
         # An object reads as its JSON. No number looks like that, but a string may.
-        nested = text.startswith("{")
-        if kind == "string":
-            nested &= is_object(F.col("_object"), f"$.{'.'.join(path)}")
+        nested = read("object", path).isNotNull() if kind == "string" else text.startswith("{")
         return F.when(~nested, text)
 
     return F.coalesce(*map(leaf, _spellings(name)))
@@ -95,7 +101,8 @@ def _text(name: str, kind: str) -> Column:
 
 @cache
 def _texts(types: _Types) -> Column:
-    return F.struct(*(_text(name, kind).alias(name) for name, kind in types))
+    # Outside a lambda, Spark would generate one method for all columns, which is too long for the JVM to compile.
+    return let(F.col("_leaves"), lambda leaves: F.struct(*(_text(leaves, *own).alias(own[0]) for own in types)))
 
 
 @cache
@@ -104,9 +111,8 @@ def _parsed(types: _Types, whole_only: bool = False) -> Column:
 
 
 def _with_texts(objects: DataFrame, types: _Types) -> DataFrame:
-    """Replace the variant ``_object`` with the text of each column."""
-    others = [name for name in objects.columns if name != "_object"]
-    return objects.select("*", fields_once(_leaves(types))).select(*others, fields_once(_texts(types)))
+    """Replace the struct ``_leaves`` with the text of each column."""
+    return objects.select(*(name for name in objects.columns if name != "_leaves"), fields_once(_texts(types)))
 
 
 def _by_source(types: Mapping[str, str]) -> tuple[_Types, _Types]:
@@ -116,14 +122,25 @@ def _by_source(types: Mapping[str, str]) -> tuple[_Types, _Types]:
     return of_city, tuple(column for column in types.items() if column not in of_city)
 
 
-def _city() -> Column:
-    return F.try_variant_get("document", "$.city", "variant")
+def _city(kind: str) -> Column:
+    return F.try_variant_get("document", "$.city", kind)
 
 
-def _entries() -> Column:
-    """The entries of a valid payload; none for any other document."""
+def _entries(kind: str) -> Column:
+    """The entries of a valid payload, each read as a type; none for any other document."""
     document = F.col("document")
-    return F.when(is_object(document, "$.city"), F.try_variant_get(document, "$.list", "array<variant>"))
+    return F.when(is_object(document, "$.city"), F.try_variant_get(document, "$.list", f"array<{kind}>"))
+
+
+@cache
+def _city_leaves(types: _Types) -> Column:
+    return F.struct(*(_city(kind).alias(name) for name, kind in _readings(types)))
+
+
+@cache
+def _entry_leaves(types: _Types) -> Column:
+    """Each entry's readings, straight from the document. Taking an entry out as a variant would encode it anew."""
+    return F.arrays_zip(*(_entries(kind).alias(name) for name, kind in _readings(types)))
 
 
 def flatten(documents: DataFrame, keep: Sequence[str], types: Mapping[str, str] = FLAT_TYPES) -> DataFrame:
@@ -133,10 +150,11 @@ def flatten(documents: DataFrame, keep: Sequence[str], types: Mapping[str, str]
     is used, and an entry without a valid ``dt_txt`` is dropped.
     """
     of_city, of_entry = _by_source(types)
-    cities = _with_texts(documents.select(*keep, "document", _city().alias("_object")), of_city)
+    cities = _with_texts(documents.select(*keep, "document", once(_city_leaves(of_city)).alias("_leaves")), of_city)
     cities, carried = cities.select(*keep, "document", fields_once(_parsed(of_city))), [*keep, *dict(of_city)]
+    entries = cities.select(*carried, F.posexplode(_entry_leaves(of_entry)).alias("_index", "_leaves"))
     return (
-        _with_texts(cities.select(*carried, F.posexplode(_entries()).alias("_index", "_object")), of_entry)
+        _with_texts(entries, of_entry)
         .where(parse_time(F.col("dt_txt")).isNotNull())
         .select(*carried, "_index", fields_once(_parsed(of_entry)))
         .select(*keep, (F.col("_index") + 1).alias("entry_no"), *types)
@@ -151,8 +169,12 @@ def losses(documents: DataFrame, batch: str) -> DataFrame:
     """
     numbers = tuple(column for column in FLAT_TYPES.items() if column[1] != "string")
     of_city, of_entry = _by_source(dict(numbers))
-    cities = _with_texts(documents.select(batch, "document", _city().alias("_object")), of_city)
-    entries = cities.select(batch, *dict(of_city), F.explode(_entries()).alias("_object"))
+    cities = _with_texts(documents.select(batch, "document", once(_city_leaves(of_city)).alias("_leaves")), of_city)
+    entries = cities.select(batch, *dict(of_city), F.explode(_entry_leaves(of_entry)).alias("_leaves"))
+
+    def plain(kind: str) -> Column:
+        names = [name for name, own in numbers if own == kind]
+        return are_plain(F.array(*names), len(names), kind)
 
     def loss(column: str, kind: str | Column) -> Column:
         return F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("loss"))
@@ -161,10 +183,12 @@ def losses(documents: DataFrame, batch: str) -> DataFrame:
         kind = F.when(F.col("_kept")[name].isNull(), "nulled").otherwise("rounded")
         return F.when(F.col(name).isNotNull() & F.col("_exact")[name].isNull(), loss(name, kind))
 
-    changes = F.array(F.when(F.col("_conditions") > 1, loss("weather", "ignored")), *map(change, dict(numbers)))
-    found = F.when(parse_time(F.col("dt_txt")).isNull(), F.array(loss("dt_txt", "dropped"))).otherwise(changes)
+    is_dropped, has_more = parse_time(F.col("dt_txt")).isNull(), F.col("_conditions") > 1
+    changes = F.array(F.when(has_more, loss("weather", "ignored")), *map(change, dict(numbers)))
+    found = F.when(is_dropped, F.array(loss("dt_txt", "dropped"))).otherwise(changes)
     return (
-        _with_texts(entries.withColumn("_conditions", array_length(F.col("_object"), "$.weather")), of_entry)
+        _with_texts(entries.withColumn("_conditions", F.array_size("_leaves.text2.weather")), of_entry)
+        .where(is_dropped | has_more | ~plain("bigint") | ~plain("double"))
         .select("*", fields_once(F.struct(_parsed(numbers).alias("_kept"), _parsed(numbers, True).alias("_exact"))))
         .select(batch, F.inline(F.array_compact(found)))
         .groupBy(batch, "column_name", "loss")
@@ -180,8 +204,8 @@ def field_drift(documents: DataFrame, batch: str, columns: Collection[str] = FLA
     document, entry = F.col("document"), F.col("entry")
     condition = F.try_variant_get(entry, "$.weather[0]", "variant")
     shapes = (
-        documents.select(batch, document, leaf_names(_city(), "city_").alias("city_fields"))
-        .select(batch, "city_fields", F.explode(_entries()).alias("entry"))
+        documents.select(batch, document, leaf_names(_city("variant"), "city_").alias("city_fields"))
+        .select(batch, "city_fields", F.explode(_entries("variant")).alias("entry"))
         .groupBy(batch, "city_fields", F.schema_of_variant(entry), F.schema_of_variant(condition))
         .agg(F.count("*").alias("entries"), F.first(entry).alias("entry"))
     )

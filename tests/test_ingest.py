@@ -16,7 +16,7 @@ from slotcast.sources.landing import LandingZone, list_files
 from slotcast.sources.tables import Batches
 from tests import brute_force
 from tests.builders import LOADED, answer, csv_text, entry, files_frame, frame, landed_file, payload, raw_frame, raw_row
-from tests.support import bag, rows_of
+from tests.support import bag, plan_of, rows_of
 
 DAY = "2026-03-09"
 NOW = datetime(2026, 3, 22, 8)
@@ -186,3 +186,11 @@ def test_columns_are_added_once_and_keep_their_type(spark, store):
     load_dates(files_frame(spark, landed_file("a.csv", "UV_index\n7\n")), store, NOW)
     reopened = RawStore(spark, store.path).rows()
     assert reopened.columns == [*RAW_TYPES, "uv_index"] and bag(reopened.select("uv_index")) == bag([(None,), (7,)])
+
+
+def test_losses_are_found_without_copying_entries_even_where_text_looks_like_plain_numbers(spark):
+    # Damaged values, made up for the test.
+    entries = [entry(), *(entry(visibility=value) for value in ("1,2", "", "1-2", 10**19, 2.5))]
+    losses = payloads.losses(_documents(spark, payload(*entries)), "dag_run_id")
+    assert "ArrayType(VariantType" not in plan_of(losses)
+    assert bag(losses) == bag([("run", "visibility", "nulled", 4), ("run", "visibility", "rounded", 1)])
