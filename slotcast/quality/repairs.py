@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotcast.models.staging import SLOT, raw_names, type_rows, typed, with_known_slot
 from slotcast.models.versions import RAW_SLOT, newest_first, ranked_columns, version
 from slotcast.operators.checks import breaks_any, broken_checks
+from slotcast.operators.grouping import aggregate_in_ranges
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ranking import first_per_key
 from slotcast.quality.suite import checked_columns, staging_row_checks
@@ -76,6 +77,10 @@ def patch_cities(raw: DataFrame, matched: DataFrame) -> DataFrame:
 
 def compact(raw: DataFrame) -> DataFrame:
     """One row per distinct set of flat values, with its newest lineage, its first load and its number of copies."""
+    return aggregate_in_ranges(raw, RAW_SLOT, _merge_repeats)
+
+
+def _merge_repeats(raw: DataFrame) -> DataFrame:
     lineage = version(LINEAGE_COLUMNS)
     return (
         raw.groupBy(*FLAT_COLUMNS)

@@ -10,6 +10,7 @@ from slotcast.analytics.queries import precipitation_spells
 from slotcast.ingest import answers, payloads
 from slotcast.models import queries
 from slotcast.quality.queries import check_temp_bounds, overlap_profile
+from slotcast.quality.repairs import compact
 from slotcast.schema import ANSWER_SCHEMA
 from slotcast.session import materialize
 from slotcast.sources import api, csv_files, csv_pieces
@@ -106,3 +107,8 @@ def test_blocks_of_whole_records_are_spread_and_not_pieced_together(spark, tmp_p
 def test_the_overlap_profile_shuffles_the_wide_rows_once(spark, awkward_dir):
     plan = plan_of(overlap_profile(spark, awkward_dir))
     assert len(re.findall(r"\) Exchange\nInput .*weather_description", plan)) == 1
+
+
+def test_compacting_sorts_the_rows_only_after_their_one_shuffle(spark, awkward_dir):
+    plan = plan_of(compact(read_table(spark, awkward_dir, "raw_forecasts")))
+    assert _count(plan, "Exchange") == 1 and plan.index(") Exchange") < plan.index(") Sort")
