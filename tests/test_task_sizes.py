@@ -15,6 +15,7 @@ SORTING_QUERIES = [
     "incremental_staging",
     "append_new_columns",
     "upsert_forecast_fact",
+    "check_accepted_values",
 ]
 
 
