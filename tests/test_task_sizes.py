@@ -16,6 +16,7 @@ SORTING_QUERIES = [
     "append_new_columns",
     "upsert_forecast_fact",
     "check_accepted_values",
+    "check_unique_combination",
 ]
 
 
