@@ -17,6 +17,7 @@ SORTING_QUERIES = [
     "upsert_forecast_fact",
     "check_accepted_values",
     "check_unique_combination",
+    "country_daily_summary",
 ]
 
 
