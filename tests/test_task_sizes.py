@@ -18,6 +18,7 @@ SORTING_QUERIES = [
     "check_accepted_values",
     "check_unique_combination",
     "country_daily_summary",
+    "daily_summary",
 ]
 
 
