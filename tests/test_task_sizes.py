@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     "daily_summary",
     "learn_temp_correction",
     "snapshot_city_history",
+    "stream_daily_summary",
 ]
 
 
