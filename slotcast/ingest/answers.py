@@ -11,7 +11,7 @@ from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ranking import first_per_key
 from slotcast.schema import ANSWER_SCHEMA
 from slotcast.sources.api import REQUEST, Fetcher, Retry
-from slotcast.sources.json_files import with_document
+from slotcast.sources.json_files import store_documents_whole, with_document
 from slotcast.sources.tables import Batches
 
 OK = "ok"
@@ -56,6 +56,7 @@ def fetch_once(table: Batches, fetch: Fetcher, run_ids: Sequence[str], try_no: i
             failed = failed_locations(stored_answers(table, missing, try_no - 1))
             fetched = fetch(missing, Retry(try_no, failed.select(*REQUEST)))
         classified = classify(fetched).withColumn("try_no", F.lit(try_no))
+        store_documents_whole(classified.sparkSession)
         table.append_each(classified, [f"{run_id}/{try_no}" for run_id in missing], F.concat_ws("/", *_ANSWER[:2]))
     return stored_answers(table, run_ids, try_no)
 

@@ -23,6 +23,9 @@ from slotcast.schema import FLAT_TYPES
 # Column names with their types, in a form that can key a cache.
 _Types = tuple[tuple[str, str], ...]
 
+# An object read as this type keeps all its keys, while the leaves of its first three levels become null.
+_SHAPE = "map<string, map<string, map<string, map<string, variant>>>>"
+
 
 def payload_error(document: Column) -> Column:
     """The first rule that a document breaks; null if it is a payload. The entries aren't looked at."""
@@ -199,18 +202,23 @@ def losses(documents: DataFrame, batch: str) -> DataFrame:
 def field_drift(documents: DataFrame, batch: str, columns: Collection[str] = FLAT_TYPES) -> DataFrame:
     """Per batch, the ``unexpected`` fields with the number of entries having them, and the ``missing`` columns.
 
-    Entries are first counted by shape, so only one entry of each shape is searched for its field names.
+    Entries are first counted by shape, so only each distinct shape is searched for its field names.
     """
-    document, entry = F.col("document"), F.col("entry")
-    condition = F.try_variant_get(entry, "$.weather[0]", "variant")
+    conditions = _entries(f"struct<weather: array<{_SHAPE}>>")
+    entries = F.arrays_zip(_entries(_SHAPE).alias("entry"), conditions.alias("conditions"))
+    condition = F.get("conditions.weather", 0)
     shapes = (
-        documents.select(batch, document, leaf_names(_city("variant"), "city_").alias("city_fields"))
-        .select(batch, "city_fields", F.explode(_entries("variant")).alias("entry"))
-        .groupBy(batch, "city_fields", F.schema_of_variant(entry), F.schema_of_variant(condition))
-        .agg(F.count("*").alias("entries"), F.first(entry).alias("entry"))
+        documents.select(batch, "document", once(F.to_json(_city(_SHAPE))).alias("city"))
+        .select(batch, "city", F.inline(entries))
+        .groupBy(batch, "city", F.to_json("entry").alias("entry"), F.to_json(condition).alias("condition"))
+        .agg(F.count("*").alias("entries"))
     )
+
+    def fields(shape: str, prefix: str = "") -> Column:
+        return leaf_names(F.parse_json(shape), prefix)
+
     present = F.array_distinct(
-        F.concat(F.array_remove(leaf_names(entry), "weather"), "city_fields", leaf_names(condition, "weather_"))
+        F.concat(F.array_remove(fields("entry"), "weather"), fields("city", "city_"), fields("condition", "weather_"))
     )
     is_known = F.col("field").isin(*columns)
     return (

@@ -19,6 +19,11 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def store_documents_whole(spark: SparkSession) -> None:
+    """Have the session write a variant as one value. Split into columns, it would be rebuilt by each read."""
+    spark.conf.set("spark.sql.variant.writeShredding.enabled", "false")
+
+
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the text column parsed, or null unless it is exactly one JSON value."""
     return rows.withColumn("document", once(parse_document(F.col(text))))

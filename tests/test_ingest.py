@@ -194,3 +194,12 @@ def test_losses_are_found_without_copying_entries_even_where_text_looks_like_pla
     losses = payloads.losses(_documents(spark, payload(*entries)), "dag_run_id")
     assert "ArrayType(VariantType" not in plan_of(losses)
     assert bag(losses) == bag([("run", "visibility", "nulled", 4), ("run", "visibility", "rounded", 1)])
+
+
+def test_drift_is_counted_without_sorting_the_entries_at_any_depth(spark):
+    deep = [entry(a={"b": {"c": {"d": {"e": n}, "f": [n]}}, "g": {}}) for n in range(2)]
+    body = payload(*deep, entry(a=None), '{"quoted": 1}', entry(weather=[{"x": {"y": 1}}, {"z": 1}]))
+    drift = payloads.field_drift(_documents(spark, body), "dag_run_id")
+    assert "SortAggregate" not in plan_of(drift)
+    unexpected = drift.where("drift = 'unexpected'").select("field", "entries")
+    assert dict(rows_of(unexpected)) == {"a_b_c_d_e": 2, "a_b_c_f": 2, "a": 1, "weather_x_y": 1}

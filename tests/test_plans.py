@@ -112,3 +112,11 @@ def test_the_overlap_profile_shuffles_the_wide_rows_once(spark, awkward_dir):
 def test_compacting_sorts_the_rows_only_after_their_one_shuffle(spark, awkward_dir):
     plan = plan_of(compact(read_table(spark, awkward_dir, "raw_forecasts")))
     assert _count(plan, "Exchange") == 1 and plan.index(") Exchange") < plan.index(") Sort")
+
+
+def test_a_stored_answer_keeps_its_document_in_one_piece(spark, tmp_path):
+    session = spark.newSession()
+    recorded = builders.frame(session, [builders.answer(1, builders.payload())], ANSWER_SCHEMA)
+    answers.fetch_once(Batches(session, str(tmp_path), answers.STORED_ANSWER_SCHEMA), api.recorded(recorded), ["run"])
+    (stored,) = tmp_path.rglob("*.parquet")
+    assert b"typed_value" not in stored.read_bytes()
