@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import calendar_seconds
-from slotcast.operators.ranking import first_per_key
+from slotcast.operators.ranking import first_in_bounded_tasks, first_per_key
 from slotcast.schema import RAW_COLUMNS
 
 RAW_SLOT = ["city_id", "dt"]
@@ -57,7 +57,7 @@ def slot_key() -> list[Column]:
 
 def newest_versions(raw: DataFrame, needed: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """The needed columns of each slot's newest raw row."""
-    return first_per_key(raw, slot_key(), newest_first(set(needed) - {"city_id"})).select(*needed)
+    return first_in_bounded_tasks(raw, slot_key(), newest_first(set(needed) - {"city_id"})).select(*needed)
 
 
 def newest_versions_with_ties(raw: DataFrame, weight: Column | None = None) -> DataFrame:

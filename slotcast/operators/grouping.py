@@ -3,13 +3,19 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 200_000
+MAX_ROWS_PER_TASK = 1 << 20
 
 _SAMPLED_PER_TASK = 100
 
+# Up to this many partitions, Spark writes a shuffle as the rows come. Beyond, a task gathers them in memory first.
+_STREAMED_PARTITIONS = 200
+
+Keys = Sequence[str | Column]
+
 
 def aggregate_in_ranges(
     rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], task_rows: int = ROWS_PER_TASK
@@ -28,3 +34,40 @@ def aggregate_in_ranges(
     tasks = max(math.ceil(total / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
     ordinary = aggregate(rows.where(~key.isin(large)).repartitionByRange(tasks, *keys))
     return ordinary.unionByName(aggregate(rows.where(key.isin(large)))) if large else ordinary
+
+
+def task_count(rows: float, cores: int) -> int:
+    """Tasks for so many rows. They grow to ``MAX_ROWS_PER_TASK`` before there are more than a shuffle can stream to."""
+    preferred = min(max(math.ceil(rows / ROWS_PER_TASK), cores), _STREAMED_PARTITIONS)
+    return max(preferred, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def reduce_per_key(rows: DataFrame, keys: Keys, reduce: Callable[[DataFrame, Keys], DataFrame]) -> DataFrame:
+    """``reduce(rows, keys)`` in tasks whose size depends neither on the table's nor on that of its row groups.
+
+    ``reduce`` keeps one row per key with the columns it was given, and must give the same if some of the rows have
+    been reduced already. No key may be a float.
+
+    More rows than suit one task are dealt out before anything is sorted. They go by their *family*, the first key, so
+    that similar rows stay together and compress well. A family that would fill a task alone goes by the whole key, and
+    such a key is reduced in pieces first. The sizes come from a sample, which shapes only the tasks: every row counts.
+    """
+    family, key, share = F.xxhash64(keys[0]), F.xxhash64(*keys), min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
+    sampled = rows.select(family.alias("family"), key.alias("key")).sample(share, seed=0)
+    sizes = sampled.rollup("family", "key").agg((F.count("*") / share).alias("size"))
+    large = sizes.where(F.col("size") > ROWS_PER_TASK).collect()
+    if not large:
+        return reduce(rows, keys)
+    tasks = task_count(max(group.size for group in large), rows.sparkSession.sparkContext.defaultParallelism)
+    large_families = sorted({group.family for group in large} - {None})
+    large_keys = sorted({group.key for group in large} - {None})
+
+    def in_bundles(some: DataFrame, bundle: Column) -> DataFrame:
+        dealt = some.withColumn("_bundle", bundle).repartition(tasks, "_bundle")
+        return reduce(dealt, [*keys, "_bundle"]).drop("_bundle")
+
+    ordinary = in_bundles(rows.where(~key.isin(large_keys)), F.when(family.isin(large_families), key).otherwise(family))
+    if not large_keys:
+        return ordinary
+    piece = F.floor(F.monotonically_increasing_id() / math.ceil(ROWS_PER_TASK / 10))
+    return ordinary.unionByName(reduce(in_bundles(rows.where(key.isin(large_keys)), piece), keys))

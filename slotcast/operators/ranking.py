@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.operators import grouping
 from slotcast.operators.joins import broadcast_if_small, null_safe_join
 from slotcast.session import materialize
 
@@ -28,6 +29,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str | Column], order: Sequence
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_in_bounded_tasks(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
+    """``first_per_key`` for a stored table of any size and layout: no task has to sort all that it reads."""
+    return grouping.reduce_per_key(rows, keys, lambda some, by: first_per_key(some, by, order))
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
