@@ -9,7 +9,7 @@ from slotcast.functions.times import at, calendar_seconds, end_of_day
 from slotcast.models.staging import type_rows
 from slotcast.models.versions import newest_first
 from slotcast.operators.history import take_snapshots, versions_from
-from slotcast.operators.ranking import first_per_key
+from slotcast.operators.ranking import first_of_many, first_per_key
 from slotcast.schema import RAW_COLUMNS, RAW_SCHEMA
 from slotcast.session import materialize
 from slotcast.sources.tables import Table
@@ -38,7 +38,7 @@ def _furthest_first(columns: Sequence[str]) -> list[Column]:
 
 def describe_cities_from_raw(raw: DataFrame, columns: Sequence[str] = DIMENSION_COLUMNS) -> DataFrame:
     """The dimension without staging first: each task sends on one row per city instead of one per slot."""
-    return type_rows(first_per_key(raw, ["city_id"], _furthest_first(columns)), columns)
+    return type_rows(first_of_many(raw, ["city_id"], _furthest_first(columns)), columns)
 
 
 class CityStore:

@@ -34,6 +34,17 @@ def first_in_bounded_tasks(rows: DataFrame, keys: Sequence[str | Column], order:
     return grouping.reduce_per_key(rows, keys, lambda some, by: first_per_key(some, by, order))
 
 
+def first_of_many(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
+    """``first_in_bounded_tasks`` for keys with many rows each, where picking before the shuffle saves most of it.
+
+    The tasks that read the rows do so, unless one has too many to sort: Spark can't split a Parquet row group.
+    """
+    task_sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    (largest,) = task_sizes.agg(F.zeroifnull(F.max("count"))).first()
+    pick = first_per_key if largest <= grouping.MAX_ROWS_PER_TASK else first_in_bounded_tasks
+    return pick(rows, keys, order)
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
