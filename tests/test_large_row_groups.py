@@ -20,6 +20,7 @@ QUERIES = [
     "check_accepted_values",
     "check_unique_combination",
     "country_daily_summary",
+    "daily_summary",
 ]
 SAME_RESULT_AS = {"incremental_staging": "latest_forecast", "stream_daily_summary": "daily_summary"}
 
