@@ -9,7 +9,7 @@ from slotcast.functions.labels import is_wet
 from slotcast.functions.times import days_between
 from slotcast.models.staging import SLOT, raw_names, type_rows, typed, with_known_slot
 from slotcast.models.versions import newest_first
-from slotcast.operators.ranking import first_per_key
+from slotcast.operators.ranking import first_in_bounded_tasks
 
 
 def by_lead(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,7 +20,8 @@ def by_lead(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     made_at, slot_time = F.col("source_file_ts"), typed("dt_utc")
     ahead = with_known_slot(raw).where(made_at <= slot_time)
     leads = ahead.withColumn("lead_day", days_between(made_at, slot_time).cast("int"))
-    last = first_per_key(leads, ["city_id", "dt", "lead_day"], [made_at.desc(), *newest_first(raw_names(columns))])
+    order = [made_at.desc(), *newest_first(raw_names(columns))]
+    last = first_in_bounded_tasks(leads, ["city_id", "dt", "lead_day"], order)
     return type_rows(last, (*SLOT, "lead_day", "source_file_ts", *columns))
 
 
