@@ -8,11 +8,12 @@ result depends on how rows are partitioned or on which attempt of a task succeed
 from collections.abc import Collection, Iterable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import calendar_seconds
-from slotcast.operators.ranking import first_in_bounded_tasks, first_per_key
+from slotcast.operators.grouping import Keys, reduce_per_key
+from slotcast.operators.ranking import first_in_bounded_tasks
 from slotcast.schema import RAW_COLUMNS
 
 RAW_SLOT = ["city_id", "dt"]
@@ -63,20 +64,23 @@ def newest_versions(raw: DataFrame, needed: Sequence[str] = RAW_COLUMNS) -> Data
 def newest_versions_with_ties(raw: DataFrame, weight: Column | None = None) -> DataFrame:
     """Each slot's newest raw row, and as ``tie_count`` how many of the slot's rows share its ``ingested_at``.
 
-    ``weight`` is the number of rows that a row stands for. The count is a narrow aggregate of its own: counting
-    in the ranking window would make Spark shuffle every version of every slot.
+    ``weight`` is the number of rows that a row stands for.
     """
-    slot = F.struct(*slot_key()).alias("_slot")
-    tied_loads = (
-        raw.groupBy("city_id", calendar_seconds(F.col("dt")).alias("dt"), F.col("ingested_at").alias("_tied_at"))
-        .agg((F.count("*") if weight is None else F.sum(weight)).alias("_tied"))
-        .where(F.col("_tied") > 1)
-        .select(slot, "_tied_at", "_tied")
-    )
-    last_ties = first_per_key(tied_loads, ["_slot"], [F.desc_nulls_last("_tied_at")])
-    newest = first_per_key(raw.select(slot, *RAW_COLUMNS), ["_slot"], newest_first())
-    tie_count = F.when(F.col("_tied_at").eqNullSafe(F.col("ingested_at")), F.col("_tied"))
-    # Both sides are already partitioned and sorted by slot, so a merge join moves nothing.
-    return newest.join(last_ties.hint("merge"), "_slot", "left").select(
-        *RAW_COLUMNS, F.coalesce(tie_count, F.lit(1)).alias("tie_count")
+    weight = F.lit(1) if weight is None else weight
+    city, time = slot_key()
+    versions = raw.select(*RAW_COLUMNS, weight.cast("bigint").alias("tie_count"), time.alias("_time"))
+    return reduce_per_key(versions, [city, "_time"], _newest_of_last_load).drop("_time")
+
+
+def _newest_of_last_load(versions: DataFrame, keys: Keys) -> DataFrame:
+    """Each key's newest row, with the sum of ``tie_count`` over the rows of its last load time."""
+    slot = Window.partitionBy(*keys)
+    by_load, by_version = slot.orderBy(_sort_key("ingested_at", descending=True)), slot.orderBy(*newest_first())
+    whole = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        versions.withColumn("_rank", F.rank().over(by_load))
+        .where(F.col("_rank") == 1)
+        .withColumns({"_rank": F.row_number().over(by_version), "tie_count": F.sum("tie_count").over(whole)})
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )

@@ -12,9 +12,12 @@ from slotcast.catalog import all_queries
 from slotcast.operators import grouping
 from slotcast.operators.ranking import first_per_key
 from slotcast.statements import has_statement, statement
+from tests.builders import LOADED, raw_row, write_dataset
 from tests.support import difference, run_sql
 
 QUERIES = [
+    "latest_forecast",
+    "build_models",
     "append_new_columns",
     "upsert_forecast_fact",
     "check_accepted_values",
@@ -88,3 +91,12 @@ def test_tasks_stay_small_though_one_family_and_one_key_hold_most_rows(spark, mo
 @pytest.mark.parametrize(("rows", "tasks"), [(10, 8), (10_000_000, 50), (200_000_000, 200), (1 << 30, 1024)])
 def test_more_rows_get_more_tasks(rows, tasks):
     assert grouping.task_count(rows, cores=8) == tasks
+
+
+def test_ties_add_up_over_the_pieces_of_a_large_slot(spark, tmp_path):
+    rows = [raw_row(main_temp=float(n % 7), ingested_at=LOADED if n % 3 else None) for n in range(300)]
+    data_dir = write_dataset(tmp_path, raw_forecasts=[*rows, *[raw_row(city_id=None, ingested_at=None)] * 100])
+    with _small_tasks():
+        staged = all_queries()["latest_forecast"](spark, data_dir).toArrow()
+    assert sorted(staged["tie_count"].to_pylist()) == [100, 200]
+    assert difference(staged, run_sql(statement("latest_forecast"), data_dir)) == ""
