@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slotcast.catalog import all_queries
 from slotcast.operators import grouping
 from slotcast.operators.ranking import first_per_key
+from slotcast.session import materialize
 from slotcast.statements import has_statement, statement
 from tests.builders import LOADED, raw_row, write_dataset
 from tests.support import difference, run_sql
@@ -18,6 +19,7 @@ from tests.support import difference, run_sql
 QUERIES = [
     "latest_forecast",
     "build_models",
+    "incremental_staging",
     "append_new_columns",
     "upsert_forecast_fact",
     "check_accepted_values",
@@ -100,3 +102,19 @@ def test_ties_add_up_over_the_pieces_of_a_large_slot(spark, tmp_path):
         staged = all_queries()["latest_forecast"](spark, data_dir).toArrow()
     assert sorted(staged["tie_count"].to_pylist()) == [100, 200]
     assert difference(staged, run_sql(statement("latest_forecast"), data_dir)) == ""
+
+
+def test_a_partitioned_copy_is_written_without_a_sort(spark):
+    session = spark.newSession()
+    copy = materialize(session.range(30).withColumn("part", F.col("id") % 3), "parts", by=["part"])
+    (plan,) = _executed_writes(session, "/parts-")
+    assert "Sort" not in plan and session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert sorted(copy.collect()) == [(n, n % 3) for n in range(30)]
+
+
+def _executed_writes(spark, folder: str) -> list[str]:
+    """The plans that recently wrote to a folder, with the sort that Spark adds for a partitioned write."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+    plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
+    return [plan for plan in plans if re.search(rf"Arguments: file:\S*{folder}", plan)]
