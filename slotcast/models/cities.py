@@ -75,7 +75,7 @@ def midnight_states(raw: DataFrame) -> DataFrame:
     raw gives what rebuilding the dimension every night would.
     """
     loaded = raw.dropna(subset=["city_id", "ingested_at"]).withColumn("snapshot_at", end_of_day(F.col("ingested_at")))
-    daily = first_per_key(loaded, ["city_id", "snapshot_at"], _furthest_first(TRACKED_COLUMNS))
+    daily = first_of_many(loaded, ["city_id", "snapshot_at"], _furthest_first(TRACKED_COLUMNS))
     reach = F.coalesce(calendar_seconds(F.col("dt")), F.lit(2**63 - 1))
     is_furthest = reach == F.max(reach).over(Window.partitionBy("city_id").orderBy("snapshot_at"))
     return type_rows(daily.withColumn("_furthest", is_furthest).where("_furthest"), (*ATTRIBUTE_COLUMNS, "snapshot_at"))

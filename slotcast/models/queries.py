@@ -124,7 +124,8 @@ def distinct_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each city's name and population, from a snapshot at the end of every load day."""
     raw = read_raw(spark, data_dir)
-    history = Table(spark, scratch_folder(spark, "city-history"), cities.derive_city_history(raw).schema.toDDL())
+    schema = cities.derive_city_history(raw.limit(0)).schema.toDDL()
+    history = Table(spark, scratch_folder(spark, "city-history"), schema)
     cities.snapshot_every_midnight(history, raw)
     return history.read()
 
