@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotcast.session import scratch_folder
+from slotcast.session import scratch_folder, write_few_parts
 from slotcast.sources.filesystem import FileSystem
 
 
@@ -62,7 +62,7 @@ def replay_tables(job: StreamJob, *tables: DataFrame, deliveries: int = 2, batch
     files = FileSystem(job.spark, folder)
     for number, rows in enumerate(tables):
         delivery = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(deliveries))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting/{number}")
+        write_few_parts(rows.withColumn("delivery", delivery), f"{folder}/waiting/{number}", ["delivery"])
         files.make_folder(f"{folder}/arrived/{number}")
     for delivery in range(deliveries):
         for number in range(len(tables)):

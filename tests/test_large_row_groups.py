@@ -28,6 +28,7 @@ QUERIES = [
     "daily_summary",
     "learn_temp_correction",
     "snapshot_city_history",
+    "stream_daily_summary",
     "approx_measure_quantiles",
 ]
 SAME_RESULT_AS = {"incremental_staging": "latest_forecast", "stream_daily_summary": "daily_summary"}
@@ -119,3 +120,8 @@ def _executed_writes(spark, folder: str) -> list[str]:
     executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
     plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
     return [plan for plan in plans if re.search(rf"Arguments: file:\S*{folder}", plan)]
+
+
+def test_deliveries_are_written_without_a_sort(spark, tmp_path):
+    all_queries()["stream_daily_summary"](spark, write_dataset(tmp_path, raw_forecasts=[raw_row()]))
+    assert "Sort" not in _executed_writes(spark, "/waiting/")[-1]
